@@ -23,7 +23,8 @@ def or_zero(amount: Column | str) -> Column:
 
 def disagree(left: Column, right: Column) -> Column:
     """Whether two amounts differ by more than the tolerance; null if either is null."""
-    return F.abs(left - right) > TOLERANCE
+    # A difference that fits no amount is beyond the tolerance too.
+    return F.coalesce(F.abs(F.try_subtract(left, right)) > TOLERANCE, left != right)
 
 
 def plain_text(amount: Column) -> Column:

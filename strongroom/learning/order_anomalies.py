@@ -49,20 +49,20 @@ def order_traits(records: Records) -> DataFrame:
     for details in (lines, payments, refunds):
         orders = orders.join(details, "order_id", "left")
 
-    total = F.asinh("order_total")
+    total = _signed_log(F.col("order_total"))
     traits = {
         "total": total,
-        "line_count": F.asinh(F.coalesce("lines", F.lit(0))),
-        "top_quantity": F.asinh("top_quantity"),
-        "top_price": F.asinh("top_price"),
-        "least_price": F.asinh("least_price"),
-        "lines_vs_total": F.asinh("items_sum") - total,
-        "payment_count": F.asinh(F.coalesce("payments", F.lit(0))),
-        "paid_vs_total": F.asinh("paid") - total,
-        "refund_vs_total": F.asinh("refunded") - total,
-        "days_to_payment": F.asinh(F.datediff("paid_on", "order_date")),
-        "days_to_return": F.asinh(F.datediff("returned_on", "order_date")),
-        "days_to_update": F.asinh(F.datediff("source_updated_at", "order_date")),
+        "line_count": _signed_log(F.coalesce("lines", F.lit(0))),
+        "top_quantity": _signed_log(F.col("top_quantity")),
+        "top_price": _signed_log(F.col("top_price")),
+        "least_price": _signed_log(F.col("least_price")),
+        "lines_vs_total": _signed_log(F.col("items_sum")) - total,
+        "payment_count": _signed_log(F.coalesce("payments", F.lit(0))),
+        "paid_vs_total": _signed_log(F.col("paid")) - total,
+        "refund_vs_total": _signed_log(F.col("refunded")) - total,
+        "days_to_payment": _signed_log(F.datediff("paid_on", "order_date")),
+        "days_to_return": _signed_log(F.datediff("returned_on", "order_date")),
+        "days_to_update": _signed_log(F.datediff("source_updated_at", "order_date")),
     }
     return orders.select("order_id", *(trait.alias(name) for name, trait in traits.items()))
 
@@ -110,6 +110,10 @@ def fit(orders: DataFrame) -> TypicalOrder:
     return TypicalOrder(traits, means.tolist(), np.linalg.inv(covariance + floor).tolist())
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value.cast("double")))
+
+
 def _moments(orders: DataFrame, traits: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Means and covariances. Each variance is over the orders that have the trait."""
 

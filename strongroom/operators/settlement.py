@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import TOLERANCE, disagree, line_value, or_zero
+from strongroom.functions.money import disagree, line_value, or_zero
 from strongroom.functions.periods import days_between, month_of
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.ordered import exact_percentiles, with_previous
@@ -39,14 +39,14 @@ def settle_orders(records: Records) -> DataFrame:
     orders = records(ORDERS).select("order_id", "order_total")
     for name, per_order in sums.items():
         orders = orders.join(per_order, "order_id", "left").withColumn(name, or_zero(name))
-    total, paid_sum = F.col("order_total"), F.col("paid_sum")
+    total, paid_sum, refund_sum = F.col("order_total"), F.col("paid_sum"), F.col("refund_sum")
     state = (
         F.when(total.isNull(), "UNKNOWN")
         .when(~disagree(paid_sum, total), "SETTLED")
         .when(paid_sum < total, "UNDERPAID")
         .otherwise("OVERPAID")
     )
-    return orders.withColumns({"state": state, "over_refunded": F.col("refund_sum") - paid_sum > TOLERANCE})
+    return orders.withColumns({"state": state, "over_refunded": (refund_sum > paid_sum) & disagree(refund_sum, paid_sum)})
 
 
 def control_totals(records: Records) -> DataFrame:

@@ -71,7 +71,7 @@ def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, r
         raise MissingInputError(f"documents cannot be validated: {inputs.outcome}")
 
     landed = documents.landed_pdfs(inventory.select("path"))
-    new = checkpoint(documents.new_files(landed, archive.table(PDF_INDEX).read()))
+    new = checkpoint(documents.new_files(landed, archive.read(PDF_INDEX)))
     if new.isEmpty():
         return False
     pages = files.inspect_files(new, archive.folder, reader).withColumn("fetched", F.col("error").isNull())
@@ -81,7 +81,7 @@ def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, r
 
 
 def planned_moves(archive: Archive, run_id: str) -> DataFrame:
-    return archive.table(DOCUMENT_MOVES).read().where(F.col("run_id") == run_id)
+    return archive.read(DOCUMENT_MOVES).where(F.col("run_id") == run_id)
 
 
 def carry_out(archive: Archive, run: Run) -> None:
@@ -99,5 +99,5 @@ def requeue_quarantined(archive: Archive, run_id: str) -> DataFrame:
     each with its ``error`` if any.
     """
     quarantined = planned_moves(archive, run_id).where(F.col("destination").startswith(f"{invoices.QUARANTINE}/"))
-    waiting = documents.not_yet_archived(quarantined, archive.table(PDF_INDEX).read())
+    waiting = documents.not_yet_archived(quarantined, archive.read(PDF_INDEX))
     return files.move_files(waiting, archive.folder, "destination", "path")

@@ -17,7 +17,7 @@ from strongroom.sources.archive import Archive
 RESTORE = "restore"
 
 # Year, month and order: the folder levels above an archived document.
-_ARCHIVE_LEVELS = 3
+ARCHIVE_LEVELS = 3
 
 
 def audit_files(archive: Archive, run_id: str | None = None) -> DataFrame:
@@ -26,14 +26,14 @@ def audit_files(archive: Archive, run_id: str | None = None) -> DataFrame:
     Each expected or found ``archive_path`` is OK, MISSING, UNINDEXED, CHANGED since it landed, or
     UNREADABLE. A file that was indexed without a checksum only has to be there. Nothing is changed.
     """
-    landed = archive.table(DOCUMENT_MOVES).read().select("file_name", "run_id", F.col("sha256").alias("recorded"))
+    landed = archive.read(DOCUMENT_MOVES).select("file_name", "run_id", F.col("sha256").alias("recorded"))
     indexed = lookup(_index(archive, run_id).dropna(subset="archive_path"), landed, ["file_name", "run_id"])
     # A requeued file is only at its latest path, and a path only holds the latest file put there.
     order = ["processed_at", "run_id", "order_id"]
     last_moves = keep_greatest(indexed, ["file_name", "recorded"], [*order, "archive_path"])
     expected = keep_greatest(last_moves, ["archive_path"], [*order, "recorded"])
 
-    listing = files.list_files(archive.spark, archive.folder, [invoices.ARCHIVE, invoices.QUARANTINE], _ARCHIVE_LEVELS)
+    listing = files.list_files(archive.spark, archive.folder, [invoices.ARCHIVE, invoices.QUARANTINE], ARCHIVE_LEVELS)
     found = files.fingerprint_files(listing, archive.folder).withColumnRenamed("path", "archive_path")
     state = (
         F.when(F.col("size_bytes").isNull(), "MISSING")
@@ -59,5 +59,5 @@ def restore_documents(archive: Archive, requests: DataFrame, run_id: str | None
 
 
 def _index(archive: Archive, run_id: str | None) -> DataFrame:
-    index = archive.table(PDF_INDEX).read()
+    index = archive.read(PDF_INDEX)
     return index if run_id is None else index.where(F.col("run_id") == run_id)

@@ -71,7 +71,7 @@ def vet_delivery(archive: Archive, run: Run, lines: DataFrame) -> DataFrame:
 def load_and_merge(archive: Archive, run: Run, entity: Entity, lines: DataFrame, refused: DataFrame) -> None:
     """Make the entity's files, but for the ``refused`` ones, its raw table, and merge that."""
     reload_raw(archive, entity, csv_files.parse_records(entity, lines, refused), run.run_date)
-    merge_load(archive, entity, archive.table(entity.raw_table).read(), run.clock)
+    merge_load(archive, entity, archive.read(entity.raw_table), run.clock)
 
 
 def reload_raw(archive: Archive, entity: Entity, records: DataFrame, day: date) -> None:

@@ -39,7 +39,7 @@ def census(archive: Archive) -> DataFrame:
     def count(spec: TableSpec) -> DataFrame:
         label = F.col(_CENSUS_LABELS[spec]) if spec in _CENSUS_LABELS else F.lit("all")
         weight = F.col("failure_count") if spec is DQ_SUMMARY else F.lit(1)
-        return archive.table(spec).read().select(F.lit(spec.name), label, weight).toDF("table_name", "label", "weight")
+        return archive.read(spec).select(F.lit(spec.name), label, weight).toDF("table_name", "label", "weight")
 
     return union_all(map(count, CORE_TABLES)).groupBy("table_name", "label").agg(F.sum("weight").alias("total"))
 
@@ -48,7 +48,7 @@ def describe_tables(archive: Archive) -> DataFrame:
     """Every column of the ten tables as it reads back, with its place, its type and the table's size."""
 
     def describe(spec: TableSpec) -> DataFrame:
-        rows = archive.table(spec).read()
+        rows = archive.read(spec)
         names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))
         return rows.agg(F.count("*").alias("row_count")).withColumns(
             {"table_name": F.lit(spec.name), "types": F.map_from_arrays(names, types)}

@@ -22,7 +22,7 @@ def reconcile_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The stored index after the orphans whose order has arrived are turned VALID."""
     archive = archive_from(Snapshot(spark, folder), [ORDERS], [PDF_INDEX])
     housekeeping.reconcile_orphans(archive)
-    return archive.table(PDF_INDEX).read()
+    return archive.read(PDF_INDEX)
 
 
 def orphan_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:

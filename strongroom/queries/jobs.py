@@ -61,14 +61,14 @@ def pdf_results_union(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
 
 def pdf_index_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Run document archival; the whole stored index afterwards, earlier runs' rows included."""
-    return after_archival(Snapshot(spark, folder), run).table(PDF_INDEX).read()
+    return after_archival(Snapshot(spark, folder), run).read(PDF_INDEX)
 
 
 def job_housekeeping(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Reconcile orphans, summarise failures and purge the audit log; the summary table afterwards."""
     archive = archive_from(Snapshot(spark, folder), [ORDERS], LOGS)
     keep_house(archive, run)
-    return archive.table(DQ_SUMMARY).read()
+    return archive.read(DQ_SUMMARY)
 
 
 def job_weekly_chain(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -19,14 +19,14 @@ def dq_failures_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
     snapshot = Snapshot(spark, folder)
     archive = archive_from(snapshot, logs=[DQ_FAILURES])
     log_failures(archive, run, quality.failures(snapshot.records))
-    return archive.table(DQ_FAILURES).read()
+    return archive.read(DQ_FAILURES)
 
 
 def dq_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The stored failure log after the rows that retried runs left behind are removed."""
     archive = archive_from(Snapshot(spark, folder), logs=[DQ_FAILURES])
     housekeeping.compact_failure_log(archive)
-    return archive.table(DQ_FAILURES).read()
+    return archive.read(DQ_FAILURES)
 
 
 def dq_summary_weekly(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -40,7 +40,7 @@ def dq_summary_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
     archive = archive_from(snapshot, logs=[DQ_FAILURES])
     archive.table(DQ_SUMMARY).overwrite(failure_log.weekly_trend(snapshot.table("dq_failures")))
     housekeeping.summarise_week(archive, run.run_date)
-    return archive.table(DQ_SUMMARY).read()
+    return archive.read(DQ_SUMMARY)
 
 
 def dq_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +64,7 @@ def audit_log_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -
     """The stored audit log after a successful load has added its closing row."""
     archive = archive_from(Snapshot(spark, folder), logs=[AUDIT_LOG])
     log_attempt(archive, run, "structured_load", SUCCESS)
-    return archive.table(AUDIT_LOG).read()
+    return archive.read(AUDIT_LOG)
 
 
 def purge_audit_logs(
@@ -73,7 +73,7 @@ def purge_audit_logs(
     """The stored audit log after the rows older than the retention period are removed."""
     archive = archive_from(Snapshot(spark, folder), logs=[AUDIT_LOG])
     housekeeping.purge_audit_log(archive, run.clock, retention_days)
-    return archive.table(AUDIT_LOG).read()
+    return archive.read(AUDIT_LOG)
 
 
 def run_status_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ def after_archival(snapshot: Snapshot, run: Run) -> Archive:
 
 
 def rows_of_run(archive: Archive, spec: TableSpec, run: Run) -> DataFrame:
-    return archive.table(spec).read().where(F.col("run_id") == run.run_id)
+    return archive.read(spec).where(F.col("run_id") == run.run_id)
 
 
 def stored_report(

@@ -20,10 +20,10 @@ def stream_csv_load(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) ->
     archive = archive_from(Snapshot(spark, folder), delivery=True)
     records.load_files(archive, lambda: run).awaitTermination()
     rows = union_all(
-        archive.table(entity.raw_table).read().select(entity.label(), "line_no", F.col(entity.key).alias("key"))
+        archive.read(entity.raw_table).select(entity.label(), "line_no", F.col(entity.key).alias("key"))
         for entity in ENTITIES
     )
-    verdicts = archive.table(FILE_VERDICTS).read().select("table_name", "verdict")
+    verdicts = archive.read(FILE_VERDICTS).select("table_name", "verdict")
     per_entity = union_all([verdicts, rows]).groupBy("table_name")
     return per_entity.agg(
         F.count("verdict").alias("files"),
@@ -37,14 +37,14 @@ def stream_merge_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the curated orders current from a stream of raw rows."""
     archive = empty_archive(spark)
     records.keep_current(archive, ORDERS, Snapshot(spark, folder).stream("raw_orders")).awaitTermination()
-    return archive.table(records.live_table(ORDERS)).read()
+    return archive.read(records.live_table(ORDERS))
 
 
 def stream_amount_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a live list of the payments that disagree with their order."""
     snapshot, archive = Snapshot(spark, folder), empty_archive(spark)
     records.watch_payments(archive, snapshot.stream("raw_payments"), snapshot.stream("raw_orders")).awaitTermination()
-    return archive.table(records.AMOUNT_MISMATCHES).read()
+    return archive.read(records.AMOUNT_MISMATCHES)
 
 
 def stream_pdf_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,25 +52,25 @@ def stream_pdf_validation(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, archive = Snapshot(spark, folder), empty_archive(spark)
     objects, index = snapshot.stream("landing_objects"), snapshot.table("pdf_index")
     documents.validate_uploads(archive, objects, snapshot.records, index).awaitTermination()
-    return archive.table(documents.UPLOAD_VERDICTS).read()
+    return archive.read(documents.UPLOAD_VERDICTS)
 
 
 def stream_orphan_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve each orphan document as soon as its order arrives."""
     snapshot, archive = Snapshot(spark, folder), empty_archive(spark)
     documents.resolve_orphans(archive, snapshot.stream("pdf_index"), snapshot.stream("raw_orders")).awaitTermination()
-    return archive.table(documents.ORPHANS).read()
+    return archive.read(documents.ORPHANS)
 
 
 def stream_dq_trailing_week(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the seven-day failure counts current for every day."""
     archive = empty_archive(spark)
     failures.count_trailing_weeks(archive, Snapshot(spark, folder).stream("dq_failures")).awaitTermination()
-    return archive.table(failures.TRAILING_WEEKS).read()
+    return archive.read(failures.TRAILING_WEEKS)
 
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one alert per failing record and rule, although every run logs the failure again."""
     archive = empty_archive(spark)
     failures.raise_alerts(archive, Snapshot(spark, folder).stream("dq_failures")).awaitTermination()
-    return archive.table(failures.ALERTS).read()
+    return archive.read(failures.ALERTS)

@@ -55,7 +55,7 @@ def csv_load_raw(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> Da
 
     def by_position(entity: Entity) -> DataFrame:
         fields = [F.col(name).alias(f"field_{place}") for place, name in enumerate(entity.columns, start=1)]
-        return archive.table(entity.raw_table).read().select("path", "line_no", entity.label(), *fields, "ingest_date")
+        return archive.read(entity.raw_table).select("path", "line_no", entity.label(), *fields, "ingest_date")
 
     return union_all(map(by_position, ENTITIES))
 
@@ -70,7 +70,7 @@ def raw_truncate_reload(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN
 
     in_parallel(spark, (partial(store_last_load, entity) for entity in ENTITIES))
     _load_raw(archive, run, snapshot.table("landing_csv_lines"))
-    rows = union_all(archive.table(entity.raw_table).read().select(entity.label(), "ingest_date") for entity in ENTITIES)
+    rows = union_all(archive.read(entity.raw_table).select(entity.label(), "ingest_date") for entity in ENTITIES)
     return rows.groupBy("table_name", "ingest_date").agg(F.count("*").alias("row_count"))
 
 

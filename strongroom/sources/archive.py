@@ -23,6 +23,10 @@ class Archive:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder.uri}/{spec.zone}/{spec.name}", spec)
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table as stored now; none if it does not exist."""
+        return self.table(spec).read()
+
     def create_tables(self) -> None:
         """Create the six curated and four operations tables that are absent; leave the others alone."""
         for spec in CORE_TABLES:
@@ -30,7 +34,7 @@ class Archive:
 
     def records(self, entity: Entity) -> DataFrame:
         """An entity's curated records, active or cold. One that was delivered again is the active one."""
-        active, cold = self.table(entity.curated_table).read(), self.table(entity.cold_table)
+        active, cold = self.read(entity.curated_table), self.table(entity.cold_table)
         if not cold.exists():
             return active
         return active.unionByName(cold.read().join(active, entity.key, "left_anti"))

@@ -6,6 +6,7 @@ start with a dot or an underscore for unfinished uploads and markers, and passes
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -32,7 +33,7 @@ def read_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
     if not folder.exists(CSV_LANDING):
         return no_rows(spark, LINES)
     text = spark.read.options(**_TEXT_OPTIONS).text(f"{folder.uri}/{CSV_LANDING}")
-    return number_lines(_with_origin(text))
+    return number_lines(_with_origin(text), folder)
 
 
 def stream_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -41,7 +42,7 @@ def stream_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
     return _with_origin(reader.text(f"{folder.uri}/{CSV_LANDING}/*"))
 
 
-def number_lines(text: DataFrame) -> DataFrame:
+def number_lines(text: DataFrame, folder: Folder) -> DataFrame:
     """Number the lines of delivered text, without bringing a file into one task.
 
     A task reads a block's lines in order, so consecutive ids number them within the block. Adding
@@ -51,12 +52,13 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines = checkpoint(text.withColumn("id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
     decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    root = re.sub(r"^\w+://[^/]*", "", folder.uri)
     blocks = (
         lines.groupBy(*block)
         .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
         .select(
             *block,
-            F.regexp_extract(decoded, f"(?s).*/({CSV_LANDING}/.*)", 1).alias("path"),
+            F.regexp_extract(decoded, rf"(?s)\Q{root}\E/({CSV_LANDING}/.*)", 1).alias("path"),
             (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
         )
     )
@@ -75,7 +77,9 @@ def write_delivery(lines: DataFrame, folder: Folder) -> None:
 
     def text_of(rows: Iterator[tuple[str, int, str]]) -> Iterator[bytes]:
         written = 0
-        for _, line_no, line in rows:
+        for path, line_no, line in rows:
+            if "\n" in line:
+                raise ValueError(f"line {line_no} of {path} holds a line end")
             yield b"\r\n" * (line_no - written - 1) + line.encode() + b"\r\n"
             written = line_no
 

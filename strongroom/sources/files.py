@@ -99,9 +99,7 @@ def move_files(files: DataFrame, folder: Folder, source: str, destination: str)
     A file that an earlier attempt has moved is recognised by its ``sha256`` at the destination.
     """
 
-    def move(from_path: str, to_path: str | None, sha256: str) -> tuple:
-        if to_path is None:
-            raise OSError(f"{from_path} has no destination")
+    def move(from_path: str, to_path: str, sha256: str) -> tuple:
         try:
             folder.move(from_path, to_path)
         except FileNotFoundError:

@@ -66,7 +66,7 @@ class Folder:
         self._store.move(self._resolve(source), self._with_parents(destination))
 
     def _resolve(self, path: str) -> str:
-        if "\0" in path or {"", ".", ".."} & set(path.split("/")):
+        if not path or "\0" in path or {"", ".", ".."} & set(path.split("/")):
             raise OSError(f"not a plain relative path: {path!r}")
         return f"{self._base}/{path}"
 

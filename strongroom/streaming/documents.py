@@ -65,9 +65,9 @@ def resolve_orphans(archive: Archive, index: DataFrame, raw_orders: DataFrame, e
         is_order = F.col("order_first_load").isNotNull()
         batch.fold(ORDER_ARRIVALS, rows.where(is_order), earliest_arrival)
         arrived = rows.where(is_order).select("order_id").distinct()
-        concerned = lookup(archive.table(ORPHANS).read(), arrived, "order_id", "left_semi")
+        concerned = lookup(archive.read(ORPHANS), arrived, "order_id", "left_semi")
         candidates = union_all([rows.where(~is_order), concerned]).select(*ORPHANS.key, "orphaned_at")
-        batch.fold(ORPHANS, lookup(candidates, archive.table(ORDER_ARRIVALS).read(), "order_id"), one_per_orphan)
+        batch.fold(ORPHANS, lookup(candidates, archive.read(ORDER_ARRIVALS), "order_id"), one_per_orphan)
 
     orphans = index.where(F.col("status") == ORPHAN).select(*ORPHANS.key, F.col("processed_at").alias("orphaned_at"))
     orders = raw_orders.select("order_id", F.col("ingest_date").alias("order_first_load"))

@@ -51,7 +51,7 @@ def load_files(archive: Archive, current_run: Callable[[], Run], every: str | No
     """
 
     def apply(text: DataFrame, batch: Batch) -> None:
-        run, lines = current_run(), number_lines(text)
+        run, lines = current_run(), number_lines(text, archive.folder)
         vetted = csv_files.vet_lines(lines)
         with cached(csv_files.file_verdicts(vetted)) as verdicts:
             batch.append(FILE_VERDICTS, run.stamp(verdicts, "checked_at"))
@@ -93,7 +93,7 @@ def watch_payments(
             for entity, spec in watched.items()
         )
         in_parallel(archive.spark, folds)
-        payments, orders = (archive.table(spec).read() for spec in watched.values())
+        payments, orders = (archive.read(spec) for spec in watched.values())
         through_order = lookup(payments, arrived[ORDERS].select("order_id").distinct(), "order_id", "left_semi")
         touched = union_all(part.select("payment_id") for part in (arrived[PAYMENTS], through_order))
         with cached(touched.distinct()) as keys:
