@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
@@ -16,7 +17,18 @@ from strongroom.operators import accounts, audit_log, failure_log, index, qualit
 from strongroom.plans import backfill, bundles, cold_storage, housekeeping, pdf_archival, stored_files, weekly
 from strongroom.plans.structured_load import load_delivery
 from strongroom.run import Run
-from strongroom.schema import AUDIT_LOG, CUSTOMERS, DQ_FAILURES, LOGS, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_INDEX, ddl
+from strongroom.schema import (
+    AUDIT_LOG,
+    CORE_TABLES,
+    CUSTOMERS,
+    DQ_FAILURES,
+    LOGS,
+    ORDER_ITEMS,
+    ORDERS,
+    PAYMENTS,
+    PDF_INDEX,
+    ddl,
+)
 from strongroom.session import build_session
 from strongroom.sources.archive import Archive
 from strongroom.sources.files import list_files
@@ -73,6 +85,8 @@ _COMMANDS = {
     "requeue": ("move what a run quarantined back to landing", "--root", "--run-id", "--output"),
     "move-cold": ("move old orders to the cold tables", "--root", "--run-date", "--active-days"),
     "compact-failure-log": ("remove the failures that retried runs logged twice", "--root"),
+    "compact-tables": ("merge the small files of the curated and operations tables", "--root"),
+    "superseded-files": ("print the table files that are no longer in use", "--root"),
     "pack": ("copy the archived documents into monthly bundles", "--root", "--limit"),
     "audit-files": ("check the stored documents against the index", "--root", "--output"),
     "export": ("everything that is held on the requested orders", "--root", "--requests", "--output"),
@@ -147,6 +161,11 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             cold_storage.move_cold_orders(archive, options.run_date, options.active_days)
         case "compact-failure-log":
             housekeeping.compact_failure_log(archive)
+        case "compact-tables":
+            for spec in CORE_TABLES:
+                archive.table(spec).compact()
+        case "superseded-files":
+            sys.stdout.writelines(f"{path}\n" for path in archive.superseded_files())
         case "pack":
             listing = list_files(spark, archive.folder, [ARCHIVE], stored_files.ARCHIVE_LEVELS)
             bundles.pack_documents(archive, listing, options.limit)

@@ -44,18 +44,18 @@ _SHAPE_SYMBOLS = ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), (r"\p{Nd}+",
 
 
 def observe(raw: Records, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """Each delivered ``value`` with its column and, if it is a number or a date, its ``measure``."""
+    """Each delivered ``value`` with its column and, if it is a number or a date, its ``measure`` and ``unit``."""
 
     def values_of(entity: Entity) -> DataFrame:
         cells = []
         for name, kind in entity.fields.items():
-            measure = F.lit(None)
+            unit, measure = None, F.lit(None)
             if kind in (INTEGER, AMOUNT):
-                measure = kind.read(F.col(name))
+                unit, measure = "value", kind.read(F.col(name))
             elif kind in (DATE, TIME):
-                measure = F.datediff("ingest_date", kind.read(F.col(name)))
+                unit, measure = "age in days", F.datediff("ingest_date", kind.read(F.col(name)))
             cell = F.lit(name).alias("column_name"), F.col(name).alias("value"), measure.cast("double").alias("measure")
-            cells.append(F.struct(*cell, F.lit("age in days" if kind in (DATE, TIME) else "value").alias("unit")))
+            cells.append(F.struct(*cell, F.lit(unit).cast("string").alias("unit")))
         return raw(entity).select(entity.label(), F.inline(F.array(*cells)))
 
     return union_all(map(values_of, entities))
@@ -77,8 +77,16 @@ def propose(values: DataFrame) -> DataFrame:
     def rules(source: DataFrame, kind: Column, text: Column, rate: Column, *parameters: str) -> DataFrame:
         return source.select(*COLUMN, kind.alias("kind"), text.alias("rule"), rate.alias("expected_rate"), *parameters)
 
-    entries = F.explode(F.create_map(F.lit(FORMAT), _shape(), F.lit(CODE_LIST), F.when(F.isnull("measure"), _code())))
-    counts = values.select(*COLUMN, entries.alias("kind", "entry")).dropna().groupBy(*COLUMN, "kind", "entry").count()
+    entries = F.explode(F.create_map(F.lit(FORMAT), _shape(), F.lit(CODE_LIST), F.when(F.isnull("unit"), _code())))
+    # Values repeat a lot, so they are counted before their shapes and codes are worked out.
+    counts = (
+        values.groupBy(*COLUMN, "unit", "value")
+        .count()
+        .select(*COLUMN, "count", entries.alias("kind", "entry"))
+        .dropna()
+        .groupBy(*COLUMN, "kind", "entry")
+        .agg(F.sum("count").alias("count"))
+    )
     lists = (
         # One row per declared column.
         counts.join(F.broadcast(columns), list(COLUMN))

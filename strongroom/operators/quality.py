@@ -36,9 +36,8 @@ class Rule:
     name: str
     find: Callable[[Records], DataFrame]
 
-    @property
-    def labels(self) -> list[Column]:
-        return [self.entity.label(), F.lit(self.name).alias("rule_name")]
+    def check(self, records: Records) -> DataFrame:
+        return self.find(records).select(self.entity.label(), F.lit(self.name).alias("rule_name"), "record_id", "reason")
 
 
 def _report(failing: DataFrame, record_id: Column, *reason: Column | str) -> DataFrame:
@@ -123,13 +122,19 @@ def future_date_rules(today: date) -> tuple[Rule, ...]:
 def failures(records: Records, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """``table_name``, ``rule_name``, ``record_id`` and ``reason`` for each record and rule that it fails."""
     records = cache(records)
-    return union_all(rule.find(records).select(*rule.labels, "record_id", "reason") for rule in rules)
+    return union_all(rule.check(records) for rule in rules)
 
 
 def scorecard(records: Records, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The pass rate of every rule, also of those that nothing fails; null for an empty table."""
     records = cache(records)
-    sizes = [records(rule.entity).agg(*rule.labels, F.count("*").alias("checked")) for rule in rules]
+
+    def size_per_rule(entity: Entity) -> DataFrame:
+        names = F.lit([rule.name for rule in rules if rule.entity is entity])
+        size = records(entity).agg(entity.label(), F.count("*").alias("checked"))
+        return size.withColumn("rule_name", F.explode(names))
+
+    sizes = map(size_per_rule, dict.fromkeys(rule.entity for rule in rules))
     checked, failed = F.max("checked"), F.count_if(F.col("checked").isNull())
     return (
         union_all([failures(records, rules), *sizes])

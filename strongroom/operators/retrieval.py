@@ -20,7 +20,10 @@ def order_documents(requests: DataFrame, orders: DataFrame, index: DataFrame) ->
     asked = requests.select("request_id", "order_id")
     documents = stored_documents(index).select("order_id", "file_name", "archive_path")
     answered = lookup(asked, orders.select(*_ORDER), "order_id", "inner")
-    return lookup(documents, answered, "order_id", "right").select("request_id", *_ORDER, "file_name", "archive_path")
+    # An outer join could not split the documents of a hot order among tasks; these two joins can.
+    documented = lookup(documents, answered, "order_id", "inner")
+    undocumented = lookup(answered, documents.select("order_id").distinct(), "order_id", "left_anti")
+    return union_all([documented, undocumented]).select("request_id", *_ORDER, "file_name", "archive_path")
 
 
 def customer_orders(requests: DataFrame, orders: DataFrame, index: DataFrame) -> DataFrame:

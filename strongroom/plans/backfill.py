@@ -54,6 +54,6 @@ def import_snapshot(
         lines = snapshot.table("landing_csv_lines").where(F.col("path").startswith(f"{CSV_LANDING}/"))
         steps.append(partial(write_delivery, lines, archive.folder))
     if documents:
-        objects = snapshot.table("landing_objects").where(F.col("path").startswith("landing/")).dropna(subset="content")
+        objects = snapshot.table("landing_objects").dropna(subset="content")
         steps.append(lambda: files.require_success(files.write_files(objects, archive.folder)))
     in_parallel(archive.spark, steps)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators import settlement
 from strongroom.schema import ORDER_ITEMS, PAYMENTS
+from strongroom.session import checkpoint
 from strongroom.sources.snapshot import Snapshot
 
 
@@ -31,4 +32,5 @@ def duplicate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Lines priced over ten times above or below their product's median, as after a slipped point."""
-    return settlement.price_outliers(Snapshot(spark, folder).records(ORDER_ITEMS))
+    prices = Snapshot(spark, folder).records(ORDER_ITEMS).select("order_item_id", "product_id", "unit_price")
+    return settlement.price_outliers(checkpoint(prices))

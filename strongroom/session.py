@@ -43,6 +43,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

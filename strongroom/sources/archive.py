@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.errors import SettingsError
@@ -10,6 +12,8 @@ from strongroom.session import configure
 from strongroom.sources.folder import Folder
 from strongroom.sources.table import Table
 
+ZONES = ("raw", "curated", "cold", "ops", "live", "reports")
+
 
 class Archive:
     """The handle that every job works through. Making one reads and writes nothing."""
@@ -38,3 +42,9 @@ class Archive:
         if not cold.exists():
             return active
         return active.unionByName(cold.read().join(active, entity.key, "left_anti"))
+
+    def superseded_files(self) -> Iterator[str]:
+        """The data files that no table under the root uses any more."""
+        for zone in ZONES:
+            for path, _ in self.folder.entries(zone):
+                yield from self.table(TableSpec(path.removeprefix(f"{zone}/"), {}, zone=zone)).superseded_files()

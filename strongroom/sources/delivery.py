@@ -12,7 +12,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strongroom.session import checkpoint
@@ -26,6 +26,8 @@ LINES = {"path": "string", "line_no": "bigint", "line": "string"}
 # A file stream works off a backlog in batches of bounded size, and never skips a file for its age.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LINE_END = "\r\n"
+_LINES_PER_PIECE = 2000
 
 
 def read_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -72,25 +74,36 @@ def number_lines(text: DataFrame, folder: Folder) -> DataFrame:
 def write_delivery(lines: DataFrame, folder: Folder) -> None:
     """Turn numbered lines back into files, with blank lines for numbers that are left out.
 
-    A file has a single writer, which streams it from Spark's external sort and never holds it.
+    Lines are joined into pieces all over the cluster. A file can have only one writer, and all
+    that is left to it is to stream the pieces out in order.
     """
 
-    def text_of(rows: Iterator[tuple[str, int, str]]) -> Iterator[bytes]:
+    def with_gap_before(entry: Column, place: Column) -> Column:
+        gap = F.coalesce(entry["line_no"] - F.get("entries", place - 1)["line_no"] - 1, F.lit(0))
+        return F.concat(F.repeat(F.lit(_LINE_END), gap.cast("int")), entry["line"], F.lit(_LINE_END))
+
+    def bytes_of(pieces: Iterator[tuple[str, int, int, str]]) -> Iterator[bytes]:
         written = 0
-        for path, line_no, line in rows:
-            if "\n" in line:
-                raise ValueError(f"line {line_no} of {path} holds a line end")
-            yield b"\r\n" * (line_no - written - 1) + line.encode() + b"\r\n"
-            written = line_no
+        for path, first, last, text in pieces:
+            if text.count("\n") != last - first + 1:
+                raise ValueError(f"one of the lines {first} to {last} of {path} holds a line end")
+            yield (_LINE_END * (first - written - 1) + text).encode()
+            written = last
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, file_rows in groupby(rows, key=itemgetter(0)):
-            folder.write(path, text_of(file_rows))
+        for path, pieces in groupby(rows, key=itemgetter(0)):
+            folder.write(path, bytes_of(pieces))
             yield pa.record_batch({"path": [path]})
 
-    in_file_order = spread(lines.select(*LINES), "path").sortWithinPartitions("path", "line_no")
-    in_file_order.mapInArrow(work, "path string").write.format("noop").mode("append").save()
+    grouped = lines.groupBy("path", F.floor(F.col("line_no") / _LINES_PER_PIECE)).agg(
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("entries"),
+    )
+    text = F.array_join(F.transform("entries", with_gap_before), "").alias("text")
+    in_order = spread(grouped.select("path", "first", "last", text), "path").sortWithinPartitions("path", "first")
+    in_order.mapInArrow(work, "path string").write.format("noop").mode("append").save()
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE, UPDATE or DELETE, and overwriting a folder in place loses it if the job
 stops. So Spark writes every change into a new subfolder, and a small version file, written last,
 names the files that make up the table from then on. A change rewrites only the files that hold
-affected rows. Superseded files stay until the storage's own retention expires them.
+affected rows. Nothing is deleted: ``superseded_files`` lists what an operator may expire.
 
 A table has one writer at a time and any number of readers.
 """
@@ -119,14 +119,26 @@ class Table:
             lambda stored: self._plus(stored.where(~condition.eqNullSafe(True)), rows),
         )
 
+    def compact(self, small_file_bytes: int = 16 << 20) -> None:
+        """Merge the small files that appends and streams leave, in partitions that have several."""
+        current, sizes, small = self._current().files, self._file_sizes(_DATA), defaultdict(list)
+        for path in current:
+            if sizes[path] < small_file_bytes:
+                _, _, *partition, _ = path.split("/")
+                small[tuple(partition)].append(path)
+        if crowded := [path for paths in small.values() if len(paths) > 1 for path in paths]:
+            self._publish(self._write(self._scan(crowded)), crowded, None)
+
     def superseded_files(self) -> list[str]:
         """Data files that are no longer, or never became, part of the table.
 
         They can be expired once no job is running, since a running one may still read or write them.
         """
-        stored = {path for path, size in self.folder.entries(_DATA, recursive=True) if size is not None}
-        unused = stored - set(self._current().files)
-        return sorted(f"{self.folder.uri}/{path}" for path in unused if path.endswith(".parquet"))
+        unused = self._file_sizes(_DATA).keys() - self._current().files
+        return sorted(f"{self.folder.uri}/{path}" for path in unused)
+
+    def _file_sizes(self, top: str) -> dict[str, int]:
+        return {path: size for path, size in self.folder.entries(top, recursive=True) if path.endswith(".parquet")}
 
     def _plus(self, kept: DataFrame, added: DataFrame | None) -> DataFrame:
         return kept if added is None else kept.unionByName(added.select(*self.spec.columns))
@@ -165,8 +177,8 @@ class Table:
         target = f"{_DATA}/{_WRITE_ID}={uuid.uuid4().hex}"
         layout = self.spec.partitioning
         self._arrange(rows).write.parquet(f"{self.folder.uri}/{target}", partitionBy=layout and layout.column)
-        written = (path for path, _ in self.folder.entries(target, recursive=True))
-        return [path for path in written if path.endswith(".parquet") and "/_" not in path]
+        # What a lost task attempt left under Spark's _temporary folder is no part of the write.
+        return [path for path in self._file_sizes(target) if "/_" not in path]
 
     def _current(self) -> _Version:
         versions = [path for path, _ in self.folder.entries(_VERSIONS)]

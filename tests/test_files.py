@@ -48,8 +48,8 @@ def test_a_file_whose_path_is_taken_over_is_kept(archive):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, archive, with_settings):
-    lines = [("landing/csv/orders/a+b %41.csv", number, f"é,{number}\r" * (number % 4)) for number in range(1, 3000)]
+    lines = [("landing/csv/orders/a+b %41.csv", number, f"é,{number}\r" * (number % 4)) for number in range(1, 5000)]
     lines.append(("landing/csv/orders/landing/csv/returns/b.csv", 1, "x"))
-    write_delivery(frame(spark, LINES, lines[::-1]), archive.folder)
+    write_delivery(frame(spark, LINES, [row for row in reversed(lines) if row[2]]), archive.folder)
     with_settings({"spark.sql.files.maxPartitionBytes": "4096"})
     assert_rows(read_delivery(spark, archive.folder), lines)

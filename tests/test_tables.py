@@ -63,6 +63,15 @@ def test_an_upsert_moves_a_row_between_partitions_and_rewrites_no_other_file(spa
     assert_rows(before, ROWS)
 
 
+def test_compaction_merges_files_only_where_a_partition_has_several(spark, archive, table):
+    table.append(frame(spark, EVENTS.columns, [("d", MARCH, "z")]))
+    for _ in range(2):
+        table.compact()
+    assert_rows(table.read(), [*ROWS, ("d", MARCH, "z")])
+    assert len(table.read().inputFiles()) == 3
+    assert ["=2024-03/" in path for path in archive.superseded_files()] == [True, True]
+
+
 def test_a_null_condition_removes_nothing(table):
     table.replace_where(F.col("day") < MARCH)
     assert_rows(table.read(), ROWS[1:])
