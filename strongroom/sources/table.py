@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import operator
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
