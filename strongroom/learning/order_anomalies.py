@@ -88,7 +88,9 @@ class TypicalOrder:
         A trait that does not apply to an order counts as typical.
         """
         offsets = [F.coalesce(F.col(name) - mean, F.lit(0.0)) for name, mean in zip(self.traits, self.means)]
-        weighted = (" + ".join(f"{weight!r}D * offsets[{other}]" for other, weight in enumerate(row)) for row in self.precision)
+        weighted = (
+            " + ".join(f"{weight!r}D * offsets[{other}]" for other, weight in enumerate(row)) for row in self.precision
+        )
         shares = F.array(*(F.expr(f"offsets[{place}] * ({terms})") for place, terms in enumerate(weighted)))
         distance = F.sqrt(F.abs(sum(F.col("shares")[place] for place in range(len(self.traits)))))
         main_trait = F.element_at(F.lit(self.traits), F.array_position("shares", F.array_max("shares")).cast("int"))

@@ -100,7 +100,9 @@ def propose(values: DataFrame) -> DataFrame:
     proposed = [
         rules(columns, F.lit(NOT_NULL), F.lit("is not null"), 1 - F.col("filled") / F.col("rows")),
         rules(lists, F.col("kind"), one_of, 1 - F.col("covered") / F.col("filled"), "allowed"),
-        rules(columns.where(F.col("measured") >= MIN_VALUES), F.lit(RANGE), between, F.lit(2 * RANGE_TAIL), "low", "high"),
+        rules(
+            columns.where(F.col("measured") >= MIN_VALUES), F.lit(RANGE), between, F.lit(2 * RANGE_TAIL), "low", "high"
+        ),
     ]
     return union_all(proposed).where(F.col("expected_rate") <= MAX_BREACH_RATE)
 
@@ -130,7 +132,9 @@ def try_rules(rules: DataFrame, values: DataFrame) -> DataFrame:
         .otherwise("HOLDS")
     )
     tried = rules.join(tallies, [*COLUMN, "kind"], "left").fillna({"checked_values": 0, "violations": 0})
-    return tried.select(*COLUMN, "kind", "rule", "expected_rate", "checked_values", "violations", outcome.alias("outcome"))
+    return tried.select(
+        *COLUMN, "kind", "rule", "expected_rate", "checked_values", "violations", outcome.alias("outcome")
+    )
 
 
 def _shape() -> Column:

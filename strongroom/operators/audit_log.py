@@ -76,7 +76,9 @@ def run_lineage(audit_log: DataFrame, failure_log: DataFrame, index: DataFrame)
         [
             audit_log.groupBy("run_id").agg(F.count("*").alias("audit_rows")),
             failure_log.groupBy("run_id").agg(*writes("checked_at", "failure_rows")),
-            index.groupBy("run_id", "file_name").agg(*writes("processed_at", "index_rows"), is_valid.alias("valid_files")),
+            index.groupBy("run_id", "file_name").agg(
+                *writes("processed_at", "index_rows"), is_valid.alias("valid_files")
+            ),
         ]
     )
     counts = ("audit_rows", "failure_rows", "index_rows", "valid_files")

@@ -26,7 +26,8 @@ READY = "READY"
 def landed_pdfs(objects: DataFrame) -> DataFrame:
     """The PDFs in the landing folder, each with its ``file_name``."""
     path = F.col("path")
-    return objects.where(invoices.is_landed(path) & invoices.is_pdf(path)).withColumn("file_name", invoices.file_name(path))
+    landed = objects.where(invoices.is_landed(path) & invoices.is_pdf(path))
+    return landed.withColumn("file_name", invoices.file_name(path))
 
 
 def not_yet_archived(files: DataFrame, index: DataFrame) -> DataFrame:
@@ -86,10 +87,11 @@ def classify(pages: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFr
         .when(F.col("content_order_id") != announced, "CONTENT_MISMATCH")
         .otherwise("OK")
     )
+    status = F.when(F.col("cause") == "OK", VALID).when(F.col("cause") == "NO_ORDER", ORPHAN).otherwise(INVALID)
     judged = with_order_exists(with_manifest_order(files, manifest), orders).withColumn("cause", cause)
     return judged.withColumns(
         {
-            "status": F.when(F.col("cause") == "OK", VALID).when(F.col("cause") == "NO_ORDER", ORPHAN).otherwise(INVALID),
+            "status": status,
             "order_id": F.when(fetched, invoices.filed_order_id(announced, name)),
             "filename_order_date": F.when(fetched, invoices.name_date(name)),
         }
@@ -162,9 +164,8 @@ def compare_with_orders(pages: DataFrame, orders: DataFrame) -> DataFrame:
 def checksums(objects: DataFrame) -> DataFrame:
     """The SHA-256 of every ``content``, with the number of ``copies`` of it and the first path among them."""
     present = objects.where(F.col("content").isNotNull())
-    sums = checkpoint(
-        present.select("path", F.sha2("content", 256).alias("sha256"), F.length("content").cast("bigint").alias("byte_count"))
-    )
+    byte_count = F.length("content").cast("bigint").alias("byte_count")
+    sums = checkpoint(present.select("path", F.sha2("content", 256).alias("sha256"), byte_count))
     groups = sums.groupBy("sha256").agg(F.count("*").alias("copies"), F.min("path").alias("first_path"))
     return lookup(sums, groups, "sha256").select("path", "sha256", "byte_count", "copies", "first_path")
 
@@ -177,7 +178,9 @@ def misfiled_groups(pages: DataFrame, manifest: DataFrame) -> DataFrame:
     """
     mentions = F.array(invoices.name_order_id(F.col("file_name")), "manifest_order_id", "content_order_id")
     ids = F.array_distinct(F.filter(mentions, lambda order_id: order_id != ""))
-    named = with_manifest_order(pages.select("path", "file_name", content_order_id().alias("content_order_id")), manifest)
+    named = with_manifest_order(
+        pages.select("path", "file_name", content_order_id().alias("content_order_id")), manifest
+    )
     files = checkpoint(named.select("path", ids.alias("ids"))).withColumns(
         {"node": F.get("ids", 0), "conflicting": F.size("ids") > 1}
     )
@@ -188,7 +191,11 @@ def misfiled_groups(pages: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def _input_counts(objects: DataFrame, manifest: DataFrame, orders: DataFrame) -> list[DataFrame]:
-    inputs = {"order_rows": orders, "manifest_rows": manifest, "objects": objects.where(invoices.is_landed(F.col("path")))}
+    inputs = {
+        "order_rows": orders,
+        "manifest_rows": manifest,
+        "objects": objects.where(invoices.is_landed(F.col("path"))),
+    }
     return [rows.agg(F.count("*").alias(name)) for name, rows in inputs.items()]
 
 

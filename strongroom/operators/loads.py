@@ -61,10 +61,9 @@ def volume_flags(raw: Records, entities: Sequence[Entity] = ENTITIES) -> DataFra
 
 def order_waits(raw: Records) -> DataFrame:
     """How many order ids waited how many days for their order; -1 stands for never."""
-    sightings = union_all(
-        raw(entity).select(entity.label(), "order_id", "ingest_date") for entity in (ORDERS, *ORDER_DETAILS, PDF_MANIFEST)
-    )
-    waiting = [entity.name for entity in (*ORDER_DETAILS, PDF_MANIFEST)]
+    entities = (ORDERS, *ORDER_DETAILS, PDF_MANIFEST)
+    sightings = union_all(raw(entity).select(entity.label(), "order_id", "ingest_date") for entity in entities)
+    waiting = [entity.name for entity in entities if entity is not ORDERS]
     first_days = [
         F.min(F.when(F.col("table_name") == name, F.col("ingest_date"))).alias(name) for name in (ORDERS.name, *waiting)
     ]
@@ -106,4 +105,5 @@ def replay_report(entity: Entity, raw: DataFrame) -> DataFrame:
         F.count_if("is_insert").alias("inserted"),
         F.count_if(~F.col("is_insert")).alias("updated"),
     )
-    return loads.withColumn("rows_after", F.sum("inserted").over(Window.partitionBy("table_name").orderBy("ingest_date")))
+    so_far = Window.partitionBy("table_name").orderBy("ingest_date")
+    return loads.withColumn("rows_after", F.sum("inserted").over(so_far))

@@ -31,7 +31,9 @@ def column_profile(raw: Records, entities: Sequence[Entity]) -> DataFrame:
     """Missing values, exact variety, greatest length and most common value of every delivered column."""
     column = ["table_name", "column_name"]
     values = union_all(delivered_values(entity, raw(entity)) for entity in entities)
-    declared = [F.struct(entity.label(), F.lit(name).alias("column_name")) for entity in entities for name in entity.columns]
+    declared = [
+        F.struct(entity.label(), F.lit(name).alias("column_name")) for entity in entities for name in entity.columns
+    ]
     also_if_empty = values.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*declared)))
     counts = union_all([values.groupBy(*column, "value").count(), also_if_empty.withColumn("count", F.lit(0))])
 

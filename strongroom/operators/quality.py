@@ -37,7 +37,9 @@ class Rule:
     find: Callable[[Records], DataFrame]
 
     def check(self, records: Records) -> DataFrame:
-        return self.find(records).select(self.entity.label(), F.lit(self.name).alias("rule_name"), "record_id", "reason")
+        return self.find(records).select(
+            self.entity.label(), F.lit(self.name).alias("rule_name"), "record_id", "reason"
+        )
 
 
 def _report(failing: DataFrame, record_id: Column, *reason: Column | str) -> DataFrame:

@@ -55,7 +55,9 @@ def order_records(requests: DataFrame, records: Records, index: DataFrame) -> Da
     details = [
         entries(records(ORDER_ITEMS), "item", "order_item_id", amount=line_value()),
         entries(records(PAYMENTS), "payment", "payment_id", record_date=F.col("payment_date"), amount=F.col("amount")),
-        entries(records(RETURNS), "return", "return_id", record_date=F.col("return_date"), amount=F.col("refund_amount")),
+        entries(
+            records(RETURNS), "return", "return_id", record_date=F.col("return_date"), amount=F.col("refund_amount")
+        ),
         entries(stored_documents(index), "document", "file_name", record_date=F.to_date("processed_at")),
     ]
     return union_all(

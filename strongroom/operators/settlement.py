@@ -46,7 +46,9 @@ def settle_orders(records: Records) -> DataFrame:
         .when(paid_sum < total, "UNDERPAID")
         .otherwise("OVERPAID")
     )
-    return orders.withColumns({"state": state, "over_refunded": (refund_sum > paid_sum) & disagree(refund_sum, paid_sum)})
+    return orders.withColumns(
+        {"state": state, "over_refunded": (refund_sum > paid_sum) & disagree(refund_sum, paid_sum)}
+    )
 
 
 def control_totals(records: Records) -> DataFrame:

@@ -40,7 +40,9 @@ def assign_bundles(documents: DataFrame, limit: int) -> DataFrame:
     laid_out = lookup(with_running_total(small, ["period"], ["path"], "byte_count", "ends_at"), strides, "period")
     slotted = union_all(
         [
-            laid_out.select(*documents.columns, F.expr("(ends_at - byte_count) div stride").cast("string").alias("slot")),
+            laid_out.select(
+                *documents.columns, F.expr("(ends_at - byte_count) div stride").cast("string").alias("slot")
+            ),
             documents.where(~is_small).withColumn("slot", F.concat(F.lit("/"), "path")),
         ]
     )
@@ -83,4 +85,6 @@ def read_bundled(archive: Archive, located: DataFrame) -> DataFrame:
     """Add to rows of ``bundle_index`` each document's ``content``, by a ranged read, or an ``error``."""
     folder = archive.folder
     where = ["bundle", "byte_offset", "byte_count"]
-    return for_each_file(spread(located, "bundle"), folder, where, {"content": "binary"}, lambda *at: (folder.read(*at),))
+    return for_each_file(
+        spread(located, "bundle"), folder, where, {"content": "binary"}, lambda *at: (folder.read(*at),)
+    )

@@ -95,7 +95,8 @@ def _replace_run(archive: Archive, run: Run, spec: TableSpec, rows: DataFrame) -
 
 
 def _require_every_entity(verdicts: DataFrame) -> None:
-    files = {(name, verdict): count for name, verdict, count in verdicts.groupBy("table_name", "verdict").count().collect()}
+    tallies = verdicts.groupBy("table_name", "verdict").count().collect()
+    files = {(name, verdict): count for name, verdict, count in tallies}
     if refused := sum(count for (_, verdict), count in files.items() if verdict != csv_files.ACCEPTED):
         logger.warning("%d files are refused; see the tables %s and %s", refused, FILE_VERDICTS.name, BAD_LINES.name)
     if missing := [entity.name for entity in ENTITIES if (entity.name, csv_files.ACCEPTED) not in files]:

@@ -65,7 +65,9 @@ def learn_quality_rules(spark: SparkSession, folder: str, model_folder: str | No
     return quality_rules.try_rules(rules.read(), quality_rules.observe(snapshot.newest_load))
 
 
-def _save(spark: SparkSession, model: PipelineModel | order_anomalies.TypicalOrder | None, location: str | None) -> None:
+def _save(
+    spark: SparkSession, model: PipelineModel | order_anomalies.TypicalOrder | None, location: str | None
+) -> None:
     if model is not None:
         location = location or scratch_folder(spark, "model")
         model.save(location)

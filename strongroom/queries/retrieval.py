@@ -31,7 +31,9 @@ def retrieve_customer_orders(spark: SparkSession, folder: str) -> DataFrame:
 def retrieve_order_records(spark: SparkSession, folder: str) -> DataFrame:
     """Export all that is held on the requested orders: order, customer, lines, payments, returns, documents."""
     snapshot = Snapshot(spark, folder)
-    export = retrieval.order_records(snapshot.table("retrieval_requests"), snapshot.records, snapshot.table("pdf_index"))
+    export = retrieval.order_records(
+        snapshot.table("retrieval_requests"), snapshot.records, snapshot.table("pdf_index")
+    )
     return stored_report(export, "order_export", clustering=("order_id", "record_type"))
 
 

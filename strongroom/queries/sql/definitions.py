@@ -131,7 +131,8 @@ def _failures(state: str) -> str:
 
 def _across_entities(template: str) -> str:
     return " UNION ALL ".join(
-        template.format(entity=entity, key=columns.split(", ")[0], columns=columns) for entity, columns in _COLUMNS.items()
+        template.format(entity=entity, key=columns.split(", ")[0], columns=columns)
+        for entity, columns in _COLUMNS.items()
     )
 
 
@@ -199,7 +200,8 @@ DEFINITIONS = {
     """,
     "stored_documents": """
         FROM pdf_index WHERE status = 'VALID'
-        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY processed_at DESC, archive_path DESC, order_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY file_name ORDER BY processed_at DESC, archive_path DESC, order_id DESC) = 1
     """,
     "documented_orders": """
         SELECT *, coalesce(strftime(order_date, '%Y-%m'), 'unknown') AS period,

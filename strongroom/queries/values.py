@@ -55,7 +55,9 @@ def plain_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_comparisons(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered payment set against its order in words; null if either amount is missing."""
-    return _payments_with_totals(Snapshot(spark, folder)).select("payment_id", quality.payment_comparison().alias("text"))
+    return _payments_with_totals(Snapshot(spark, folder)).select(
+        "payment_id", quality.payment_comparison().alias("text")
+    )
 
 
 def payment_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +113,9 @@ def audit_row_ages(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) ->
 
 def stamped_failures(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The orders that lack a mandatory field as the log would hold them, with run id and time."""
-    return run.stamp(quality.failures(Snapshot(spark, folder).records, [quality.mandatory_fields(ORDERS)]), "checked_at")
+    return run.stamp(
+        quality.failures(Snapshot(spark, folder).records, [quality.mandatory_fields(ORDERS)]), "checked_at"
+    )
 
 
 def _read_column(snapshot: Snapshot, entity: Entity, name: str, read: Callable[[Column], Column]) -> DataFrame:

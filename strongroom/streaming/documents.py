@@ -42,12 +42,16 @@ def validate_uploads(
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         pages = documents.not_yet_archived(documents.read_first_pages(documents.landed_pdfs(rows)), index)
-        batch.append(UPLOAD_VERDICTS, documents.route(documents.classify(pages, records(PDF_MANIFEST), records(ORDERS))))
+        batch.append(
+            UPLOAD_VERDICTS, documents.route(documents.classify(pages, records(PDF_MANIFEST), records(ORDERS)))
+        )
 
     return start_stream(archive, "validate_uploads", objects.select("path", "content"), apply, every)
 
 
-def resolve_orphans(archive: Archive, index: DataFrame, raw_orders: DataFrame, every: str | None = None) -> StreamingQuery:
+def resolve_orphans(
+    archive: Archive, index: DataFrame, raw_orders: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``orphans`` current from streams of index rows and raw orders; either side may come first."""
     first_load = F.min("order_first_load")
 
@@ -71,4 +75,6 @@ def resolve_orphans(archive: Archive, index: DataFrame, raw_orders: DataFrame, e
 
     orphans = index.where(F.col("status") == ORPHAN).select(*ORPHANS.key, F.col("processed_at").alias("orphaned_at"))
     orders = raw_orders.select("order_id", F.col("ingest_date").alias("order_first_load"))
-    return start_stream(archive, "resolve_orphans", union_all([orphans, orders]).dropna(subset="order_id"), apply, every)
+    return start_stream(
+        archive, "resolve_orphans", union_all([orphans, orders]).dropna(subset="order_id"), apply, every
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.operators.failure_log import FAILURE, trailing_weeks
+from strongroom.operators.failure_log import FAILURE, RULE, trailing_weeks
 from strongroom.schema import DQ_SUMMARY, TableSpec, by_month, strings
 from strongroom.sources.archive import Archive
 from strongroom.streaming.batches import Batch, start_stream
@@ -16,7 +16,13 @@ from strongroom.streaming.batches import Batch, start_stream
 TRAILING_WEEKS = replace(DQ_SUMMARY, name="dq_trailing_weeks", partitioning=by_month("week_ending"), zone="live")
 ALERTS = TableSpec(
     "alerts",
-    {**strings(*FAILURE), "first_seen": "timestamp", "last_seen": "timestamp", "log_rows": "bigint", "last_reason": "string"},
+    {
+        **strings(*FAILURE),
+        "first_seen": "timestamp",
+        "last_seen": "timestamp",
+        "log_rows": "bigint",
+        "last_reason": "string",
+    },
     key=FAILURE,
     clustering=FAILURE,
     zone="live",
@@ -32,7 +38,7 @@ def count_trailing_weeks(archive: Archive, log: DataFrame, every: str | None = N
     def apply(rows: DataFrame, batch: Batch) -> None:
         batch.fold(TRAILING_WEEKS, trailing_weeks(rows), add_up)
 
-    return start_stream(archive, "count_trailing_weeks", log.select("table_name", "rule_name", "checked_at"), apply, every)
+    return start_stream(archive, "count_trailing_weeks", log.select(*RULE, "checked_at"), apply, every)
 
 
 def raise_alerts(archive: Archive, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,6 +53,8 @@ def raise_alerts(archive: Archive, log: DataFrame, every: str | None = None) ->
             last["last_reason"].alias("last_reason"),
         )
 
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        batch.fold(ALERTS, rows, one_per_failure)
+
     sightings = log.dropna(subset="record_id").select(*FAILURE, "checked_at", "checked_at", F.lit(1), "reason")
-    source = sightings.toDF(*ALERTS.columns)
-    return start_stream(archive, "raise_alerts", source, lambda rows, batch: batch.fold(ALERTS, rows, one_per_failure), every)
+    return start_stream(archive, "raise_alerts", sightings.toDF(*ALERTS.columns), apply, every)

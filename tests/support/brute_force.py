@@ -50,7 +50,9 @@ class DocumentModel:
 
     def __init__(self, database, state="curated"):
         self.objects = dict(select(database, "SELECT path, content FROM landing_objects"))
-        self.landed = sorted(path for path in self.objects if path.startswith("landing/pdfs/") and path.endswith(".pdf"))
+        self.landed = sorted(
+            path for path in self.objects if path.startswith("landing/pdfs/") and path.endswith(".pdf")
+        )
         self.pages = {path: read_simple_pdf(self.objects[path]) for path in self.landed}
         self.manifest = dict(select(database, f"SELECT file_name, order_id FROM {state}_pdf_manifest"))
         orders = select(database, f"SELECT order_id, order_date, order_total FROM {state}_orders")
@@ -74,7 +76,9 @@ class DocumentModel:
         for applies, status, cause in faults:
             if applies:
                 return Verdict(path, name, announced or named, digits, status, cause, f"quarantine/pdfs/{name}")
-        return Verdict(path, name, named, digits, "VALID", "OK", f"archive/pdfs/{digits[:4]}/{digits[4:6]}/{named}/{name}")
+        return Verdict(
+            path, name, named, digits, "VALID", "OK", f"archive/pdfs/{digits[:4]}/{digits[4:6]}/{named}/{name}"
+        )
 
     def verdicts(self):
         least_paths = {name_of(path): path for path in reversed(self.landed)}

@@ -26,7 +26,15 @@ UPDATES = [None, "2024-01-05T01:02:03", "2024-1-5T1:2:3", "2024-06-01T00:00:00",
 AMOUNTS = [None, " ", "NaN", "1,000", "0", "-0.25", "1e2", "+100.", ".5", "1", "9", "11", "11.000000001", "1e30"]
 AMOUNTS += ["10", "10.0", "\xa010.00", "1000e-2", "0.0000000005", "123456789012345.123456789"]
 NAMES = [f"invoice_{order}_{day}.pdf" for order in [*ORDER_IDS[:16], "O\u0663", "O99"] for day in (20240105, 20241399)]
-NAMES += [".pdf", "_a.pdf", ".b.pdf", "a b+c%20d.pdf", "reçu [1]{2}*?.pdf", "a:b#c.pdf", "invoice_O1_20240105.pdf\n.pdf"]
+NAMES += [
+    ".pdf",
+    "_a.pdf",
+    ".b.pdf",
+    "a b+c%20d.pdf",
+    "reçu [1]{2}*?.pdf",
+    "a:b#c.pdf",
+    "invoice_O1_20240105.pdf\n.pdf",
+]
 TEXTS = [None, "", " ", "Zoë", 'a "b", c', "back\\slash", "NULL", "long " * 2000]
 
 
@@ -58,8 +66,22 @@ def awkward_tables(chance):
     phones = [None, "12-34", *(f"+0 (555) 010-{n:02}" for n in range(40))]
     pools = {
         "customers": (CUSTOMER_IDS, TEXTS, mails, phones, DATES, [None, "\tin\xa0", "méxico", "IN"]),
-        "orders": (ORDER_IDS, [None, "C0", *CUSTOMER_IDS[:4], ""], DATES, [None, "placed", "PLACED ", ""], AMOUNTS, UPDATES),
-        "order_items": (ids("I", 80), ORDER_LINKS, [None, "", "P1", "P1"], TEXTS, [None, "1", "+002", "-1", "2.0"], AMOUNTS),
+        "orders": (
+            ORDER_IDS,
+            [None, "C0", *CUSTOMER_IDS[:4], ""],
+            DATES,
+            [None, "placed", "PLACED ", ""],
+            AMOUNTS,
+            UPDATES,
+        ),
+        "order_items": (
+            ids("I", 80),
+            ORDER_LINKS,
+            [None, "", "P1", "P1"],
+            TEXTS,
+            [None, "1", "+002", "-1", "2.0"],
+            AMOUNTS,
+        ),
         "payments": (ids("Y", 120), ORDER_LINKS, DATES, [None, "card"], AMOUNTS, [None, "FAILED", *[" paid"] * 8]),
         "returns": (ids("R", 30), ORDER_LINKS, DATES, TEXTS, AMOUNTS),
         "pdf_manifest": (NAMES[20:], ORDER_LINKS, [None, "", "invoice", "Receipt"], DATES),
@@ -82,7 +104,9 @@ def awkward_tables(chance):
         "landing_objects": _objects(chance),
         "pdf_index": draw(40, NAMES[::3], ORDER_LINKS, paths, ["INVOICE"], [None], [None], statuses, runs, TIMES),
         "dq_failures": draw(150, ["orders", ""], ["x", "X"], [None, "", "O1", "O2"], ["why", "Why"], runs, TIMES),
-        "audit_log": draw(90, runs, ["job", ""], [None, "", "step"], outcomes, [None, *TIMES], [None, *TIMES], LOAD_DAYS),
+        "audit_log": draw(
+            90, runs, ["job", ""], [None, "", "step"], outcomes, [None, *TIMES], [None, *TIMES], LOAD_DAYS
+        ),
         "retrieval_requests": [(-number, *request) for number, request in enumerate(requests, start=1)],
     }
 
@@ -110,9 +134,13 @@ def _delivery(chance, records):
 def _objects(chance):
     def content(name):
         own = name.split("_")[1] if name.startswith("invoice_O") and name.isascii() else "O5"
-        sound = invoice(own, f"Order Date: {chance.choice(DATES[2:])}", "Subtotal: 3", f"Total: {chance.choice(AMOUNTS[2:])}")
+        sound = invoice(
+            own, f"Order Date: {chance.choice(DATES[2:])}", "Subtotal: 3", f"Total: {chance.choice(AMOUNTS[2:])}"
+        )
         later = pdf(drawing("Reçu (copy)"), drawing("Order ID: O7"), flate=True, stored_backwards=True)
-        return chance.choice([*[sound] * 6, sound[:-9], later, invoice("O2"), invoice(f"{own},"), pdf(b""), b"", b"<p>", None])
+        return chance.choice(
+            [*[sound] * 6, sound[:-9], later, invoice("O2"), invoice(f"{own},"), pdf(b""), b"", b"<p>", None]
+        )
 
     paths = [f"landing/pdfs/{name}" for name in NAMES]
     paths += [f"landing/pdfs/{folder}/{name}" for folder in ("a b", "z/y") for name in chance.sample(NAMES, 8)]

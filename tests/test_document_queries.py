@@ -24,7 +24,9 @@ def merged_model(awkward_db):
 
 
 def test_first_page_text(spark, awkward_folder, model):
-    expected = [(path, count is not None, count, text, model.printed_id(path)) for path, (count, text) in model.pages.items()]
+    expected = [
+        (path, count is not None, count, text, model.printed_id(path)) for path, (count, text) in model.pages.items()
+    ]
     assert_rows(documents.pdf_first_page_text(spark, awkward_folder), expected)
     assert_rows(values.printed_order_ids(spark, awkward_folder), [(row[0], row[-1]) for row in expected])
 
@@ -112,7 +114,17 @@ def test_bundles_hold_every_document_within_the_limits(spark, awkward_folder, mo
 
 def test_archival_indexes_every_new_file(spark, awkward_folder, awkward_db, model):
     new_rows = [
-        (found.name, found.order_id, found.destination, "INVOICE", found.digits, None, found.status, "run-1", DEFAULT_RUN.clock)
+        (
+            found.name,
+            found.order_id,
+            found.destination,
+            "INVOICE",
+            found.digits,
+            None,
+            found.status,
+            "run-1",
+            DEFAULT_RUN.clock,
+        )
         for found in model.outcomes()
     ]
     assert_rows(jobs.job_pdf_archival(spark, awkward_folder), new_rows)
@@ -123,7 +135,9 @@ def test_archival_without_inputs_indexes_nothing(spark, empty_folder):
     assert_rows(jobs.job_pdf_archival(spark, empty_folder), [])
 
 
-@pytest.mark.parametrize(("query", "top"), [(jobs.pdf_archive_move, "archive/"), (jobs.pdf_quarantine_move, "quarantine/")])
+@pytest.mark.parametrize(
+    ("query", "top"), [(jobs.pdf_archive_move, "archive/"), (jobs.pdf_quarantine_move, "quarantine/")]
+)
 def test_moved_files_keep_their_bytes(spark, awkward_folder, model, query, top):
     moved = {found.destination: model.objects[found.path] for found in model.outcomes() if found.destination}
     expected = [(path, len(content), sha256(content)) for path, content in moved.items() if path.startswith(top)]

@@ -22,7 +22,9 @@ def test_listing_misses_no_file(spark, archive):
 def test_a_bad_path_affects_its_own_row_only(spark, archive, tmp_path):
     archive.folder.write("in/a", b"1")
     (tmp_path / "outside").write_bytes(b"2")
-    paths = frame(spark, strings("path"), [("in/a",), ("in/absent",), ("in",), ("../outside",), (f"{tmp_path}/outside",), (None,)])
+    paths = frame(
+        spark, strings("path"), [("in/a",), ("in/absent",), ("in",), ("../outside",), (f"{tmp_path}/outside",), (None,)]
+    )
     read = rows_of(files.read_files(paths, archive.folder))
     assert [(path, content) for path, content, error in read if error is None] == [("in/a", b"1")]
     assert len(read) == 6
@@ -31,7 +33,9 @@ def test_a_bad_path_affects_its_own_row_only(spark, archive, tmp_path):
 def test_moves_can_be_repeated_and_take_no_stranger_for_the_moved_file(spark, archive):
     archive.folder.write("in/a", b"1")
     archive.folder.write("out/lost", b"someone else's")
-    moves = frame(spark, strings("path", "to", "sha256"), [(f"in/{name}", f"out/{name}", sha256(b"1")) for name in ("a", "lost")])
+    moves = frame(
+        spark, strings("path", "to", "sha256"), [(f"in/{name}", f"out/{name}", sha256(b"1")) for name in ("a", "lost")]
+    )
     for _ in range(2):
         moved = files.move_files(moves, archive.folder, "path", "to")
         assert rows_of(moved.where("error IS NULL"), "path") == [("in/a",)]

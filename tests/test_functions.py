@@ -117,7 +117,9 @@ def test_csv_fields_agree_with_a_parser_on_every_short_line(spark):
         return F.when(csv_fields.is_well_formed(line, 3), parsed)
 
     by_hand = {line: parse_by_hand(line) or [] for line in lines}
-    assert applied(spark, fields, lines) == {line: found if len(found) == 3 else None for line, found in by_hand.items()}
+    assert applied(spark, fields, lines) == {
+        line: found if len(found) == 3 else None for line, found in by_hand.items()
+    }
 
 
 def test_header_ignores_mark_quotes_and_ascii_case_only(spark):

@@ -34,7 +34,11 @@ NEXT_RUN = Run("week 27", date(2024, 7, 7), datetime(2024, 7, 8, tzinfo=timezone
 GOOD, WRONG, EARLY = (f"invoice_{order_id}_20240105.pdf" for order_id in ("O1", "O2", "O3"))
 GOOD_PATH = f"archive/pdfs/2024/01/O1/{GOOD}"
 DOCUMENTS = {GOOD: invoice("O1"), f"sub/{WRONG}": invoice("O1"), EARLY: invoice("O3")}
-OUTCOMES = [(GOOD, "VALID", GOOD_PATH), (WRONG, "INVALID", f"quarantine/pdfs/{WRONG}"), (EARLY, "ORPHAN", f"quarantine/pdfs/{EARLY}")]
+OUTCOMES = [
+    (GOOD, "VALID", GOOD_PATH),
+    (WRONG, "INVALID", f"quarantine/pdfs/{WRONG}"),
+    (EARLY, "ORPHAN", f"quarantine/pdfs/{EARLY}"),
+]
 DELIVERY = {
     "customers": ["C1,Ann,,,1/1/2024,in"],
     "orders": ["O1,C1,1/5/2024,placed,10,", "O2,C9,1/5/2024,placed,0,"],
@@ -190,7 +194,9 @@ def test_archived_files_and_finished_runs_are_not_taken_up_again(landed):
 def test_a_file_that_cannot_be_moved_fails_alone_and_another_reader_can_be_used(landed):
     landed.folder.write("archive/pdfs/2024/01/O1", b"a file where the folder should be")
     assert archive_documents(landed, RUN, reader=lambda content: (1, "no id here")) == "SUCCESS"
-    assert_rows(indexed(landed), [(GOOD, "FAILED", None), (WRONG, "VALID", f"archive/pdfs/2024/01/O2/{WRONG}"), OUTCOMES[2]])
+    assert_rows(
+        indexed(landed), [(GOOD, "FAILED", None), (WRONG, "VALID", f"archive/pdfs/2024/01/O2/{WRONG}"), OUTCOMES[2]]
+    )
     assert files_under(landed, "landing") == {f"landing/pdfs/{GOOD}": DOCUMENTS[GOOD]}
 
 
@@ -199,7 +205,10 @@ def test_a_reconciled_orphan_stays_in_quarantine_and_is_restored_from_there(spar
     merge(landed, ORDERS, ["O3"])
     keep_house(landed, RUN)
     requeue_quarantined(landed, RUN.run_id)
-    assert set(files_under(landed, "landing", "quarantine")) == {f"landing/pdfs/sub/{WRONG}", f"quarantine/pdfs/{EARLY}"}
+    assert set(files_under(landed, "landing", "quarantine")) == {
+        f"landing/pdfs/sub/{WRONG}",
+        f"quarantine/pdfs/{EARLY}",
+    }
     restore_documents(landed, frame(spark, strings("order_id"), [("O3",), ("O3",), ("O2",), (None,)]))
     assert files_under(landed, "restore") == {f"restore/O3/{EARLY}": DOCUMENTS[EARLY]}
 

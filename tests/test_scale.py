@@ -46,13 +46,18 @@ def test_running_totals_carry_across_slices(grouped_rows, groups):
 
 
 def test_previous_rows_carry_across_slices(grouped_rows):
-    previous = ordered.with_previous(grouped_rows, ["group"], ["place"], "before").select("group", "place", "before.place")
+    previous = (
+        ordered.with_previous(grouped_rows, ["group"], ["place"], "before")
+        .select("group", "place", "before.place")
+    )
     expected = [(group, place, place - 1 if place else None) for group, size in SIZES.items() for place in range(size)]
     assert_rows(previous, expected)
 
 
 def test_exact_percentiles(grouped_rows, groups):
-    found = ordered.exact_percentiles(grouped_rows, ["group"], "value", {"low": 1, "median": 50, "high": 95, "top": 100})
+    found = ordered.exact_percentiles(
+        grouped_rows, ["group"], "value", {"low": 1, "median": 50, "high": 95, "top": 100}
+    )
     expected = [
         (group, len(values), *(sorted(values)[ceil(percent * len(values) / 100) - 1] for percent in (1, 50, 95, 100)))
         for group, values in groups.items()
@@ -64,7 +69,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain, spokes, ring = [f"c{n:04}" for n in range(600)], [f"s{n}" for n in range(2000)], ["", "r", "R"]
     links = [*pairwise(chain), *(("hub", spoke) for spoke in spokes), *pairwise(ring * 2), ("x", "x"), ("y", None)]
     labels = rows_of(connected_components(frame(spark, strings("node", "other"), links)))
-    found = [sorted(node for node, label in labels if label == component) for component in {label for _, label in labels}]
+    found = [
+        sorted(node for node, label in labels if label == component) for component in {label for _, label in labels}
+    ]
     assert sorted(found) == sorted(map(sorted, [chain, ["hub", *spokes], ring]))
 
 
@@ -76,7 +83,9 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark, ca
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
         }
     )
-    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS key", "md5(string(id))")
+    rows = spark.range(200_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 'hot', string(id)) AS key", "md5(string(id))"
+    )
     joined = lookup(rows, spark.range(1000).groupBy(F.col("id").cast("string").alias("key")).count(), "key", how)
     joined.toArrow()
     assert "skew=true" in plan_of(joined, capsys)
@@ -101,7 +110,9 @@ def test_listing_new_files_reads_no_content(spark, sample_folder, capsys):
 
 
 def test_the_weekly_summary_filters_in_the_scan(spark, sample_folder, capsys):
-    assert "GreaterThanOrEqual(checked_at" in plan_of(queries.by_name()["dq_summary_weekly"](spark, sample_folder), capsys)
+    assert "GreaterThanOrEqual(checked_at" in plan_of(
+        queries.by_name()["dq_summary_weekly"](spark, sample_folder), capsys
+    )
 
 
 def test_the_audit_sample_is_cut_before_the_shuffle(spark, sample_folder, capsys):

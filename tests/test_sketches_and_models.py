@@ -28,7 +28,9 @@ def assert_quantiles_hold(result, database):
         )
     }
     rows = sorted(rows_of(result))
-    assert [row[:3] for row in rows] == [(*load, percent) for load in sorted(amounts) for percent in (1, 25, 50, 75, 99)]
+    assert [row[:3] for row in rows] == [
+        (*load, percent) for load in sorted(amounts) for percent in (1, 25, 50, 75, 99)
+    ]
     assert rows == sorted(rows, key=lambda row: (row[:2], row[4]))
     for table, day, percent, count, value in rows:
         values = amounts[table, day]
@@ -50,13 +52,22 @@ def test_quantiles_of_amounts_that_doubles_cannot_tell_apart(spark, tmp_path):
 
 
 def test_hot_keys(spark, sample_folder, sample_db, awkward_folder, awkward_db):
-    columns = [("orders", "customer_id"), ("order_items", "order_id"), ("order_items", "product_id"), ("payments", "order_id")]
+    columns = [
+        ("orders", "customer_id"),
+        ("order_items", "order_id"),
+        ("order_items", "product_id"),
+        ("payments", "order_id"),
+    ]
     for folder, database in ((sample_folder, sample_db), (awkward_folder, awkward_db)):
         rows = rows_of(loads.approx_hot_keys(spark, folder))
         for table, column in columns:
-            exact = Counter(value for value, in select(database, f"SELECT {column} FROM raw_{table}") if value is not None)
+            exact = Counter(
+                value for value, in select(database, f"SELECT {column} FROM raw_{table}") if value is not None
+            )
             listed = [row[2:] for row in rows if row[:2] == (table, column)]
-            assert {value for value, count in exact.items() if 100 * count >= exact.total()} <= {row[0] for row in listed}
+            assert {value for value, count in exact.items() if 100 * count >= exact.total()} <= {
+                row[0] for row in listed
+            }
             for value, count, total in listed:
                 assert total == exact.total()
                 assert 200 * abs(count - exact[value]) <= total <= 200 * exact[value]
@@ -69,7 +80,9 @@ def test_distinct_failing_records(spark, sample_folder, sample_db, awkward_folde
         GROUP BY table_name, rule_name, ROLLUP (month)
     """
     for folder, database in ((sample_folder, sample_db), (awkward_folder, awkward_db)):
-        estimates, exact = sorted(rows_of(logs.approx_failing_records(spark, folder))), sorted(select(database, statement))
+        estimates, exact = sorted(rows_of(logs.approx_failing_records(spark, folder))), sorted(
+            select(database, statement)
+        )
         assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
 
 
@@ -119,7 +132,9 @@ def test_demand_features_know_nothing_from_the_cut_on(spark, awkward_folder):
 
 def test_demand_without_any_past_request(spark, tmp_path):
     orders = [("O1", "C1", "1/5/2024", None, None, None, THIS_WEEK)]
-    folder = write_snapshot(tmp_path, raw_orders=orders, retrieval_requests=[(1, datetime(2024, 6, 2), "O1", None, None, None)])
+    folder = write_snapshot(
+        tmp_path, raw_orders=orders, retrieval_requests=[(1, datetime(2024, 6, 2), "O1", None, None, None)]
+    )
     assert_rows(models.learn_retrieval_demand(spark, folder), [("O1", True, 0.0)])
 
 
@@ -150,7 +165,15 @@ def test_learned_rules_break_where_the_feed_changed(spark, tmp_path):
     def load(day, id_prefix, methods, unit, order_id):
         paid_on = [f"{day - timedelta(days=back):%m/%d/%Y}" for back in range(7)]
         return [
-            (f"{id_prefix}{n}", order_id and f"O{n}", paid_on[n % 7], methods[n % 2], f"{(n + 5) * unit}.50", "PAID", day)
+            (
+                f"{id_prefix}{n}",
+                order_id and f"O{n}",
+                paid_on[n % 7],
+                methods[n % 2],
+                f"{(n + 5) * unit}.50",
+                "PAID",
+                day,
+            )
             for n in range(200)
         ]
 

@@ -78,7 +78,9 @@ def test_stored_table_equals_the_batch_result(archive, awkward_db, feed, stateme
 def test_orders_stay_current_and_keyless_rows_are_set_aside_once(archive, awkward_db, feed):
     feed(records.keyless_table(ORDERS), lambda raw: records.keep_current(archive, ORDERS, raw), "raw_orders")
     assert_matches_sql(archive.read(records.live_table(ORDERS)), awkward_db, statements()["stream_merge_orders"])
-    assert_rows(archive.read(records.keyless_table(ORDERS)), select(awkward_db, "FROM raw_orders WHERE order_id IS NULL"))
+    assert_rows(
+        archive.read(records.keyless_table(ORDERS)), select(awkward_db, "FROM raw_orders WHERE order_id IS NULL")
+    )
 
 
 def test_each_upload_gets_one_verdict(spark, archive, awkward_folder, awkward_db, feed):
@@ -101,6 +103,8 @@ def test_each_landed_file_is_loaded_once(archive, replay_once):
     archive.folder.write("landing/csv/returns/b.csv", b"header\r\nR1,O2,,,\r\n")
     archive.folder.write("landing/csv/returns/c.csv", b"header\nR3,O3,,,\nshort\n")
     replay_once(RETURNS.raw_table, start)
-    assert_rows(archive.read(RETURNS.raw_table).select("return_id", "order_id"), [("R1", "O1"), (None, "O1"), ("R1", "O2")])
+    assert_rows(
+        archive.read(RETURNS.raw_table).select("return_id", "order_id"), [("R1", "O1"), (None, "O1"), ("R1", "O2")]
+    )
     assert_rows(archive.read(FILE_VERDICTS).select("verdict"), [("NULL_KEY",), ("ACCEPTED",), ("MALFORMED",)])
     assert_rows(archive.read(BAD_LINES).select("line_no", "line"), [(3, ",O1,,,"), (3, "short")])

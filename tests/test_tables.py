@@ -79,7 +79,9 @@ def test_a_null_condition_removes_nothing(table):
 
 @pytest.mark.parametrize("method", ["append", "overwrite", "upsert"])
 def test_a_failed_write_changes_nothing(table, method):
-    failing = table.read().withColumn("owner", F.when(F.col("id") == "b", F.raise_error(F.lit("disk full"))).otherwise("z"))
+    failing = table.read().withColumn(
+        "owner", F.when(F.col("id") == "b", F.raise_error(F.lit("disk full"))).otherwise("z")
+    )
     with pytest.raises(Exception, match="disk full"):
         getattr(table, method)(failing)
     assert_rows(table.read(), ROWS)
@@ -122,7 +124,9 @@ def test_a_load_with_a_null_key_is_refused_whole(spark, archive):
 
 
 VOUCHER_ROWS = st.tuples(
-    st.sampled_from(["", "a", "A", " a"]), st.sampled_from([None, "1/5/2024", "11/5/2023"]), st.sampled_from([None, "9", "10"])
+    st.sampled_from(["", "a", "A", " a"]), st.sampled_from(
+        [None, "1/5/2024", "11/5/2023"]
+    ), st.sampled_from([None, "9", "10"])
 )
 
 
@@ -131,8 +135,13 @@ VOUCHER_ROWS = st.tuples(
 def test_merging_equals_updating_a_dictionary_and_can_be_repeated(spark, loads):
     archive, expected = empty_archive(spark), {}
     for load in [*loads, loads[-1]]:
-        merge_load(archive, VOUCHERS, frame(spark, VOUCHERS.raw_types, [(*row, MAY) for row in load]), DEFAULT_RUN.clock)
+        merge_load(
+            archive, VOUCHERS, frame(spark, VOUCHERS.raw_types, [(*row, MAY) for row in load]), DEFAULT_RUN.clock
+        )
     for load in loads:
-        cleaned = [(code, day and datetime.strptime(day, "%m/%d/%Y").date(), worth and Decimal(worth)) for code, day, worth in load]
+        cleaned = [
+            (code, day and datetime.strptime(day, "%m/%d/%Y").date(), worth and Decimal(worth))
+            for code, day, worth in load
+        ]
         expected |= {row[0]: row for row in sorted(cleaned, key=lambda row: (row[1] or date.min, row[2] or 0))}
     assert_rows(archive.records(VOUCHERS).drop("_curated_at"), expected.values())
