@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from strongroom.functions.invoices import ARCHIVE
 from strongroom.operators import accounts, audit_log, failure_log, index, quality, retrieval, settlement
 from strongroom.plans import backfill, bundles, cold_storage, housekeeping, pdf_archival, stored_files, weekly
 from strongroom.plans.structured_load import load_delivery
+from strongroom.queries.rehearsal import rehearsal_on
 from strongroom.run import Run
 from strongroom.schema import (
     AUDIT_LOG,
@@ -71,6 +73,7 @@ _ARGUMENTS = {
     "--limit": {"type": int, "default": bundles.BUNDLE_BYTES, "help": "the most bytes in a bundle"},
     "--requests": {"required": True, "help": "a Parquet table of retrieval requests"},
     "--snapshot": {"required": True, "help": "the snapshot's folder"},
+    "--taken-on": {"type": date.fromisoformat, "help": "the day of the snapshot, as the run date (default: today)"},
     "--output": {"help": "a new folder for the whole result, as Parquet (default: show the first rows)"},
 }
 _RUN = ("--root", "--run-id", "--run-date", "--clock")
@@ -83,6 +86,7 @@ _COMMANDS = {
     "housekeeping": ("reconcile orphans, summarise failures, purge the audit log", *_RUN, "--retention-days"),
     "weekly": ("load, archive documents and keep house", *_RUN, "--retention-days", "--inventory"),
     "requeue": ("move what a run quarantined back to landing", "--root", "--run-id", "--output"),
+    "relocate": ("move reconciled orphans from quarantine into the archive", *_RUN),
     "move-cold": ("move old orders to the cold tables", "--root", "--run-date", "--active-days"),
     "compact-failure-log": ("remove the failures that retried runs logged twice", "--root"),
     "compact-tables": ("merge the small files of the curated and operations tables", "--root"),
@@ -92,7 +96,7 @@ _COMMANDS = {
     "export": ("everything that is held on the requested orders", "--root", "--requests", "--output"),
     "restore": ("copy the requested orders' documents to restore/", "--root", "--requests", "--output"),
     "report": ("a report on an archive", "--root", "--output"),
-    "query": ("a query on a snapshot", "--snapshot", "--output"),
+    "query": ("a query on a snapshot", "--snapshot", "--taken-on", "--output"),
 }
 
 
@@ -126,9 +130,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    now = datetime.now(timezone.utc)
     if options.command == "query":
-        return queries.by_name()[options.name](spark, options.snapshot)
-    archive, now = Archive(spark, options.root), datetime.now(timezone.utc)
+        query, day = queries.by_name()[options.name], options.taken_on or now.date()
+        dated = {"run": rehearsal_on(day)} if "run" in inspect.signature(query).parameters else {}
+        return query(spark, options.snapshot, **dated)
+    archive = Archive(spark, options.root)
 
     def run() -> Run:
         return Run(options.run_id, options.run_date, options.clock or now)
@@ -157,6 +164,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             weekly.run_week(archive, run(), options.retention_days, inventory())
         case "requeue":
             return pdf_archival.requeue_quarantined(archive, options.run_id).select("path", "error")
+        case "relocate":
+            pdf_archival.relocate_reconciled(archive, run())
         case "move-cold":
             cold_storage.move_cold_orders(archive, options.run_date, options.active_days)
         case "compact-failure-log":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +19,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 _FEATURES = 1 << 14
 
 
-def label_pages(pages: DataFrame, manifest: DataFrame, test_from: datetime) -> DataFrame:
+def label_pages(pages: DataFrame, manifest: DataFrame, test_from: date) -> DataFrame:
     """The pages that have text, with the manifest's type as ``label`` and a ``split`` by upload time."""
     labels = manifest.select("file_name", F.nullif("document_type", F.lit("")).alias("label"))
     split = F.when(F.col("label").isNull(), UNLABELLED).when(F.col("uploaded_at") < test_from, TRAIN).otherwise(TEST)
@@ -54,6 +54,6 @@ def predict(model: PipelineModel | None, pages: DataFrame) -> DataFrame:
         .select(
             *pages.columns,
             F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+            F.round(F.array_max(vector_to_array(F.col("probability"))), 6).alias("confidence"),
         )
     )

@@ -80,6 +80,5 @@ def score(model: PipelineModel | None, described: DataFrame) -> DataFrame:
     """Add ``score``, the chance of a request within the horizon; 0 without a model."""
     if model is None:
         return described.withColumn("score", F.lit(0.0))
-    return model.transform(described).select(
-        *described.columns, vector_to_array(F.col("probability"))[1].alias("score")
-    )
+    chance = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return model.transform(described).select(*described.columns, chance.alias("score"))

@@ -17,8 +17,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     its partitioning. Restating the first key column, a string, gives it a shuffle of its own, whose
     measured size also tells Spark whether the table is small enough to broadcast.
     """
-    columns = [key] if isinstance(key, str) else list(key)
-    return rows.join(table.withColumn(columns[0], F.concat(columns[0], F.lit(""))), columns, how)
+    first, *others = [key] if isinstance(key, str) else key
+    renamed = {name: f"_looked_up_{name}" for name in (first, *others)}
+    matches = [F.col(first) == F.concat(renamed[first], F.lit(""))]
+    matches += [F.col(name) == F.col(renamed[name]) for name in others]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from strongroom.schema import ENTITIES, LOGS, Entity, Records, TableSpec
 from strongroom.session import in_parallel
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
-from strongroom.sources.delivery import CSV_LANDING, write_delivery
+from strongroom.sources.delivery import CSV_LANDING, readable_path, write_delivery
 from strongroom.sources.snapshot import Snapshot
 
 
@@ -52,7 +52,7 @@ def import_snapshot(
     steps += [partial(archive.table(log).overwrite, snapshot.table(log.name)) for log in logs]
     if delivery:
         lines = snapshot.table("landing_csv_lines").where(F.col("path").startswith(f"{CSV_LANDING}/"))
-        steps.append(partial(write_delivery, lines, archive.folder))
+        steps.append(partial(write_delivery, lines.withColumn("path", readable_path(F.col("path"))), archive.folder))
     if documents:
         objects = snapshot.table("landing_objects").dropna(subset="content")
         steps.append(lambda: files.require_success(files.write_files(objects, archive.folder)))

@@ -8,6 +8,7 @@ attempt carries out the stored moves again, and those already made count as done
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,10 @@ from strongroom.errors import MissingInputError
 from strongroom.functions import invoices
 from strongroom.functions.pdf_text import PageReader, first_page
 from strongroom.operators import documents
+from strongroom.operators.index import relocation_plan
 from strongroom.plans.auditing import audited
 from strongroom.run import Run
-from strongroom.schema import NO_OP, ORDERS, PDF_INDEX, PDF_MANIFEST, SUCCESS, TableSpec, by_day, strings
+from strongroom.schema import NO_OP, ORDERS, PDF_INDEX, PDF_MANIFEST, SUCCESS, VALID, TableSpec, by_day, strings
 from strongroom.session import checkpoint
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
@@ -50,14 +52,30 @@ def archive_documents(
     is indexed as FAILED, stays in landing for the next run and does not fail this one.
     Returns NO_OP if there was nothing to do.
     """
-    planned, indexed = archive.table(DOCUMENT_MOVES).marks(), archive.table(PDF_INDEX).marks()
-    unfinished = [run_id for run_id in planned if run_id not in indexed]
-    for run_id in unfinished:
-        carry_out(archive, replace(run, run_id=run_id))
-    if run.run_id not in planned and plan_moves(archive, run, inventory, reader):
-        carry_out(archive, run)
-        return SUCCESS
-    return SUCCESS if unfinished else NO_OP
+    return _resume_or_start(archive, run, lambda: plan_moves(archive, run, inventory, reader))
+
+
+@audited("relocation")
+def relocate_reconciled(archive: Archive, run: Run) -> str:
+    """Move reconciled orphans from quarantine into the archive, and index them under their new paths.
+
+    Being orphans spared them the checks of name and content, so only those that pass both are moved.
+    The others, and any that cannot be read, stay. The run needs an id that no archival run has had.
+    """
+
+    def plan() -> bool:
+        movable = relocation_plan(archive.read(PDF_INDEX)).dropna(subset="target_path")
+        moves = movable.withColumnsRenamed({"current_path": "path", "target_path": "destination"})
+        page_agrees = F.coalesce(documents.content_order_id(), "order_id") == F.col("order_id")
+        sound = checkpoint(files.inspect_files(moves, archive.folder).where(F.col("error").isNull() & page_agrees))
+        if sound.isEmpty():
+            return False
+        name_date = invoices.name_date(F.col("file_name"))
+        verdict = {"status": F.lit(VALID), "cause": F.lit("RECONCILED"), "filename_order_date": name_date}
+        _store_moves(archive, run, sound.withColumns(verdict))
+        return True
+
+    return _resume_or_start(archive, run, plan)
 
 
 def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, reader: PageReader = first_page) -> bool:
@@ -75,8 +93,7 @@ def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, r
     if new.isEmpty():
         return False
     pages = files.inspect_files(new, archive.folder, reader).withColumn("fetched", F.col("error").isNull())
-    routed = documents.route(documents.classify(pages, manifest, orders))
-    archive.table(DOCUMENT_MOVES).append(run.stamp(routed, "planned_at"), marks={run.run_id: 1})
+    _store_moves(archive, run, documents.route(documents.classify(pages, manifest, orders)))
     return True
 
 
@@ -101,3 +118,19 @@ def requeue_quarantined(archive: Archive, run_id: str) -> DataFrame:
     quarantined = planned_moves(archive, run_id).where(F.col("destination").startswith(f"{invoices.QUARANTINE}/"))
     waiting = documents.not_yet_archived(quarantined, archive.read(PDF_INDEX))
     return files.move_files(waiting, archive.folder, "destination", "path")
+
+
+def _store_moves(archive: Archive, run: Run, moves: DataFrame) -> None:
+    archive.table(DOCUMENT_MOVES).append(run.stamp(moves, "planned_at"), marks={run.run_id: 1})
+
+
+def _resume_or_start(archive: Archive, run: Run, plan: Callable[[], bool]) -> str:
+    """Finish every run whose moves are stored but not indexed. Then, if ``run`` is new, plan and do it."""
+    planned, indexed = archive.table(DOCUMENT_MOVES).marks(), archive.table(PDF_INDEX).marks()
+    unfinished = [run_id for run_id in planned if run_id not in indexed]
+    for run_id in unfinished:
+        carry_out(archive, replace(run, run_id=run_id))
+    if run.run_id not in planned and plan():
+        carry_out(archive, run)
+        return SUCCESS
+    return SUCCESS if unfinished else NO_OP

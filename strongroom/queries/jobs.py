@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from strongroom.functions.invoices import ARCHIVE, QUARANTINE
 from strongroom.operators import csv_files
 from strongroom.plans import weekly
 from strongroom.plans.backfill import replay_loads
-from strongroom.plans.housekeeping import keep_house
-from strongroom.plans.pdf_archival import archive_documents, planned_moves, requeue_quarantined
+from strongroom.plans.housekeeping import keep_house, reconcile_orphans
+from strongroom.plans.pdf_archival import archive_documents, planned_moves, relocate_reconciled, requeue_quarantined
 from strongroom.plans.structured_load import load_and_merge, load_delivery
 from strongroom.queries.rehearsal import DEFAULT_RUN, after_archival, archive_from, empty_archive, rows_of_run
 from strongroom.run import Run
-from strongroom.schema import DQ_FAILURES, DQ_SUMMARY, ENTITIES, LOGS, ORDERS, PDF_INDEX, PDF_MANIFEST
+from strongroom.schema import DQ_FAILURES, DQ_SUMMARY, ENTITIES, LOGS, ORDERS, PDF_INDEX, PDF_MANIFEST, Entity
 from strongroom.session import in_parallel
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
@@ -87,10 +88,7 @@ def job_quarantine_reprocess(
     snapshot, second_run = Snapshot(spark, folder), replace(run, run_id=second_run_id)
     archive = after_archival(snapshot, run)
     first = rows_of_run(archive, PDF_INDEX, run).select("file_name", F.col("status").alias("first_status"))
-
-    lines = snapshot.table("landing_csv_lines")
-    refused = csv_files.file_verdicts(csv_files.vet_lines(lines)).where(F.col("verdict") != csv_files.ACCEPTED)
-    merges = [partial(load_and_merge, archive, run, entity, lines, refused) for entity in (ORDERS, PDF_MANIFEST)]
+    merges = [partial(_merge_delivered, archive, run, snapshot, entity) for entity in (ORDERS, PDF_MANIFEST)]
     in_parallel(spark, [*merges, lambda: files.require_success(requeue_quarantined(archive, run.run_id))])
     with suppress(MissingInputError):
         archive_documents(archive, second_run, inventory=snapshot.table("landing_objects"))
@@ -98,11 +96,29 @@ def job_quarantine_reprocess(
     return first.join(second, "file_name")
 
 
+def job_relocate_reconciled(
+    spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, second_run_id: str = "run-2"
+) -> DataFrame:
+    """Reconcile orphans after the delivery and archive them; the index rows that give their new paths."""
+    snapshot = Snapshot(spark, folder)
+    archive, next_day = after_archival(snapshot, run), Run(second_run_id, run.run_date, run.clock + timedelta(days=1))
+    _merge_delivered(archive, run, snapshot, ORDERS)
+    reconcile_orphans(archive)
+    relocate_reconciled(archive, next_day)
+    return rows_of_run(archive, PDF_INDEX, next_day)
+
+
 def job_backfill_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the curated tables from every past load; what each load inserted, updated or had refused."""
     return replay_loads(empty_archive(spark), Snapshot(spark, folder).raw)
 
 
+def _merge_delivered(archive: Archive, run: Run, snapshot: Snapshot, entity: Entity) -> None:
+    lines = snapshot.table("landing_csv_lines")
+    verdicts = csv_files.file_verdicts(csv_files.vet_lines(lines, [entity]))
+    load_and_merge(archive, run, entity, lines, verdicts.where(F.col("verdict") != csv_files.ACCEPTED))
+
+
 def _found_in(archive: Archive, top: str) -> DataFrame:
     found = files.fingerprint_files(files.list_files(archive.spark, archive.folder, [top], levels=2), archive.folder)
     return found.select(F.col("path").alias("archive_path"), *files.FINGERPRINT)

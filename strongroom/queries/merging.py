@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from strongroom.errors import NullKeyError
 from strongroom.operators import history
-from strongroom.operators.curate import change_feed, clean
-from strongroom.operators.joins import union_all
+from strongroom.operators.curate import change_feed, clean, curate
+from strongroom.operators.joins import lookup, union_all
 from strongroom.plans.backfill import store_records
 from strongroom.plans.structured_load import merge_load
 from strongroom.queries.rehearsal import DEFAULT_RUN, empty_archive, stored_report
@@ -89,9 +89,13 @@ def merge_pdf_manifest(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
 def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What each entity's newest load really inserts or changes, values overwritten by null included."""
     snapshot = Snapshot(spark, folder)
-    return union_all(
-        change_feed(entity, snapshot.earlier_records(entity), snapshot.newest_records(entity)) for entity in ENTITIES
-    )
+
+    def changes(entity: Entity) -> DataFrame:
+        load = snapshot.newest_load(entity)
+        replaced = lookup(snapshot.earlier_loads(entity), load.select(entity.key).distinct(), entity.key, "left_semi")
+        return change_feed(entity, curate(entity, replaced), curate(entity, load))
+
+    return union_all(map(changes, ENTITIES))
 
 
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:

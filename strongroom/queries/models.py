@@ -6,7 +6,7 @@ A model is saved in ``model_folder``, which must not exist yet, or else in a new
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from strongroom.learning import document_types, order_anomalies, quality_rules, retrieval_demand
 from strongroom.operators.documents import landed_pdfs, read_first_pages
+from strongroom.queries.rehearsal import DEFAULT_RUN
+from strongroom.run import Run
 from strongroom.schema import ORDERS, PDF_MANIFEST, RETURNS
 from strongroom.session import checkpoint, scratch_folder
 from strongroom.sources.snapshot import Snapshot
@@ -23,13 +25,10 @@ logger = logging.getLogger(__name__)
 
 
 def learn_document_type(
-    spark: SparkSession,
-    folder: str,
-    test_from: datetime = datetime(2024, 6, 27, tzinfo=timezone.utc),
-    model_folder: str | None = None,
+    spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, held_out_days: int = 3, model_folder: str | None = None
 ) -> DataFrame:
-    """Each landed document's type as predicted from its first page. Uploads from ``test_from`` on are held out."""
-    snapshot = Snapshot(spark, folder)
+    """Each landed document's type as predicted from its first page. The last days' uploads test the model."""
+    snapshot, test_from = Snapshot(spark, folder), run.run_date - timedelta(days=held_out_days)
     pages = read_first_pages(landed_pdfs(snapshot.table("landing_objects")))
     labelled = checkpoint(document_types.label_pages(pages, snapshot.records(PDF_MANIFEST), test_from))
     model = document_types.fit(labelled.where(F.col("split") == document_types.TRAIN))
@@ -38,10 +37,10 @@ def learn_document_type(
 
 
 def learn_retrieval_demand(
-    spark: SparkSession, folder: str, cut: date = date(2024, 6, 2), model_folder: str | None = None
+    spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, model_folder: str | None = None
 ) -> DataFrame:
-    """Each order's chance of being requested in the four weeks from ``cut``, and whether it then was."""
-    snapshot = Snapshot(spark, folder)
+    """Each order's chance of being requested in the four weeks before the run date, and whether it was."""
+    snapshot, cut = Snapshot(spark, folder), run.run_date - timedelta(days=retrieval_demand.HORIZON_DAYS)
     inputs = snapshot.records(ORDERS), snapshot.table("retrieval_requests"), snapshot.records(RETURNS)
     described = checkpoint(retrieval_demand.describe_orders(*inputs, [cut, *retrieval_demand.past_cuts(cut)]))
     model = retrieval_demand.fit(described.where(F.col("cut") < cut))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,14 @@ from strongroom.session import scratch_folder
 from strongroom.sources.archive import Archive
 from strongroom.sources.snapshot import Snapshot
 
-# Fixed, so that a report on a snapshot is repeatable. Queries that depend on the time take another.
-DEFAULT_RUN = Run("run-1", date(2024, 6, 30), datetime(2024, 7, 1, tzinfo=timezone.utc))
+
+def rehearsal_on(day: date) -> Run:
+    """A run for ``day`` whose clock stands at the end of that day, so that its results are repeatable."""
+    return Run("run-1", day, datetime.combine(day + timedelta(days=1), time.min, timezone.utc))
+
+
+# What a query that depends on the time uses if it is given no ``run``.
+DEFAULT_RUN = rehearsal_on(date(2024, 6, 30))
 
 
 def empty_archive(spark: SparkSession) -> Archive:

@@ -71,6 +71,11 @@ def number_lines(text: DataFrame, folder: Folder) -> DataFrame:
     )
 
 
+def readable_path(path: Column) -> Column:
+    """Escape what keeps Spark from reading a file: a name's leading dot or underscore, and colons."""
+    return F.replace(F.regexp_replace(path, r"(?<=/)[._]|%", "%$0"), F.lit(":"), F.lit("%3A"))
+
+
 def write_delivery(lines: DataFrame, folder: Folder) -> None:
     """Turn numbered lines back into files, with blank lines for numbers that are left out.
 

@@ -62,7 +62,3 @@ class Snapshot:
     def earlier_records(self, entity: Entity) -> DataFrame:
         """The curated records as they were before the entity's newest load."""
         return curate(entity, self.earlier_loads(entity))
-
-    def newest_records(self, entity: Entity) -> DataFrame:
-        """The winners of the entity's newest load."""
-        return curate(entity, self.newest_load(entity))

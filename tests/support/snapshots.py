@@ -123,7 +123,7 @@ def _delivery(chance, records):
         header, rest, home = ",".join(entity.columns), "," * (len(entity.columns) - 1), f"landing/csv/{entity.name}"
         lines = [",".join(map(written, record)).replace("\n", " ") for record in records[entity.name]]
         files[f"{home}/a b+c%20é.csv"] = dict(enumerate([f'\ufeff"{header.upper()}"', "", *lines], start=1))
-        files[f"{home}/deeper/gaps.csv"] = {2: f'12" pipe{rest}', 7: f'""{rest}"carriage\rreturn"'}
+        files[f"{home}/.deeper/_gaps 12:00.csv"] = {2: f'12" pipe{rest}', 7: f'""{rest}"carriage\rreturn"'}
         files[f"{home}/header only.csv"] = {1: f"{header},"}
         files[f"{home}/keyless.csv"] = {1: header, 2: lines[0], 3: rest}
         for number, fault in enumerate([f'"open{rest}', f'"a"b{rest}', f"a{rest},", " "]):

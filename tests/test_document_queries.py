@@ -171,6 +171,19 @@ def test_second_run_judges_rejected_files_against_merged_tables(spark, awkward_f
     assert_rows(jobs.job_quarantine_reprocess(spark, awkward_folder), expected)
 
 
+def test_orphans_that_turn_out_valid_are_relocated(spark, sample_folder, sample_db):
+    before, orders = DocumentModel(sample_db), DocumentModel(sample_db, "merged").orders
+    expected = [
+        (name, "VALID", f"archive/pdfs/{digits[:4]}/{digits[4:6]}/{order_id}/{name}")
+        for path, name, order_id, digits, status, _, _ in before.outcomes()
+        if status == "ORPHAN" and order_id in orders
+        if name_parts(name)[0] == order_id and before.printed_id(path) in (None, order_id)
+    ]
+    assert expected
+    relocated = jobs.job_relocate_reconciled(spark, sample_folder)
+    assert_rows(relocated.select("file_name", "status", "archive_path"), expected)
+
+
 def test_uploads_are_each_judged_alone(spark, awkward_folder, model):
     verdicts = [model.judge(path) for path in model.landed if name_of(path) not in model.archived]
     expected = [(found.path, found.name, found.order_id, found.status, found.destination) for found in verdicts]

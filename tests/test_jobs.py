@@ -9,8 +9,8 @@ from strongroom import Archive, Run, cli
 from strongroom.errors import MissingInputError, SettingsError
 from strongroom.operators import quality
 from strongroom.plans import cold_storage
-from strongroom.plans.housekeeping import keep_house
-from strongroom.plans.pdf_archival import archive_documents, requeue_quarantined
+from strongroom.plans.housekeeping import keep_house, reconcile_orphans
+from strongroom.plans.pdf_archival import archive_documents, relocate_reconciled, requeue_quarantined
 from strongroom.plans.stored_files import audit_files, restore_documents
 from strongroom.plans.structured_load import BAD_LINES, load_delivery, merge_load
 from strongroom.plans.weekly import run_week
@@ -129,6 +129,12 @@ def test_every_report_runs_on_a_new_archive(archive):
     assert {name: size for name, size in sizes.items() if size} == {"tables": 65, "scorecard": 10}
 
 
+def test_a_query_from_the_command_line_takes_the_day_of_the_snapshot(spark, awkward_folder, tmp_path):
+    arguments = ["--snapshot", awkward_folder, "--taken-on", "2024-06-09", "--output", str(tmp_path / "result")]
+    assert cli.main(["query", "dq_summary_weekly", *arguments]) == 0
+    assert set(rows_of(spark.read.parquet(arguments[-1]), "week_ending")) == {(date(2024, 6, 9),)}
+
+
 def test_bad_settings_are_refused_before_anything_is_written(spark, archive):
     for bad in ({"run_id": ""}, {"run_date": None}, {"clock": datetime(2024, 7, 1)}):
         with pytest.raises(SettingsError):
@@ -213,6 +219,17 @@ def test_a_reconciled_orphan_stays_in_quarantine_and_is_restored_from_there(spar
     assert files_under(landed, "restore") == {f"restore/O3/{EARLY}": DOCUMENTS[EARLY]}
 
 
+def test_a_stopped_relocation_is_finished_and_leaves_the_folders_in_step_with_the_index(landed, stop_at):
+    archive_documents(landed, RUN)
+    merge(landed, ORDERS, ["O3"])
+    reconcile_orphans(landed)
+    stop_at(PDF_INDEX, relocate_reconciled, landed, NEXT_RUN)
+    assert relocate_reconciled(landed, NEXT_RUN) == "SUCCESS"
+    assert relocate_reconciled(landed, replace(NEXT_RUN, run_id="again")) == "NO_OP"
+    paths = [GOOD_PATH, f"quarantine/pdfs/{WRONG}", f"archive/pdfs/2024/01/O3/{EARLY}"]
+    assert_rows(audit_files(landed).drop("order_id"), [(path, "OK") for path in paths])
+
+
 def test_the_audit_finds_lost_altered_and_stray_files(landed):
     archive_documents(landed, RUN)
     # The damage is made up for the test.
