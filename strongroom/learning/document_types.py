@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from strongroom.operators.joins import lookup
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Words are hashed into this many features, so the model's size does not depend on the vocabulary.
+# The model has a fixed size: words are hashed into this many features, and should the manifest be
+# full of junk types, only this many of the commonest are learned. Every page still gets a prediction.
 _FEATURES = 1 << 14
+_MAX_TYPES = 100
 
 
 def label_pages(pages: DataFrame, manifest: DataFrame, test_from: date) -> DataFrame:
@@ -32,10 +34,11 @@ def fit(examples: DataFrame) -> PipelineModel | None:
     Words keep their case, so a heading differs from the same word in a sentence. The L1 penalty
     leaves customer and product names, which say nothing about the type, without weight.
     """
-    if examples.isEmpty():
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_TYPES)
+    if not (types := sorted(row.label for row in commonest)):
         return None
     stages = [
-        StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
+        StringIndexerModel.from_labels(types, inputCol="label", outputCol="class", handleInvalid="skip"),
         RegexTokenizer(inputCol="page_text", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(labelCol="class", family="multinomial", regParam=0.04, elasticNetParam=0.7, maxIter=25),

@@ -50,11 +50,12 @@ def load_delivery(archive: Archive, run: Run, rules: Sequence[quality.Rule] = qu
 
     Every step replaces what an earlier attempt wrote, so a stopped run is simply started again.
     """
-    lines = read_delivery(archive.spark, archive.folder)
-    verdicts = vet_delivery(archive, run, lines)
-    _require_every_entity(verdicts)
-    refused = verdicts.where(F.col("verdict") != csv_files.ACCEPTED)
-    in_parallel(archive.spark, (partial(load_and_merge, archive, run, entity, lines, refused) for entity in ENTITIES))
+    with read_delivery(archive.spark, archive.folder) as lines:
+        verdicts = vet_delivery(archive, run, lines)
+        _require_every_entity(verdicts)
+        refused = verdicts.where(F.col("verdict") != csv_files.ACCEPTED)
+        merges = (partial(load_and_merge, archive, run, entity, lines, refused) for entity in ENTITIES)
+        in_parallel(archive.spark, merges)
     log_failures(archive, run, quality.failures(archive.records, rules))
     return SUCCESS
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from itertools import groupby
 from operator import itemgetter
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strongroom.session import checkpoint
+from strongroom.session import cached
 from strongroom.sources.files import spread
 from strongroom.sources.folder import Folder
 from strongroom.sources.table import no_rows
@@ -30,45 +31,35 @@ _LINE_END = "\r\n"
 _LINES_PER_PIECE = 2000
 
 
-def read_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The lines of all files under ``landing/csv``, as they are now."""
+def read_delivery(spark: SparkSession, folder: Folder) -> AbstractContextManager[DataFrame]:
+    """For the length of a ``with`` block, the lines of the files that are under ``landing/csv`` now."""
     if not folder.exists(CSV_LANDING):
-        return no_rows(spark, LINES)
+        return nullcontext(no_rows(spark, LINES))
     text = spark.read.options(**_TEXT_OPTIONS).text(f"{folder.uri}/{CSV_LANDING}")
-    return number_lines(_with_origin(text), folder)
+    return numbered_lines(_with_origin(text, folder))
 
 
 def stream_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The text of files as they land under ``landing/csv``. A batch holds whole files, for ``number_lines``."""
+    """The text of files as they land under ``landing/csv``. A batch holds whole files, for ``numbered_lines``."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS)
-    return _with_origin(reader.text(f"{folder.uri}/{CSV_LANDING}/*"))
+    return _with_origin(reader.text(f"{folder.uri}/{CSV_LANDING}/*"), folder)
 
 
-def number_lines(text: DataFrame, folder: Folder) -> DataFrame:
+@contextmanager
+def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
     """Number the lines of delivered text, without bringing a file into one task.
 
     A task reads a block's lines in order, so consecutive ids number them within the block. Adding
-    the sizes of the file's earlier blocks, one row each, gives the number within the file.
+    the sizes of the file's earlier blocks, one row each, gives the number within the file. Caching
+    fixes the blocks of each task, so a task that is lost and run again hands out the same ids.
     """
-    block = ["file_path", "file_block_start"]
-    lines = checkpoint(text.withColumn("id", F.monotonically_increasing_id()))
-    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    decoded = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    root = re.sub(r"^\w+://[^/]*", "", folder.uri)
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-        .select(
-            *block,
-            F.regexp_extract(decoded, rf"(?s)\Q{root}\E/({CSV_LANDING}/.*)", 1).alias("path"),
-            (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
-        )
-    )
-    return lines.join(blocks, block).select(
-        "path",
-        (F.col("id") + F.col("shift")).alias("line_no"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    block, so_far = ["path", "block_start"], Window.partitionBy("path").orderBy("block_start")
+    shift = (F.sum(F.count("*")).over(so_far) - F.max("id")).alias("shift")
+    with (
+        cached(text.withColumn("id", F.monotonically_increasing_id())) as lines,
+        cached(lines.groupBy(*block).agg(shift)) as shifts,
+    ):
+        yield lines.join(shifts, block).select("path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
 def readable_path(path: Column) -> Column:
@@ -111,5 +102,11 @@ def write_delivery(lines: DataFrame, folder: Folder) -> None:
     in_order.mapInArrow(work, "path string").write.format("noop").mode("append").save()
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select("value", "_metadata.file_path", "_metadata.file_block_start")
+def _with_origin(text: DataFrame, folder: Folder) -> DataFrame:
+    root = re.sub(r"^\w+://[^/]*", "", folder.uri)
+    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.substr(absolute, F.instr(absolute, f"{root}/{CSV_LANDING}/") + len(root) + 1).alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )

@@ -96,14 +96,22 @@ def copy_files(files: DataFrame, folder: Folder, source: str, destination: str)
 def move_files(files: DataFrame, folder: Folder, source: str, destination: str) -> DataFrame:
     """Move files now. Adds the ``error`` of each file that did not get to its destination.
 
-    A file that an earlier attempt has moved is recognised by its ``sha256`` at the destination.
+    A file that another attempt has moved is recognised by its ``sha256`` at the destination, and
+    whatever has been uploaded to its old path since is left there.
     """
 
+    def holds(path: str, sha256: str) -> bool:
+        return folder.exists(path) and fingerprint(folder.read(path))[1] == sha256
+
     def move(from_path: str, to_path: str, sha256: str) -> tuple:
+        def is_moved() -> bool:
+            return holds(to_path, sha256) and not holds(from_path, sha256)
+
         try:
-            folder.move(from_path, to_path)
-        except FileNotFoundError:
-            if fingerprint(folder.read(to_path))[1] != sha256:
+            if not is_moved():
+                folder.move(from_path, to_path)
+        except OSError:
+            if not is_moved():
                 raise
         return ()
 

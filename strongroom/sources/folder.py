@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UNFINISHED = "_unfinished"
 DISPLACED = "displaced"
 
+_STORES_WITHOUT_FOLDERS = ("s3", "gcs")
+
 
 class Folder:
     """A root folder. Paths are relative to it, are taken literally and cannot lead out of it."""
@@ -72,5 +74,6 @@ class Folder:
 
     def _with_parents(self, path: str) -> str:
         resolved = self._resolve(path)
-        self._store.create_dir(posixpath.dirname(resolved))
+        if self._store.type_name not in _STORES_WITHOUT_FOLDERS:
+            self._store.create_dir(posixpath.dirname(resolved))
         return resolved

@@ -20,7 +20,7 @@ from strongroom.run import Run
 from strongroom.schema import ENTITIES, ORDERS, PAYMENTS, Entity, TableSpec, by_month, strings
 from strongroom.session import cached, in_parallel
 from strongroom.sources.archive import Archive
-from strongroom.sources.delivery import number_lines, stream_delivery
+from strongroom.sources.delivery import numbered_lines, stream_delivery
 from strongroom.streaming.batches import Batch, start_stream
 
 AMOUNT_MISMATCHES = TableSpec(
@@ -51,18 +51,8 @@ def load_files(archive: Archive, current_run: Callable[[], Run], every: str | No
     """
 
     def apply(text: DataFrame, batch: Batch) -> None:
-        run, lines = current_run(), number_lines(text, archive.folder)
-        vetted = csv_files.vet_lines(lines)
-        with cached(csv_files.file_verdicts(vetted)) as verdicts:
-            batch.append(FILE_VERDICTS, run.stamp(verdicts, "checked_at"))
-            refused = verdicts.where(F.col("verdict") == csv_files.MALFORMED)
-
-            def load(entity: Entity) -> None:
-                records = csv_files.parse_records(entity, lines, refused)
-                batch.append(entity.raw_table, records.withColumn("ingest_date", F.lit(run.run_date)))
-
-            report = partial(batch.append, BAD_LINES, run.stamp(csv_files.bad_lines(vetted), "checked_at"))
-            in_parallel(archive.spark, [report, *(partial(load, entity) for entity in ENTITIES)])
+        with numbered_lines(text) as lines:
+            _load_lines(lines, batch, current_run())
 
     return start_stream(archive, "load_files", stream_delivery(archive.spark, archive.folder), apply, every)
 
@@ -102,3 +92,17 @@ def watch_payments(
 
     both = union_all([raw_payments.select(PAYMENTS.label(), "*"), raw_orders.select(ORDERS.label(), "*")])
     return start_stream(archive, "watch_payments", both, apply, every)
+
+
+def _load_lines(lines: DataFrame, batch: Batch, run: Run) -> None:
+    vetted = csv_files.vet_lines(lines)
+    with cached(csv_files.file_verdicts(vetted)) as verdicts:
+        batch.append(FILE_VERDICTS, run.stamp(verdicts, "checked_at"))
+        refused = verdicts.where(F.col("verdict") == csv_files.MALFORMED)
+
+        def load(entity: Entity) -> None:
+            records = csv_files.parse_records(entity, lines, refused)
+            batch.append(entity.raw_table, records.withColumn("ingest_date", F.lit(run.run_date)))
+
+        report = partial(batch.append, BAD_LINES, run.stamp(csv_files.bad_lines(vetted), "checked_at"))
+        in_parallel(lines.sparkSession, [report, *(partial(load, entity) for entity in ENTITIES)])

@@ -44,6 +44,14 @@ def test_moves_can_be_repeated_and_take_no_stranger_for_the_moved_file(spark, ar
         files.require_success(moved)
 
 
+def test_a_repeated_move_settles_a_bare_copy_but_leaves_a_new_upload(spark, archive):
+    for path, content in {"in/a": b"1", "out/a": b"1", "in/b": b"new", "out/b": b"1"}.items():
+        archive.folder.write(path, content)
+    moves = frame(spark, strings("path", "to", "sha256"), [(f"in/{n}", f"out/{n}", sha256(b"1")) for n in "ab"])
+    files.require_success(files.move_files(moves, archive.folder, "path", "to"))
+    assert files_under(archive, "in", "out") == {"out/a": b"1", "in/b": b"new", "out/b": b"1"}
+
+
 def test_a_file_whose_path_is_taken_over_is_kept(archive):
     for content in (b"first", b"second", b"second"):
         archive.folder.write("out/a", content)
@@ -56,4 +64,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, archiv
     lines.append(("landing/csv/orders/landing/csv/returns/b.csv", 1, "x"))
     write_delivery(frame(spark, LINES, [row for row in reversed(lines) if row[2]]), archive.folder)
     with_settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    assert_rows(read_delivery(spark, archive.folder), lines)
+    with read_delivery(spark, archive.folder) as numbered:
+        assert_rows(numbered, lines)
+        # As if all executors were lost, and the cluster had meanwhile changed its size.
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        with_settings({"spark.sql.files.maxPartitionBytes": "1000"})
+        assert_rows(numbered.where("line_no > 0"), lines)
