@@ -35,6 +35,7 @@ from strongroom.session import build_session
 from strongroom.sources.archive import Archive
 from strongroom.sources.files import list_files
 from strongroom.sources.snapshot import REQUESTS, Snapshot
+from strongroom.streaming.records import load_files
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +69,8 @@ _ARGUMENTS = {
     "--clock": {"type": datetime.fromisoformat, "help": "the run's time, with a zone (default: now)"},
     "--retention-days": {"type": int, "default": audit_log.RETENTION_DAYS, "help": "how long audit rows are kept"},
     "--future-dates": {"action": "store_true", "help": "also log orders and payments dated after the run date"},
-    "--inventory": {"help": "a Parquet listing of the landing folder, to use instead of listing it"},
+    "--inventory": {"help": "a Parquet table with the path of every object, to use instead of listing folders"},
+    "--every": {"help": "keep running at an interval such as '5 minutes' (default: stop when caught up)"},
     "--active-days": {"type": int, "default": cold_storage.ACTIVE_DAYS, "help": "how long an order stays active"},
     "--limit": {"type": int, "default": bundles.BUNDLE_BYTES, "help": "the most bytes in a bundle"},
     "--requests": {"required": True, "help": "a Parquet table of retrieval requests"},
@@ -85,6 +87,7 @@ _COMMANDS = {
     "archive-documents": ("validate, move and index the landed PDFs", *_RUN, "--inventory"),
     "housekeeping": ("reconcile orphans, summarise failures, purge the audit log", *_RUN, "--retention-days"),
     "weekly": ("load, archive documents and keep house", *_RUN, "--retention-days", "--inventory"),
+    "stream-csv": ("append CSV files to the raw tables as they land", "--root", "--run-id", "--every"),
     "requeue": ("move what a run quarantined back to landing", "--root", "--run-id", "--output"),
     "relocate": ("move reconciled orphans from quarantine into the archive", *_RUN),
     "move-cold": ("move old orders to the cold tables", "--root", "--run-date", "--active-days"),
@@ -92,7 +95,7 @@ _COMMANDS = {
     "compact-tables": ("merge the small files of the curated and operations tables", "--root"),
     "superseded-files": ("print the table files that are no longer in use", "--root"),
     "pack": ("copy the archived documents into monthly bundles", "--root", "--limit"),
-    "audit-files": ("check the stored documents against the index", "--root", "--output"),
+    "audit-files": ("check the stored documents against the index", "--root", "--inventory", "--output"),
     "export": ("everything that is held on the requested orders", "--root", "--requests", "--output"),
     "restore": ("copy the requested orders' documents to restore/", "--root", "--requests", "--output"),
     "report": ("a report on an archive", "--root", "--output"),
@@ -162,6 +165,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             housekeeping.keep_house(archive, run(), options.retention_days)
         case "weekly":
             weekly.run_week(archive, run(), options.retention_days, inventory())
+        case "stream-csv":
+            load_files(archive, lambda: Run.starting_now(options.run_id), options.every).awaitTermination()
         case "requeue":
             return pdf_archival.requeue_quarantined(archive, options.run_id).select("path", "error")
         case "relocate":
@@ -179,7 +184,7 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             listing = list_files(spark, archive.folder, [ARCHIVE], stored_files.ARCHIVE_LEVELS)
             bundles.pack_documents(archive, listing, options.limit)
         case "audit-files":
-            return stored_files.audit_files(archive)
+            return stored_files.audit_files(archive, inventory=inventory())
         case "export":
             return retrieval.order_records(requests(), archive.records, archive.read(PDF_INDEX))
         case "restore":

@@ -63,7 +63,7 @@ def observe(raw: Records, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
 
 def propose(values: DataFrame) -> DataFrame:
     """The rules that the observed ``values`` support, each with the rate at which they broke it."""
-    bounds = F.percentile_approx("measure", [RANGE_TAIL, 1 - RANGE_TAIL])
+    bounds = F.percentile_approx("measure", [RANGE_TAIL, 1 - RANGE_TAIL], accuracy=int(10 / RANGE_TAIL))
     columns = checkpoint(
         values.groupBy(*COLUMN, "unit").agg(
             F.count("*").alias("rows"),

@@ -17,9 +17,11 @@ from strongroom.session import checkpoint
 PERCENTILES = (1, 25, 50, 75, 99)
 
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 500
 # The frequent-items sketch keeps this many counters; a count is off by under 0.1% of all values.
 _TRACKED_VALUES = 5000
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+_MERGE_GROUPS = 256
 
 
 def delivered_values(entity: Entity, raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -58,11 +60,15 @@ def hot_values(values: DataFrame, share: float = 0.01) -> DataFrame:
     threshold = 0.75 * share
     listed = int(1 / threshold) + 1
     tracked = max(_TRACKED_VALUES, 20 * listed)
-    frequent = F.call_function("approx_top_k", F.col("value"), F.lit(listed), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(listed))
     return (
         values.where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("values"))
         .groupBy("table_name", "column_name")
-        .agg(frequent.alias("frequent"), F.count("*").alias("value_count"))
+        .agg(frequent.alias("frequent"), F.sum("values").alias("value_count"))
         .select("table_name", "column_name", F.inline("frequent").alias("key_value", "approx_count"), "value_count")
         .where(F.col("approx_count") >= F.col("value_count") * threshold)
     )

@@ -20,11 +20,12 @@ RESTORE = "restore"
 ARCHIVE_LEVELS = 3
 
 
-def audit_files(archive: Archive, run_id: str | None = None) -> DataFrame:
+def audit_files(archive: Archive, run_id: str | None = None, inventory: DataFrame | None = None) -> DataFrame:
     """Compare the archive and quarantine folders with the index, or with one run's rows of it.
 
     Each expected or found ``archive_path`` is OK, MISSING, UNINDEXED, CHANGED since it landed, or
     UNREADABLE. A file that was indexed without a checksum only has to be there. Nothing is changed.
+    The folders are listed, unless an ``inventory`` gives the ``path`` of every object.
     """
     landed = archive.read(DOCUMENT_MOVES).select("file_name", "run_id", F.col("sha256").alias("recorded"))
     indexed = lookup(_index(archive, run_id).dropna(subset="archive_path"), landed, ["file_name", "run_id"])
@@ -33,10 +34,13 @@ def audit_files(archive: Archive, run_id: str | None = None) -> DataFrame:
     last_moves = keep_greatest(indexed, ["file_name", "recorded"], [*order, "archive_path"])
     expected = keep_greatest(last_moves, ["archive_path"], [*order, "recorded"])
 
-    listing = files.list_files(archive.spark, archive.folder, [invoices.ARCHIVE, invoices.QUARANTINE], ARCHIVE_LEVELS)
-    found = files.fingerprint_files(listing, archive.folder).withColumnRenamed("path", "archive_path")
+    tops = [invoices.ARCHIVE, invoices.QUARANTINE]
+    if inventory is None:
+        inventory = files.list_files(archive.spark, archive.folder, tops, ARCHIVE_LEVELS)
+    stored = inventory.select("path").where(F.col("path").rlike(f"^({'|'.join(tops)})/"))
+    found = files.fingerprint_files(stored, archive.folder).withColumn("archive_path", F.col("path"))
     state = (
-        F.when(F.col("size_bytes").isNull(), "MISSING")
+        F.when(F.col("path").isNull(), "MISSING")
         .when(F.col("run_id").isNull(), "UNINDEXED")
         .when(F.col("error").isNotNull(), "UNREADABLE")
         .when(F.col("sha256") != F.col("recorded"), "CHANGED")

@@ -31,6 +31,12 @@ class Run:
         if not isinstance(self.clock, datetime) or self.clock.tzinfo is None:
             raise SettingsError("the clock must be a time with a zone")
 
+    @classmethod
+    def starting_now(cls, run_id: str) -> Run:
+        """A run for the present UTC day."""
+        now = datetime.now(timezone.utc)
+        return cls(run_id, now.date(), now)
+
     def stamp(self, rows: DataFrame, time_column: str) -> DataFrame:
         """Add ``run_id`` and, as ``time_column``, the clock."""
         return rows.withColumns({"run_id": F.lit(self.run_id), time_column: F.lit(self.clock)})

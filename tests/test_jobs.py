@@ -123,6 +123,29 @@ def test_weekly_cycle_from_the_command_line(archive, capsys):
     assert EARLY in capsys.readouterr().out
 
 
+def test_retrieval_and_upkeep_from_the_command_line(spark, landed, tmp_path, capsys):
+    def command(*arguments):
+        assert cli.main([*arguments, "--root", str(local_root(landed))]) == 0
+        return capsys.readouterr().out
+
+    requests = str(tmp_path / "requests")
+    frame(spark, strings("order_id"), [("O1",)]).write.parquet(requests)
+    command("archive-documents", "--run-id", "a", "--run-date", "2024-06-30", "--clock", "2024-07-01T00:00Z")
+    assert GOOD in command("export", "--requests", requests)
+    assert f"restore/O1/{GOOD}" in command("restore", "--requests", requests)
+    assert command("audit-files").count("|OK") == 3
+    command("pack")
+    assert list(files_under(landed, "bundles").values()) == [DOCUMENTS[GOOD]]
+
+    deliver(landed, DELIVERY)
+    command("stream-csv", "--run-id", "s")
+    merge_load(landed, ORDERS, landed.read(ORDERS.raw_table), RUN.clock)
+    command("move-cold", "--run-date", "2024-06-30", "--active-days", "30")
+    command("compact-tables")
+    assert landed.read(ORDERS.cold_table).count() == 2
+    assert "/curated/orders/data/" in command("superseded-files")
+
+
 def test_every_report_runs_on_a_new_archive(archive):
     archive.create_tables()
     sizes = {name: len(report(archive, RUN.run_date).collect()) for name, report in cli.REPORTS.items()}
