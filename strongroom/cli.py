@@ -16,6 +16,7 @@ from strongroom.errors import ArchiveError
 from strongroom.functions.invoices import ARCHIVE
 from strongroom.operators import accounts, audit_log, failure_log, index, quality, retrieval, settlement
 from strongroom.plans import backfill, bundles, cold_storage, housekeeping, pdf_archival, stored_files, weekly
+from strongroom.plans.requests import export_orders, find_documents, find_orders
 from strongroom.plans.structured_load import load_delivery
 from strongroom.queries.rehearsal import rehearsal_on
 from strongroom.run import Run
@@ -97,6 +98,8 @@ _COMMANDS = {
     "pack": ("copy the archived documents into monthly bundles", "--root", "--limit"),
     "audit-files": ("check the stored documents against the index", "--root", "--inventory", "--output"),
     "export": ("everything that is held on the requested orders", "--root", "--requests", "--output"),
+    "find-documents": ("the stored paths of the requested orders' documents", "--root", "--requests", "--output"),
+    "find-orders": ("the requested customers' orders within their dates", "--root", "--requests", "--output"),
     "restore": ("copy the requested orders' documents to restore/", "--root", "--requests", "--output"),
     "report": ("a report on an archive", "--root", "--output"),
     "query": ("a query on a snapshot", "--snapshot", "--taken-on", "--output"),
@@ -186,7 +189,11 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
         case "audit-files":
             return stored_files.audit_files(archive, inventory=inventory())
         case "export":
-            return retrieval.order_records(requests(), archive.records, archive.read(PDF_INDEX))
+            return export_orders(archive, requests())
+        case "find-documents":
+            return find_documents(archive, requests())
+        case "find-orders":
+            return find_orders(archive, requests())
         case "restore":
             return stored_files.restore_documents(archive, requests())
         case "report":

@@ -16,6 +16,9 @@ from strongroom.errors import SettingsError
 
 Result = TypeVar("Result")
 
+# Up to this many requested ids are given to a scan as a filter.
+FILTER_IDS = 200
+
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -23,6 +26,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
     # The default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list, Parquet compares only the least and the greatest id with a file's statistics.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_IDS),
     # Joins on a standing order or a guest account rely on Spark splitting the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -51,7 +56,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Tuning that the caller has set is left alone."""
+    """Apply the settings that the library depends on. Other tuning that the caller has set is left alone."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     if _is_single_machine(spark):

@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Where files lie while they are written, and where a file goes when another takes its path.
 _UNFINISHED = "_unfinished"
-DISPLACED = "displaced"
+_DISPLACED = "displaced"
 
 _STORES_WITHOUT_FOLDERS = ("s3", "gcs")
 
@@ -64,7 +64,7 @@ class Folder:
         A file with other bytes that already has the destination path is kept under ``displaced/``.
         """
         if self.exists(destination) and self.read(source) != self.read(destination):
-            self.move(destination, f"{DISPLACED}/{uuid.uuid4().hex}/{destination}")
+            self.move(destination, f"{_DISPLACED}/{uuid.uuid4().hex}/{destination}")
         self._store.move(self._resolve(source), self._with_parents(destination))
 
     def _resolve(self, path: str) -> str:

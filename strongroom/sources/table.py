@@ -135,7 +135,7 @@ class Table:
 
         They can be expired once no job is running, since a running one may still read or write them.
         """
-        unused = self._file_sizes(_DATA).keys() - self._current().files
+        unused = self._file_sizes(_DATA).keys() - self._current().files if self.exists() else ()
         return sorted(f"{self.folder.uri}/{path}" for path in unused)
 
     def _file_sizes(self, top: str) -> dict[str, int]:
@@ -182,7 +182,7 @@ class Table:
         return [path for path in self._file_sizes(target) if "/_" not in path]
 
     def _current(self) -> _Version:
-        versions = [path for path, _ in self.folder.entries(_VERSIONS)]
+        versions = [path for path, _ in self.folder.entries(_VERSIONS) if path.endswith(".json")]
         return _Version(**json.loads(self.folder.read(max(versions)))) if versions else _Version()
 
     def _publish(self, added: list[str], replaced: list[str], marks: Marks | None) -> None:
