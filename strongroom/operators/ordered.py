@@ -33,9 +33,10 @@ def with_running_total(
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: a struct of the ``order`` columns of the row just before in the group, or null."""
-    sliced, place = _sliced(rows, group, order), F.struct(*order)
+    sliced, place, row = _sliced(rows, group, order), F.struct(*order), F.struct(*group, *order)
+    first_and_last = sliced.groupBy(_SLICE).agg(F.inline(F.array(F.min(row), F.max(row))))
     by_slice = Window.partitionBy(*group).orderBy(_SLICE)
-    carried = sliced.groupBy(*group, _SLICE).agg(F.lag(F.max(place)).over(by_slice).alias(_CARRIED))
+    carried = first_and_last.groupBy(*group, _SLICE).agg(F.lag(F.max(place)).over(by_slice).alias(_CARRIED))
     previous = F.coalesce(F.lag(place).over(Window.partitionBy(*group, _SLICE).orderBy(*order)), _CARRIED)
     return _with_carried(sliced, carried, group).select(*rows.columns, previous.alias(name))
 
@@ -62,4 +63,6 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, group: Sequence[str]) -> DataFrame:
     one_row_per_slice = F.broadcast(carried.where(F.col(_CARRIED).isNotNull()))
-    return sliced.join(one_row_per_slice, [*group, _SLICE], "left")
+    # Left to hashing, several slices of a hot group could end up in the same task again.
+    one_task_per_slice = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, _SLICE)
+    return one_task_per_slice.join(one_row_per_slice, [*group, _SLICE], "left")

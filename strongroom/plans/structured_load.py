@@ -69,6 +69,16 @@ def vet_delivery(archive: Archive, run: Run, lines: DataFrame) -> DataFrame:
     return verdicts
 
 
+def load_raw(archive: Archive, run: Run, lines: DataFrame) -> None:
+    """Replace the raw tables by all well-formed files, null keys included, and merge nothing."""
+    malformed = vet_delivery(archive, run, lines).where(F.col("verdict") == csv_files.MALFORMED)
+
+    def load(entity: Entity) -> None:
+        reload_raw(archive, entity, csv_files.parse_records(entity, lines, malformed), run.run_date)
+
+    in_parallel(archive.spark, (partial(load, entity) for entity in ENTITIES))
+
+
 def load_and_merge(archive: Archive, run: Run, entity: Entity, lines: DataFrame, refused: DataFrame) -> None:
     """Make the entity's files, but for the ``refused`` ones, its raw table, and merge that."""
     reload_raw(archive, entity, csv_files.parse_records(entity, lines, refused), run.run_date)

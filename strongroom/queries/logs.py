@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.operators import audit_log, failure_log, quality
 from strongroom.plans import housekeeping
-from strongroom.plans.auditing import log_attempt
 from strongroom.plans.structured_load import log_failures
 from strongroom.queries.rehearsal import DEFAULT_RUN, archive_from, stored_report
 from strongroom.run import Run
-from strongroom.schema import AUDIT_LOG, DQ_FAILURES, DQ_SUMMARY, SUCCESS, by_day
+from strongroom.schema import AUDIT_LOG, DQ_FAILURES, by_day
 from strongroom.sources.snapshot import Snapshot
 
 
@@ -34,15 +33,6 @@ def dq_summary_weekly(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
     return failure_log.weekly_summary(Snapshot(spark, folder).table("dq_failures"), run.run_date)
 
 
-def dq_summary_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The summary table, back-filled with all past weeks, after the run has written its own week."""
-    snapshot = Snapshot(spark, folder)
-    archive = archive_from(snapshot, logs=[DQ_FAILURES])
-    archive.table(DQ_SUMMARY).overwrite(failure_log.weekly_trend(snapshot.table("dq_failures")))
-    housekeeping.summarise_week(archive, run.run_date)
-    return archive.read(DQ_SUMMARY)
-
-
 def dq_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Failures and failing records per rule for every past week, with the change from the week before."""
     trend = failure_log.weekly_trend(Snapshot(spark, folder).table("dq_failures"))
@@ -60,13 +50,6 @@ def approx_failing_records(spark: SparkSession, folder: str) -> DataFrame:
     return failure_log.estimate_records(stored_report(sketches, "failure_sketches"))
 
 
-def audit_log_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """The stored audit log after a successful load has added its closing row."""
-    archive = archive_from(Snapshot(spark, folder), logs=[AUDIT_LOG])
-    log_attempt(archive, run, "structured_load", SUCCESS)
-    return archive.read(AUDIT_LOG)
-
-
 def purge_audit_logs(
     spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, retention_days: int = audit_log.RETENTION_DAYS
 ) -> DataFrame:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.periods import month_of
-from strongroom.operators import csv_files
 from strongroom.operators.joins import union_all
-from strongroom.plans.structured_load import reload_raw, vet_delivery
+from strongroom.plans.structured_load import load_raw, vet_delivery
 from strongroom.plans.weekly import describe_tables
 from strongroom.queries.rehearsal import DEFAULT_RUN, archive_from, empty_archive
 from strongroom.run import Run
 from strongroom.schema import AUDIT_LOG, ENTITIES, Entity
-from strongroom.session import in_parallel
-from strongroom.sources.archive import Archive
 from strongroom.sources.snapshot import Snapshot
 
 
@@ -51,33 +46,10 @@ def csv_file_verdicts(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN)
 def csv_load_raw(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Load every well-formed file into the raw tables; each stored record with its fields by position."""
     archive = empty_archive(spark)
-    _load_raw(archive, run, Snapshot(spark, folder).table("landing_csv_lines"))
+    load_raw(archive, run, Snapshot(spark, folder).table("landing_csv_lines"))
 
     def by_position(entity: Entity) -> DataFrame:
         fields = [F.col(name).alias(f"field_{place}") for place, name in enumerate(entity.columns, start=1)]
         return archive.read(entity.raw_table).select("path", "line_no", entity.label(), *fields, "ingest_date")
 
     return union_all(map(by_position, ENTITIES))
-
-
-def raw_truncate_reload(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
-    """Load the delivery into raw tables that hold last week's load; their rows by ingestion day afterwards."""
-    snapshot, archive = Snapshot(spark, folder), empty_archive(spark)
-
-    def store_last_load(entity: Entity) -> None:
-        origin_unknown = {"path": F.lit(None), "line_no": F.lit(None)}
-        archive.table(entity.raw_table).overwrite(snapshot.newest_load(entity).withColumns(origin_unknown))
-
-    in_parallel(spark, (partial(store_last_load, entity) for entity in ENTITIES))
-    _load_raw(archive, run, snapshot.table("landing_csv_lines"))
-    rows = union_all(archive.read(entity.raw_table).select(entity.label(), "ingest_date") for entity in ENTITIES)
-    return rows.groupBy("table_name", "ingest_date").agg(F.count("*").alias("row_count"))
-
-
-def _load_raw(archive: Archive, run: Run, lines: DataFrame) -> None:
-    malformed = vet_delivery(archive, run, lines).where(F.col("verdict") == csv_files.MALFORMED)
-
-    def load(entity: Entity) -> None:
-        reload_raw(archive, entity, csv_files.parse_records(entity, lines, malformed), run.run_date)
-
-    in_parallel(archive.spark, (partial(load, entity) for entity in ENTITIES))

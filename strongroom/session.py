@@ -24,8 +24,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Otherwise differences and products of amounts lose their last decimal places.
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
-    # The default encoding has no min/max statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a longer list, Parquet compares only the least and the greatest id with a file's statistics.
     "spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_IDS),
     # Joins on a standing order or a guest account rely on Spark splitting the hot partition.
@@ -34,6 +32,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# For sessions that the library starts itself; most cannot be changed in a running one.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default encoding has no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A weekly cycle builds hundreds of plans; these two make building and compiling them cheaper.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # On one machine, listing files is cheaper than a job that lists them, and even small writes of
 # many date partitions are worth spreading over the cores.
 SINGLE_MACHINE_DEFAULTS = {
@@ -44,14 +52,7 @@ SINGLE_MACHINE_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session that is configured for this library."""
-    builder = SparkSession.builder.appName("strongroom").config(
-        map={
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("strongroom").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -41,8 +41,8 @@ def test_running_totals_carry_across_slices(grouped_rows, groups):
     totals = ordered.with_running_total(grouped_rows, ["group"], ["place"], "value", "total")
     expected = [(group, *total) for group, values in groups.items() for total in enumerate(accumulate(values))]
     assert_rows(totals.drop("value"), expected)
-    tasks = Counter(rows_of(totals.withColumn("task", F.spark_partition_id()), "group", "task"))
-    assert max(tasks.values()) < SIZES["hot"] * 0.6
+    tasks = Counter(task for *_, task in rows_of(totals.withColumn("task", F.spark_partition_id())))
+    assert max(tasks.values()) < SIZES["hot"] / 4
 
 
 def test_previous_rows_carry_across_slices(grouped_rows):
