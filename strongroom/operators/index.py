@@ -32,9 +32,13 @@ def with_document_count(orders: DataFrame, index: DataFrame) -> DataFrame:
     return orders.join(counts, "order_id", "left").fillna({"documents": 0})
 
 
-def arrived_orders(index: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each ``order_id`` that an orphan is waiting for and that is now among the orders."""
-    awaited = index.where(F.col("status") == ORPHAN).select("order_id").distinct()
+def awaited_orders(index: DataFrame) -> DataFrame:
+    """Each ``order_id`` that an orphan is waiting for."""
+    return index.where(F.col("status") == ORPHAN).select("order_id").distinct()
+
+
+def arrived_orders(awaited: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each awaited ``order_id`` that is now among the orders."""
     return orders.select("order_id").join(awaited, "order_id", "left_semi")
 
 

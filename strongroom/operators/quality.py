@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cache, reduce
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ from strongroom.schema import (
     Records,
 )
 
+# The wording of each failure's reason in the log. A value takes the place of each {}.
+_NO_CUSTOMER = "customer_id {} not found in customers"
+_TOTAL_DIFFERS = "order_total={} vs items_sum={}"
+_AMOUNT_DIFFERS = "amount={} vs order_total={}"
+_NO_ORDER = "PDF references an order_id not present in curated.orders"
+_FIELD_MISSING = "one or more mandatory fields ({}) is NULL"
+_IN_THE_FUTURE = "{} is in the future"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,26 +46,32 @@ class Rule:
     find: Callable[[Records], DataFrame]
 
     def check(self, records: Records) -> DataFrame:
+        """The rule's failures, in the shape of the log."""
         return self.find(records).select(
             self.entity.label(), F.lit(self.name).alias("rule_name"), "record_id", "reason"
         )
 
 
-def _report(failing: DataFrame, record_id: Column, *reason: Column | str) -> DataFrame:
-    return failing.select(record_id.alias("record_id"), F.concat(*map(F.lit, reason)).alias("reason"))
+def _worded(wording: str, *values: Column | str) -> Column:
+    pieces = zip_longest(wording.split("{}"), values, fillvalue="")
+    return F.concat(*map(F.lit, chain.from_iterable(pieces)))
+
+
+def _report(failing: DataFrame, record_id: Column, reason: Column) -> DataFrame:
+    return failing.select(record_id.alias("record_id"), reason.alias("reason"))
 
 
 def _orders_without_customer(records: Records) -> DataFrame:
     failing = lookup(records(ORDERS), records(CUSTOMERS).select("customer_id"), "customer_id", "left_anti")
     customer = F.coalesce("customer_id", F.lit("NULL"))
-    return _report(failing, F.col("order_id"), "customer_id ", customer, " not found in customers")
+    return _report(failing, F.col("order_id"), _worded(_NO_CUSTOMER, customer))
 
 
 def _orders_unlike_their_lines(records: Records) -> DataFrame:
     total, items_sum = F.col("order_total"), or_zero("items_sum")
     orders = records(ORDERS).join(items_sums(records(ORDER_ITEMS)), "order_id", "left")
-    reason = "order_total=", plain_text(total), " vs items_sum=", plain_text(items_sum)
-    return _report(orders.where(disagree(total, items_sum)), F.col("order_id"), *reason)
+    reason = _worded(_TOTAL_DIFFERS, plain_text(total), plain_text(items_sum))
+    return _report(orders.where(disagree(total, items_sum)), F.col("order_id"), reason)
 
 
 def mismatched_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -68,8 +83,7 @@ def mismatched_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def payment_comparison() -> Column:
     """A payment's ``amount`` and its ``order_total`` in words; null if either is."""
-    amount, total = plain_text(F.col("amount")), plain_text(F.col("order_total"))
-    return F.concat(F.lit("amount="), amount, F.lit(" vs order_total="), total)
+    return _worded(_AMOUNT_DIFFERS, plain_text(F.col("amount")), plain_text(F.col("order_total")))
 
 
 def _payments_unlike_their_order(records: Records) -> DataFrame:
@@ -78,7 +92,7 @@ def _payments_unlike_their_order(records: Records) -> DataFrame:
 
 def _documents_without_order(records: Records) -> DataFrame:
     failing = lookup(records(PDF_MANIFEST), records(ORDERS).select("order_id"), "order_id", "left_anti")
-    return _report(failing, F.col("order_id"), "PDF references an order_id not present in curated.orders")
+    return _report(failing, F.col("order_id"), _worded(_NO_ORDER))
 
 
 def mandatory_fields(entity: Entity) -> Rule:
@@ -86,7 +100,7 @@ def mandatory_fields(entity: Entity) -> Rule:
 
     def find(records: Records) -> DataFrame:
         failing = records(entity).where(reduce(operator.or_, map(F.isnull, entity.mandatory)))
-        reason = f"one or more mandatory fields ({', '.join(entity.mandatory)}) is NULL"
+        reason = _worded(_FIELD_MISSING, ", ".join(entity.mandatory))
         return _report(failing, F.coalesce(entity.key, F.lit("UNKNOWN")), reason)
 
     return Rule(entity, "null_mandatory_field", find)
@@ -97,7 +111,7 @@ def not_after(entity: Entity, column: str, today: date) -> Rule:
 
     def find(records: Records) -> DataFrame:
         failing = records(entity).where(F.col(column) > F.lit(today))
-        return _report(failing, F.col(entity.key), f"{column} is in the future")
+        return _report(failing, F.col(entity.key), _worded(_IN_THE_FUTURE, column))
 
     return Rule(entity, "future_dated", find)
 

@@ -10,7 +10,7 @@ from strongroom.functions.periods import month_of
 from strongroom.operators.index import stored_documents, with_document_count
 from strongroom.operators.joins import lookup, union_all
 from strongroom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, Records
-from strongroom.session import checkpoint
+from strongroom.session import checkpoint, measured
 
 _ORDER = ("order_id", "customer_id", "order_date", "order_status", "order_total")
 
@@ -50,7 +50,7 @@ def order_records(requests: DataFrame, records: Records, index: DataFrame) -> Da
         return rows.select("order_id", F.lit(kind).alias("record_type"), F.col(key).alias("record_id"), *described)
 
     asked = requests.select("order_id").distinct()
-    orders = checkpoint(records(ORDERS).select(*_ORDER).join(asked, "order_id", "left_semi"))
+    orders = measured(records(ORDERS).select(*_ORDER).join(asked, "order_id", "left_semi"))
     with_customer = lookup(orders, records(CUSTOMERS), "customer_id", "inner")
     details = [
         entries(records(ORDER_ITEMS), "item", "order_item_id", amount=line_value()),

@@ -14,6 +14,7 @@ from strongroom.functions.periods import days_between, month_of
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.ordered import exact_percentiles, with_previous
 from strongroom.schema import ORDER_DETAILS, ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, Entity, Records
+from strongroom.session import measured
 
 PAID = "PAID"
 
@@ -97,5 +98,5 @@ def price_outliers(order_items: DataFrame, factor: int = 10, min_lines: int = 5)
     priced = order_items.where(F.col("product_id").isNotNull() & (price > 0))
     medians = exact_percentiles(priced, ["product_id"], "unit_price", {"median_price": 50})
     is_far = (price > F.try_multiply(median, F.lit(factor))) | (F.try_multiply(price, F.lit(factor)) < median)
-    compared = lookup(priced, medians.where(F.col("value_count") >= min_lines), "product_id", "inner")
+    compared = lookup(priced, measured(medians.where(F.col("value_count") >= min_lines)), "product_id", "inner")
     return compared.where(is_far).select("order_item_id", "product_id", "unit_price", "median_price")

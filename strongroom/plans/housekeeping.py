@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from strongroom.operators import audit_log, failure_log
 from strongroom.operators.audit_log import RETENTION_DAYS
-from strongroom.operators.index import adopt_orphans, arrived_orders
+from strongroom.operators.index import adopt_orphans, arrived_orders, awaited_orders
 from strongroom.operators.joins import lookup
 from strongroom.plans.auditing import audited
 from strongroom.run import Run
 from strongroom.schema import AUDIT_LOG, DQ_FAILURES, DQ_SUMMARY, ORDERS, ORPHAN, PDF_INDEX, SUCCESS
-from strongroom.session import checkpoint
+from strongroom.session import measured
 from strongroom.sources.archive import Archive
 
 
@@ -30,7 +30,7 @@ def keep_house(archive: Archive, run: Run, retention_days: int = RETENTION_DAYS)
 def reconcile_orphans(archive: Archive) -> None:
     """Turn ORPHAN index rows VALID once their order has arrived. The files stay where they are."""
     index = archive.table(PDF_INDEX)
-    arrived = checkpoint(arrived_orders(index.read(), archive.records(ORDERS)))
+    arrived = measured(arrived_orders(measured(awaited_orders(index.read())), archive.records(ORDERS)))
     index.revise(
         lambda rows: lookup(rows.where(F.col("status") == ORPHAN), arrived, "order_id", "left_semi"),
         lambda rows: adopt_orphans(rows, arrived),
@@ -55,7 +55,7 @@ def purge_audit_log(archive: Archive, now: datetime, retention_days: int = RETEN
 def compact_failure_log(archive: Archive) -> None:
     """Remove the failures that a later attempt of the same run has logged again."""
     log = archive.table(DQ_FAILURES)
-    superseded = checkpoint(failure_log.superseded_attempts(log.read()))
+    superseded = measured(failure_log.superseded_attempts(log.read()))
     log.revise(
         lambda rows: lookup(rows, superseded, superseded.columns, "left_semi"),
         lambda rows: lookup(rows, superseded, superseded.columns, "left_anti"),

@@ -98,6 +98,7 @@ def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, r
 
 
 def planned_moves(archive: Archive, run_id: str) -> DataFrame:
+    """What a run decided for each file: from where to where, why, and with which checksum."""
     return archive.read(DOCUMENT_MOVES).where(F.col("run_id") == run_id)
 
 

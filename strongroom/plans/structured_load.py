@@ -16,7 +16,7 @@ from strongroom.operators.curate import curate, require_keys
 from strongroom.plans.auditing import audited
 from strongroom.run import Run
 from strongroom.schema import DQ_FAILURES, ENTITIES, SUCCESS, Entity, TableSpec, by_day, strings
-from strongroom.session import checkpoint, in_parallel
+from strongroom.session import in_parallel, measured
 from strongroom.sources.archive import Archive
 from strongroom.sources.delivery import read_delivery
 
@@ -63,7 +63,7 @@ def load_delivery(archive: Archive, run: Run, rules: Sequence[quality.Rule] = qu
 def vet_delivery(archive: Archive, run: Run, lines: DataFrame) -> DataFrame:
     """Return each file's verdict, and store the verdicts and the bad lines as the run's report."""
     vetted = csv_files.vet_lines(lines)
-    verdicts = checkpoint(csv_files.file_verdicts(vetted))
+    verdicts = measured(csv_files.file_verdicts(vetted))
     reports = {FILE_VERDICTS: verdicts, BAD_LINES: csv_files.bad_lines(vetted)}
     in_parallel(archive.spark, (partial(_replace_run, archive, run, *report) for report in reports.items()))
     return verdicts

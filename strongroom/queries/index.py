@@ -35,7 +35,8 @@ def reconciled_relocation_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Where reconciled documents, which still lie in quarantine, belong in the archive."""
     snapshot = Snapshot(spark, folder)
     rows = snapshot.table("pdf_index")
-    return index.relocation_plan(index.adopt_orphans(rows, index.arrived_orders(rows, snapshot.records(ORDERS))))
+    arrived = index.arrived_orders(index.awaited_orders(rows), snapshot.records(ORDERS))
+    return index.relocation_plan(index.adopt_orphans(rows, arrived))
 
 
 def quarantine_backlog(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:

@@ -29,6 +29,7 @@ DEFAULT_RUN = rehearsal_on(date(2024, 6, 30))
 
 
 def empty_archive(spark: SparkSession) -> Archive:
+    """A new archive under the session's checkpoint folder."""
     return Archive(spark, scratch_folder(spark, "archive"))
 
 
@@ -59,6 +60,7 @@ def after_archival(snapshot: Snapshot, run: Run) -> Archive:
 
 
 def rows_of_run(archive: Archive, spec: TableSpec, run: Run) -> DataFrame:
+    """The rows that one run wrote to a log."""
     return archive.read(spec).where(F.col("run_id") == run.run_id)
 
 

@@ -137,6 +137,7 @@ class Entity:
 # Gives the rows of any entity, for example ``Archive.records`` or ``Snapshot.raw``.
 Records = Callable[[Entity], DataFrame]
 
+# The delivered entities: their columns in file order, their mandatory fields and their table layouts.
 CUSTOMERS = Entity(
     "customers",
     {
@@ -209,6 +210,7 @@ PDF_MANIFEST = Entity(
 ENTITIES = (CUSTOMERS, ORDERS, ORDER_ITEMS, PAYMENTS, RETURNS, PDF_MANIFEST)
 ORDER_DETAILS = (ORDER_ITEMS, PAYMENTS, RETURNS)
 
+# The operations tables: their columns and layouts.
 AUDIT_LOG = TableSpec(
     "audit_log",
     {

@@ -30,6 +30,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a small cached batch keeps as many partitions as the largest table needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # For sessions that the library starts itself; most cannot be changed in a running one.
@@ -42,10 +44,11 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine, listing files is cheaper than a job that lists them, and even small writes of
-# many date partitions are worth spreading over the cores.
+# On one machine, files are cheap to list and to open, and even small writes of many date
+# partitions are worth spreading over the cores.
 SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "512KB",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
 }
 
@@ -79,17 +82,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_and_read(rows: DataFrame, location: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a folder that must not exist yet, and read them from there."""
+def measured(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that Spark plans with the true size and not an estimate.
+
+    Rows that turn out to be few are then broadcast, and the large side of their join is not shuffled.
+    """
+    location = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the block. Their lineage stays, so lost partitions are computed again."""
-    rows.persist()
+    """Compute ``rows`` and cache them for the block, in which Spark plans with their true size.
+
+    Their lineage stays, so lost partitions are computed again.
+    """
     try:
+        rows.persist().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

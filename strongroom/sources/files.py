@@ -13,6 +13,7 @@ import hashlib
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,8 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FINGERPRINT = {"byte_count": "bigint", "sha256": "string"}
 
-# A task holds this many files at once, and keeps this many requests to remote storage in flight.
+# The most that a task holds at once, and the requests to remote storage that it keeps in flight.
 _FILES_AT_ONCE = 256
+_ENTRIES_AT_ONCE = 10_000
 _REMOTE_REQUESTS = 16
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
 
@@ -101,7 +103,7 @@ def move_files(files: DataFrame, folder: Folder, source: str, destination: str)
     """
 
     def holds(path: str, sha256: str) -> bool:
-        return folder.exists(path) and fingerprint(folder.read(path))[1] == sha256
+        return folder.exists(path) and folder.sha256(path) == sha256
 
     def move(from_path: str, to_path: str, sha256: str) -> tuple:
         def is_moved() -> bool:
@@ -177,7 +179,8 @@ def _open_subfolders(listing: DataFrame, folder: Folder, recursive: bool) -> Dat
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid())
             for path in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                if entries := folder.entries(path, recursive):
-                    yield from pa.table(list(zip(*entries)), schema=batch.schema).to_batches(1 << 16)
+                entries = folder.entries(path, recursive)
+                while page := list(islice(entries, _ENTRIES_AT_ONCE)):
+                    yield pa.record_batch(list(zip(*page)), schema=batch.schema)
 
     return listing.mapInArrow(work, "path string, size_bytes bigint")

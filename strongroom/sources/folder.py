@@ -5,11 +5,13 @@ There is deliberately no way to delete: an archive only adds files and moves the
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -17,6 +19,8 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Entry = tuple[str, int | None]
+
 # Where files lie while they are written, and where a file goes when another takes its path.
 _UNFINISHED = "_unfinished"
 _DISPLACED = "displaced"
@@ -40,11 +44,16 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._store.get_file_info(self._resolve(path)).type != fs.FileType.NotFound
 
-    def entries(self, path: str, recursive: bool = False) -> list[tuple[str, int | None]]:
-        """The path and size of everything in a folder. Subfolders have no size."""
+    def entries(self, path: str, recursive: bool = False) -> Iterator[Entry]:
+        """The path and size of everything in a folder, which need not exist. Subfolders have no size."""
+        if self.is_local:
+            return self._stream_entries(path, recursive) if self.exists(path) else iter(())
         selector = fs.FileSelector(self._resolve(path), allow_not_found=True, recursive=recursive)
-        found = self._store.get_file_info(selector)
-        return [(entry.path[len(self._base) + 1 :], entry.size) for entry in found]
+        return ((entry.path[len(self._base) + 1 :], entry.size) for entry in self._store.get_file_info(selector))
+
+    def sha256(self, path: str) -> str:
+        with self._store.open_input_file(self._resolve(path)) as source:
+            return hashlib.file_digest(source, "sha256").hexdigest()
 
     def read(self, path: str, offset: int = 0, length: int | None = None) -> bytes:
         """A file's bytes, or ``length`` of them from ``offset``."""
@@ -63,10 +72,19 @@ class Folder:
 
         A file with other bytes that already has the destination path is kept under ``displaced/``.
         """
-        if self.exists(destination) and self.read(source) != self.read(destination):
+        if self.exists(destination) and self.sha256(source) != self.sha256(destination):
             self.move(destination, f"{_DISPLACED}/{uuid.uuid4().hex}/{destination}")
         self._store.move(self._resolve(source), self._with_parents(destination))
 
+    def _stream_entries(self, path: str, recursive: bool) -> Iterator[Entry]:
+        """List a mounted folder without holding its listing in memory, as PyArrow would."""
+        with os.scandir(self._resolve(path)) as found:
+            for entry in found:
+                with suppress(FileNotFoundError):
+                    yield f"{path}/{entry.name}", None if entry.is_dir() else entry.stat().st_size
+                    if recursive and entry.is_dir():
+                        yield from self._stream_entries(f"{path}/{entry.name}", recursive)
+
     def _resolve(self, path: str) -> str:
         if not path or "\0" in path or {"", ".", ".."} & set(path.split("/")):
             raise OSError(f"not a plain relative path: {path!r}")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from strongroom.operators import documents
 from strongroom.operators.joins import lookup, union_all
 from strongroom.schema import ORDERS, ORPHAN, PDF_MANIFEST, VALID, Records, TableSpec, strings
+from strongroom.session import cached
 from strongroom.sources.archive import Archive
 from strongroom.streaming.batches import Batch, start_stream
 
@@ -41,10 +42,16 @@ def validate_uploads(
     """
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        pages = documents.not_yet_archived(documents.read_first_pages(documents.landed_pdfs(rows)), index)
-        batch.append(
-            UPLOAD_VERDICTS, documents.route(documents.classify(pages, records(PDF_MANIFEST), records(ORDERS)))
-        )
+        landed = documents.landed_pdfs(rows)
+        # The large tables are first cut down to the batch's files, so a small batch shuffles none of them.
+        with (
+            cached(landed.select("file_name").distinct()) as names,
+            cached(records(PDF_MANIFEST).join(names, "file_name", "left_semi")) as manifest,
+        ):
+            orders = records(ORDERS).join(manifest.select("order_id").distinct(), "order_id", "left_semi")
+            history = lookup(index, names, "file_name", "left_semi")
+            pages = documents.not_yet_archived(documents.read_first_pages(landed), history)
+            batch.append(UPLOAD_VERDICTS, documents.route(documents.classify(pages, manifest, orders)))
 
     return start_stream(archive, "validate_uploads", objects.select("path", "content"), apply, every)
 
@@ -70,8 +77,9 @@ def resolve_orphans(
         batch.fold(ORDER_ARRIVALS, rows.where(is_order), earliest_arrival)
         arrived = rows.where(is_order).select("order_id").distinct()
         concerned = lookup(archive.read(ORPHANS), arrived, "order_id", "left_semi")
-        candidates = union_all([rows.where(~is_order), concerned]).select(*ORPHANS.key, "orphaned_at")
-        batch.fold(ORPHANS, lookup(candidates, archive.read(ORDER_ARRIVALS), "order_id"), one_per_orphan)
+        with cached(union_all([rows.where(~is_order), concerned]).select(*ORPHANS.key, "orphaned_at")) as candidates:
+            resolved = lookup(candidates, archive.read(ORDER_ARRIVALS), "order_id", "inner")
+            batch.fold(ORPHANS, union_all([candidates, resolved]), one_per_orphan)
 
     orphans = index.where(F.col("status") == ORPHAN).select(*ORPHANS.key, F.col("processed_at").alias("orphaned_at"))
     orders = raw_orders.select("order_id", F.col("ingest_date").alias("order_first_load"))

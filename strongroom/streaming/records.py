@@ -84,11 +84,12 @@ def watch_payments(
         )
         in_parallel(archive.spark, folds)
         payments, orders = (archive.read(spec) for spec in watched.values())
-        through_order = lookup(payments, arrived[ORDERS].select("order_id").distinct(), "order_id", "left_semi")
-        touched = union_all(part.select("payment_id") for part in (arrived[PAYMENTS], through_order))
-        with cached(touched.distinct()) as keys:
-            mismatches = mismatched_payments(payments.join(keys, "payment_id", "left_semi"), orders)
-            archive.table(AMOUNT_MISMATCHES).replace_keys(keys, mismatches)
+        by_either_key = union_all(
+            lookup(payments, new.select(entity.key).distinct(), entity.key, "left_semi")
+            for entity, new in arrived.items()
+        )
+        with cached(by_either_key.select("payment_id", "order_id", "amount").distinct()) as touched:
+            archive.table(AMOUNT_MISMATCHES).replace_keys(touched, mismatched_payments(touched, orders))
 
     both = union_all([raw_payments.select(PAYMENTS.label(), "*"), raw_orders.select(ORDERS.label(), "*")])
     return start_stream(archive, "watch_payments", both, apply, every)

@@ -9,6 +9,12 @@ from tests.support.brute_force import sha256
 from tests.support.rows import assert_rows, files_under, frame, rows_of
 
 
+@pytest.fixture(autouse=True, params=["mounted", "remote"])
+def storage(request, archive):
+    """Also treat the disk as remote storage, which is listed through PyArrow and read by many threads."""
+    archive.folder.is_local = request.param == "mounted"
+
+
 def test_listing_misses_no_file(spark, archive):
     contents = {"in/_a": b"1", "in/.b": b"", "in/c d%20+é.gz": b"123", "in/x/y/z/deep": b"12", "more/e": b"1"}
     for path, content in {**contents, "other/f": b"1"}.items():

@@ -14,6 +14,7 @@ from strongroom.operators import ordered
 from strongroom.operators.components import connected_components
 from strongroom.operators.joins import lookup
 from strongroom.schema import strings
+from strongroom.session import cached, measured
 from tests.support.rows import assert_rows, frame, rows_of
 
 GROUPED = {"group": "string", "place": "bigint", "value": "bigint"}
@@ -91,6 +92,15 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark, ca
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_few_rows_out_of_many_are_broadcast_once_their_size_is_known(spark, capsys):
+    many = spark.range(20_000_000)
+    few = many.where(F.col("id") % 1_000_000 == 0)
+    assert "hashpartitioning" in plan_of(many.join(few, "id"), capsys)
+    with cached(few) as in_memory:
+        for known in (in_memory, measured(few)):
+            assert "hashpartitioning" not in plan_of(many.join(known, "id"), capsys)
+
+
 def test_the_quality_rules_stay_in_the_jvm_and_use_no_windows(spark, sample_folder, capsys):
     plan = plan_of(queries.by_name()["dq_all_checks"](spark, sample_folder), capsys)
     assert not re.search("Python|Arrow|Window|Cartesian|NestedLoop|SinglePartition", plan)
