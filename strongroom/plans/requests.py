@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from strongroom.operators import retrieval
 from strongroom.operators.joins import lookup
 from strongroom.schema import ORDERS, PDF_INDEX
-from strongroom.session import FILTER_IDS
+from strongroom.session import FILTER_IDS, measured
 from strongroom.sources.archive import Archive
 from strongroom.sources.table import Transform
 
@@ -49,4 +49,6 @@ def _narrowing(requests: DataFrame, column: str) -> Transform:
 def _index_of(index: DataFrame, narrow: Transform) -> DataFrame:
     """All index rows of the files that ``narrow`` finds, since a later row may give a file to another order."""
     found = narrow(index)
-    return index if found is index else lookup(index, found.select("file_name").distinct(), "file_name", "left_semi")
+    if found is index:
+        return index
+    return lookup(index, measured(found.select("file_name").distinct()), "file_name", "left_semi")
