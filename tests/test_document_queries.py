@@ -191,8 +191,8 @@ def test_uploads_are_each_judged_alone(spark, awkward_folder, model):
 
 
 def test_weekly_cycle_census(spark, awkward_folder, awkward_db, merged_model):
-    census = Counter(("pdf_index", found.status) for found in merged_model.outcomes())
-    for status, order_id in select(awkward_db, "SELECT status, order_id FROM pdf_index"):
+    census, new_rows = Counter(), [(found.status, found.order_id) for found in merged_model.outcomes()]
+    for status, order_id in select(awkward_db, "SELECT status, order_id FROM pdf_index") + new_rows:
         census["pdf_index", "VALID" if status == "ORPHAN" and order_id in merged_model.orders else status] += 1
     for log in ("dq_failures", "logged_failures"):
         for rule_name, checked_at in select(awkward_db, f"SELECT rule_name, checked_at FROM {log}"):
