@@ -30,6 +30,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # So do writes, most of which go to a single day's partition.
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Otherwise a small cached batch keeps as many partitions as the largest table needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -37,6 +39,8 @@ REQUIRED_SETTINGS = {
 # For sessions that the library starts itself; most cannot be changed in a running one.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A weekly cycle builds hundreds of plans; these two make building and compiling them cheaper.
