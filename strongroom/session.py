@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -75,6 +76,25 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme. One without means Hadoop's default file system, as it does for Spark.
+
+    On a cluster that must not turn out to be each machine's own disk. A folder that is mounted on all
+    machines is given as ``file:///...``.
+    """
+    if location.startswith("file:") or "://" in location:
+        return location
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    default = spark.conf.get("fs.defaultFS", None) or hadoop.get("fs.defaultFS")
+    if not default.startswith("file:"):
+        if not location.startswith("/"):
+            raise SettingsError(f"give {location!r} as an absolute path on {default}")
+        return default.rstrip("/") + location
+    if not _is_single_machine(spark):
+        raise SettingsError(f"{location!r} would be each machine's own disk; name its file system, as in hdfs://")
+    return f"file://{os.path.abspath(location)}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the session's checkpoint folder, which every executor can reach."""
     return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.errors import SettingsError
 from strongroom.schema import CORE_TABLES, Entity, TableSpec
 from strongroom.session import configure
-from strongroom.sources.folder import Folder
+from strongroom.sources.files import shared_folder
 from strongroom.sources.table import Table
 
 ZONES = ("raw", "curated", "cold", "ops", "live", "reports")
@@ -22,7 +22,7 @@ class Archive:
         if not root or not root.strip():
             raise SettingsError("the archive root is missing")
         self.spark = configure(spark)
-        self.folder = Folder(root)
+        self.folder = shared_folder(spark, root)
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.folder.uri}/{spec.zone}/{spec.name}", spec)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.pdf_text import PageReader, first_page
 from strongroom.schema import ddl
-from strongroom.session import checkpoint
+from strongroom.session import checkpoint, qualified
 from strongroom.sources.folder import Folder
 
 # Tasks carry this module with them, so executors need no copy of the package.
@@ -37,6 +37,11 @@ _REMOTE_REQUESTS = 16
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
 
 
+def shared_folder(spark: SparkSession, location: str) -> Folder:
+    """The folder that ``location`` means to Spark, which is the same one for every executor."""
+    return Folder(qualified(spark, location))
+
+
 def list_files(spark: SparkSession, folder: Folder, tops: Sequence[str], levels: int = 1) -> DataFrame:
     """``path`` and ``size_bytes`` of every file under the folders ``tops``.
 

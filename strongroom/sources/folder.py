@@ -60,12 +60,14 @@ class Folder:
         with self._store.open_input_file(self._resolve(path)) as source:
             return source.read_at(source.size() - offset if length is None else length, offset)
 
-    def write(self, path: str, content: bytes | Iterable[bytes]) -> None:
-        """Write a file, at once or piece by piece, so that it appears whole or not at all."""
+    def write(self, path: str, content: bytes | Iterable[bytes]) -> int:
+        """Write a file, at once or piece by piece, so that it appears whole or not at all. Returns its size."""
         unfinished = f"{_UNFINISHED}/{uuid.uuid4().hex}"
         with self._store.open_output_stream(self._with_parents(unfinished), buffer_size=1 << 16) as sink:
             sink.writelines([content] if isinstance(content, bytes) else content)
+            size = sink.tell()
         self.move(unfinished, path)
+        return size
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file. Object stores do so by completing a copy before they drop the original.
