@@ -12,9 +12,9 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
-def text() -> Column:
+def text(column: str = "text") -> Column:
     """The text, empty if null, with any bytes that are not UTF-8 replaced."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("text")
 
 
 def row_key(*others: str) -> Column:

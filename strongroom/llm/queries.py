@@ -9,10 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm import bpe, line_frequency, packing, simhash, token_store
+from strongroom.llm import (
+    bpe,
+    corpus,
+    embeddings,
+    line_frequency,
+    packing,
+    passages,
+    pii,
+    sharding,
+    simhash,
+    token_store,
+)
 from strongroom.llm.batches import configure
+from strongroom.llm.identifiers import KINDS
 from strongroom.llm.tokenizer import ID, document_encoder, vocabulary_file
-from strongroom.session import scratch_folder
+from strongroom.session import measured, scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -43,6 +55,38 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder)).select("doc_id", digits, "component_id")
 
 
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 16 shards of nearly equal bytes, with equal texts together as far as that allows."""
+    content = corpus.text().cast("binary")
+    described = (F.length(content) + F.lit(1).cast("bigint")).alias("size"), F.crc32(content).alias("text_crc32")
+    rows = measured(read_table(spark, folder).select(corpus.doc_id(), *described, F.xxhash64(content).alias("digest")))
+    placed = sharding.assign_shards(rows.drop("digest"), sharding.links_between_equals(rows, "digest"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of fifty words or more that a document shares, exactly or nearly, with an earlier one."""
+    return passages.find_passages(read_table(spark, folder)).drop("version")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the fixed patterns found."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_personal_data(read_table(spark, folder)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus to a token store in scratch space; where each document lies in it, as read back."""
     location = scratch_folder(spark, "token-store")
@@ -52,6 +96,11 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", _token_count(), F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of neighbours at a cosine of 0.95 or more, and the least id among its near duplicates."""
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and the offset of each piece of each document, in sequences of 1,024 tokens."""
     encode = document_encoder(spark, vocabulary_file("byte_bpe_50k.json"), end_id=2)

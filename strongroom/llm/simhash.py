@@ -138,10 +138,10 @@ def _verified_links(buckets: DataFrame, max_distance: int) -> DataFrame:
         members = members.to_numpy()
         leaders = members.copy()
         for _, places in stacks(offsets):
-            nodes, size = members[places], places.shape[1]
-            bucket, one, other = np.nonzero(np.bitwise_count(nodes[:, :, None] ^ nodes[:, None, :]) <= max_distance)
-            roots = least_connected(bucket * size + one, bucket * size + other, nodes.size)
-            leaders[places.ravel()] = nodes.ravel()[roots]
+            bits, size = members[places].view(np.uint64), places.shape[1]
+            bucket, one, other = np.nonzero(np.bitwise_count(bits[:, :, None] ^ bits[:, None, :]) <= max_distance)
+            roots = least_connected(bucket * size + one, bucket * size + other, places.size)
+            leaders[places.ravel()] = members[places.ravel()[roots]]
         return members[leaders != members], leaders[leaders != members]
 
     return map_batches(buckets, verify, "node bigint, other bigint")

@@ -106,7 +106,7 @@ class TokenFile:
 
 def _file_parts(batches: Iterable[tuple[pa.Array, Ragged]], percentile: float) -> Iterator[bytes]:
     """The bytes of a file. Blocks leave as they fill up; only the two tables are held to the end."""
-    waiting, block_sizes, doc_ids, lengths = np.zeros(0, ID), [], [], []
+    waiting, block_sizes, documents, total = np.zeros(0, ID), [], [], 0
 
     def packed(ids: np.ndarray) -> bytes:
         blocks = pfor.pack(ids, percentile)
@@ -114,15 +114,15 @@ def _file_parts(batches: Iterable[tuple[pa.Array, Ragged]], percentile: float) -
         return blocks.values.tobytes()
 
     for owners, ids in batches:
-        doc_ids.append(owners)
-        lengths.append(np.diff(ids.offsets))
+        entries = owners.fill_null(0), owners.is_valid(), total + ids.offsets[1:]
+        documents.append(np.rec.fromarrays(entries, dtype=_DOCUMENT))
+        total += len(ids.values)
         waiting = np.concatenate([waiting, ids.values])
         full, waiting = np.split(waiting, [len(waiting) - len(waiting) % pfor.BLOCK])
         yield packed(full)
     yield packed(waiting)
 
-    index, owners = offsets_of(np.concatenate(block_sizes)), pa.concat_arrays(doc_ids)
-    table = [owners.fill_null(0), owners.is_valid(), np.cumsum(np.concatenate(lengths))]
+    index, table = offsets_of(np.concatenate(block_sizes)), np.concatenate(documents)
     yield index.astype(_BLOCK_START).tobytes()
-    yield np.rec.fromarrays(table, dtype=_DOCUMENT).tobytes()
-    yield np.array((len(index) - 1, len(owners), _MAGIC), _FOOTER).tobytes()
+    yield table.tobytes()
+    yield np.array((len(index) - 1, len(table), _MAGIC), _FOOTER).tobytes()
