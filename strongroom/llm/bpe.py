@@ -7,9 +7,9 @@ list as its unit, so a text may be cut anywhere, and its parts encoded in any or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import accumulate, chain, islice, pairwise
 from pathlib import Path
 from typing import TypeVar
 
@@ -135,7 +135,9 @@ class TreeCodec:
 
     def ids(self, encoding: Encoding) -> bytes:
         """All ids of a finished encoding."""
-        return b"".join([self._ranks.merge_long(match) if type(match) is str else match for match in encoding])
+        if str in map(type, encoding):
+            encoding = [self._ranks.merge_long(match) if type(match) is str else match for match in encoding]
+        return b"".join(encoding)
 
     def _halves(self, whole: Node, unit: int) -> list[Node]:
         if len(whole) <= self._leaf_size * unit:
@@ -159,10 +161,10 @@ def _codec(rows: DataFrame, ranks_file: str | Path, leaf_size: int) -> Callable[
     return once_per_worker(rows.sparkSession, partial(TreeCodec, leaf_size=leaf_size), Path(ranks_file).read_bytes())
 
 
-def _nested(work: Callable[[list], Iterable], lists: Sequence[Sequence]) -> list[list]:
+def _nested(work: Callable[[list], list], lists: Sequence[Sequence]) -> list[list]:
     """Apply ``work`` to the elements of all lists at once, and deal its results out again."""
-    results = iter(work(list(chain.from_iterable(lists))))
-    return [list(islice(results, len(elements))) for elements in lists]
+    results = work(list(chain.from_iterable(lists)))
+    return [results[start:end] for start, end in pairwise(accumulate(map(len, lists), initial=0))]
 
 
 def _stored(encodings: Sequence[Encoding]) -> list[list[list]]:

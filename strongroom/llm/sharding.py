@@ -19,9 +19,9 @@ from strongroom.llm.batches import configure
 from strongroom.operators.ordered import with_running_total
 from strongroom.session import measured
 
-# Requests are counted in cells, by target, gain, a random lot and origin, and granted a cell at a time.
-_GAIN_CLASSES = 6
-_CELLS_PER_GAIN_CLASS = 1 << 14
+# Requests are counted in cells, by target and priority, and granted a cell at a time.
+_CLASSES = 5
+_CELLS_PER_CLASS = 1 << 13
 
 
 def links_between_equals(rows: DataFrame, key: str) -> DataFrame:
@@ -108,9 +108,7 @@ def _requests(nodes: DataFrame, edges: DataFrame, shards: int, sweep: int) -> Da
 
     here = F.coalesce(F.array_max(F.filter("tallies", lambda tally: tally.shard == F.col("shard")))["links"], F.lit(0))
     choice = F.array_max(F.filter("tallies", lambda tally: (tally.links > here) & (tally.standing > standing)))
-    lots = max(1, _CELLS_PER_GAIN_CLASS // shards**2)
-    gain_class = F.least(F.floor(F.log2(choice["links"] - here)), F.lit(_GAIN_CLASSES - 1))
-    priority = (gain_class * lots + F.pmod(F.xxhash64("doc_id", F.lit(sweep)), F.lit(lots))) * shards + F.col("shard")
+    priority = _priority(choice["links"] - here, F.abs(choice["standing"]), shards, sweep)
     return nodes.join(tallies, "doc_id", "left").select(
         *nodes.columns,
         F.coalesce(F.col("degree") - here, F.lit(0)).alias("cut"),
@@ -120,6 +118,15 @@ def _requests(nodes: DataFrame, edges: DataFrame, shards: int, sweep: int) -> Da
     )
 
 
+def _priority(gain: Column, followed_degree: Column, shards: int, sweep: int) -> Column:
+    """Greater gains go first. Then come those who follow a small hub, whose group can still be made whole."""
+    gain_class = F.least(F.floor(F.log2(gain)), F.lit(_CLASSES - 1))
+    hub_class = F.greatest(_CLASSES - 1 - F.floor(F.log(4.0, followed_degree)), F.lit(0))
+    lots = max(1, _CELLS_PER_CLASS // shards**2)
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(sweep)), F.lit(lots))
+    return ((gain_class * _CLASSES + hub_class) * lots + lot) * shards + F.col("shard")
+
+
 def _refused_up_to(cells: Sequence[Row], loads: np.ndarray, capacity: float) -> list[int]:
     """Per target, the greatest priority that is refused.
 

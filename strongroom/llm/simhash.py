@@ -126,7 +126,7 @@ def _buckets(nodes: DataFrame, max_distance: int, key_blocks: int, bucket_size:
         wider = nodes.sparkSession.createDataFrame(wider, "mask bigint, wider array<bigint>")
         splitting = entries.join(crowded, _BUCKET, "left_semi").join(F.broadcast(wider), "mask")
         entries = measured(keyed(splitting, F.col("wider")).distinct())
-    buckets = union_all([*settled, entries]).groupBy(*_BUCKET).agg(F.collect_list("node").alias("nodes"))
+    buckets = union_all([*settled, entries]).groupBy(*_BUCKET).agg(F.collect_set("node").alias("nodes"))
     return buckets.where(F.size("nodes") > 1).select("nodes")
 
 
