@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from strongroom.llm import corpus
 from strongroom.llm.batches import Columns, map_batches, once_per_worker
+from strongroom.llm.memo import Memo
 from strongroom.llm.ranks import Ranks
-from strongroom.llm.tokenizer import ID, Memo
+from strongroom.llm.tokenizer import ID
 
 Node = TypeVar("Node")
 

@@ -7,15 +7,19 @@ measure, slice and hash without looking at single elements.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
+import string
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from strongroom.llm.batches import Ragged, once_per_worker
+from strongroom.llm.batches import Ragged, offsets_of, once_per_worker
+from strongroom.llm.memo import ColumnMemo
 from strongroom.llm.words import byte_class
 
 ID = np.dtype("<u4")
@@ -24,8 +28,9 @@ Encode = Callable[[pa.Array], Ragged]
 
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-_WORDS_AT_ONCE = 256
-_PROBE = "It's a  test: New York, 1 2\n of (the) words."
+_IS_LETTER = byte_class(string.ascii_letters.encode())
+_WORDS_AT_ONCE = 64
+_PROBE = "It's a  test: New York, 1 2\n of (the) words.\nSee example.com, or a,b.\n\nNo...\nnot!"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -47,29 +52,11 @@ def document_encoder(spark: SparkSession, tokenizer_file: str | Path, end_id: in
     return encode
 
 
-class Memo:
-    """Remembers what a function of many strings gave for each, within a budget of bytes."""
-
-    _ENTRY_BYTES, _CHARACTER_BYTES = 140, 4
-
-    def __init__(self, compute: Callable[[list[str]], Iterable], max_bytes: int = 96 << 20) -> None:
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known, self._bytes = {}, 0
-
-    def __call__(self, keys: Sequence[str]) -> list:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        if new := list(set(keys).difference(self._known)):
-            self._known.update(zip(new, self._compute(new), strict=True))
-            self._bytes += self._ENTRY_BYTES * len(new) + self._CHARACTER_BYTES * sum(map(len, new))
-        return list(map(self._known.__getitem__, keys))
-
-
 class WordwiseTokenizer:
-    """Gives the ids that the library gives for whole texts, but asks it only once for each distinct word.
+    """Gives the ids that the library gives for whole texts, but asks it only for words that are new.
 
-    Texts are cut before each space that is certainly followed by something other than white space.
-    The tokenizer must start a new token there, as byte-level and word-level ones do.
+    That holds for tokenizers which split texts as those of GPT-2 and CLIP do. One that turns out to
+    split a probe differently is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -78,25 +65,49 @@ class WordwiseTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of = Memo(self._encode_each)
-        if [self.encode(pa.array([_PROBE])).values.tobytes()] != list(self._encode_each([_PROBE])):
-            raise ValueError("the tokenizer does not start a new token at each word")
+        self._splits_at_words = True
+        self._ids_of = ColumnMemo(self._encode_each, max(self._tokenizer.get_vocab().values()))
+        as_a_whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([_PROBE])).values.tolist() != as_a_whole:
+            self._splits_at_words, self._ids_of = False, lambda texts: self._encode_each(texts).to_binary()
 
     def encode(self, texts: pa.Array) -> Ragged:
         data, offsets = Ragged.from_binary(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
         is_cut[offsets] = True
+        if self._splits_at_words:
+            is_cut[_word_bounds(data, is_cut)] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(data, cuts).to_binary().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = Ragged.from_binary(pa.array(self._ids_of(distinct), pa.large_binary()).take(words.indices), ID)
+        ids = Ragged.from_binary(self._ids_of(words.dictionary.cast(pa.large_string())).take(words.indices), ID)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, offsets)])
 
-    def _encode_each(self, words: list[str]) -> Iterable[bytes]:
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = words[start : start + _WORDS_AT_ONCE]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-            yield from Ragged(np.array(encoded.ids, ID), offsets).to_binary().to_numpy(zero_copy_only=False)
+    def _encode_each(self, words: pa.Array) -> Ragged:
+        """Plain words, a space and letters, are encoded as running text, which the library does twice as fast."""
+        is_plain = pc.and_(pc.starts_with(words, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, 1)))
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._splits_at_words
+        order, plain_count = np.argsort(~is_plain, kind="stable"), is_plain.sum()
+        ordered, ids, counts = words.take(order).to_numpy(zero_copy_only=False).tolist(), array("I"), []
+        for start in range(0, len(ordered), _WORDS_AT_ONCE):
+            some = ordered[start : start + _WORDS_AT_ONCE]
+            encoded = self._encode_some(some, are_plain=start + len(some) <= plain_count)
+            ids.extend(encoded.ids)
+            counts += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
+        by_order = Ragged(np.array(ids, ID), offsets_of(counts)).to_binary()
+        return Ragged.from_binary(by_order.take(np.argsort(order, kind="stable")), ID)
+
+    def _encode_some(self, words: list[str], are_plain: bool) -> Encoding:
+        if are_plain:
+            encoded = self._tokenizer.encode("".join(words), add_special_tokens=False)
+            if encoded.word_ids[-1:] == [len(words) - 1]:
+                return encoded
+        return self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+
+
+def _word_bounds(data: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts at which such a split is certain, and does not depend on anything before."""
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    last_blanks = blanks[~_MAY_BEGIN_SPACE[data[blanks + 1]] & ~begins_text[blanks + 1]]
+    line_starts = last_blanks[data[last_blanks] == ord("\n")] + 1
+    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return np.concatenate([last_blanks, line_starts, before_stops[_IS_LETTER[data[before_stops]]] + 1])
