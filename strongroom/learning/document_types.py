@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,10 +16,8 @@ from strongroom.operators.joins import lookup
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# The model has a fixed size: words are hashed into this many features, and should the manifest be
-# full of junk types, only this many of the commonest are learned. Every page still gets a prediction.
-_FEATURES = 1 << 14
-_MAX_TYPES = 100
+# Words are hashed into features. With very many types there are fewer, to keep the weights within a budget.
+_MOST_FEATURES, _FEWEST_FEATURES, _WEIGHTS = 1 << 14, 1 << 6, 1 << 18
 
 
 def label_pages(pages: DataFrame, manifest: DataFrame, test_from: date) -> DataFrame:
@@ -29,19 +28,21 @@ def label_pages(pages: DataFrame, manifest: DataFrame, test_from: date) -> DataF
 
 
 def fit(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``label`` from ``page_text``; None without examples.
+    """Learn every ``label`` from ``page_text``; None without examples.
 
     Words keep their case, so a heading differs from the same word in a sentence. The L1 penalty
     leaves customer and product names, which say nothing about the type, without weight.
     """
-    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").take(_MAX_TYPES)
-    if not (types := sorted(row.label for row in commonest)):
+    if not (types := sorted(row.label for row in examples.select("label").distinct().collect())):
         return None
+    features = min(max(_WEIGHTS // len(types), _FEWEST_FEATURES), _MOST_FEATURES)
+    # The evidence for a type shrinks with the root of its share, and the penalty must not outweigh it.
+    penalty = min(0.04, 0.1 / math.sqrt(len(types)))
     stages = [
-        StringIndexerModel.from_labels(types, inputCol="label", outputCol="class", handleInvalid="skip"),
+        StringIndexerModel.from_labels(types, inputCol="label", outputCol="class"),
         RegexTokenizer(inputCol="page_text", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-        LogisticRegression(labelCol="class", family="multinomial", regParam=0.04, elasticNetParam=0.7, maxIter=25),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
+        LogisticRegression(labelCol="class", family="multinomial", regParam=penalty, elasticNetParam=0.7, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples.select("label", "page_text"))
 

@@ -1,12 +1,15 @@
 """Train each model on a snapshot, save it and apply it.
 
-A model is saved in ``model_folder``, which must not exist yet, or else in a new scratch folder.
+A model is saved in ``model_folder``, or else in a new scratch folder. If ``model_folder`` holds one
+already, that is applied instead.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import timedelta
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +20,15 @@ from strongroom.operators.documents import landed_pdfs, read_first_pages
 from strongroom.queries.rehearsal import DEFAULT_RUN
 from strongroom.run import Run
 from strongroom.schema import ORDERS, PDF_MANIFEST, RETURNS
-from strongroom.session import checkpoint, scratch_folder
+from strongroom.session import checkpoint, qualified, scratch_folder
+from strongroom.sources.folder import Folder
 from strongroom.sources.snapshot import Snapshot
 from strongroom.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+Model = TypeVar("Model")
+
 
 def learn_document_type(
     spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, held_out_days: int = 3, model_folder: str | None = None
@@ -31,8 +37,8 @@ def learn_document_type(
     snapshot, test_from = Snapshot(spark, folder), run.run_date - timedelta(days=held_out_days)
     pages = read_first_pages(landed_pdfs(snapshot.table("landing_objects")))
     labelled = checkpoint(document_types.label_pages(pages, snapshot.records(PDF_MANIFEST), test_from))
-    model = document_types.fit(labelled.where(F.col("split") == document_types.TRAIN))
-    _save(spark, model, model_folder)
+    examples = labelled.where(F.col("split") == document_types.TRAIN)
+    model = _saved_or_fitted(model_folder, PipelineModel.load, document_types.fit, examples)
     return document_types.predict(model, labelled).select("path", "label", "split", "predicted", "confidence")
 
 
@@ -43,16 +49,15 @@ def learn_retrieval_demand(
     snapshot, cut = Snapshot(spark, folder), run.run_date - timedelta(days=retrieval_demand.HORIZON_DAYS)
     inputs = snapshot.records(ORDERS), snapshot.table("retrieval_requests"), snapshot.records(RETURNS)
     described = checkpoint(retrieval_demand.describe_orders(*inputs, [cut, *retrieval_demand.past_cuts(cut)]))
-    model = retrieval_demand.fit(described.where(F.col("cut") < cut))
-    _save(spark, model, model_folder)
+    examples = described.where(F.col("cut") < cut)
+    model = _saved_or_fitted(model_folder, PipelineModel.load, retrieval_demand.fit, examples)
     return retrieval_demand.score(model, described.where(F.col("cut") == cut)).select("order_id", "requested", "score")
 
 
 def learn_order_anomalies(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Each order's distance from the typical order, and the trait that sets it apart most."""
     traits = checkpoint(order_anomalies.order_traits(Snapshot(spark, folder).records))
-    model = order_anomalies.fit(traits)
-    _save(spark, model, model_folder)
+    model = _saved_or_fitted(model_folder, order_anomalies.TypicalOrder.load, order_anomalies.fit, traits)
     return model.score(traits).select("order_id", "score", "is_unusual", "main_trait")
 
 
@@ -60,14 +65,20 @@ def learn_quality_rules(spark: SparkSession, folder: str, model_folder: str | No
     """The rules that the earlier loads suggest for each column, and how each fares on the newest load."""
     snapshot = Snapshot(spark, folder)
     rules = Table(spark, model_folder or scratch_folder(spark, "model"), quality_rules.PROPOSED_RULES)
-    rules.overwrite(quality_rules.propose(quality_rules.observe(snapshot.earlier_loads)))
+    if not rules.exists():
+        rules.overwrite(quality_rules.propose(quality_rules.observe(snapshot.earlier_loads)))
     return quality_rules.try_rules(rules.read(), quality_rules.observe(snapshot.newest_load))
 
 
-def _save(
-    spark: SparkSession, model: PipelineModel | order_anomalies.TypicalOrder | None, location: str | None
-) -> None:
-    if model is not None:
-        location = location or scratch_folder(spark, "model")
+def _saved_or_fitted(
+    location: str | None, load: Callable[[str], Model], fit: Callable[[DataFrame], Model], examples: DataFrame
+) -> Model:
+    spark = examples.sparkSession
+    location = qualified(spark, location or scratch_folder(spark, "model")).rstrip("/")
+    parent, _, name = location.rpartition("/")
+    if Folder(f"{parent}/").exists(name):
+        return load(location)
+    if (model := fit(examples)) is not None:
         model.save(location)
         logger.info("the model is saved in %s", location)
+    return model

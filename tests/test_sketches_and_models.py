@@ -86,6 +86,13 @@ def test_distinct_failing_records(spark, sample_folder, sample_db, awkward_folde
         assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
 
 
+def test_every_document_type_is_learned_however_many_there_are(spark):
+    headings = [f"Type{chr(97 + number // 26)}{chr(97 + number % 26)}" for number in range(105)]
+    pages = frame(spark, strings("label", "page_text"), [(word, f"{word} {word.upper()} of") for word in headings * 3])
+    predicted = document_types.predict(document_types.fit(pages), pages)
+    assert_rows(predicted.select("label", "predicted"), [(word, word) for word in headings * 3])
+
+
 def test_document_types_on_held_out_uploads(spark, sample_folder, tmp_path):
     rows = rows_of(models.learn_document_type(spark, sample_folder, model_folder=str(tmp_path / "model")))
     held_out = [label == predicted for _, label, split, predicted, _ in rows if split == "test"]
