@@ -1,7 +1,12 @@
-"""Exact arithmetic on amounts. It needs a session that went through ``strongroom.configure``."""
+"""Exact arithmetic on amounts. It needs a session that went through ``strongroom.configure``.
+
+Nothing here negates a decimal or takes its absolute value, since Spark rounds both to 34 digits.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,23 +15,80 @@ MONEY = "decimal(38,9)"
 # Two amounts agree if they are at most this far apart.
 TOLERANCE = 1
 
+# A sum is kept in parts, none of which a trillion rows can overflow. Ordinary values are added as they
+# are. Huge ones are counted in billionths and cut into limbs of 13 digits, the lowest first.
+SUM_PARTS = ("ordinary", "limb_0", "limb_1", "limb_2", "limb_3")
+_HUGE, _LIMB_DIGITS, _LIMB = "1000000000000000BD", 13, "decimal(38,0)"
+
 
 def line_value() -> Column:
     """An order line's quantity times its unit price; null if either is, or if it fits no amount."""
     return F.try_multiply(F.col("quantity"), F.col("unit_price")).cast(MONEY)
 
 
-def or_zero(amount: Column | str) -> Column:
-    """The amount, or 0 where there is none."""
-    return F.coalesce(amount, F.lit(0).cast(MONEY))
-
-
 def disagree(left: Column, right: Column) -> Column:
     """Whether two amounts differ by more than the tolerance; null if either is null."""
     # A difference that fits no amount is beyond the tolerance too.
-    return F.coalesce(F.abs(F.try_subtract(left, right)) > TOLERANCE, left != right)
+    return F.coalesce(~F.try_subtract(left, right).between(-TOLERANCE, TOLERANCE), left != right)
 
 
 def plain_text(amount: Column) -> Column:
     """Write an amount without exponent or trailing zeros: ``0``, ``100``, ``10.5``, ``-0.25``."""
     return F.regexp_replace(amount.cast(MONEY).cast("string"), r"\.?0+\z", "")
+
+
+def summands(amount: str, times: str = "1") -> list[Column]:
+    """What a row adds to each of ``SUM_PARTS``: the column ``amount`` times the integer column ``times``."""
+    value = f"try_multiply({times}, {amount})"
+    is_ordinary = f"{value} > -{_HUGE} AND {value} < {_HUGE}"
+    prices, counts = _limbs(amount, 3), _limbs(times, 2)
+    products = (
+        " + ".join(f"{prices[place - step]} * {count}" for step, count in enumerate(counts) if 0 <= place - step < 3)
+        for place in range(4)
+    )
+    limbs = (F.expr(f"CAST(if({is_ordinary}, NULL, {product}) AS {_LIMB})") for product in products)
+    return [F.expr(f"CAST(if({is_ordinary}, {value}, NULL) AS {MONEY})"), *limbs]
+
+
+def exact_sum(parts: Iterable[Column | str]) -> Column:
+    """Aggregate ``summands`` into their sum in plain text, however many digits it has; null if all are null."""
+    ordinary, *limbs = map(F.sum, parts)
+    digits = F.lpad(F.translate(ordinary.cast("string"), "-.", ""), 4 * _LIMB_DIGITS, "0")
+
+    def with_ordinary(limb: Column, place: Column) -> Column:
+        piece = F.substring(digits, -_LIMB_DIGITS * (place + 1), F.lit(_LIMB_DIGITS)).cast("bigint")
+        return limb + F.coalesce(piece * F.sign(ordinary).cast("bigint"), F.lit(0))
+
+    all_limbs = F.concat(F.transform(F.array(*limbs), with_ordinary), F.array_repeat(F.lit(0).cast(_LIMB), 2))
+    return F.when(limbs[0].isNull(), plain_text(ordinary)).otherwise(_text_of_limbs(all_limbs))
+
+
+def fitting(text: Column | str) -> Column:
+    """An exact sum as an amount; null if it fits none."""
+    return (F.col(text) if isinstance(text, str) else text).try_cast(MONEY)
+
+
+def _limbs(number: str, count: int) -> list[str]:
+    digits = f"lpad(translate(string({number}), '-.', ''), {count * _LIMB_DIGITS}, '0')"
+    pieces = (f"substring({digits}, {-_LIMB_DIGITS * (place + 1)}, {_LIMB_DIGITS})" for place in range(count))
+    return [f"CAST(if({number} < 0, '-', '') || {piece} AS decimal({_LIMB_DIGITS},0))" for piece in pieces]
+
+
+def _text_of_limbs(limbs: Column) -> Column:
+    """Carry from limb to limb. Of a number and its negative, the one that ends without a borrow gives the digits."""
+    base, start = 10**_LIMB_DIGITS, F.struct(F.lit(0).cast(_LIMB).alias("carry"), F.lit("").alias("digits"))
+
+    def spelt(sign: Column) -> Column:
+        def carried(state: Column, limb: Column) -> Column:
+            total = state["carry"] + F.when(sign == "-", 0 - limb).otherwise(limb)
+            low = F.pmod(total, F.lit(base)).cast("bigint")
+            digits = F.concat(F.lpad(low.cast("string"), _LIMB_DIGITS, "0"), state["digits"])
+            return F.struct(((total - low) / base).cast(_LIMB).alias("carry"), digits.alias("digits"))
+
+        def written(state: Column) -> Column:
+            number = F.regexp_replace(state["digits"], r"\A0*(\d+)(\d{9})\z", "$1.$2")
+            return F.when(state["carry"] == 0, F.concat(sign, F.regexp_replace(number, r"\.?0+\z", "")))
+
+        return F.aggregate(limbs, start, carried, written)
+
+    return F.get(F.array_compact(F.transform(F.lit(["", "-"]), spelt)), 0)

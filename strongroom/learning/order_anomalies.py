@@ -15,7 +15,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import line_value
 from strongroom.operators.settlement import PAID
 from strongroom.schema import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS, Records
 from strongroom.sources.folder import Folder
@@ -32,7 +31,7 @@ def order_traits(records: Records) -> DataFrame:
     """``order_id`` and numeric traits on a signed log scale; null where a trait does not apply."""
     lines = records(ORDER_ITEMS).groupBy("order_id").agg(
         F.count("*").alias("lines"),
-        F.sum(line_value().cast("double")).alias("items_sum"),
+        F.sum(F.col("quantity") * F.col("unit_price").cast("double")).alias("items_sum"),
         F.max("quantity").alias("top_quantity"),
         F.max("unit_price").alias("top_price"),
         F.min("unit_price").alias("least_price"),

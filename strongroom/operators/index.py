@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions import invoices
-from strongroom.functions.money import or_zero
+from strongroom.functions.money import exact_sum, fitting, summands
 from strongroom.functions.periods import age_in_days, month_of
 from strongroom.operators.curate import keep_greatest
 from strongroom.operators.joins import lookup, union_all
 from strongroom.schema import ORPHAN, VALID
 
+# A stored file that nobody has asked for in this many days can leave the usual storage.
+IDLE_DAYS = 90
+
 
 def valid_names(index: DataFrame) -> DataFrame:
     """Each ``file_name`` that was ever indexed as VALID."""
@@ -73,6 +76,27 @@ def relocation_plan(index: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_plan(objects: DataFrame, index: DataFrame, requests: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per stored object, its ``role``, when it was ``last_used``, and the ``action`` that follows.
+
+    A file that was stored or requested since ``cutoff`` stays. Otherwise it goes COLD, or can EXPIRE if
+    it is a copy of a document whose indexed file is there. The copy of a lost document never expires.
+    """
+    objects = objects.select("path", "size_bytes", "stored_at", invoices.file_name(F.col("path")).alias("file_name"))
+    documents = stored_documents(index).withColumnRenamed("archive_path", "path")
+    demand = requests.groupBy("order_id").agg(F.max("requested_at").alias("requested_at"))
+    current = lookup(documents, demand, "order_id").groupBy("path")
+    current = current.agg(F.max("requested_at").alias("requested_at"), F.lit(True).alias("is_current"))
+    intact = lookup(documents, objects.select("path"), "path", "left_semi")
+    intact = intact.select("file_name", F.lit(True).alias("is_copy"))
+    marked = lookup(objects.join(current, "path", "left"), intact, "file_name")
+
+    role = F.when(F.col("is_current"), "CURRENT").when(F.col("is_copy"), "SUPERSEDED").otherwise("OTHER")
+    last_used = F.greatest("stored_at", "requested_at")
+    action = F.when(last_used >= cutoff, "KEEP").when(role == "SUPERSEDED", "EXPIRE").otherwise("COLD")
+    return marked.select("path", "size_bytes", role.alias("role"), last_used.alias("last_used"), action.alias("action"))
+
+
 def backlog(index: DataFrame, today: date) -> DataFrame:
     """The files that were tried but never became VALID, with their attempts and last outcome."""
     attempts = index.groupBy("file_name", "run_id").agg(
@@ -94,6 +118,7 @@ def backlog(index: DataFrame, today: date) -> DataFrame:
 def coverage(orders: DataFrame, index: DataFrame) -> DataFrame:
     """Per order month, the share of orders with a stored document and the value of the others."""
     covered = F.col("documents") > 0
+    uncovered_total = exact_sum(F.when(~covered, part) for part in summands("order_total"))
     return (
         with_document_count(orders, index)
         .groupBy(month_of("order_date").alias("period"))
@@ -101,7 +126,7 @@ def coverage(orders: DataFrame, index: DataFrame) -> DataFrame:
             F.count("*").alias("order_count"),
             F.count_if(covered).alias("covered_orders"),
             (F.count_if(covered) / F.count("*")).alias("coverage"),
-            or_zero(F.sum(F.when(~covered, F.col("order_total")))).alias("uncovered_total"),
+            fitting(F.coalesce(uncovered_total, F.lit("0"))).alias("uncovered_total"),
         )
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.cleaning import as_code
-from strongroom.functions.money import disagree, or_zero, plain_text
+from strongroom.functions.money import disagree, fitting, plain_text
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.settlement import items_sums
 from strongroom.schema import (
@@ -68,10 +68,11 @@ def _orders_without_customer(records: Records) -> DataFrame:
 
 
 def _orders_unlike_their_lines(records: Records) -> DataFrame:
-    total, items_sum = F.col("order_total"), or_zero("items_sum")
-    orders = records(ORDERS).join(items_sums(records(ORDER_ITEMS)), "order_id", "left")
-    reason = _worded(_TOTAL_DIFFERS, plain_text(total), plain_text(items_sum))
-    return _report(orders.where(disagree(total, items_sum)), F.col("order_id"), reason)
+    total, items_sum = F.col("order_total"), F.coalesce("items_sum_text", F.lit("0"))
+    orders = records(ORDERS).where(total.isNotNull()).join(items_sums(records(ORDER_ITEMS)), "order_id", "left")
+    # A sum that fits no amount agrees with no total.
+    failing = orders.where(F.coalesce(disagree(total, fitting(items_sum)), F.lit(True)))
+    return _report(failing, F.col("order_id"), _worded(_TOTAL_DIFFERS, plain_text(total), items_sum))
 
 
 def mismatched_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:

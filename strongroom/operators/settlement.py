@@ -1,7 +1,8 @@
 """Money across orders, their lines, payments and refunds.
 
 Details are summed per order before they meet the orders, so a standing order with a large share
-of all lines reaches a join as one row.
+of all lines reaches a join as one row. No sum overflows or leaves a value out. One that fits no amount
+is null as an amount, and is still judged by its true size.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import disagree, line_value, or_zero
+from strongroom.functions.money import SUM_PARTS, disagree, exact_sum, fitting, summands
 from strongroom.functions.periods import days_between, month_of
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.ordered import exact_percentiles, with_previous
@@ -19,36 +20,44 @@ from strongroom.session import measured
 PAID = "PAID"
 
 
-def record_value(entity: Entity) -> Column:
-    """What an order, a line, a payment or a return is worth."""
-    return line_value() if entity is ORDER_ITEMS else F.col(entity.amount_column)
+def record_summands(entity: Entity) -> list[Column]:
+    """What an order, a line, a payment or a return adds to a sum."""
+    return summands("unit_price", "quantity") if entity is ORDER_ITEMS else summands(entity.amount_column)
 
 
 def items_sums(order_items: DataFrame) -> DataFrame:
-    """Per ``order_id``, the ``items_sum`` of quantity times unit price; null if no line has both."""
-    return order_items.groupBy("order_id").agg(F.sum(line_value()).alias("items_sum"))
+    """Per ``order_id``, the sum of quantity times unit price as ``items_sum`` and as ``items_sum_text``.
+
+    Both are null if no line has both numbers.
+    """
+    sums = order_items.groupBy("order_id").agg(exact_sum(record_summands(ORDER_ITEMS)).alias("items_sum_text"))
+    return sums.select("order_id", fitting("items_sum_text").alias("items_sum"), "items_sum_text")
 
 
 def settle_orders(records: Records) -> DataFrame:
     """Each order with the sums of its lines, its paid payments and its refunds, and how they compare."""
-    paid = records(PAYMENTS).where(F.col("payment_status") == PAID)
-    sums = {
-        "items_sum": items_sums(records(ORDER_ITEMS)),
-        "paid_sum": paid.groupBy("order_id").agg(F.sum("amount").alias("paid_sum")),
-        "refund_sum": records(RETURNS).groupBy("order_id").agg(F.sum("refund_amount").alias("refund_sum")),
+    details = {
+        "items_sum": (ORDER_ITEMS, records(ORDER_ITEMS)),
+        "paid_sum": (PAYMENTS, records(PAYMENTS).where(F.col("payment_status") == PAID)),
+        "refund_sum": (RETURNS, records(RETURNS)),
     }
     orders = records(ORDERS).select("order_id", "order_total")
-    for name, per_order in sums.items():
-        orders = orders.join(per_order, "order_id", "left").withColumn(name, or_zero(name))
-    total, paid_sum, refund_sum = F.col("order_total"), F.col("paid_sum"), F.col("refund_sum")
-    state = (
-        F.when(total.isNull(), "UNKNOWN")
-        .when(~disagree(paid_sum, total), "SETTLED")
-        .when(paid_sum < total, "UNDERPAID")
-        .otherwise("OVERPAID")
-    )
-    return orders.withColumns(
-        {"state": state, "over_refunded": (refund_sum > paid_sum) & disagree(refund_sum, paid_sum)}
+    for name, (entity, rows) in details.items():
+        sums = rows.groupBy("order_id").agg(exact_sum(record_summands(entity)).alias(name))
+        orders = orders.join(sums, "order_id", "left")
+
+    def exceeds(one: Column, other: Column) -> Column:
+        exactly = (fitting(one) > fitting(other)) & disagree(fitting(one), fitting(other))
+        return F.coalesce(exactly, one.cast("double") > other.cast("double"))
+
+    total, paid = F.col("order_total"), F.col("paid_sum")
+    state = F.when(total.isNull(), "UNKNOWN").when(exceeds(total, paid), "UNDERPAID")
+    return orders.fillna("0", list(details)).select(
+        "order_id",
+        total,
+        *(fitting(name).alias(name) for name in details),
+        state.when(exceeds(paid, total), "OVERPAID").otherwise("SETTLED").alias("state"),
+        exceeds(F.col("refund_sum"), paid).alias("over_refunded"),
     )
 
 
@@ -56,12 +65,10 @@ def control_totals(records: Records) -> DataFrame:
     """Record counts and money totals per entity and order month; ``unmatched`` if the order is unknown."""
 
     def tally(entity: Entity, by: Column) -> DataFrame:
-        value = record_value(entity)
-        return (
-            records(entity)
-            .groupBy(F.lit(entity.name).alias("table_name"), by)
-            .agg(F.count("*").alias("rows"), F.count_if(value.isNull()).alias("nulls"), F.sum(value).alias("value"))
-        )
+        parts = record_summands(entity)
+        nulls = F.count_if(parts[0].isNull() & parts[1].isNull()).alias("nulls")
+        sums = (F.sum(part).alias(name) for name, part in zip(SUM_PARTS, parts))
+        return records(entity).groupBy(entity.label(), by).agg(F.count("*").alias("rows"), nulls, *sums)
 
     period = month_of("order_date").alias("period")
     per_order = union_all(tally(entity, F.col("order_id")) for entity in ORDER_DETAILS)
@@ -72,7 +79,7 @@ def control_totals(records: Records) -> DataFrame:
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum("nulls").alias("null_values"),
-            or_zero(F.sum("value")).alias("total"),
+            fitting(F.coalesce(exact_sum(SUM_PARTS), F.lit("0"))).alias("total"),
         )
     )
 
