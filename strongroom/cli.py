@@ -5,17 +5,19 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom import queries
 from strongroom.errors import ArchiveError
-from strongroom.functions.invoices import ARCHIVE
+from strongroom.functions.invoices import STORAGE
 from strongroom.operators import accounts, audit_log, failure_log, index, quality, retrieval, settlement
 from strongroom.plans import backfill, bundles, cold_storage, housekeeping, pdf_archival, stored_files, weekly
+from strongroom.plans.erasure import erase_customers
+from strongroom.plans.expiry import GRACE, expirable_files
+from strongroom.plans.index_repair import repair_index
 from strongroom.plans.requests import export_orders, find_documents, find_orders
 from strongroom.plans.structured_load import load_delivery
 from strongroom.queries.rehearsal import rehearsal_on
@@ -34,7 +36,7 @@ from strongroom.schema import (
 )
 from strongroom.session import build_session
 from strongroom.sources.archive import Archive
-from strongroom.sources.files import list_files
+from strongroom.sources.files import existing_files, list_files
 from strongroom.sources.snapshot import REQUESTS, Snapshot
 from strongroom.streaming.records import load_files
 
@@ -60,6 +62,7 @@ REPORTS: dict[str, Callable[[Archive, date], DataFrame]] = {
     "failure-streaks": lambda archive, today: failure_log.streaks(archive.read(DQ_FAILURES), today),
     "run-statuses": lambda archive, _: audit_log.run_statuses(archive.read(AUDIT_LOG)),
     "step-reliability": lambda archive, _: audit_log.step_reliability(archive.read(AUDIT_LOG)),
+    "document-runs": lambda archive, _: pdf_archival.run_reports(archive),
     "run-lineage": lambda archive, _: audit_log.run_lineage(*map(archive.read, LOGS)),
 }
 
@@ -74,7 +77,11 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at an interval such as '5 minutes' (default: stop when caught up)"},
     "--active-days": {"type": int, "default": cold_storage.ACTIVE_DAYS, "help": "how long an order stays active"},
     "--limit": {"type": int, "default": bundles.BUNDLE_BYTES, "help": "the most bytes in a bundle"},
-    "--requests": {"required": True, "help": "a Parquet table of retrieval requests"},
+    "--requests": {"required": True, "help": "a Parquet table of requests"},
+    "--from-bundles": {"action": "store_true", "help": "read the bundles and not the single files"},
+    "--idle-days": {"type": int, "default": index.IDLE_DAYS, "help": "how long an unused file stays where it is"},
+    "--grace-days": {"type": int, "default": GRACE.days, "help": "how long uncommitted files count as in use"},
+    "--model-folder": {"help": "where a query that learns keeps its model, and finds it again"},
     "--snapshot": {"required": True, "help": "the snapshot's folder"},
     "--taken-on": {"type": date.fromisoformat, "help": "the day of the snapshot, as the run date (default: today)"},
     "--output": {"help": "a new folder for the whole result, as Parquet (default: show the first rows)"},
@@ -94,15 +101,18 @@ _COMMANDS = {
     "move-cold": ("move old orders to the cold tables", "--root", "--run-date", "--active-days"),
     "compact-failure-log": ("remove the failures that retried runs logged twice", "--root"),
     "compact-tables": ("merge the small files of the curated and operations tables", "--root"),
-    "superseded-files": ("print the table files that are no longer in use", "--root"),
+    "expirable-files": ("list the table and scratch files that are not in use", "--root", "--grace-days", "--output"),
+    "plan-lifecycle": ("which files stay, go cold or expire", "--root", "--requests", "--idle-days", "--output"),
+    "repair-index": ("index stray documents and withdraw lost ones", *_RUN, "--inventory"),
+    "erase": ("erase the requesting people with their orders and documents", *_RUN, "--requests"),
     "pack": ("copy the archived documents into monthly bundles", "--root", "--limit"),
     "audit-files": ("check the stored documents against the index", "--root", "--inventory", "--output"),
     "export": ("everything that is held on the requested orders", "--root", "--requests", "--output"),
     "find-documents": ("the stored paths of the requested orders' documents", "--root", "--requests", "--output"),
     "find-orders": ("the requested customers' orders within their dates", "--root", "--requests", "--output"),
-    "restore": ("copy the requested orders' documents to restore/", "--root", "--requests", "--output"),
+    "restore": ("copy the requested documents to restore/", "--root", "--requests", "--from-bundles", "--output"),
     "report": ("a report on an archive", "--root", "--output"),
-    "query": ("a query on a snapshot", "--snapshot", "--taken-on", "--output"),
+    "query": ("a query on a snapshot", "--snapshot", "--taken-on", "--model-folder", "--output"),
 }
 
 
@@ -139,8 +149,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
     now = datetime.now(timezone.utc)
     if options.command == "query":
         query, day = queries.by_name()[options.name], options.taken_on or now.date()
-        dated = {"run": rehearsal_on(day)} if "run" in inspect.signature(query).parameters else {}
-        return query(spark, options.snapshot, **dated)
+        offered = {"run": rehearsal_on(day), "model_folder": options.model_folder}
+        taken = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+        return query(spark, options.snapshot, **taken)
     archive = Archive(spark, options.root)
 
     def run() -> Run:
@@ -181,11 +192,19 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
         case "compact-tables":
             for spec in CORE_TABLES:
                 archive.table(spec).compact()
-        case "superseded-files":
-            sys.stdout.writelines(f"{path}\n" for path in archive.superseded_files())
+        case "expirable-files":
+            return expirable_files(archive, timedelta(days=options.grace_days))
+        case "plan-lifecycle":
+            paths = list_files(spark, archive.folder, STORAGE, stored_files.ARCHIVE_LEVELS + 1).select("path")
+            objects = existing_files(paths, archive.folder).withColumnRenamed("modified_at", "stored_at")
+            cutoff = now - timedelta(days=options.idle_days)
+            return index.lifecycle_plan(objects, archive.read(PDF_INDEX), requests(), cutoff)
+        case "repair-index":
+            repair_index(archive, run(), inventory())
+        case "erase":
+            erase_customers(archive, run(), requests())
         case "pack":
-            listing = list_files(spark, archive.folder, [ARCHIVE], stored_files.ARCHIVE_LEVELS)
-            bundles.pack_documents(archive, listing, options.limit)
+            bundles.pack_stored_documents(archive, options.limit)
         case "audit-files":
             return stored_files.audit_files(archive, inventory=inventory())
         case "export":
@@ -194,6 +213,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
             return find_documents(archive, requests())
         case "find-orders":
             return find_orders(archive, requests())
+        case "restore" if options.from_bundles:
+            return bundles.restore_from_bundles(archive, requests())
         case "restore":
             return stored_files.restore_documents(archive, requests())
         case "report":

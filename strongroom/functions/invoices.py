@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 LANDING = "landing/pdfs"
 ARCHIVE = "archive/pdfs"
 QUARANTINE = "quarantine/pdfs"
+STORAGE = ("archive", "quarantine")
 
 # An invoice's file name, with its order id and its date, and the labels printed on its first page.
 INVOICE_NAME = r"(?U)\Ainvoice_(O\d+)_(\d{8})\.pdf\z"
@@ -22,6 +23,11 @@ def is_landed(path: Column) -> Column:
     return path.startswith(f"{LANDING}/")
 
 
+def is_stored(path: Column) -> Column:
+    """Whether the object lies in the archive or the quarantine folder for documents."""
+    return path.startswith(f"{ARCHIVE}/") | path.startswith(f"{QUARANTINE}/")
+
+
 def is_pdf(path: Column) -> Column:
     """Whether the name ends in ``.pdf``, in lower case."""
     return path.endswith(".pdf")

@@ -39,9 +39,14 @@ def vet_lines(lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFr
     return vetted.where(F.col("table_name").isNotNull())
 
 
-def bad_lines(vetted: DataFrame) -> DataFrame:
+def in_faulty_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines of the files that are not ACCEPTED. Cache them, or Spark vets all lines again before the join."""
+    return lookup(lines, verdicts.where(F.col("verdict") != ACCEPTED).select("path"), "path", "left_semi")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that get their file refused."""
-    return vetted.where(F.col("fault").isNotNull()).select("path", "line_no", "table_name", "fault", "line")
+    return vet_lines(lines).where(F.col("fault").isNotNull()).select("path", "line_no", "table_name", "fault", "line")
 
 
 def file_verdicts(vetted: DataFrame) -> DataFrame:

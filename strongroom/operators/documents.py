@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from strongroom.functions import invoices
 from strongroom.functions.cleaning import as_amount, as_date
 from strongroom.functions.money import disagree
-from strongroom.functions.pdf_text import PageReader, first_page
+from strongroom.functions.pdf_text import PAGE_COLUMNS, PageReader, examine, first_page
 from strongroom.operators.components import connected_components
-from strongroom.operators.index import valid_names
+from strongroom.operators.index import stored_documents, valid_names
 from strongroom.operators.joins import lookup, union_all
 from strongroom.run import Run
-from strongroom.schema import FAILED, INVALID, NO_OP, ORPHAN, PDF_INDEX, VALID
+from strongroom.schema import FAILED, INVALID, NO_OP, ORPHAN, PDF_INDEX, VALID, ddl
 from strongroom.session import checkpoint
 
 READY = "READY"
@@ -30,6 +30,13 @@ def landed_pdfs(objects: DataFrame) -> DataFrame:
     return landed.withColumn("file_name", invoices.file_name(path))
 
 
+def stored_pdfs(objects: DataFrame) -> DataFrame:
+    """The PDFs in the archive and quarantine folders, each with its ``file_name``."""
+    path = F.col("path")
+    stored = objects.where(invoices.is_stored(path) & invoices.is_pdf(path))
+    return stored.withColumn("file_name", invoices.file_name(path))
+
+
 def not_yet_archived(files: DataFrame, index: DataFrame) -> DataFrame:
     """The files whose name was never indexed as VALID. Any other history gets another try."""
     return lookup(files, valid_names(index), "file_name", "left_anti")
@@ -43,14 +50,14 @@ def new_files(files: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def read_first_pages(objects: DataFrame, reader: PageReader = first_page) -> DataFrame:
-    """Replace ``content`` by ``fetched``, ``page_count`` and ``page_text``; the last two null if unreadable."""
+    """Replace ``content`` by ``fetched``, ``page_count``, ``page_text``, and any ``parse_error`` with its detail."""
 
     def read(contents: pa.Array) -> pa.Array:
-        pages = [reader(content.as_py()) for content in contents]
-        return pa.array(pages, pa.struct({"page_count": pa.int64(), "page_text": pa.string()}))
+        fields = {name: pa.int64() if kind == "bigint" else pa.string() for name, kind in PAGE_COLUMNS.items()}
+        return pa.array([examine(content.as_py(), reader) for content in contents], pa.struct(fields))
 
     # Declared nondeterministic only so that Spark doesn't copy the call into filters and parse twice.
-    page = F.arrow_udf(read, "page_count bigint, page_text string").asNondeterministic()("content")
+    page = F.arrow_udf(read, ddl(PAGE_COLUMNS)).asNondeterministic()("content")
     parsed = objects.withColumns({"fetched": F.col("content").isNotNull(), "page": page})
     return parsed.select("*", "page.*").drop("content", "page")
 
@@ -60,9 +67,20 @@ def content_order_id() -> Column:
     return invoices.printed_after(invoices.ORDER_ID_LABEL, F.col("page_text"))
 
 
-def with_manifest_order(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Add ``manifest_order_id``, the order that the manifest announces for the file's name."""
-    return lookup(files, manifest.select("file_name", F.col("order_id").alias("manifest_order_id")), "file_name")
+def without_text(pages: DataFrame) -> DataFrame:
+    """Reduce ``page_text``, if it is still there, to ``content_order_id``, so that no shuffle carries it."""
+    if "page_text" not in pages.columns:
+        return pages
+    return pages.withColumn("content_order_id", content_order_id()).drop("page_text")
+
+
+def with_manifest_order(files: DataFrame, manifest: DataFrame, distinct_names: bool = False) -> DataFrame:
+    """Add ``manifest_order_id``, the order that the manifest announces for the file's name.
+
+    With ``distinct_names`` no key can be hot, and the join reuses whatever partitioning its sides have.
+    """
+    announced = manifest.select("file_name", F.col("order_id").alias("manifest_order_id"))
+    return files.join(announced, "file_name", "left") if distinct_names else lookup(files, announced, "file_name")
 
 
 def with_order_exists(files: DataFrame, orders: DataFrame) -> DataFrame:
@@ -71,14 +89,14 @@ def with_order_exists(files: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(files, known, "manifest_order_id").fillna({"order_exists": False})
 
 
-def classify(pages: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFrame:
+def classify(pages: DataFrame, manifest: DataFrame, orders: DataFrame, distinct_names: bool = False) -> DataFrame:
     """Judge files by ``file_name``, ``fetched`` and ``page_text``.
 
     Adds ``status`` with its ``cause``, and the ``order_id`` and ``filename_order_date`` to index.
     A page that cannot be read, or that names no order, counts neither for nor against its file.
     """
     name, fetched, announced = F.col("file_name"), F.col("fetched"), F.col("manifest_order_id")
-    files = pages.withColumn("content_order_id", content_order_id()).drop("page_text")
+    files = without_text(pages)
     cause = (
         F.when(~fetched, "FETCH_ERROR")
         .when(announced.isNull(), "NO_MANIFEST")
@@ -88,7 +106,7 @@ def classify(pages: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFr
         .otherwise("OK")
     )
     status = F.when(F.col("cause") == "OK", VALID).when(F.col("cause") == "NO_ORDER", ORPHAN).otherwise(INVALID)
-    judged = with_order_exists(with_manifest_order(files, manifest), orders).withColumn("cause", cause)
+    judged = with_order_exists(with_manifest_order(files, manifest, distinct_names), orders).withColumn("cause", cause)
     return judged.withColumns(
         {
             "status": status,
@@ -98,6 +116,25 @@ def classify(pages: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
+def classify_new(pages: DataFrame, index: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFrame:
+    """``classify`` for those of the landed ``pages`` that a run would take up."""
+    return classify(new_files(without_text(pages), index), manifest, orders, distinct_names=True)
+
+
+def read_errors(
+    landing: DataFrame, storage: DataFrame, index: DataFrame, manifest: DataFrame, orders: DataFrame
+) -> DataFrame:
+    """Each landed or stored PDF whose first page gives no text: why, and whether it counts as valid all the same."""
+    pdfs = union_all([landed_pdfs(landing), stored_pdfs(storage)]).select("path", "file_name", "content")
+    is_landed, is_mute = invoices.is_landed(F.col("path")), F.col("parse_error").isNotNull()
+    pages = checkpoint(without_text(read_first_pages(pdfs)).where(is_landed | is_mute))
+    accepted = classify_new(pages.where(is_landed), index, manifest, orders).where(F.col("status") == VALID)
+    kept = stored_documents(index).select(F.col("archive_path").alias("path")).where(~is_landed)
+    valid = accepted.select("path").union(kept).distinct().withColumn("valid", F.lit(True))
+    passes, detail = F.col("valid").isNotNull().alias("passes_as_valid"), F.col("parse_detail").alias("detail")
+    return pages.where(is_mute).join(valid, "path", "left").select("path", "parse_error", passes, detail)
+
+
 def route(classified: DataFrame) -> DataFrame:
     """Add the ``destination``: the archive if VALID, else quarantine; null if the file cannot be fetched."""
     name = F.col("file_name")
@@ -105,12 +142,16 @@ def route(classified: DataFrame) -> DataFrame:
     return classified.withColumn("destination", destination.when(F.col("fetched"), invoices.quarantine_path(name)))
 
 
+def indexed_status() -> Column:
+    """The status of a routed file once it is moved: FAILED if the move has an ``error``."""
+    return F.when(F.col("error").isNull() & F.col("destination").isNotNull(), F.col("status")).otherwise(FAILED)
+
+
 def index_rows(moved: DataFrame, run: Run) -> DataFrame:
-    """The index rows of routed files. One whose move has an ``error`` is FAILED and has no path."""
-    arrived = F.col("error").isNull() & F.col("destination").isNotNull()
+    """The index rows of routed files. One that FAILED has no path."""
     outcome = {
-        "archive_path": F.when(arrived, F.col("destination")),
-        "status": F.when(arrived, F.col("status")).otherwise(FAILED),
+        "archive_path": F.when(indexed_status() != FAILED, F.col("destination")),
+        "status": indexed_status(),
         "document_type": F.lit("INVOICE"),
         "content_order_date": F.lit(None).cast("string"),
     }
@@ -125,7 +166,7 @@ def input_counts(objects: DataFrame, manifest: DataFrame, orders: DataFrame) ->
 def run_counters(objects: DataFrame, index: DataFrame, manifest: DataFrame, orders: DataFrame) -> DataFrame:
     """One row: what a run would find among landing ``objects`` with ``content``."""
     landed, status = landed_pdfs(objects), F.col("status")
-    verdicts = classify(new_files(read_first_pages(landed), index), manifest, orders)
+    verdicts = classify_new(read_first_pages(landed), index, manifest, orders)
     counts = [
         *_input_counts(objects, manifest, orders),
         landed.agg(F.count("*").alias("landed_pdfs")),

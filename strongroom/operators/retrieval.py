@@ -42,6 +42,13 @@ def customer_orders(requests: DataFrame, orders: DataFrame, index: DataFrame) ->
     return lookup(found, wanted, ["customer_id", "day"], "inner").select("request_id", *_ORDER, "documents")
 
 
+def requested_documents(requests: DataFrame, orders: DataFrame, index: DataFrame) -> DataFrame:
+    """The stored documents of the orders that are asked for, by id or by customer, with their ``requests``."""
+    asked = [rows.select("request_id", "order_id") for rows in (requests, customer_orders(requests, orders, index))]
+    demand = union_all(asked).groupBy("order_id").agg(F.count_distinct("request_id").alias("requests"))
+    return lookup(stored_documents(index), demand, "order_id", "inner")
+
+
 def order_records(requests: DataFrame, records: Records, index: DataFrame) -> DataFrame:
     """One row for each record that the archive holds on a requested order, the order itself included."""
 

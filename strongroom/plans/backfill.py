@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,13 +12,17 @@ from pyspark.sql import functions as F
 from strongroom.operators import loads
 from strongroom.operators.curate import curate
 from strongroom.operators.joins import union_all
-from strongroom.schema import ENTITIES, LOGS, Entity, Records, TableSpec
+from strongroom.schema import ENTITIES, LOGS, Entity, Records, TableSpec, strings
 from strongroom.session import in_parallel
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
-from strongroom.sources.delivery import CSV_LANDING, readable_path, write_delivery
+from strongroom.sources.delivery import CSV_LANDING, write_delivery
 from strongroom.sources.snapshot import Snapshot
 
+logger = logging.getLogger(__name__)
+
+IMPORT_ERRORS = TableSpec("import_errors", strings("path", "error"), zone="reports")
+
 
 def replay_loads(archive: Archive, raw: Records, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Rebuild the curated tables as if all loads had been merged in order, and report on each load.
@@ -36,7 +41,8 @@ def replay_loads(archive: Archive, raw: Records, entities: Sequence[Entity] = EN
 def store_records(archive: Archive, entity: Entity, records: DataFrame) -> None:
     """Replace a curated table by ``records``, each stamped with the start of its ``ingest_date``."""
     stamped = records.withColumn("_curated_at", F.col("ingest_date").cast("timestamp"))
-    archive.table(entity.curated_table).overwrite(stamped)
+    with archive.displacing_cold(entity, records):
+        archive.table(entity.curated_table).overwrite(stamped)
 
 
 def import_snapshot(
@@ -46,14 +52,24 @@ def import_snapshot(
     logs: Sequence[TableSpec] = LOGS,
     delivery: bool = True,
     documents: bool = True,
+    stored: bool = True,
 ) -> None:
-    """Lay a snapshot, or the chosen parts of it, out as an archive's tables and landing folders."""
+    """Lay a snapshot, or the chosen parts of it, out as an archive's tables and folders.
+
+    An object that cannot be written affects no other, and is listed in the report ``import_errors``.
+    """
     steps = [partial(store_records, archive, entity, snapshot.records(entity)) for entity in entities]
     steps += [partial(archive.table(log).overwrite, snapshot.table(log.name)) for log in logs]
     if delivery:
         lines = snapshot.table("landing_csv_lines").where(F.col("path").startswith(f"{CSV_LANDING}/"))
-        steps.append(partial(write_delivery, lines.withColumn("path", readable_path(F.col("path"))), archive.folder))
-    if documents:
-        objects = snapshot.table("landing_objects").dropna(subset="content")
-        steps.append(lambda: files.require_success(files.write_files(objects, archive.folder)))
+        steps.append(partial(write_delivery, lines, archive.folder))
+    chosen = {"landing_objects": documents, "stored_objects": stored}
+    steps += [partial(_import_objects, archive, snapshot.table(name)) for name in chosen if chosen[name]]
     in_parallel(archive.spark, steps)
+
+
+def _import_objects(archive: Archive, objects: DataFrame) -> None:
+    failed = files.write_files(objects.dropna(subset="content"), archive.folder).where(F.col("error").isNotNull())
+    if count := failed.count():
+        archive.table(IMPORT_ERRORS).append(failed)
+        logger.warning("%d objects could not be written; see the report %s", count, IMPORT_ERRORS.name)

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from strongroom.errors import SettingsError
 from strongroom.functions import invoices
 from strongroom.functions.periods import UNKNOWN_PERIOD
+from strongroom.operators.index import stored_documents
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.ordered import with_running_total
-from strongroom.schema import TableSpec, strings
+from strongroom.operators.retrieval import requested_documents
+from strongroom.plans.stored_files import RESTORE
+from strongroom.schema import ORDERS, PDF_INDEX, TableSpec, strings
 from strongroom.session import checkpoint
 from strongroom.sources.archive import Archive
-from strongroom.sources.files import for_each_file, require_success, spread
+from strongroom.sources.files import FINGERPRINT, existing_files, fingerprint, for_each_file, require_success, spread
 
 BUNDLES = "bundles"
 BUNDLE_BYTES = 65_536
 BUNDLE_INDEX = TableSpec(
     "bundle_index",
-    {**strings("path", "period"), "byte_count": "bigint", "bundle": "string", "byte_offset": "bigint"},
+    {**strings("path", "period", "bundle", "sha256"), "byte_count": "bigint", "byte_offset": "bigint"},
     key=("path",),
     clustering=("path",),
 )
@@ -51,15 +54,16 @@ def assign_bundles(documents: DataFrame, limit: int) -> DataFrame:
 
 
 def pack_documents(archive: Archive, listing: DataFrame, limit: int = BUNDLE_BYTES) -> None:
-    """Copy the non-empty files of a ``listing`` into bundles, and record each in ``bundle_index``.
+    """Copy the files of a ``listing`` into bundles, and record each in ``bundle_index`` with its checksum.
 
     The task that writes a bundle fetches its files, so no bytes are shuffled. The originals stay.
+    An empty file needs no bundle.
     """
     if limit < 1:
         raise SettingsError("a bundle must have room for at least one byte")
     folder = archive.folder
 
-    def write_bundle(period: str, members: list[dict]) -> tuple[str]:
+    def write_bundle(period: str, members: list[dict]) -> tuple[str, list[str]]:
         parts = [folder.read(member["path"]) for member in members]
         if [len(part) for part in parts] != [member["byte_count"] for member in members]:
             raise OSError(f"a file next to {members[0]['path']} has changed since it was listed")
@@ -67,18 +71,56 @@ def pack_documents(archive: Archive, listing: DataFrame, limit: int = BUNDLE_BYT
         digest = hashlib.sha256(b"".join([repr(members).encode(), *parts])).hexdigest()
         bundle = f"{BUNDLES}/{period}/{digest[:32]}.bin"
         folder.write(bundle, parts)
-        return (bundle,)
+        return bundle, [hashlib.sha256(part).hexdigest() for part in parts]
 
     month = invoices.name_date(invoices.file_name(F.col("path"))).substr(1, 6)
-    documents = listing.where(F.col("size_bytes") > 0).select(
-        "path", F.coalesce(month, F.lit(UNKNOWN_PERIOD)).alias("period"), F.col("size_bytes").alias("byte_count")
-    )
+    period, size = F.coalesce(month, F.lit(UNKNOWN_PERIOD)).alias("period"), F.col("byte_count")
+    documents = checkpoint(listing.select("path", period, F.col("size_bytes").alias("byte_count")))
     members = F.sort_array(F.collect_list(F.struct("byte_offset", "path", "byte_count"))).alias("members")
-    bundles = assign_bundles(checkpoint(documents), limit).groupBy("period", "slot").agg(members)
-    dealt = spread(bundles, "period", "slot")
-    written = checkpoint(for_each_file(dealt, folder, ["period", "members"], {"bundle": "string"}, write_bundle))
+    bundles = assign_bundles(documents.where(size > 0), limit).groupBy("period", "slot").agg(members)
+    dealt, added = spread(bundles, "period", "slot"), {"bundle": "string", "sha256": "array<string>"}
+    written = checkpoint(for_each_file(dealt, folder, ["period", "members"], added, write_bundle))
     require_success(written)
-    archive.table(BUNDLE_INDEX).upsert(written.select("period", "bundle", F.inline("members")))
+    placed = written.select("period", "bundle", F.inline(F.arrays_zip("members", "sha256"))).select("*", "members.*")
+    empty = documents.where(size == 0).withColumns({"byte_offset": F.lit(0), "sha256": F.sha2(F.lit(""), 256)})
+    archive.table(BUNDLE_INDEX).upsert(union_all([placed, empty]))
+
+
+def pack_stored_documents(archive: Archive, limit: int = BUNDLE_BYTES) -> None:
+    """Pack the valid documents that are in no bundle yet, wherever the index says that they lie."""
+    paths = stored_documents(archive.read(PDF_INDEX)).select(F.col("archive_path").alias("path")).dropna().distinct()
+    loose = paths.join(archive.read(BUNDLE_INDEX), "path", "left_anti")
+    pack_documents(archive, existing_files(loose, archive.folder), limit)
+
+
+def restore_from_bundles(archive: Archive, requests: DataFrame) -> DataFrame:
+    """Write the requested orders' documents to ``restore/<order id>/<file name>``, from the bundles alone.
+
+    Only their own bytes are read. Per document, the ``state`` is RESTORED, with the fingerprint of the
+    new file, or MISSING if it was never packed. It is FAILED, with an ``error``, if its bytes cannot be
+    read or written or do not have the recorded checksum. No document affects another.
+    """
+    folder = archive.folder
+
+    def restore(path: str, bundle: str | None, offset: int, length: int, recorded: str | None) -> tuple:
+        if recorded is None:
+            return None, None
+        content = folder.read(bundle, offset, length) if length else b""
+        if fingerprint(content) == (length, recorded):
+            folder.write(path, content)
+            if folder.sha256(path) == recorded:
+                return length, recorded
+        raise OSError(f"{path} from {bundle} does not have its recorded checksum")
+
+    wanted = requested_documents(requests, archive.records(ORDERS), archive.read(PDF_INDEX))
+    renamed = {"path": "archive_path", "byte_count": "length", "sha256": "recorded"}
+    located = lookup(wanted, archive.read(BUNDLE_INDEX).withColumnsRenamed(renamed), "archive_path")
+    located = spread(located.withColumn("path", F.concat_ws("/", F.lit(RESTORE), "order_id", "file_name")), "path")
+    done = for_each_file(located, folder, ["path", "bundle", "byte_offset", "length", "recorded"], FINGERPRINT, restore)
+    is_restored = F.col("sha256").isNotNull()
+    state = F.when(is_restored, "RESTORED").when(F.col("recorded").isNull(), "MISSING").otherwise("FAILED")
+    outcome = state.alias("state"), F.when(is_restored, F.col("path")).alias("restore_path"), *FINGERPRINT, "error"
+    return checkpoint(done).select("file_name", "order_id", "requests", *outcome)
 
 
 def read_bundled(archive: Archive, located: DataFrame) -> DataFrame:

@@ -18,13 +18,28 @@ from strongroom.errors import MissingInputError
 from strongroom.functions import invoices
 from strongroom.functions.pdf_text import PageReader, first_page
 from strongroom.operators import documents
-from strongroom.operators.index import relocation_plan
+from strongroom.operators.index import relocation_plan, valid_names
+from strongroom.operators.joins import union_all
 from strongroom.plans.auditing import audited
 from strongroom.run import Run
-from strongroom.schema import NO_OP, ORDERS, PDF_INDEX, PDF_MANIFEST, SUCCESS, VALID, TableSpec, by_day, strings
+from strongroom.schema import (
+    FAILED,
+    INVALID,
+    NO_OP,
+    ORDERS,
+    ORPHAN,
+    PDF_INDEX,
+    PDF_MANIFEST,
+    SUCCESS,
+    VALID,
+    TableSpec,
+    by_day,
+    strings,
+)
 from strongroom.session import checkpoint
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
+from strongroom.sources.table import no_rows
 
 logger = logging.getLogger(__name__)
 
@@ -34,12 +49,17 @@ DOCUMENT_MOVES = TableSpec(
         **strings("path", "destination", "file_name", "order_id", "filename_order_date", "status", "cause"),
         **files.FINGERPRINT,
         "page_count": "bigint",
-        "run_id": "string",
+        **strings("parse_error", "parse_detail", "run_id"),
         "planned_at": "timestamp",
     },
     partitioning=by_day("planned_at", "planned_day"),
 )
 
+# A run writes one row with what it found, and one with what it did.
+_FOUND = ("landed_pdfs", "already_valid", "new_files")
+_DONE = ("processed_files", "valid_files", "invalid_files", "orphan_files", "failed_files", "unreadable_valid")
+DOCUMENT_RUNS = TableSpec("document_runs", {**strings("run_id", "outcome"), **dict.fromkeys(_FOUND + _DONE, "bigint")})
+
 
 @audited("pdf_archival")
 def archive_documents(
@@ -48,9 +68,9 @@ def archive_documents(
     """Move each new PDF from landing to the archive or to quarantine, and index it.
 
     ``inventory`` is a listing of the landing folder with a ``path`` column, such as an object
-    store's inventory report; without one the folder is listed. A file that cannot be read or moved
-    is indexed as FAILED, stays in landing for the next run and does not fail this one.
-    Returns NO_OP if there was nothing to do.
+    store's inventory report; without one the folder is listed. A file that cannot be read or moved,
+    or that was replaced after it was judged, is indexed as FAILED, stays in landing for the next run
+    and does not fail this one. Returns NO_OP if there was nothing to do.
     """
     return _resume_or_start(archive, run, lambda: plan_moves(archive, run, inventory, reader))
 
@@ -83,20 +103,32 @@ def plan_moves(archive: Archive, run: Run, inventory: DataFrame | None = None, r
     if inventory is None:
         inventory = checkpoint(files.list_files(archive.spark, archive.folder, [invoices.LANDING]))
     manifest, orders = archive.records(PDF_MANIFEST), archive.records(ORDERS)
-    inputs = documents.input_counts(inventory, manifest, orders).first()
-    logger.info("document run %s starts with %s", run.run_id, inputs.asDict())
-    if inputs.outcome != documents.READY:
-        raise MissingInputError(f"documents cannot be validated: {inputs.outcome}")
-
-    landed = documents.landed_pdfs(inventory.select("path"))
-    new = checkpoint(documents.new_files(landed, archive.read(PDF_INDEX)))
+    objects, index = inventory.select("path").where(invoices.is_landed(F.col("path"))), archive.read(PDF_INDEX)
+    for lack, rows in (("NO_ORDERS", orders), ("NO_MANIFEST", manifest), ("NO_OBJECTS", objects)):
+        if rows.isEmpty():
+            _report(archive, run, archive.spark.range(1, numPartitions=1).select(F.lit(FAILED).alias("outcome")))
+            raise MissingInputError(f"documents cannot be validated: {lack}")
+
+    landed = documents.landed_pdfs(objects)
+    new = checkpoint(documents.new_files(landed, index))
+    sightings = (rows.select(F.lit(1).alias(name)) for name, rows in zip(_FOUND, (landed, valid_names(index), new)))
+    found = union_all(sightings).agg(*(F.count(name).alias(name) for name in _FOUND))
+    _report(archive, run, found.withColumn("outcome", F.when(F.col("new_files") == 0, NO_OP)))
     if new.isEmpty():
         return False
     pages = files.inspect_files(new, archive.folder, reader).withColumn("fetched", F.col("error").isNull())
-    _store_moves(archive, run, documents.route(documents.classify(pages, manifest, orders)))
+    parse_error = F.when(F.col("fetched"), F.col("parse_error")).otherwise("FETCH_ERROR")
+    pages = pages.withColumns({"parse_error": parse_error, "parse_detail": F.coalesce("error", "parse_detail")})
+    _store_moves(archive, run, documents.route(documents.classify(pages, manifest, orders, distinct_names=True)))
     return True
 
 
+def run_reports(archive: Archive) -> DataFrame:
+    """Per run: its ``outcome``, null while it is unfinished, what it found at its start and what it did."""
+    counts = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in _FOUND + _DONE)
+    return archive.read(DOCUMENT_RUNS).groupBy("run_id").agg(F.max("outcome").alias("outcome"), *counts)
+
+
 def planned_moves(archive: Archive, run_id: str) -> DataFrame:
     """What a run decided for each file: from where to where, why, and with which checksum."""
     return archive.read(DOCUMENT_MOVES).where(F.col("run_id") == run_id)
@@ -105,6 +137,11 @@ def planned_moves(archive: Archive, run_id: str) -> DataFrame:
 def carry_out(archive: Archive, run: Run) -> None:
     """Make the run's stored moves, then index every file with what became of it."""
     moved = files.move_files(planned_moves(archive, run.run_id), archive.folder, "path", "destination")
+    status, is_unreadable = documents.indexed_status(), F.col("page_count").isNull()
+    tallies = [F.lit(True), *(status == value for value in (VALID, INVALID, ORPHAN, FAILED))]
+    tallies.append((status == VALID) & is_unreadable)
+    done = moved.agg(*(F.count_if(tally).alias(name) for name, tally in zip(_DONE, tallies)))
+    archive.table(DOCUMENT_RUNS).append(_report_row(run, done.withColumn("outcome", F.lit(SUCCESS))))
     archive.table(PDF_INDEX).append(documents.index_rows(moved, run), marks={run.run_id: 1})
     if stuck := moved.where(F.col("error").isNotNull()).count():
         logger.warning("%d files could not be moved and stay in landing for the next run", stuck)
@@ -121,6 +158,16 @@ def requeue_quarantined(archive: Archive, run_id: str) -> DataFrame:
     return files.move_files(waiting, archive.folder, "destination", "path")
 
 
+def _report(archive: Archive, run: Run, found: DataFrame) -> None:
+    """Store what a run finds at its start, in place of what an earlier attempt found."""
+    archive.table(DOCUMENT_RUNS).replace_where(F.col("run_id") == run.run_id, _report_row(run, found))
+
+
+def _report_row(run: Run, counts: DataFrame) -> DataFrame:
+    all_columns = no_rows(counts.sparkSession, DOCUMENT_RUNS.columns)
+    return union_all([all_columns, counts.withColumn("run_id", F.lit(run.run_id))])
+
+
 def _store_moves(archive: Archive, run: Run, moves: DataFrame) -> None:
     archive.table(DOCUMENT_MOVES).append(run.stamp(moves, "planned_at"), marks={run.run_id: 1})
 

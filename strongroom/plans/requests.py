@@ -1,21 +1,27 @@
 """Answer retrieval requests from an archive, reading little of it when little is asked for.
 
-Tables are clustered by their lookup keys, but a join alone still scans all of them. So a short list
-of ids is also given to the scans as a filter, which lets Parquet skip whatever lies between them.
+Tables are clustered by their lookup keys, but a join alone still scans all of them. So the scans are
+also given a few ranges that cover the requested ids, and Parquet skips whatever lies between those.
+The plan is the same for any number of ids; the ranges just grow wider.
 """
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators import retrieval
 from strongroom.operators.joins import lookup
 from strongroom.schema import ORDERS, PDF_INDEX
-from strongroom.session import FILTER_IDS, measured
+from strongroom.session import measured
 from strongroom.sources.archive import Archive
 from strongroom.sources.table import Transform
 
+FILTER_RANGES = 48
+
 
 def export_orders(archive: Archive, requests: DataFrame) -> DataFrame:
     """Everything that is held on the requested orders, active or cold."""
@@ -39,16 +45,14 @@ def find_orders(archive: Archive, requests: DataFrame) -> DataFrame:
 
 
 def _narrowing(requests: DataFrame, column: str) -> Transform:
-    """A filter to the requested ids, for tables that have their column. With many ids it keeps all rows."""
-    ids = [row[0] for row in requests.select(column).dropna().distinct().take(FILTER_IDS + 1)]
-    if len(ids) > FILTER_IDS:
-        return lambda rows: rows
-    return lambda rows: rows.where(F.col(column).isin(ids)) if column in rows.columns else rows
+    """A filter that keeps at least the requested ids, for tables that have their column."""
+    slices = requests.select(column).dropna().distinct().repartitionByRange(FILTER_RANGES, column)
+    slices = slices.withColumn("slice", F.spark_partition_id()).groupBy("slice").agg(F.min(column), F.max(column))
+    ranges = (F.col(column).between(least, greatest) for _, least, greatest in slices.collect())
+    is_covered = reduce(operator.or_, ranges, F.lit(False))
+    return lambda rows: rows.where(is_covered) if column in rows.columns else rows
 
 
 def _index_of(index: DataFrame, narrow: Transform) -> DataFrame:
     """All index rows of the files that ``narrow`` finds, since a later row may give a file to another order."""
-    found = narrow(index)
-    if found is index:
-        return index
-    return lookup(index, measured(found.select("file_name").distinct()), "file_name", "left_semi")
+    return lookup(index, measured(narrow(index).select("file_name").distinct()), "file_name", "left_semi")

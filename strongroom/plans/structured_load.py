@@ -14,9 +14,10 @@ from strongroom.errors import MissingInputError
 from strongroom.operators import csv_files, quality
 from strongroom.operators.curate import curate, require_keys
 from strongroom.plans.auditing import audited
+from strongroom.plans.cold_storage import settle_tiers
 from strongroom.run import Run
 from strongroom.schema import DQ_FAILURES, ENTITIES, SUCCESS, Entity, TableSpec, by_day, strings
-from strongroom.session import in_parallel, measured
+from strongroom.session import cached, in_parallel, measured
 from strongroom.sources.archive import Archive
 from strongroom.sources.delivery import read_delivery
 
@@ -46,7 +47,8 @@ def load_delivery(archive: Archive, run: Run, rules: Sequence[quality.Rule] = qu
     """Load the files under ``landing/csv``, merge them, and log what fails the quality ``rules``.
 
     A file with a malformed line or a null key is refused whole. Unless every entity has an accepted
-    file, nothing is merged. Quality failures are only logged: failing records stay curated.
+    file, nothing is merged. Quality failures are only logged: failing records stay curated. A
+    delivered key replaces its row in either tier, and then every record goes where its order belongs.
 
     Every step replaces what an earlier attempt wrote, so a stopped run is simply started again.
     """
@@ -56,16 +58,17 @@ def load_delivery(archive: Archive, run: Run, rules: Sequence[quality.Rule] = qu
         refused = verdicts.where(F.col("verdict") != csv_files.ACCEPTED)
         merges = (partial(load_and_merge, archive, run, entity, lines, refused) for entity in ENTITIES)
         in_parallel(archive.spark, merges)
+    settle_tiers(archive)
     log_failures(archive, run, quality.failures(archive.records, rules))
     return SUCCESS
 
 
 def vet_delivery(archive: Archive, run: Run, lines: DataFrame) -> DataFrame:
     """Return each file's verdict, and store the verdicts and the bad lines as the run's report."""
-    vetted = csv_files.vet_lines(lines)
-    verdicts = measured(csv_files.file_verdicts(vetted))
-    reports = {FILE_VERDICTS: verdicts, BAD_LINES: csv_files.bad_lines(vetted)}
-    in_parallel(archive.spark, (partial(_replace_run, archive, run, *report) for report in reports.items()))
+    verdicts = measured(csv_files.file_verdicts(csv_files.vet_lines(lines)))
+    with cached(csv_files.in_faulty_files(lines, verdicts)) as suspects:
+        reports = {FILE_VERDICTS: verdicts, BAD_LINES: csv_files.bad_lines(suspects)}
+        in_parallel(archive.spark, (partial(_replace_run, archive, run, *report) for report in reports.items()))
     return verdicts
 
 
@@ -93,7 +96,8 @@ def reload_raw(archive: Archive, entity: Entity, records: DataFrame, day: date)
 def merge_load(archive: Archive, entity: Entity, load: DataFrame, now: datetime) -> None:
     """Clean a raw load and upsert each key's winner. Any null key refuses the whole load."""
     require_keys(entity, load)
-    archive.table(entity.curated_table).upsert(curate(entity, load).withColumn("_curated_at", F.lit(now)))
+    with archive.displacing_cold(entity, load):
+        archive.table(entity.curated_table).upsert(curate(entity, load).withColumn("_curated_at", F.lit(now)))
 
 
 def log_failures(archive: Archive, run: Run, failures: DataFrame) -> None:

@@ -19,12 +19,18 @@ from strongroom.operators import csv_files
 from strongroom.plans import weekly
 from strongroom.plans.backfill import replay_loads
 from strongroom.plans.housekeeping import keep_house, reconcile_orphans
-from strongroom.plans.pdf_archival import archive_documents, planned_moves, relocate_reconciled, requeue_quarantined
+from strongroom.plans.pdf_archival import (
+    archive_documents,
+    planned_moves,
+    relocate_reconciled,
+    requeue_quarantined,
+    run_reports,
+)
 from strongroom.plans.structured_load import load_and_merge, load_delivery
 from strongroom.queries.rehearsal import DEFAULT_RUN, after_archival, archive_from, empty_archive, rows_of_run
 from strongroom.run import Run
 from strongroom.schema import DQ_FAILURES, DQ_SUMMARY, ENTITIES, LOGS, ORDERS, PDF_INDEX, PDF_MANIFEST, Entity
-from strongroom.session import in_parallel
+from strongroom.session import in_parallel, measured
 from strongroom.sources import files
 from strongroom.sources.archive import Archive
 from strongroom.sources.snapshot import Snapshot
@@ -65,6 +71,18 @@ def pdf_index_append(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -
     return after_archival(Snapshot(spark, folder), run).read(PDF_INDEX)
 
 
+def pdf_run_report(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN, second_run_id: str = "run-2") -> DataFrame:
+    """Run document archival, and again on what it left in landing; the counts that each run stored."""
+    snapshot = Snapshot(spark, folder)
+    archive = after_archival(snapshot, run)
+    arrived = rows_of_run(archive, PDF_INDEX, run).dropna(subset="archive_path")
+    moved = planned_moves(archive, run.run_id).join(arrived, "file_name", "left_semi")
+    left_behind = measured(snapshot.table("landing_objects").select("path").join(moved, "path", "left_anti"))
+    with suppress(MissingInputError):
+        archive_documents(archive, replace(run, run_id=second_run_id), inventory=left_behind)
+    return run_reports(archive)
+
+
 def job_housekeeping(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Reconcile orphans, summarise failures and purge the audit log; the summary table afterwards."""
     archive = archive_from(Snapshot(spark, folder), [ORDERS], LOGS)

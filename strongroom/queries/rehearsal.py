@@ -39,10 +39,11 @@ def archive_from(
     logs: Sequence[TableSpec] = (),
     delivery: bool = False,
     documents: bool = False,
+    stored: bool = False,
 ) -> Archive:
     """A new archive that holds just the named parts of a snapshot."""
     archive = empty_archive(snapshot.spark)
-    import_snapshot(archive, snapshot, entities, logs, delivery, documents)
+    import_snapshot(archive, snapshot, entities, logs, delivery, documents, stored)
     return archive
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strongroom.errors import MissingInputError
 from strongroom.operators import history, retrieval
-from strongroom.plans import cold_storage
+from strongroom.operators.joins import union_all
+from strongroom.plans import bundles, cold_storage
 from strongroom.plans.stored_files import restore_documents
+from strongroom.plans.structured_load import load_delivery
 from strongroom.queries.rehearsal import DEFAULT_RUN, after_archival, archive_from, stored_report
 from strongroom.run import Run
-from strongroom.schema import ORDER_DETAILS, ORDERS
+from strongroom.schema import ENTITIES, ORDERS, PDF_INDEX
 from strongroom.sources.files import require_success
 from strongroom.sources.snapshot import Snapshot
 
@@ -51,6 +57,14 @@ def retrieve_document_bytes(spark: SparkSession, folder: str, run: Run = DEFAULT
     return restored.drop("error")
 
 
+def retrieve_from_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the stored documents into bundles, then restore the requested ones from those alone."""
+    snapshot = Snapshot(spark, folder)
+    archive = archive_from(snapshot, [ORDERS], [PDF_INDEX], stored=True)
+    bundles.pack_stored_documents(archive)
+    return bundles.restore_from_bundles(archive, snapshot.table("retrieval_requests")).drop("error")
+
+
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of 25 orders a month, for auditors to check against their documents."""
     snapshot = Snapshot(spark, folder)
@@ -59,6 +73,19 @@ def audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_cold_orders(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Move orders older than a year and their details to the cold tables; each record's tier afterwards."""
-    archive = archive_from(Snapshot(spark, folder), [ORDERS, *ORDER_DETAILS])
+    archive = archive_from(Snapshot(spark, folder), cold_storage.TIERED)
+    cold_storage.move_cold_orders(archive, run.run_date)
+    return cold_storage.tiers(archive).drop("amount")
+
+
+def job_cold_recall(spark: SparkSession, folder: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Load the delivery into an archive with cold tables; each record's tier before and after."""
+    archive, key = archive_from(Snapshot(spark, folder), ENTITIES, delivery=True), ["table_name", "record_id"]
     cold_storage.move_cold_orders(archive, run.run_date)
-    return cold_storage.tiers(archive)
+    before = cold_storage.tiers(archive).select(*key, F.col("tier").alias("tier_before"))
+    with suppress(MissingInputError):
+        load_delivery(archive, run)
+    loaded = (archive.read(entity.raw_table).select(entity.label(), entity.key) for entity in cold_storage.TIERED)
+    merged = union_all(keys.toDF(*key) for keys in loaded).distinct().withColumn("merged", F.lit(True))
+    after = cold_storage.tiers(archive).join(before, key, "left").join(merged, key, "left").fillna({"merged": False})
+    return after.select(*key, "order_id", "tier_before", "tier", "merged", "amount")

@@ -129,6 +129,10 @@ class Entity:
         """Curated records that have aged out of the active table."""
         return replace(self.curated_table, zone="cold")
 
+    @property
+    def tiers(self) -> dict[str, TableSpec]:
+        return {"ACTIVE": self.curated_table, "COLD": self.cold_table}
+
     def label(self) -> Column:
         """The entity's name as the column ``table_name``, for reports that span entities."""
         return F.lit(self.name).alias("table_name")

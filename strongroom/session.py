@@ -17,16 +17,11 @@ from strongroom.errors import SettingsError
 
 Result = TypeVar("Result")
 
-# Up to this many requested ids are given to a scan as a filter.
-FILTER_IDS = 200
-
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     # Otherwise differences and products of amounts lose their last decimal places.
     "spark.sql.decimalOperations.allowPrecisionLoss": "false",
-    # Of a longer list, Parquet compares only the least and the greatest id with a file's statistics.
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(FILTER_IDS),
     # Joins on a standing order or a guest account rely on Spark splitting the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,6 +34,7 @@ REQUIRED_SETTINGS = {
 
 # For sessions that the library starts itself; most cannot be changed in a running one.
 STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
@@ -97,12 +93,12 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the session's checkpoint folder, which every executor can reach."""
-    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared storage that outlives any executor."""
-    _checkpoint_folder(rows.sparkSession)
+    checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -141,7 +137,8 @@ def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's own folder under ``spark.checkpoint.dir``. Only a single machine may leave that unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)

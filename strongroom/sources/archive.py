@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ from strongroom.sources.table import Table
 
 ZONES = ("raw", "curated", "cold", "ops", "live", "reports")
 
+# The mark of a cold table that is set while some of its keys may be in the active table too.
+MAY_OVERLAP = "may_overlap"
+
 
 class Archive:
     """The handle that every job works through. Making one reads and writes nothing."""
@@ -37,14 +41,32 @@ class Archive:
             self.table(spec).create()
 
     def records(self, entity: Entity) -> DataFrame:
-        """An entity's curated records, active or cold. One that was delivered again is the active one."""
-        active, cold = self.read(entity.curated_table), self.table(entity.cold_table)
+        """An entity's curated records, active or cold. Only during a move or a merge does that take a join."""
+        active, cold = self.table(entity.curated_table), self.table(entity.cold_table)
+        while version := cold.version():
+            may_overlap, cold_rows, active_rows = cold.marks().get(MAY_OVERLAP), cold.read(), active.read()
+            if version == cold.version():
+                cold_rows = cold_rows.join(active_rows, entity.key, "left_anti") if may_overlap else cold_rows
+                return active_rows.unionByName(cold_rows)
+        return active.read()
+
+    @contextmanager
+    def displacing_cold(self, entity: Entity, keys: DataFrame) -> Iterator[None]:
+        """For a block that writes ``keys`` to the active table; their cold versions are removed after it."""
+        cold = self.table(entity.cold_table)
         if not cold.exists():
-            return active
-        return active.unionByName(cold.read().join(active, entity.key, "left_anti"))
-
-    def superseded_files(self) -> Iterator[str]:
-        """The data files that no table under the root uses any more."""
-        for zone in ZONES:
-            for path, _ in self.folder.entries(zone):
-                yield from self.table(TableSpec(path.removeprefix(f"{zone}/"), {}, zone=zone)).superseded_files()
+            yield
+            return
+        before = cold.marks().get(MAY_OVERLAP, 0)
+        cold.mark({MAY_OVERLAP: 1})
+        yield
+        cold.replace_keys(keys, marks={MAY_OVERLAP: before})
+
+    def tables(self) -> list[Table]:
+        """Every table that is stored under the root, without its columns."""
+        specs = (
+            TableSpec(path.removeprefix(f"{zone}/"), {}, zone=zone)
+            for zone in ZONES
+            for path, _ in self.folder.entries(zone)
+        )
+        return [table for table in map(self.table, specs) if table.exists()]

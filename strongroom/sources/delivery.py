@@ -1,7 +1,10 @@
 """A CSV delivery as numbered lines: ``path`` relative to the archive root, ``line_no`` and ``line``.
 
-Spark's text source splits large files among tasks. Like all its file sources it takes names that
-start with a dot or an underscore for unfinished uploads and markers, and passes over them.
+Spark's text source splits large files among tasks. But it passes over names that start with a dot or
+an underscore, and fails on some with a colon. Such files are copied under escaped names and read from
+there, so every delivered file is loaded, and reported under its real path.
+
+A large file may come in parts: ``<name>.from-line-<12 digits>`` continues ``<name>`` at that line.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strongroom.session import cached
-from strongroom.sources.files import spread
+from strongroom.operators.joins import union_all
+from strongroom.session import cached, checkpoint, scratch_folder
+from strongroom.sources.files import for_each_file, require_success, shared_folder, spread
 from strongroom.sources.folder import Folder
 from strongroom.sources.table import no_rows
 
@@ -29,20 +33,48 @@ FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_END = "\r\n"
 _LINES_PER_PIECE = 2000
+_PART = ".from-line-"
+
+# What keeps Spark from opening a path, and what is escaped in the name of its copy.
+_UNREADABLE = r"/[._]|:|\._COPYING_(/|$)"
+_ESCAPED = re.compile(r"(?<=/)[._]|[%:]|(?<=\._COPYING)_")
 
 
 def read_delivery(spark: SparkSession, folder: Folder) -> AbstractContextManager[DataFrame]:
     """For the length of a ``with`` block, the lines of the files that are under ``landing/csv`` now."""
     if not folder.exists(CSV_LANDING):
         return nullcontext(no_rows(spark, LINES))
-    text = spark.read.options(**_TEXT_OPTIONS).text(f"{folder.uri}/{CSV_LANDING}")
-    return numbered_lines(_with_origin(text, folder))
+    copies = shared_folder(spark, scratch_folder(spark, "delivery"))
+    copy_unreadable(spark, folder, copies)
+    reader = spark.read.options(**_TEXT_OPTIONS)
+    roots = [root for root in (folder, copies) if root.exists(CSV_LANDING)]
+    texts = (_with_origin(reader.text(f"{root.uri}/{CSV_LANDING}"), root, root is copies) for root in roots)
+    return numbered_lines(union_all(texts))
+
+
+def stream_delivery(spark: SparkSession, folder: Folder, copies: Folder) -> DataFrame:
+    """The text of files as they land, or as ``copy_unreadable`` copies them. A batch holds whole files."""
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge=FILE_STREAM_OPTIONS["maxFileAge"])
+    for root in (folder, copies):
+        root.make_folder(CSV_LANDING)
+    return union_all(
+        _with_origin(reader.text(f"{root.uri}/{CSV_LANDING}"), root, root is copies) for root in (folder, copies)
+    )
+
+
+def copy_unreadable(spark: SparkSession, folder: Folder, copies: Folder) -> None:
+    """Copy the delivered files that Spark cannot open into ``copies``, unless they are there already."""
 
+    def copy(path: str, escaped: str) -> tuple:
+        copies.write(escaped, folder.chunks(path))
+        return ()
 
-def stream_delivery(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The text of files as they land under ``landing/csv``. A batch holds whole files, for ``numbered_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, **FILE_STREAM_OPTIONS)
-    return _with_origin(reader.text(f"{folder.uri}/{CSV_LANDING}/*"), folder)
+    delivered = folder.entries(CSV_LANDING, recursive=True, measure=False)
+    paths = (path for path, size in delivered if size is not None and re.search(_UNREADABLE, path))
+    names = ((path, _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", path)) for path in paths)
+    if new := [(path, escaped) for path, escaped in names if not copies.exists(escaped)]:
+        rows = spread(spark.createDataFrame(new, "path string, escaped string"), "path")
+        require_success(checkpoint(for_each_file(rows, folder, rows.columns, {}, copy)))
 
 
 @contextmanager
@@ -53,8 +85,9 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
     the sizes of the file's earlier blocks, one row each, gives the number within the file. Caching
     fixes the blocks of each task, so a task that is lost and run again hands out the same ids.
     """
-    block, so_far = ["path", "block_start"], Window.partitionBy("path").orderBy("block_start")
-    shift = (F.sum(F.count("*")).over(so_far) - F.max("id")).alias("shift")
+    part = ["path", "first_line"]
+    block, so_far = [*part, "block_start"], Window.partitionBy(*part).orderBy("block_start")
+    shift = (F.col("first_line") - 1 + F.sum(F.count("*")).over(so_far) - F.max("id")).alias("shift")
     with (
         cached(text.withColumn("id", F.monotonically_increasing_id())) as lines,
         cached(lines.groupBy(*block).agg(shift)) as shifts,
@@ -62,25 +95,19 @@ def numbered_lines(text: DataFrame) -> Iterator[DataFrame]:
         yield lines.join(shifts, block).select("path", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def readable_path(path: Column) -> Column:
-    """Escape what keeps Spark from reading a file: a name's leading dot or underscore, and colons."""
-    return F.replace(F.regexp_replace(path, r"(?<=/)[._]|%", "%$0"), F.lit(":"), F.lit("%3A"))
-
-
-def write_delivery(lines: DataFrame, folder: Folder) -> None:
+def write_delivery(lines: DataFrame, folder: Folder, pieces_per_part: int = 500) -> None:
     """Turn numbered lines back into files, with blank lines for numbers that are left out.
 
-    Lines are joined into pieces all over the cluster. A file can have only one writer, and all
-    that is left to it is to stream the pieces out in order.
+    Lines are joined into pieces all over the cluster. A file of more than ``pieces_per_part`` of them, a
+    million lines by default, is written in parts, each by a task that streams its pieces out in order.
     """
 
     def with_gap_before(entry: Column, place: Column) -> Column:
         gap = F.coalesce(entry["line_no"] - F.get("entries", place - 1)["line_no"] - 1, F.lit(0))
         return F.concat(F.repeat(F.lit(_LINE_END), gap.cast("int")), entry["line"], F.lit(_LINE_END))
 
-    def bytes_of(pieces: Iterator[tuple[str, int, int, str]]) -> Iterator[bytes]:
-        written = 0
-        for path, first, last, text in pieces:
+    def bytes_of(pieces: Iterator[tuple[str, int, int, int, str]], written: int) -> Iterator[bytes]:
+        for path, _, first, last, text in pieces:
             if text.count("\n") != last - first + 1:
                 raise ValueError(f"one of the lines {first} to {last} of {path} holds a line end")
             yield (_LINE_END * (first - written - 1) + text).encode()
@@ -88,25 +115,34 @@ def write_delivery(lines: DataFrame, folder: Folder) -> None:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, pieces in groupby(rows, key=itemgetter(0)):
-            folder.write(path, bytes_of(pieces))
+        for (path, before), pieces in groupby(rows, key=itemgetter(0, 1)):
+            folder.write(f"{path}{_PART}{before + 1:012d}" if before else path, bytes_of(pieces, before))
             yield pa.record_batch({"path": [path]})
 
-    grouped = lines.groupBy("path", F.floor(F.col("line_no") / _LINES_PER_PIECE)).agg(
+    grouped = lines.groupBy("path", F.floor((F.col("line_no") - 1) / _LINES_PER_PIECE)).agg(
         F.min("line_no").alias("first"),
         F.max("line_no").alias("last"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("entries"),
     )
+    before = (F.col("first") - 1 - (F.col("first") - 1) % (pieces_per_part * _LINES_PER_PIECE)).alias("before")
     text = F.array_join(F.transform("entries", with_gap_before), "").alias("text")
-    in_order = spread(grouped.select("path", "first", "last", text), "path").sortWithinPartitions("path", "first")
-    in_order.mapInArrow(work, "path string").write.format("noop").mode("append").save()
-
-
-def _with_origin(text: DataFrame, folder: Folder) -> DataFrame:
-    root = re.sub(r"^\w+://[^/]*", "", folder.uri)
-    absolute = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.substr(absolute, F.instr(absolute, f"{root}/{CSV_LANDING}/") + len(root) + 1).alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+    parts = spread(grouped.select("path", before, "first", "last", text), "path", "before")
+    written = parts.sortWithinPartitions("path", "first").mapInArrow(work, "path string")
+    written.write.format("noop").mode("append").save()
+
+
+def _with_origin(text: DataFrame, folder: Folder, is_escaped: bool) -> DataFrame:
+    def unescaped(path: Column) -> Column:
+        return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+    root, absolute = re.sub(r"^\w+://[^/]*", "", folder.uri), unescaped(F.col("_metadata.file_path"))
+    name = F.substr(absolute, F.instr(absolute, f"{root}/{CSV_LANDING}/") + len(root) + 1)
+    # A condition on nothing but the file's path takes it out of the scan before it is opened.
+    text, name = (text, unescaped(name)) if is_escaped else (text.where(~name.rlike(_UNREADABLE)), name)
+    part = rf"{re.escape(_PART)}(\d{{12}})\z"
+    return text.select(name.alias("name"), F.col("_metadata.file_block_start").alias("block_start"), "value").select(
+        F.regexp_replace("name", part, "").alias("path"),
+        F.greatest(F.lpad(F.regexp_extract("name", part, 1), 12, "0").cast("bigint"), F.lit(1)).alias("first_line"),
+        "block_start",
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )

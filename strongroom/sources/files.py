@@ -13,17 +13,19 @@ import hashlib
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from contextlib import suppress
+from itertools import chain, islice
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.pdf_text import PageReader, first_page
+from strongroom.functions.pdf_text import PAGE_COLUMNS, PageReader, examine, first_page
 from strongroom.schema import ddl
 from strongroom.session import checkpoint, qualified
-from strongroom.sources.folder import Folder
+from strongroom.sources.folder import UNMEASURED, Folder
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +37,7 @@ _FILES_AT_ONCE = 256
 _ENTRIES_AT_ONCE = 10_000
 _REMOTE_REQUESTS = 16
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+_ARROW_TYPES |= {"timestamp": pa.timestamp("us", "UTC"), "array<string>": pa.list_(pa.string())}
 
 
 def shared_folder(spark: SparkSession, location: str) -> Folder:
@@ -42,10 +45,31 @@ def shared_folder(spark: SparkSession, location: str) -> Folder:
     return Folder(qualified(spark, location))
 
 
+def create_once(spark: SparkSession, folder: Folder, path: str, content: bytes) -> bool:
+    """Write a small file whole, unless its path is taken. Of several writers at once, one succeeds.
+
+    On remote storage this rests on Hadoop's rename, which does not replace a file. It is as atomic as
+    the store makes it: on HDFS it is, on S3 it is not.
+    """
+    if folder.is_local:
+        return folder.claim(path, content)
+    unfinished, _ = folder.write_unfinished(content)
+    source, target = (spark._jvm.org.apache.hadoop.fs.Path(f"{folder.uri}/{name}") for name in (unfinished, path))
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        return store.mkdirs(target.getParent()) and store.rename(source, target)
+    except Py4JJavaError:
+        if not folder.exists(path):
+            raise
+        return False
+
+
 def list_files(spark: SparkSession, folder: Folder, tops: Sequence[str], levels: int = 1) -> DataFrame:
     """``path`` and ``size_bytes`` of every file under the folders ``tops``.
 
-    The subfolders on the first ``levels`` levels are dealt out to tasks, which list the rest.
+    The names on the first ``levels`` levels are dealt out to tasks, which measure those that are files
+    and list those that are folders. The names of one folder can only be read in sequence; for a huge
+    flat one, give the store's inventory to ``existing_files`` instead.
     """
     listing = spark.range(1, numPartitions=1).select(
         F.explode(F.lit(list(tops))).alias("path"), F.lit(None).cast("bigint").alias("size_bytes")
@@ -55,6 +79,21 @@ def list_files(spark: SparkSession, folder: Folder, tops: Sequence[str], levels:
     return _open_subfolders(listing, folder, recursive=True).where(F.col("size_bytes").isNotNull())
 
 
+def existing_files(inventory: DataFrame, folder: Folder) -> DataFrame:
+    """The rows whose ``path`` is not known to be absent, with its ``size_bytes`` and when it was ``modified_at``."""
+
+    def describe(path: str) -> tuple:
+        try:
+            info = folder.info(path)
+        except FileNotFoundError:
+            return None, None
+        return info.size, info.mtime
+
+    added = {"size_bytes": "bigint", "modified_at": "timestamp"}
+    described = for_each_file(spread(inventory, "path"), folder, ["path"], added, describe)
+    return described.where(F.col("size_bytes").isNotNull() | F.col("error").isNotNull()).drop("error")
+
+
 def read_files(files: DataFrame, folder: Folder) -> DataFrame:
     """Add the ``content`` of each ``path``, or the ``error`` that kept it from being read."""
     return for_each_file(
@@ -70,14 +109,13 @@ def fingerprint_files(files: DataFrame, folder: Folder) -> DataFrame:
 
 
 def inspect_files(files: DataFrame, folder: Folder, reader: PageReader = first_page) -> DataFrame:
-    """Add the fingerprint, ``page_count`` and ``page_text`` of each ``path``, from a single read."""
+    """Add the fingerprint and the first page, or why it cannot be read, of each ``path``, from a single read."""
 
     def inspect(path: str) -> tuple:
         content = folder.read(path)
-        return *fingerprint(content), *reader(content)
+        return *fingerprint(content), *examine(content, reader)
 
-    added = {**FINGERPRINT, "page_count": "bigint", "page_text": "string"}
-    return for_each_file(spread(files, "path"), folder, ["path"], added, inspect)
+    return for_each_file(spread(files, "path"), folder, ["path"], {**FINGERPRINT, **PAGE_COLUMNS}, inspect)
 
 
 def write_files(objects: DataFrame, folder: Folder) -> DataFrame:
@@ -103,22 +141,20 @@ def copy_files(files: DataFrame, folder: Folder, source: str, destination: str)
 def move_files(files: DataFrame, folder: Folder, source: str, destination: str) -> DataFrame:
     """Move files now. Adds the ``error`` of each file that did not get to its destination.
 
-    A file that another attempt has moved is recognised by its ``sha256`` at the destination, and
-    whatever has been uploaded to its old path since is left there.
+    Only the bytes with the given ``sha256`` are moved: whatever has taken their place stays where it
+    is. A file that another attempt has moved is recognised at the destination.
     """
 
     def holds(path: str, sha256: str) -> bool:
         return folder.exists(path) and folder.sha256(path) == sha256
 
     def move(from_path: str, to_path: str, sha256: str) -> tuple:
-        def is_moved() -> bool:
-            return holds(to_path, sha256) and not holds(from_path, sha256)
-
         try:
-            if not is_moved():
-                folder.move(from_path, to_path)
+            if folder.sha256(from_path) != sha256:
+                raise OSError(f"{from_path} has changed since it was judged")
+            folder.move(from_path, to_path)
         except OSError:
-            if not is_moved():
+            if not holds(to_path, sha256) or holds(from_path, sha256):
                 raise
         return ()
 
@@ -178,14 +214,21 @@ def for_each_file(
 
 
 def _open_subfolders(listing: DataFrame, folder: Folder, recursive: bool) -> DataFrame:
-    """Replace each folder of the listing, known by its null size, with its entries."""
+    """Replace each folder of the listing, known by its null size, with its entries. The last pass measures files."""
+
+    def measured_entries(paths: list[str]) -> Iterator[tuple[str, int]]:
+        for path in paths:
+            with suppress(FileNotFoundError):
+                yield path, folder.info(path).size
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(batch["size_bytes"].is_valid())
-            for path in batch.filter(batch["size_bytes"].is_null())["path"].to_pylist():
-                entries = folder.entries(path, recursive)
-                while page := list(islice(entries, _ENTRIES_AT_ONCE)):
-                    yield pa.record_batch(list(zip(*page)), schema=batch.schema)
+            rows = list(zip(*batch.to_pydict().values()))
+            known = [(path, size) for path, size in rows if size is not None and (size != UNMEASURED or not recursive)]
+            unmeasured = [path for path, size in rows if size == UNMEASURED and recursive]
+            opened = (folder.entries(path, recursive, measure=recursive) for path, size in rows if size is None)
+            entries = chain(known, measured_entries(unmeasured), chain.from_iterable(opened))
+            while page := list(islice(entries, _ENTRIES_AT_ONCE)):
+                yield pa.record_batch(list(zip(*page)), schema=batch.schema)
 
     return listing.mapInArrow(work, "path string, size_bytes bigint")

@@ -1,6 +1,7 @@
 """Single files under one root, on a local disk, HDFS or an object store.
 
-There is deliberately no way to delete: an archive only adds files and moves them.
+There is deliberately no way to delete: an archive only adds files, moves them, and empties those that
+it is asked to erase.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from functools import partial
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -22,10 +24,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Entry = tuple[str, int | None]
 
 # Where files lie while they are written, and where a file goes when another takes its path.
-_UNFINISHED = "_unfinished"
+UNFINISHED = "_unfinished"
 _DISPLACED = "displaced"
 
 _STORES_WITHOUT_FOLDERS = ("s3", "gcs")
+_CHUNK_BYTES = 8 << 20
+
+# An object's key can have parts that no file system takes as names. These stand in for them.
+_STAND_INS = {"": "%empty%", ".": "%dot%", "..": "%dots%"}
+_STOOD_FOR = {name: part for part, name in _STAND_INS.items()}
+
+# The size of a file that was listed by name only.
+UNMEASURED = -1
 
 
 class Folder:
@@ -44,12 +54,23 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._store.get_file_info(self._resolve(path)).type != fs.FileType.NotFound
 
-    def entries(self, path: str, recursive: bool = False) -> Iterator[Entry]:
-        """The path and size of everything in a folder, which need not exist. Subfolders have no size."""
+    def info(self, path: str) -> fs.FileInfo:
+        """The size and the time of the last change of a file, which must exist."""
+        if not (info := self._store.get_file_info(self._resolve(path))).is_file:
+            raise FileNotFoundError(f"no such file: {path!r}")
+        return info
+
+    def entries(self, path: str, recursive: bool = False, measure: bool = True) -> Iterator[Entry]:
+        """The path and size of everything in a folder, which need not exist. Subfolders have no size.
+
+        On a mounted disk every size costs a request of its own, which is saved without ``measure``.
+        """
         if self.is_local:
-            return self._stream_entries(path, recursive) if self.exists(path) else iter(())
-        selector = fs.FileSelector(self._resolve(path), allow_not_found=True, recursive=recursive)
-        return ((entry.path[len(self._base) + 1 :], entry.size) for entry in self._store.get_file_info(selector))
+            found = _scan_folder(self._resolve(path), recursive, measure)
+        else:
+            selector = fs.FileSelector(self._resolve(path), allow_not_found=True, recursive=recursive)
+            found = ((entry.path, entry.size) for entry in self._store.get_file_info(selector))
+        return ((_with_parts(place[len(self._base) + 1 :], _STOOD_FOR), size) for place, size in found)
 
     def sha256(self, path: str) -> str:
         with self._store.open_input_file(self._resolve(path)) as source:
@@ -60,15 +81,42 @@ class Folder:
         with self._store.open_input_file(self._resolve(path)) as source:
             return source.read_at(source.size() - offset if length is None else length, offset)
 
+    def chunks(self, path: str) -> Iterator[bytes]:
+        """A file's bytes, piece by piece."""
+        with self._store.open_input_file(self._resolve(path)) as source:
+            yield from iter(partial(source.read, _CHUNK_BYTES), b"")
+
     def write(self, path: str, content: bytes | Iterable[bytes]) -> int:
         """Write a file, at once or piece by piece, so that it appears whole or not at all. Returns its size."""
-        unfinished = f"{_UNFINISHED}/{uuid.uuid4().hex}"
-        with self._store.open_output_stream(self._with_parents(unfinished), buffer_size=1 << 16) as sink:
-            sink.writelines([content] if isinstance(content, bytes) else content)
-            size = sink.tell()
+        unfinished, size = self.write_unfinished(content)
         self.move(unfinished, path)
         return size
 
+    def write_unfinished(self, content: bytes | Iterable[bytes]) -> tuple[str, int]:
+        """Write a file under a new name that no reader looks at. Returns its path and size."""
+        path = f"{UNFINISHED}/{uuid.uuid4().hex}"
+        with self._store.open_output_stream(self._with_parents(path), buffer_size=1 << 16) as sink:
+            sink.writelines([content] if isinstance(content, bytes) else content)
+            return path, sink.tell()
+
+    def claim(self, path: str, content: bytes) -> bool:
+        """On a mounted disk, write a file unless its path is taken. Of several who try at once, one succeeds."""
+        own_file = self._resolve(self.write_unfinished(content)[0])
+        try:
+            os.link(own_file, self._with_parents(path))
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(own_file)
+        return True
+
+    def make_folder(self, path: str) -> None:
+        self._store.create_dir(self._resolve(path))
+
+    def empty(self, path: str) -> None:
+        """Overwrite a file with no bytes, and keep no copy."""
+        self._store.open_output_stream(self._resolve(path), compression=None).close()
+
     def move(self, source: str, destination: str) -> None:
         """Rename a file. Object stores do so by completing a copy before they drop the original.
 
@@ -78,22 +126,27 @@ class Folder:
             self.move(destination, f"{_DISPLACED}/{uuid.uuid4().hex}/{destination}")
         self._store.move(self._resolve(source), self._with_parents(destination))
 
-    def _stream_entries(self, path: str, recursive: bool) -> Iterator[Entry]:
-        """List a mounted folder without holding its listing in memory, as PyArrow would."""
-        with os.scandir(self._resolve(path)) as found:
-            for entry in found:
-                with suppress(FileNotFoundError):
-                    yield f"{path}/{entry.name}", None if entry.is_dir() else entry.stat().st_size
-                    if recursive and entry.is_dir():
-                        yield from self._stream_entries(f"{path}/{entry.name}", recursive)
-
     def _resolve(self, path: str) -> str:
-        if not path or "\0" in path or {"", ".", ".."} & set(path.split("/")):
-            raise OSError(f"not a plain relative path: {path!r}")
-        return f"{self._base}/{path}"
+        if not path or "\0" in path:
+            raise OSError(f"not a path: {path!r}")
+        return f"{self._base}/{_with_parts(path, _STAND_INS)}"
 
     def _with_parents(self, path: str) -> str:
         resolved = self._resolve(path)
         if self._store.type_name not in _STORES_WITHOUT_FOLDERS:
             self._store.create_dir(posixpath.dirname(resolved))
         return resolved
+
+
+def _with_parts(path: str, replacements: dict[str, str]) -> str:
+    return "/".join(replacements.get(part, part) for part in path.split("/"))
+
+
+def _scan_folder(place: str, recursive: bool, measure: bool) -> Iterator[Entry]:
+    """List a mounted folder without holding its listing in memory, as PyArrow would."""
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(place) as found:
+        for entry in found:
+            with suppress(FileNotFoundError):
+                yield entry.path, None if entry.is_dir() else entry.stat().st_size if measure else UNMEASURED
+            if recursive and entry.is_dir():
+                yield from _scan_folder(entry.path, recursive, measure)

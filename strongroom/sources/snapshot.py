@@ -1,4 +1,4 @@
-"""A snapshot: an archive's loads, logs and landing folder, exported as one Parquet table each."""
+"""A snapshot: an archive's loads, logs, folders and requests, exported as one Parquet table each."""
 
 from __future__ import annotations
 
@@ -23,7 +23,9 @@ SNAPSHOT_TABLES = {
     **{log.name: log.columns for log in LOGS},
     "landing_csv_lines": LINES,
     "landing_objects": OBJECTS,
+    "stored_objects": {"path": "string", "size_bytes": "bigint", "stored_at": "timestamp", "content": "binary"},
     "retrieval_requests": REQUESTS,
+    "erasure_requests": {"request_id": "bigint", "requested_at": "timestamp", "customer_id": "string"},
 }
 
 

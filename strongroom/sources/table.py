@@ -3,15 +3,17 @@
 Plain Parquet has no MERGE, UPDATE or DELETE, and overwriting a folder in place loses it if the job
 stops. So Spark writes every change into a new subfolder, and a small version file, written last,
 names the files that make up the table from then on. A change rewrites only the files that hold
-affected rows. Nothing is deleted: ``superseded_files`` lists what an operator may expire.
+affected rows. Nothing is deleted: ``plans.expiry`` lists what an operator may expire.
 
-A table has one writer at a time and any number of readers.
+Only one writer can create a version. The loser tries the next one, unless it has rewritten files
+that are no longer part of the table.
 """
 
 from __future__ import annotations
 
 import json
 import operator
+import time
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
@@ -22,9 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.errors import ConcurrentWriteError
+from strongroom.operators.joins import union_all
 from strongroom.schema import TableSpec, ddl
 from strongroom.session import cached
-from strongroom.sources.folder import Folder
+from strongroom.sources.files import create_once, shared_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 Marks = Mapping[str, int]
@@ -32,6 +35,9 @@ Marks = Mapping[str, int]
 _DATA, _VERSIONS = "data", "versions"
 _WRITE_ID, _FILE = "write_id", "_file"
 
+# Keys are broadcast if they take at most this much room, counting an overhead for each.
+_BROADCAST_BYTES, _KEY_OVERHEAD = 64 << 20, 48
+
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty DataFrame with the given columns, which the optimizer knows to be empty."""
@@ -44,6 +50,8 @@ class _Version:
     number: int = 0
     files: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    committed_at: float = 0
 
 
 class Table:
@@ -56,10 +64,20 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self.folder = Folder(location)
+        self.folder = shared_folder(spark, location)
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.folder.exists(_version_path(1))
+
+    def version(self) -> int:
+        """The newest version's number, or 0. There are no gaps, so doubling and halving needs no listing."""
+        step = 1
+        while self.folder.exists(_version_path(step)):
+            step *= 2
+        newest = 0
+        while step := step // 2:
+            newest += step * self.folder.exists(_version_path(newest + step))
+        return newest
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -70,6 +88,10 @@ class Table:
         """The latest value of every mark that a write has carried."""
         return self._current().marks
 
+    def mark(self, marks: Marks) -> None:
+        """Store marks without changing a row."""
+        self._publish([], [], marks)
+
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows as stored now; later writes don't change what the result holds.
 
@@ -99,26 +121,22 @@ class Table:
         rows = revised(self._scan(files).select(*self.spec.columns))
         self._publish(self._write(rows), files, marks)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace stored rows whole by the ``rows`` with their key, and insert the others."""
+    def upsert(self, rows: DataFrame, combine: Transform | None = None, marks: Marks | None = None) -> None:
+        """Replace stored rows whole by the ``rows`` with their key, and insert the others.
+
+        If ``combine`` is given, it makes the new rows from ``rows`` and the stored rows with their keys.
+        """
         with cached(rows.select(*self.spec.columns)) as incoming:
-            self.replace_keys(incoming, incoming)
+            self._replace(incoming, lambda old: combine(old.unionByName(incoming)) if combine else incoming, marks)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame | None = None, marks: Marks | None = None) -> None:
         """Remove the rows whose key is among ``keys`` and add ``rows``, in one step."""
-        key = list(self.spec.key)
-        keys = keys.select(*key)
-        self.revise(
-            lambda stored: stored.join(keys, key, "left_semi"),
-            lambda stored: self._plus(stored.join(keys, key, "left_anti"), rows),
-        )
+        self._replace(keys, lambda _: rows, marks)
 
     def replace_where(self, condition: Column, rows: DataFrame | None = None) -> None:
         """Remove the rows for which ``condition`` is true and add ``rows``, in one step."""
-        self.revise(
-            lambda stored: stored.where(condition),
-            lambda stored: self._plus(stored.where(~condition.eqNullSafe(True)), rows),
-        )
+        files = self._files_holding(lambda stored: stored.where(condition))
+        self._publish(self._write(rows, self._scan(files).where(~condition.eqNullSafe(True))), files, None)
 
     def compact(self, small_file_bytes: int = 16 << 20) -> None:
         """Merge the small files that appends and streams leave, in partitions that have several."""
@@ -130,20 +148,39 @@ class Table:
         if crowded := [path for paths in small.values() if len(paths) > 1 for path in paths]:
             self._publish(self._write(self._scan(crowded)), crowded, None)
 
-    def superseded_files(self) -> list[str]:
-        """Data files that are no longer, or never became, part of the table.
-
-        They can be expired once no job is running, since a running one may still read or write them.
+    def file_history(self) -> DataFrame:
+        """The ``path`` of every file that a version has named, and when it was ``superseded_at``, if it was."""
+        layout = "number bigint, files array<string>, replaced array<string>, committed_at double"
+        reader, newest = self.spark.read.schema(layout).option("mode", "FAILFAST"), self.version()
+        versions = reader.json(f"{self.folder.uri}/{_VERSIONS}").where(F.col("number") <= newest)
+        superseded_at = F.timestamp_seconds("committed_at").alias("superseded_at")
+        in_use = reader.json(f"{self.folder.uri}/{_version_path(newest)}").select(F.explode("files").alias("path"))
+        return versions.select(F.explode("replaced").alias("path"), superseded_at).unionByName(in_use, True)
+
+    def superseded_rows(self) -> DataFrame:
+        """The rows of the files that are no longer, or never became, part of the table, each with its ``file``."""
+        unused = {path for path in self._file_sizes(_DATA) if "/_" not in path}.difference(self._current().files)
+        return self._located(unused).withColumnRenamed(_FILE, "file")
+
+    def _replace(self, keys: DataFrame, added: Callable[[DataFrame], DataFrame | None], marks: Marks | None) -> None:
+        """Replace the rows with one of the ``keys`` by what ``added`` makes of them.
+
+        The other rows of their files are in order already. They are copied without a shuffle, or, if
+        there are too many keys to broadcast, gathered by file again after the join.
         """
-        unused = self._file_sizes(_DATA).keys() - self._current().files if self.exists() else ()
-        return sorted(f"{self.folder.uri}/{path}" for path in unused)
+        key = list(self.spec.key)
+        keys = keys.select(*key)
+        room = keys.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _KEY_OVERHEAD)).first()[0] or 0
+        keys = F.broadcast(keys) if room <= _BROADCAST_BYTES else keys
+        files = self._files_holding(lambda stored: stored.join(keys, key, "left_semi")) if room else []
+        survivors = self._located(files).join(keys, key, "left_anti")
+        survivors = survivors if room <= _BROADCAST_BYTES else survivors.repartition(_FILE)
+        matched = self._scan(files).join(keys, key, "left_semi").select(*self.spec.columns)
+        self._publish(self._write(added(matched), survivors), files, marks)
 
     def _file_sizes(self, top: str) -> dict[str, int]:
         return {path: size for path, size in self.folder.entries(top, recursive=True) if path.endswith(".parquet")}
 
-    def _plus(self, kept: DataFrame, added: DataFrame | None) -> DataFrame:
-        return kept if added is None else kept.unionByName(added.select(*self.spec.columns))
-
     def _scan(self, files: Collection[str]) -> DataFrame:
         columns = {**self.spec.columns, _WRITE_ID: "string"}
         if layout := self.spec.partitioning:
@@ -153,42 +190,63 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.folder.uri}/{_DATA}")
         return reader.parquet(*(f"{self.folder.uri}/{path}" for path in files))
 
+    def _located(self, files: Collection[str]) -> DataFrame:
+        origin = F.col("_metadata.file_path") if files else F.lit("")
+        return self._scan(files).select(*self.spec.columns, origin.alias(_FILE))
+
     def _files_holding(self, affected: Transform) -> list[str]:
         files = self._current().files
         if not files:
             return []
-        located = self._scan(files).select(*self.spec.columns, F.col("_metadata.file_path").alias(_FILE))
         relative = F.substring_index(_FILE, "/", -len(files[0].split("/")))
-        return [row[0] for row in affected(located).select(_FILE).distinct().select(relative).collect()]
+        return [row[0] for row in affected(self._located(files)).select(_FILE).distinct().select(relative).collect()]
+
+    def _sort_order(self) -> list[str]:
+        layout = self.spec.partitioning
+        return [*([layout.column] if layout else []), *self.spec.clustering]
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
+        layout = self.spec.partitioning
+        return rows.withColumn(layout.column, layout.derive(F.col(layout.source))) if layout else rows
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows evenly over tasks, with close clustering values in the same files."""
-        spec, order = self.spec, list(self.spec.clustering)
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        if layout := spec.partitioning:
-            rows = rows.withColumn(layout.column, layout.derive(F.col(layout.source)))
-            order.insert(0, layout.column)
-        if not spec.clustering:
-            return rows.hint("rebalance", *order)
+        if not self.spec.clustering:
+            return self._shaped(rows).hint("rebalance", *self._sort_order())
         # The trailing hash lets a range boundary fall inside the rows of one hot clustering value.
-        spreader = F.xxhash64(*(spec.key or spec.columns))
-        return rows.repartitionByRange(*order, spreader).sortWithinPartitions(*order)
-
-    def _write(self, rows: DataFrame) -> list[str]:
+        spreader = F.xxhash64(*(self.spec.key or self.spec.columns))
+        return self._shaped(rows).repartitionByRange(*self._sort_order(), spreader)
+
+    def _write(self, rows: DataFrame | None, arranged: DataFrame | None = None) -> list[str]:
+        """Write new files of ``rows``, and of rows that are ``arranged`` among tasks already."""
+        parts = [self._arrange(rows)] if rows is not None else []
+        parts += [self._shaped(arranged)] if arranged is not None else []
+        both, layout = union_all(parts), self.spec.partitioning
+        if self.spec.clustering:
+            both = both.sortWithinPartitions(*self._sort_order())
         target = f"{_DATA}/{_WRITE_ID}={uuid.uuid4().hex}"
-        layout = self.spec.partitioning
-        self._arrange(rows).write.parquet(f"{self.folder.uri}/{target}", partitionBy=layout and layout.column)
+        both.write.parquet(f"{self.folder.uri}/{target}", partitionBy=layout and layout.column)
         # What a lost task attempt left under Spark's _temporary folder is no part of the write.
         return [path for path in self._file_sizes(target) if "/_" not in path]
 
     def _current(self) -> _Version:
-        versions = [path for path, _ in self.folder.entries(_VERSIONS) if path.endswith(".json")]
-        return _Version(**json.loads(self.folder.read(max(versions)))) if versions else _Version()
+        number = self.version()
+        return _Version(**json.loads(self.folder.read(_version_path(number)))) if number else _Version()
 
     def _publish(self, added: list[str], replaced: list[str], marks: Marks | None) -> None:
-        current = self._current()
-        if not set(replaced) <= set(current.files):
-            raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer; run the job again")
-        files = sorted(set(current.files).difference(replaced).union(added))
-        version = _Version(current.number + 1, files, {**current.marks, **(marks or {})})
-        self.folder.write(f"{_VERSIONS}/{version.number:012d}.json", json.dumps(asdict(version)).encode())
+        while True:
+            current = self._current()
+            if not set(replaced) <= set(current.files):
+                raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer; run the job again")
+            files = sorted(set(current.files).difference(replaced).union(added))
+            version = _Version(current.number + 1, files, {**current.marks, **(marks or {})}, replaced, time.time())
+            path = _version_path(version.number)
+            if create_once(self.spark, self.folder, path, json.dumps(asdict(version)).encode()):
+                return
+            if not self.folder.exists(path):
+                raise OSError(f"cannot write {self.folder.uri}/{path}")
+
+
+def _version_path(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"

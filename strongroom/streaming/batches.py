@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.schema import TableSpec
-from strongroom.session import cached
 from strongroom.sources.archive import Archive
 from strongroom.sources.table import Table, Transform
 
@@ -37,16 +36,11 @@ class Batch:
 
     def fold(self, spec: TableSpec, rows: DataFrame, combine: Transform) -> None:
         """Fold ``rows`` into a table. ``combine`` reduces any rows of the table's shape to one per key."""
-        table, key = self.archive.table(spec), list(spec.key)
+        table = self.archive.table(spec)
         if not table.exists():
             self.append(spec, combine(rows))
         elif not self._has_reached(table):
-            with cached(combine(rows)) as incoming:
-                table.revise(
-                    lambda stored: stored.join(incoming, key, "left_semi"),
-                    lambda stored: combine(stored.unionByName(incoming)),
-                    {self.name: self.number},
-                )
+            table.upsert(combine(rows), combine, {self.name: self.number})
 
     def _has_reached(self, table: Table) -> bool:
         return table.marks().get(self.name, -1) >= self.number

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
+from threading import Thread
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,14 @@ from strongroom.run import Run
 from strongroom.schema import ENTITIES, ORDERS, PAYMENTS, Entity, TableSpec, by_month, strings
 from strongroom.session import cached, in_parallel
 from strongroom.sources.archive import Archive
-from strongroom.sources.delivery import numbered_lines, stream_delivery
-from strongroom.streaming.batches import Batch, start_stream
+from strongroom.sources.delivery import copy_unreadable, numbered_lines, stream_delivery
+from strongroom.sources.folder import Folder
+from strongroom.streaming.batches import STREAMS, Batch, start_stream
+
+logger = logging.getLogger(__name__)
+
+# How often a running stream looks for files that Spark's own listing passes over.
+_COPY_INTERVAL_SECONDS = 10
 
 AMOUNT_MISMATCHES = TableSpec(
     "amount_mismatches",
@@ -54,7 +63,20 @@ def load_files(archive: Archive, current_run: Callable[[], Run], every: str | No
         with numbered_lines(text) as lines:
             _load_lines(lines, batch, current_run())
 
-    return start_stream(archive, "load_files", stream_delivery(archive.spark, archive.folder), apply, every)
+    def keep_copying() -> None:
+        while query.isActive:
+            time.sleep(_COPY_INTERVAL_SECONDS)
+            try:
+                copy_unreadable(spark, archive.folder, copies)
+            except OSError:
+                logger.exception("some delivered files could not be copied yet")
+
+    spark, copies = archive.spark, Folder(f"{archive.folder.uri}/{STREAMS}/load_files_copies")
+    copy_unreadable(spark, archive.folder, copies)
+    query = start_stream(archive, "load_files", stream_delivery(spark, archive.folder, copies), apply, every)
+    if every:
+        Thread(target=keep_copying, daemon=True).start()
+    return query
 
 
 def keep_current(archive: Archive, entity: Entity, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -96,8 +118,10 @@ def watch_payments(
 
 
 def _load_lines(lines: DataFrame, batch: Batch, run: Run) -> None:
-    vetted = csv_files.vet_lines(lines)
-    with cached(csv_files.file_verdicts(vetted)) as verdicts:
+    with (
+        cached(csv_files.file_verdicts(csv_files.vet_lines(lines))) as verdicts,
+        cached(csv_files.in_faulty_files(lines, verdicts)) as suspects,
+    ):
         batch.append(FILE_VERDICTS, run.stamp(verdicts, "checked_at"))
         refused = verdicts.where(F.col("verdict") == csv_files.MALFORMED)
 
@@ -105,5 +129,5 @@ def _load_lines(lines: DataFrame, batch: Batch, run: Run) -> None:
             records = csv_files.parse_records(entity, lines, refused)
             batch.append(entity.raw_table, records.withColumn("ingest_date", F.lit(run.run_date)))
 
-        report = partial(batch.append, BAD_LINES, run.stamp(csv_files.bad_lines(vetted), "checked_at"))
+        report = partial(batch.append, BAD_LINES, run.stamp(csv_files.bad_lines(suspects), "checked_at"))
         in_parallel(lines.sparkSession, [report, *(partial(load, entity) for entity in ENTITIES)])

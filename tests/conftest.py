@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from strongroom import Archive, build_session
+from strongroom.schema import ORDERS, PDF_MANIFEST
+from strongroom.sources.table import Table
+from tests.support.jobs import DOCUMENTS, EARLY, GOOD, WRONG, Crash, land, merge
 from tests.support.rows import connect
 from tests.support.snapshots import write_awkward_snapshot, write_snapshot
 
@@ -76,3 +79,31 @@ def awkward_db(awkward_folder):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """Run a job so that it dies when its write to one table is done but has not yet taken effect."""
+
+    def run(spec, job, *arguments):
+        publish = Table._publish
+
+        def dying(table, added, replaced, marks):
+            if (table.spec.zone, table.spec.name) == (spec.zone, spec.name) and (added or replaced):
+                raise Crash
+            publish(table, added, replaced, marks)
+
+        with monkeypatch.context() as patched, pytest.raises(Crash):
+            patched.setattr(Table, "_publish", dying)
+            job(*arguments)
+
+    return run
+
+
+@pytest.fixture
+def landed(archive):
+    """An archive with two orders, three announced documents and those documents in landing."""
+    merge(archive, ORDERS, ["O1"], ["O2"])
+    merge(archive, PDF_MANIFEST, [GOOD, "O1"], [WRONG, "O2"], [EARLY, "O3"])
+    land(archive, DOCUMENTS)
+    return archive

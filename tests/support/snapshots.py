@@ -98,6 +98,8 @@ def awkward_tables(chance):
     outcomes = ["SUCCESS", "SUCCESS", "FAILED", "UPSTREAM_FAILED", "NO_OP", "SKIPPED", "failed"]
     bounds = [None, None, date(2023, 7, 1), date(2024, 5, 2), date(2024, 5, 9)]
     requests = draw(80, TIMES, ORDER_LINKS, [None, "C0", "C1", "C2", ""], bounds, bounds)
+    stored = [found for found in _objects(random.Random(0)) if found[0].startswith("landing/")]
+    erased = [None, "C1", "C1", " C2", "C3", "c4", "C40"]
     return {
         **tables,
         "landing_csv_lines": _delivery(chance, {name: draw(20, *columns) for name, columns in pools.items()}),
@@ -108,6 +110,11 @@ def awkward_tables(chance):
             90, runs, ["job", ""], [None, "", "step"], outcomes, [None, *TIMES], [None, *TIMES], LOAD_DAYS
         ),
         "retrieval_requests": [(-number, *request) for number, request in enumerate(requests, start=1)],
+        "stored_objects": [
+            *((path.replace("landing/", "quarantine/"), *listed, content or b"") for path, *listed, content in stored),
+            ("archive/pdfs/x.pdf", 0, TIMES[0], b""),
+        ],
+        "erasure_requests": [(-number, TIMES[0], account) for number, account in enumerate(erased, start=1)],
     }
 
 
@@ -145,4 +152,5 @@ def _objects(chance):
     paths = [f"landing/pdfs/{name}" for name in NAMES]
     paths += [f"landing/pdfs/{folder}/{name}" for folder in ("a b", "z/y") for name in chance.sample(NAMES, 8)]
     paths += ["landing/pdfs/a.PDF", "landing/pdfs/a.pdf.gz", "landing/pdfs.pdf", "landing/inbox/a.pdf", "inbox/a.pdf"]
-    return [(path, 1, chance.choice(TIMES), content(path.rsplit("/", 1)[1])) for path in paths]
+    objects = [(path, 1, chance.choice(TIMES), content(path.rsplit("/", 1)[1])) for path in paths]
+    return [*objects, ("landing/pdfs/z/", 0, TIMES[0], b""), ("landing/pdfs//x.pdf", 1, TIMES[0], b"x")]

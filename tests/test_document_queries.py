@@ -1,15 +1,16 @@
 """The queries that read PDFs, against a model that handles one file at a time."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from strongroom.queries import documents, jobs, retrieval, streams, values
+from strongroom.queries import documents, jobs, retrieval, storage, streams, values
 from strongroom.queries.rehearsal import DEFAULT_RUN
-from tests.support.brute_force import DocumentModel, groups_of, name_of, name_parts, sha256, word_after
+from tests.support.brute_force import DocumentModel, groups_of, name_of, name_parts, read_simple_pdf, sha256, word_after
 from tests.support.rows import assert_rows, rows_of, select
 
 
@@ -203,3 +204,61 @@ def test_weekly_cycle_census(spark, awkward_folder, awkward_db, merged_model):
     starts = select(awkward_db, "SELECT started_at FROM audit_log")
     census["audit_log", "all"] = 3 + sum(start is None or start >= datetime(2024, 4, 2) for start, in starts)
     assert_rows(jobs.job_weekly_chain(spark, awkward_folder), [(*key, total) for key, total in census.items() if total])
+
+
+def reason_by_hand(content):
+    for applies, reason in [
+        (lambda: content is None, "FETCH_ERROR"),
+        (lambda: not content, "EMPTY"),
+        (lambda: not content.startswith(b"%PDF-"), "NOT_PDF"),
+        (lambda: not content.rstrip().endswith(b"%%EOF"), "TRUNCATED"),
+        (lambda: b"/Encrypt" in content, "UNSUPPORTED"),
+    ]:
+        if applies():
+            return reason
+    try:
+        return None if read_simple_pdf(content)[1] else "NO_TEXT"
+    except zlib.error:
+        return "CORRUPT"
+
+
+def stored_pdfs(database):
+    rows = select(database, "SELECT path, content FROM stored_objects")
+    return {path: content for path, content in rows if re.fullmatch(r"(?s)(archive|quarantine)/pdfs/.*\.pdf", path)}
+
+
+def test_reasons_for_pages_without_text(spark, sample_folder, sample_db):
+    model = DocumentModel(sample_db)
+    contents = {**{path: model.objects[path] for path in model.landed}, **stored_pdfs(sample_db)}
+    valid = {found.path for found in model.verdicts() if found.status == "VALID"}
+    valid |= {path for path, in select(sample_db, "SELECT archive_path FROM stored_documents")}
+    expected = [(path, reason, path in valid) for path in contents if (reason := reason_by_hand(contents[path]))]
+    assert len({reason for _, reason, _ in expected}) == 7
+    assert_rows(documents.pdf_read_errors(spark, sample_folder).drop("detail"), expected)
+
+
+def test_each_run_reports_what_it_found_and_did(spark, awkward_folder, awkward_db):
+    model, expected = DocumentModel(awkward_db), []
+    for run_id in ("run-1", "run-2"):
+        outcomes = model.outcomes()
+        valid = [found for found in outcomes if found.status == "VALID"]
+        by_status = (sum(found.status == status for found in outcomes) for status in ("INVALID", "ORPHAN", "FAILED"))
+        unreadable = sum(model.pages[found.path][0] is None for found in valid)
+        at_start = len(model.landed), len(model.archived), len(outcomes)
+        expected.append((run_id, "SUCCESS", *at_start, len(outcomes), len(valid), *by_status, unreadable))
+        model.archived |= {found.name for found in valid}
+        model.landed = sorted(set(model.landed) - {found.path for found in outcomes if found.destination})
+    assert_rows(jobs.pdf_run_report(spark, awkward_folder), expected)
+
+
+def test_the_repaired_index(spark, awkward_folder, awkward_db):
+    model, index = DocumentModel(awkward_db), select(awkward_db, "FROM pdf_index")
+    present = {None, *(path for path, in select(awkward_db, "SELECT path FROM stored_objects"))}
+    expected = [row if row[2] in present else (*row[:2], None, *row[3:6], "FAILED", *row[7:]) for row in index]
+    model.objects = stored_pdfs(awkward_db)
+    for path in model.objects.keys() - {row[2] for row in index}:
+        content = model.objects[path]
+        model.pages[path] = (None, None) if reason_by_hand(content) else read_simple_pdf(content)
+        _, name, order_id, digits, status, *_ = model.judge(path)
+        expected.append((name, order_id, path, "INVOICE", digits, None, status, "run-1", DEFAULT_RUN.clock))
+    assert_rows(storage.job_repair_index(spark, awkward_folder), expected)

@@ -1,6 +1,7 @@
 """Files on the executors, and CSV deliveries as lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from strongroom.schema import strings
 from strongroom.sources import files
@@ -77,3 +78,35 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, archiv
             rdd.unpersist(True)
         with_settings({"spark.sql.files.maxPartitionBytes": "1000"})
         assert_rows(numbered.where("line_no > 0"), lines)
+
+
+def test_keys_that_are_no_file_names_are_stored_and_listed_like_others(spark, archive):
+    contents = {"in/marker/": b"", "in/marker/a": b"1", "in//b.pdf": b"12", "in/../c": b"123"}
+    for path, content in contents.items():
+        archive.folder.write(path, content)
+    listing = files.read_files(files.list_files(spark, archive.folder, ["in"]), archive.folder)
+    assert_rows(listing.select("path", "content"), contents.items())
+
+
+def test_one_flat_folder_and_one_large_file_are_each_spread_over_tasks(spark, archive):
+    for number in range(60):
+        archive.folder.write(f"flat/{number}", b"1")
+    listed = files.list_files(spark, archive.folder, ["flat"])
+    inventory = frame(spark, strings("path"), [(f"flat/{number}",) for number in range(70)]).coalesce(1)
+    for found in (listed, files.existing_files(inventory, archive.folder)):
+        sizes, tasks = zip(*rows_of(found, "size_bytes", F.spark_partition_id()))
+        assert sizes == (1,) * 60
+        assert len(set(tasks)) > 3
+
+    lines = [("landing/csv/orders/_big.csv", number, f"line {number}") for number in range(1, 30_000, 7)]
+    write_delivery(frame(spark, LINES, lines), archive.folder, pieces_per_part=2)
+    assert len(files_under(archive, "landing")) == 8
+    with read_delivery(spark, archive.folder) as numbered:
+        assert_rows(numbered.where("line != ''"), lines)
+
+
+def test_a_file_is_created_only_once(spark, archive):
+    assert files.create_once(spark, archive.folder, "once/a", b"first")
+    if archive.folder.is_local:
+        assert not files.create_once(spark, archive.folder, "once/a", b"second")
+    assert archive.folder.read("once/a") == b"first"

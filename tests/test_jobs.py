@@ -1,109 +1,46 @@
 """The batch jobs on a small archive on disk, undisturbed and stopped halfway. All data is made up."""
 
 from dataclasses import replace
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from strongroom import Archive, Run, cli
+from strongroom import Archive, cli, session
 from strongroom.errors import MissingInputError, SettingsError
 from strongroom.operators import quality
 from strongroom.plans import cold_storage
 from strongroom.plans.housekeeping import keep_house, reconcile_orphans
-from strongroom.plans.pdf_archival import archive_documents, relocate_reconciled, requeue_quarantined
+from strongroom.plans.pdf_archival import (
+    archive_documents,
+    plan_moves,
+    planned_moves,
+    relocate_reconciled,
+    requeue_quarantined,
+)
 from strongroom.plans.stored_files import audit_files, restore_documents
 from strongroom.plans.structured_load import BAD_LINES, load_delivery, merge_load
 from strongroom.plans.weekly import run_week
-from strongroom.schema import (
-    AUDIT_LOG,
-    DQ_FAILURES,
-    DQ_SUMMARY,
-    ORDER_ITEMS,
-    ORDERS,
-    PAYMENTS,
-    PDF_INDEX,
-    PDF_MANIFEST,
-    strings,
+from strongroom.schema import AUDIT_LOG, DQ_FAILURES, DQ_SUMMARY, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_INDEX, strings
+from tests.support.jobs import (
+    DELIVERY,
+    DOCUMENTS,
+    EARLY,
+    FAILURES,
+    GOOD,
+    GOOD_PATH,
+    NEXT_RUN,
+    OUTCOMES,
+    RUN,
+    WRONG,
+    attempts,
+    deliver,
+    indexed,
+    land,
+    merge,
 )
-from strongroom.sources.table import Table
 from tests.support.pdfs import invoice
 from tests.support.rows import assert_rows, files_under, frame, local_root, rows_of
 
-RUN = Run("week 26", date(2024, 6, 30), datetime(2024, 7, 1, tzinfo=timezone.utc))
-NEXT_RUN = Run("week 27", date(2024, 7, 7), datetime(2024, 7, 8, tzinfo=timezone.utc))
-GOOD, WRONG, EARLY = (f"invoice_{order_id}_20240105.pdf" for order_id in ("O1", "O2", "O3"))
-GOOD_PATH = f"archive/pdfs/2024/01/O1/{GOOD}"
-DOCUMENTS = {GOOD: invoice("O1"), f"sub/{WRONG}": invoice("O1"), EARLY: invoice("O3")}
-OUTCOMES = [
-    (GOOD, "VALID", GOOD_PATH),
-    (WRONG, "INVALID", f"quarantine/pdfs/{WRONG}"),
-    (EARLY, "ORPHAN", f"quarantine/pdfs/{EARLY}"),
-]
-DELIVERY = {
-    "customers": ["C1,Ann,,,1/1/2024,in"],
-    "orders": ["O1,C1,1/5/2024,placed,10,", "O2,C9,1/5/2024,placed,0,"],
-    "order_items": ['I1,O1,P1,"Mug, blue",2,5'],
-    "payments": ["Y1,O1,1/5/2024,card,10,paid"],
-    "returns": [],
-    "pdf_manifest": [f"{name},{name.split('_')[1]},invoice,1/5/2024" for name in (GOOD, WRONG, EARLY)],
-}
-FAILURES = [("invalid_customer_fk", "O2"), ("orphan_pdf", "O3")]
-
-
-class Crash(Exception):
-    pass
-
-
-def deliver(archive, delivery):
-    for entity, lines in delivery.items():
-        archive.folder.write(f"landing/csv/{entity}/{entity}.csv", "\n".join(["header", *lines]).encode())
-
-
-def land(archive, documents):
-    for name, content in documents.items():
-        archive.folder.write(f"landing/pdfs/{name}", content)
-
-
-def merge(archive, entity, *records):
-    rows = [(*record, *[None] * (len(entity.columns) - len(record)), RUN.run_date) for record in records]
-    merge_load(archive, entity, frame(archive.spark, entity.raw_types, rows), RUN.clock)
-
-
-def attempts(archive):
-    return sorted(rows_of(archive.read(AUDIT_LOG), "job_id", "status"))
-
-
-def indexed(archive):
-    return archive.read(PDF_INDEX).select("file_name", "status", "archive_path")
-
-
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Run a job so that it dies when its write to one table is done but has not yet taken effect."""
-
-    def run(spec, job, *arguments):
-        publish = Table._publish
-
-        def dying(table, added, replaced, marks):
-            if (table.spec.zone, table.spec.name) == (spec.zone, spec.name) and (added or replaced):
-                raise Crash
-            publish(table, added, replaced, marks)
-
-        with monkeypatch.context() as patched, pytest.raises(Crash):
-            patched.setattr(Table, "_publish", dying)
-            job(*arguments)
-
-    return run
-
-
-@pytest.fixture
-def landed(archive):
-    """An archive with two orders, three announced documents and those documents in landing."""
-    merge(archive, ORDERS, ["O1"], ["O2"])
-    merge(archive, PDF_MANIFEST, [GOOD, "O1"], [WRONG, "O2"], [EARLY, "O3"])
-    land(archive, DOCUMENTS)
-    return archive
-
 
 def test_weekly_cycle_from_the_command_line(archive, capsys):
     deliver(archive, DELIVERY)
@@ -136,6 +73,7 @@ def test_retrieval_and_upkeep_from_the_command_line(spark, landed, tmp_path, cap
     assert command("audit-files").count("|OK") == 3
     command("pack")
     assert list(files_under(landed, "bundles").values()) == [DOCUMENTS[GOOD]]
+    assert "RESTORED" in command("restore", "--requests", requests, "--from-bundles")
 
     deliver(landed, DELIVERY)
     command("stream-csv", "--run-id", "s")
@@ -143,7 +81,8 @@ def test_retrieval_and_upkeep_from_the_command_line(spark, landed, tmp_path, cap
     command("move-cold", "--run-date", "2024-06-30", "--active-days", "30")
     command("compact-tables")
     assert landed.read(ORDERS.cold_table).count() == 2
-    assert "/curated/orders/data/" in command("superseded-files")
+    assert "/curated/orders/data/" in command("expirable-files")
+    assert command("plan-lifecycle", "--requests", requests).count("|KEEP") == 3
 
 
 def test_every_report_runs_on_a_new_archive(archive):
@@ -300,3 +239,48 @@ def test_cold_orders_still_count_as_known_and_late_details_follow_them(archive):
     assert_rows(quality.unknown_order_links(archive.records), [])
     cold_storage.move_cold_orders(archive, RUN.run_date)
     assert_rows(cold_storage.tiers(archive).select("record_id", "tier"), [("O1", "COLD"), ("Y1", "COLD")])
+
+
+def test_a_cold_order_that_is_sent_again_is_recalled_with_its_details(archive, capsys):
+    merge(archive, ORDERS, ["O1", "C1", "1/1/2020"], ["O5", "C1", "1/1/2020"])
+    merge(archive, PAYMENTS, ["Y0", "O1"])
+    cold_storage.move_cold_orders(archive, RUN.run_date)
+    deliver(archive, {**DELIVERY, "payments": ["Y5,O5,,,,"]})
+    load_delivery(archive, RUN)
+    expected = [*((key, "ACTIVE") for key in ("O1", "O2", "I1", "Y0")), ("O5", "COLD"), ("Y5", "COLD")]
+    assert_rows(cold_storage.tiers(archive).select("record_id", "tier"), expected)
+    archive.records(ORDERS).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_files_with_any_name_are_loaded_under_their_real_paths(archive):
+    names = ["_late.csv", ".x.csv", "2024-06-30T01:00.csv", "_a=b.csv", "_sub/%5F+.csv", "x._COPYING_"]
+    deliver(archive, {**DELIVERY, "orders": []})
+    for name in names:
+        archive.folder.write(f"landing/csv/orders/{name}", f"header\n{name},,,,,".encode())
+    load_delivery(archive, RUN)
+    loaded = archive.read(ORDERS.raw_table).select("order_id", "path", "line_no")
+    assert_rows(loaded, [(name, f"landing/csv/orders/{name}", 2) for name in names])
+
+
+def test_a_file_that_is_replaced_after_it_was_judged_stays_for_the_next_run(landed):
+    plan_moves(landed, RUN)
+    land(landed, {GOOD: invoice("O2")})
+    archive_documents(landed, RUN)
+    assert_rows(indexed(landed), [(GOOD, "FAILED", None), *OUTCOMES[1:]])
+    assert files_under(landed, "landing", "archive") == {f"landing/pdfs/{GOOD}": invoice("O2")}
+
+    land(landed, {"cut.pdf": invoice("O2")[:-9]})
+    archive_documents(landed, NEXT_RUN)
+    judged = planned_moves(landed, NEXT_RUN.run_id).select("file_name", "cause", "parse_error")
+    assert_rows(judged, [(GOOD, "CONTENT_MISMATCH", None), ("cut.pdf", "NO_MANIFEST", "TRUNCATED")])
+
+
+def test_a_root_without_a_scheme_never_means_each_executors_own_disk(spark, monkeypatch):
+    monkeypatch.setattr(session, "_is_single_machine", lambda _: False)
+    with pytest.raises(SettingsError, match="own disk"):
+        Archive(spark, "/data/archive")
+    assert Archive(spark, "file:///mounted/archive").folder.uri == "file:///mounted/archive"
+    on_hdfs = spark.newSession()
+    on_hdfs.conf.set("fs.defaultFS", "hdfs://cluster/")
+    assert session.qualified(on_hdfs, "/data/archive") == "hdfs://cluster/data/archive"

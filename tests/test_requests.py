@@ -19,7 +19,7 @@ def stored(spark, awkward_folder):
     return archive_from(Snapshot(spark, awkward_folder), ENTITIES, [PDF_INDEX])
 
 
-@pytest.mark.parametrize("filter_ids", [requests.FILTER_IDS, 3], ids=["filtered", "joined"])
+@pytest.mark.parametrize("ranges", [requests.FILTER_RANGES, 2], ids=["narrow", "wide"])
 @pytest.mark.parametrize(
     ("answer", "statement"),
     [
@@ -28,8 +28,8 @@ def stored(spark, awkward_folder):
         (requests.find_orders, "retrieve_customer_orders"),
     ],
 )
-def test_answers_are_whole(spark, stored, awkward_folder, awkward_db, monkeypatch, answer, statement, filter_ids):
-    monkeypatch.setattr(requests, "FILTER_IDS", filter_ids)
+def test_answers_are_whole(spark, stored, awkward_folder, awkward_db, monkeypatch, answer, statement, ranges):
+    monkeypatch.setattr(requests, "FILTER_RANGES", ranges)
     asked = Snapshot(spark, awkward_folder).table("retrieval_requests")
     assert_matches_sql(answer(stored, asked), awkward_db, statements()[statement])
 
@@ -47,3 +47,10 @@ def test_a_few_ids_are_found_without_reading_most_of_a_table(spark, archive):
     found.collect()
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_any_number_of_ids_gives_the_same_kind_of_plan(spark, stored, capsys):
+    for count in (1, 201, 5000):
+        ids = spark.range(count).selectExpr("string(id) AS order_id")
+        requests._narrowing(ids, "order_id")(stored.read(PDF_INDEX)).explain("formatted")
+        assert "GreaterThanOrEqual(order_id" in capsys.readouterr().out

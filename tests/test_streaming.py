@@ -100,8 +100,8 @@ def test_each_landed_file_is_loaded_once(archive, replay_once):
 
     archive.folder.write("landing/csv/returns/a.csv", b"header\nR1,O1,,,\n,O1,,,\n")
     start().awaitTermination()
-    archive.folder.write("landing/csv/returns/b.csv", b"header\r\nR1,O2,,,\r\n")
-    archive.folder.write("landing/csv/returns/c.csv", b"header\nR3,O3,,,\nshort\n")
+    archive.folder.write("landing/csv/returns/_b.csv", b"header\r\nR1,O2,,,\r\n")
+    archive.folder.write("landing/csv/returns/c 01:00.csv", b"header\nR3,O3,,,\nshort\n")
     replay_once(RETURNS.raw_table, start)
     assert_rows(
         archive.read(RETURNS.raw_table).select("return_id", "order_id"), [("R1", "O1"), (None, "O1"), ("R1", "O2")]

@@ -1,18 +1,24 @@
 """Stored tables: layout, updates, and writes that fail."""
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strongroom.errors import ConcurrentWriteError, NullKeyError
+from strongroom.plans.expiry import expirable_files
 from strongroom.plans.structured_load import merge_load
 from strongroom.queries.rehearsal import DEFAULT_RUN, empty_archive
 from strongroom.queries.tables import create_tables
 from strongroom.schema import AMOUNT, DATE, TEXT, Entity, TableSpec, by_month
+from strongroom.sources import table as tables
 from tests.support.rows import assert_rows, frame, rows_of, select
 
 EVENTS = TableSpec("events", {"id": "string", "day": "date", "owner": "string"}, ("id",), by_month("day"), ("owner",))
@@ -28,6 +34,10 @@ def table(spark, archive):
     return events
 
 
+def superseded(archive):
+    return [location for location, *_ in rows_of(expirable_files(archive).where("kind = 'SUPERSEDED'"))]
+
+
 def test_a_new_table_reads_as_empty(archive):
     table = archive.table(EVENTS)
     assert not table.exists()
@@ -53,13 +63,13 @@ def test_creating_tables_leaves_existing_rows_alone(spark, awkward_folder, awkwa
     assert ("dq_summary_weekly", "week_ending", 1, "date", 0) in described
 
 
-def test_an_upsert_moves_a_row_between_partitions_and_rewrites_no_other_file(spark, table):
+def test_an_upsert_moves_a_row_between_partitions_and_rewrites_no_other_file(spark, archive, table):
     before = table.read()
     table.upsert(frame(spark, EVENTS.columns, [("a", MAY, None), ("d", MAY, "z")]))
     assert_rows(table.read(), [("a", MAY, None), *ROWS[1:], ("d", MAY, "z")])
     (replaced,) = set(before.inputFiles()) - set(table.read().inputFiles())
     assert "=2024-01/" in replaced
-    assert [path.rsplit("/", 2)[1:] for path in table.superseded_files()] == [replaced.rsplit("/", 2)[1:]]
+    assert [path.rsplit("/", 2)[1:] for path in superseded(archive)] == [replaced.rsplit("/", 2)[1:]]
     assert_rows(before, ROWS)
 
 
@@ -69,7 +79,7 @@ def test_compaction_merges_files_only_where_a_partition_has_several(spark, archi
         table.compact()
     assert_rows(table.read(), [*ROWS, ("d", MARCH, "z")])
     assert len(table.read().inputFiles()) == 3
-    assert ["=2024-03/" in path for path in archive.superseded_files()] == [True, True]
+    assert ["=2024-03/" in path for path in superseded(archive)] == [True, True]
 
 
 def test_a_null_condition_removes_nothing(table):
@@ -97,6 +107,56 @@ def test_a_rewrite_of_rows_that_changed_meanwhile_is_refused(table):
     assert_rows(table.read(), ROWS[1:])
 
 
+def test_simultaneous_commits_all_survive_and_no_read_lists_the_versions(table, monkeypatch):
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda number: table.mark({str(number): number}), range(100)))
+    monkeypatch.setattr(table.folder, "entries", None)
+    assert (table.version(), len(table.marks())) == (101, 100)
+
+
+def test_an_append_that_loses_its_version_to_another_writer_takes_the_next(spark, table, monkeypatch):
+    create_once, mine, theirs = tables.create_once, ("d", MAY, "me"), ("e", MAY, "them")
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        table.append(frame(spark, EVENTS.columns, [theirs]))
+        return create_once(*arguments)
+
+    monkeypatch.setattr(tables, "create_once", overtaken)
+    table.append(frame(spark, EVENTS.columns, [mine]))
+    assert_rows(table.read(), [*ROWS, mine, theirs])
+
+
+def shuffled_rows(spark, action):
+    def by_stage():
+        context = spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return [context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return sum(by_stage())
+
+
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_a_small_upsert_shuffles_no_survivor_and_any_upsert_keeps_the_order(spark, archive, monkeypatch, can_broadcast):
+    if not can_broadcast:
+        monkeypatch.setattr(tables, "_BROADCAST_BYTES", 0)
+    table = archive.table(EVENTS)
+    rows = spark.range(20_000).selectExpr("string(id) AS id", "DATE '2024-05-05' AS day", "md5(string(id)) AS owner")
+    table.append(rows)
+    revised = rows.where("id % 20 = 0").withColumn("owner", F.upper("owner"))
+    assert (shuffled_rows(spark, lambda: table.upsert(revised)) < 1100) == can_broadcast
+    assert table.read().count() == table.read().exceptAll(revised).count() + 1000 == 20_000
+    for file in table.read().inputFiles():
+        owners = pq.ParquetFile(unquote(file.removeprefix("file://"))).read(["owner"])["owner"].to_pylist()
+        assert owners == sorted(owners)
+
+
 def test_a_read_for_some_days_opens_no_other_partition(table, tmp_path):
     assert_rows(table.read(first_day=date(2024, 1, 6)), ROWS[1:2])
     assert_rows(table.read(last_day=JANUARY), ROWS[:1])
