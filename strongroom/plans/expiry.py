@@ -19,7 +19,7 @@ from strongroom.sources.table import no_rows
 GRACE = timedelta(days=7)
 
 _REPORT = {"location": "string", "kind": "string", "size_bytes": "bigint", "superseded_at": "timestamp"}
-_SESSION_FOLDER = re.compile(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z")
+_SESSION_FOLDER = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 def expirable_files(archive: Archive, grace: timedelta = GRACE) -> DataFrame:
@@ -57,12 +57,12 @@ def _unused_in_archive(archive: Archive) -> DataFrame:
 
 def _other_sessions_scratch(archive: Archive) -> DataFrame:
     """Spark gives each session a folder of its own in the shared one. It is superseded with its last write."""
-    above, shared, own = checkpoint_folder(archive.spark).rsplit("/", 2)
-    folder = files.shared_folder(archive.spark, f"{above}/")
-    sessions = [path for path, _ in folder.entries(shared) if _SESSION_FOLDER.search(path) and not path.endswith(own)]
+    shared, _, own = checkpoint_folder(archive.spark).rpartition("/")
+    folder = files.shared_folder(archive.spark, shared)
+    sessions = [name for name, _ in folder.entries() if _SESSION_FOLDER.fullmatch(name) and name != own]
     if not sessions:
         return no_rows(archive.spark, _REPORT)
-    scratch = _described(archive, folder, sessions).withColumn("session", F.substring_index("path", "/", 2))
+    scratch = _described(archive, folder, sessions).withColumn("session", F.substring_index("path", "/", 1))
     last_writes = scratch.groupBy("session").agg(F.max("modified_at").alias("superseded_at"))
     return lookup(scratch, last_writes, "session").withColumn("kind", F.lit("SCRATCH"))
 

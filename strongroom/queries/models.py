@@ -74,9 +74,8 @@ def _saved_or_fitted(
     location: str | None, load: Callable[[str], Model], fit: Callable[[DataFrame], Model], examples: DataFrame
 ) -> Model:
     spark = examples.sparkSession
-    location = qualified(spark, location or scratch_folder(spark, "model")).rstrip("/")
-    parent, _, name = location.rpartition("/")
-    if Folder(f"{parent}/").exists(name):
+    location = qualified(spark, location or scratch_folder(spark, "model"))
+    if any(Folder(location).entries()):
         return load(location)
     if (model := fit(examples)) is not None:
         model.save(location)

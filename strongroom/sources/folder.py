@@ -60,15 +60,16 @@ class Folder:
             raise FileNotFoundError(f"no such file: {path!r}")
         return info
 
-    def entries(self, path: str, recursive: bool = False, measure: bool = True) -> Iterator[Entry]:
+    def entries(self, path: str = "", recursive: bool = False, measure: bool = True) -> Iterator[Entry]:
         """The path and size of everything in a folder, which need not exist. Subfolders have no size.
 
         On a mounted disk every size costs a request of its own, which is saved without ``measure``.
         """
+        top = self._resolve(path) if path else self._base
         if self.is_local:
-            found = _scan_folder(self._resolve(path), recursive, measure)
+            found = _scan_folder(top, recursive, measure)
         else:
-            selector = fs.FileSelector(self._resolve(path), allow_not_found=True, recursive=recursive)
+            selector = fs.FileSelector(top, allow_not_found=True, recursive=recursive)
             found = ((entry.path, entry.size) for entry in self._store.get_file_info(selector))
         return ((_with_parts(place[len(self._base) + 1 :], _STOOD_FOR), size) for place, size in found)
 

@@ -86,10 +86,11 @@ def test_distinct_failing_records(spark, sample_folder, sample_db, awkward_folde
         assert estimates == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact]
 
 
-def test_every_document_type_is_learned_however_many_there_are(spark):
+def test_every_document_type_is_learned_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(document_types, "_WEIGHTS", 1 << 16)
     headings = [f"Type{chr(97 + number // 26)}{chr(97 + number % 26)}" for number in range(105)]
     pages = frame(spark, strings("label", "page_text"), [(word, f"{word} {word.upper()} of") for word in headings * 3])
-    predicted = document_types.predict(document_types.fit(pages), pages)
+    predicted = document_types.predict(document_types.fit(pages.coalesce(1)), pages)
     assert_rows(predicted.select("label", "predicted"), [(word, word) for word in headings * 3])
 
 
@@ -103,6 +104,8 @@ def test_document_types_on_held_out_uploads(spark, sample_folder, tmp_path):
     assert all((label is None) == (split == "unlabelled") for _, label, split, _, _ in rows)
 
     page = frame(spark, strings("page_text"), [("CREDIT NOTE Issued for goods sent back",)])
+    untrained = models.learn_document_type(spark, sample_folder, held_out_days=99, model_folder=str(tmp_path / "model"))
+    assert_rows(untrained.select("path", "predicted"), [(row[0], row[3]) for row in rows])
     assert document_types.predict(PipelineModel.load(str(tmp_path / "model")), page).first().predicted == "CREDIT_NOTE"
 
 
