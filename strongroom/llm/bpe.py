@@ -38,7 +38,11 @@ _LONG_MATCH = 32
 
 
 def encode(
-    documents: DataFrame, ranks_file: str | Path, leaf_size: int = 2048, span_chars: int = 1 << 18
+    documents: DataFrame,
+    ranks_file: str | Path,
+    leaf_size: int = 2048,
+    span_chars: int = 1 << 18,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, without special tokens.
 
@@ -46,18 +50,25 @@ def encode(
     is first cut into spans for different tasks, and the top of its tree is joined after a shuffle.
     Neither size changes any id. A null or empty text has no ids. Rows with a null or repeated id are
     encoded like any other, and a row that comes twice is returned twice.
+
+    With ``round_trip`` the result is that of ``decode`` on these ids, without a second Python worker per task.
     """
     codec = _codec(documents, ranks_file, leaf_size)
+    results = "ids binary, decoded binary" if round_trip else "ids binary"
+
+    def finished(roots: list[Encoding]) -> Columns:
+        ids = list(map(codec().ids, roots))
+        return [ids, codec().decode(ids)] if round_trip else [ids]
 
     def whole(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], list(map(codec().ids, codec().encode(batch["text"].to_pylist())))
+        return batch["doc_id"], *finished(codec().encode(batch["text"].to_pylist()))
 
     def lower_levels(batch: pa.RecordBatch) -> Columns:
         return batch["row_key"], batch["copies"], batch["start"], *_stored(codec().encode(batch["span"].to_pylist()))
 
     def upper_levels(batch: pa.RecordBatch) -> Columns:
         trees = [[_restored(span) for span in spans] for spans in batch["spans"].to_pylist()]
-        return batch["doc_id"], batch["copies"], list(map(codec().ids, reduce_trees(trees, codec().join)))
+        return batch["doc_id"], batch["copies"], *finished(reduce_trees(trees, codec().join))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         texts = zip(batch["row_key"].to_pylist(), batch["text"].to_pylist())
@@ -71,11 +82,10 @@ def encode(
     encoded = f"{corpus.ROW_KEY}, copies int, start bigint, ids array<binary>, texts array<string>"
     trees = map_batches(spans, lower_levels, encoded).groupBy("row_key", "copies")
     trees = trees.agg(F.sort_array(F.collect_list(F.struct("start", "ids", "texts"))).alias("spans"))
-    roots = map_batches(
-        trees.select("row_key.doc_id", "copies", "spans"), upper_levels, "doc_id bigint, copies int, ids binary"
-    )
-    repeated = roots.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"), "ids")
-    return map_batches(texts.where(~is_long), whole, "doc_id bigint, ids binary").unionByName(repeated)
+    trees = trees.select("row_key.doc_id", "copies", "spans")
+    roots = map_batches(trees, upper_levels, f"doc_id bigint, copies int, {results}")
+    repeated = roots.withColumn("doc_id", F.explode(F.array_repeat("doc_id", "copies"))).drop("copies")
+    return map_batches(texts.where(~is_long), whole, f"doc_id bigint, {results}").unionByName(repeated)
 
 
 def decode(encoded: DataFrame, ranks_file: str | Path, leaf_size: int = 2048) -> DataFrame:

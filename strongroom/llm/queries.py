@@ -35,7 +35,7 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of its ids and of what they decode to."""
     ranks = vocabulary_file("byte_bpe_50k.tiktoken")
-    return bpe.decode(bpe.encode(read_table(spark, folder), ranks), ranks).select(
+    return bpe.encode(read_table(spark, folder), ranks, round_trip=True).select(
         "doc_id",
         _token_count(),
         F.sha2("ids", 256).alias("ids_sha256"),

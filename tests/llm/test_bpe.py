@@ -62,12 +62,13 @@ def test_an_id_outside_the_vocabulary_is_refused():
         codec(7).decode([np.array([60_000], ID).tobytes()])
 
 
-def test_every_row_round_trips_also_when_its_tree_spans_tasks(spark):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_every_row_round_trips_also_when_its_tree_spans_tasks(spark, at_once):
     texts = [*ODD_TEXTS, *LONG_MATCHES, prose(3, 40_000)]
     long = prose(4, 900)
     rows = [*enumerate(texts), (None, long), (None, "short"), (50, long), (50, long), (50, long[::-1]), (4, "one")]
-    encoded = bpe.encode(documents(spark, rows), vocabulary_file(RANKS), leaf_size=64, span_chars=1000)
-    found = bpe.decode(encoded, vocabulary_file(RANKS), leaf_size=64).collect()
+    encoded = bpe.encode(documents(spark, rows), vocabulary_file(RANKS), 64, span_chars=1000, round_trip=at_once)
+    found = (encoded if at_once else bpe.decode(encoded, vocabulary_file(RANKS), leaf_size=64)).collect()
     expected = [(key, np.array(rank_encoder()(text or ""), ID).tobytes(), (text or "").encode()) for key, text in rows]
     assert Counter(map(tuple, found)) == Counter(expected)
 
