@@ -2,15 +2,17 @@
 
 A block holds 128 ids as their differences from the least of them::
 
-    least id (4 bytes) | width (1) | number of exceptions (1) | 128 * width bits | exceptions
+    least id (4 bytes) | width (1) | number of exceptions (1) | their size (1) | 128 * width bits | exceptions
 
 The width is the one that a given percentile of the differences needs. A difference that needs more
-leaves its low bits in place and adds an exception: its place (1 byte) and its high bits (4).
+leaves its low bits in place and adds an exception: a byte for its place, and as few for its high bits
+as the block's greatest needs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,7 +22,7 @@ from strongroom.llm.tokenizer import ID
 
 BLOCK = 128
 
-HEAD = np.dtype([("least", ID), ("width", "u1"), ("exceptions", "u1")])
+HEAD = np.dtype([("least", ID), ("width", "u1"), ("exceptions", "u1"), ("exception_bytes", "u1")])
 _EXCEPTION = np.dtype([("place", "u1"), ("high_bits", ID)])
 
 
@@ -32,16 +34,18 @@ def pack(ids: np.ndarray, percentile: float) -> Ragged:
     least = blocks.min(axis=1)
     differences = blocks - least[:, None]
     rank = max(math.ceil(BLOCK * percentile / 100) - 1, 0)
-    widths = np.frexp(np.partition(differences, rank, axis=1)[:, rank].astype(float))[1]
+    widths = _bit_lengths(np.partition(differences, rank, axis=1)[:, rank])
     high_bits = differences >> widths[:, None].astype(ID)
     block, place = np.nonzero(high_bits)
 
-    heads = np.rec.fromarrays([least, widths, np.bincount(block, minlength=len(blocks))], dtype=HEAD)
-    exceptions = np.rec.fromarrays([place, high_bits[block, place]], dtype=_EXCEPTION)
-    offsets = offsets_of(_fixed_bytes(heads) + _EXCEPTION.itemsize * heads["exceptions"].astype(int))
+    sizes = 1 + (_bit_lengths(high_bits.max(axis=1)) + 7) // 8
+    heads = np.rec.fromarrays([least, widths, np.bincount(block, minlength=len(blocks)), sizes], dtype=HEAD)
+    offsets = offsets_of(_fixed_bytes(heads) + sizes * heads["exceptions"])
     data = np.zeros(offsets[-1], np.uint8)
     _put(data, offsets[:-1], heads)
-    _put(data, _exception_starts(heads, offsets), exceptions)
+    exceptions = np.asarray(np.rec.fromarrays([place, high_bits[block, place]], dtype=_EXCEPTION))
+    for size, chosen, starts in _exceptions_by_size(heads, offsets):
+        _put(data, starts, exceptions.view(np.uint8).reshape(len(exceptions), -1)[chosen, :size])
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
         bits = np.unpackbits(differences[chosen].view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
@@ -60,8 +64,10 @@ def unpack(blocks: Ragged) -> np.ndarray:
         bits = np.zeros((len(chosen) * BLOCK, 32), np.uint8)
         bits[:, :width] = np.unpackbits(packed, bitorder="little").reshape(-1, width)
         differences[chosen] = np.packbits(bits, bitorder="little").view(ID).reshape(-1, BLOCK)
-    exceptions = _get(data, _exception_starts(heads, offsets), _EXCEPTION.itemsize).view(_EXCEPTION)
     block = np.repeat(np.arange(len(heads)), heads["exceptions"])
+    exceptions = np.zeros(len(block), _EXCEPTION)
+    for size, chosen, starts in _exceptions_by_size(heads, offsets):
+        exceptions.view(np.uint8).reshape(len(block), -1)[chosen, :size] = _get(data, starts, size).reshape(-1, size)
     differences[block, exceptions["place"]] |= exceptions["high_bits"] << heads["width"][block]
     return (differences + heads["least"][:, None]).ravel()
 
@@ -70,11 +76,17 @@ def _fixed_bytes(heads: np.ndarray) -> np.ndarray:
     return HEAD.itemsize + BLOCK // 8 * heads["width"].astype(int)
 
 
-def _exception_starts(heads: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    counts = heads["exceptions"]
-    before = offsets_of(counts)
-    firsts = offsets[:-1] + _fixed_bytes(heads) - before[:-1] * _EXCEPTION.itemsize
-    return np.repeat(firsts, counts) + np.arange(before[-1]) * _EXCEPTION.itemsize
+def _bit_lengths(numbers: np.ndarray) -> np.ndarray:
+    return np.frexp(numbers.astype(float))[1]
+
+
+def _exceptions_by_size(heads: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size of exception, which of all exceptions have it, and where they start."""
+    block = np.repeat(np.arange(len(heads)), heads["exceptions"])
+    numbers, sizes = np.arange(len(block)) - offsets_of(heads["exceptions"])[block], heads["exception_bytes"][block]
+    starts = offsets[block] + _fixed_bytes(heads)[block] + numbers * sizes
+    for size in np.unique(sizes).tolist():
+        yield size, sizes == size, starts[sizes == size]
 
 
 def _put(data: np.ndarray, starts: np.ndarray, records: np.ndarray) -> None:

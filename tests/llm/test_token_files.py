@@ -24,16 +24,17 @@ def test_blocks_round_trip(values, repeats, percentile):
 def test_every_width_round_trips():
     ids = np.concatenate([np.random.default_rng(width).integers(0, 1 << width, pfor.BLOCK) for width in range(33)])
     blocks = pfor.pack(ids, 100)
-    assert np.diff(blocks.offsets).tolist() == [6 + 16 * width for width in range(33)]
+    assert np.diff(blocks.offsets).tolist() == [7 + 16 * width for width in range(33)]
     assert pfor.unpack(blocks).tolist() == ids.tolist()
 
 
-def test_outliers_become_exceptions_instead_of_widening_their_block():
+@pytest.mark.parametrize("outlier, size", [(7000, 2), (50_000, 3), (2**32 - 1, 5)])
+def test_outliers_become_exceptions_instead_of_widening_their_block(outlier, size):
     ids = 5000 + np.arange(pfor.BLOCK) % 8
-    ids[[3, 77]] = 2**32 - 1
+    ids[[3, 77]] = outlier
     data = pfor.pack(ids, 90).values
-    assert data[: pfor.HEAD.itemsize].view(pfor.HEAD).item() == (5000, 3, 2)
-    assert len(data) == 6 + 48 + 2 * 5
+    assert data[: pfor.HEAD.itemsize].view(pfor.HEAD).item() == (5000, 3, 2, size)
+    assert len(data) == 7 + 48 + 2 * size
 
 
 def test_a_store_gives_back_every_row_in_order_of_id(spark, many_tasks, tmp_path):
