@@ -8,6 +8,8 @@ is mostly known, and whatever else fills a trusted pattern becomes known, wherev
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +19,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from strongroom.llm import corpus
-from strongroom.llm.batches import Columns, Ragged, map_batches, offsets_of
+from strongroom.llm.batches import Columns, Ragged, map_batches, map_partitions, offsets_of
 from strongroom.llm.hashing import HashFilter
 from strongroom.llm.identifiers import Span, Terms, known_spans, rows_with_marks
 from strongroom.session import measured
 
 DISCOVERED = "identifier"
 
+_PATTERNS_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -129,12 +133,19 @@ def _graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataF
     patterns = measured(patterns.where(F.col("fillers") > bootstrap.min_support))
     wanted = HashFilter(patterns, "pattern")
 
-    def around_plain_words(batch: pa.RecordBatch) -> Columns:
-        terms = Terms.find(batch["text"])
-        contexts = terms.contexts(terms.firsts[~terms.marked], terms.lasts[~terms.marked]).T
-        return np.unique(contexts[wanted.passes(contexts)], return_counts=True)
-
-    plain = map_batches(texts.select("text"), around_plain_words, "pattern bigint, plain bigint")
+    def around_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        uses = Counter()
+        for batch in batches:
+            terms = Terms.find(batch["text"])
+            contexts = terms.contexts(terms.firsts[~terms.marked], terms.lasts[~terms.marked]).T
+            found, counts = np.unique(contexts[wanted.passes(contexts)], return_counts=True)
+            uses.update(dict(zip(found.tolist(), counts.tolist())))
+            if len(uses) > _PATTERNS_AT_ONCE:
+                yield list(uses), list(uses.values())
+                uses.clear()
+        yield list(uses), list(uses.values())
+
+    plain = map_partitions(texts.select("text"), around_plain_words, "pattern bigint, plain bigint")
     patterns = patterns.join(plain.groupBy("pattern").agg(F.sum("plain").alias("plain")), "pattern", "left")
     selectivity = F.col("uses") / (F.col("uses") + F.coalesce("plain", F.lit(0)))
     selective = patterns.where(selectivity >= bootstrap.min_confidence)
