@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ROW_KEY = "row_key struct<doc_id: bigint, digest: bigint>"
 
+# Decisions are broadcast if they take at most this much room as JSON, which is about what they take in memory.
+_BROADCAST_BYTES = 32 << 20
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
@@ -23,9 +26,13 @@ def row_key(*others: str) -> Column:
 
 
 def beside(documents: DataFrame, decisions: DataFrame, how: str, key: Column | None = None) -> DataFrame:
-    """Join ``decisions`` on ``row_key``. Each row is wrapped in a struct ``document``, so no names can clash."""
+    """Join stored ``decisions`` on ``row_key``. Each row is wrapped in a struct ``document``, so no names clash.
+
+    The decisions are measured first. The texts are shuffled only if the decisions are too many to broadcast.
+    """
     wrapped = documents.select(F.struct("*").alias("document"), row_key() if key is None else key)
-    return wrapped.join(decisions, "row_key", how)
+    room = decisions.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return wrapped.join(F.broadcast(decisions) if room <= _BROADCAST_BYTES else decisions, "row_key", how)
 
 
 def unwrapped(rows: DataFrame, new_text: str | None = None) -> DataFrame:

@@ -67,8 +67,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """One row of each group of ``near_duplicates``, with all its columns: one that has the group's least id."""
     groups = near_duplicates(documents, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    staying = measured(firsts.groupBy("component").agg(F.min("row_key").alias("row_key")))
-    return corpus.unwrapped(corpus.beside(documents, staying, "left_semi").dropDuplicates(["row_key"]))
+    staying = firsts.groupBy("component").agg(F.min("row_key").alias("row_key"), F.lit(True).alias("stays"))
+    verdicts = groups.groupBy("row_key").count().join(staying, "row_key", "left")
+    # Most rows simply stay. Only those that go, or that come several times, need a decision.
+    exceptions = measured(verdicts.where(F.col("stays").isNull() | (F.col("count") > 1)).select("row_key", "stays"))
+    repeated = corpus.beside(documents, exceptions.where("stays"), "left_semi").dropDuplicates(["row_key"])
+    return corpus.unwrapped(corpus.beside(documents, exceptions, "left_anti").unionByName(repeated))
 
 
 def _shingle_hashes(texts: pa.Array, size: int) -> Ragged:

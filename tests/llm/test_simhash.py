@@ -58,7 +58,9 @@ def test_the_sign_bit_counts_as_one_bit(spark):
     assert simhash._verified_links(buckets, 2).collect() == [((-1 << 63) + 1, 0)]
 
 
-def test_one_row_of_each_group_stays(spark, many_tasks):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_one_row_of_each_group_stays(spark, many_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("strongroom.llm.corpus._BROADCAST_BYTES", broadcast_bytes)
     copied, twice, nameless, other = (prose(seed, 40) for seed in range(4))
     rows = [(key, copied) for key in range(10, 300)] + [(None, copied), (1, twice), (1, twice), (1, twice + " ")]
     rows += [(None, nameless), (None, nameless), (1, other), (2, None), (3, ""), (4, " ")]
