@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from strongroom.llm import corpus
 from strongroom.llm.batches import Columns, map_batches, once_per_worker
@@ -114,7 +115,8 @@ class TreeCodec:
 
     def __init__(self, listing: bytes, leaf_size: int) -> None:
         self._ranks, self._leaf_size = Ranks(listing), leaf_size
-        self._matches = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self._ids_of = Memo(self._merge)
 
     def encode(self, texts: Sequence[str]) -> list[Encoding]:
@@ -159,6 +161,15 @@ class TreeCodec:
     def _encode_leaves(self, texts: Sequence[str]) -> list[Encoding]:
         return _nested(self._ids_of, list(map(self._matches, texts)))
 
+    def _matches(self, text: str) -> list[str]:
+        """Split a text with ``regex``, which is fast, unless it has characters that Python does not know.
+
+        Those may be letters in the later Unicode version of ``regex``, but not for the tokenizer libraries.
+        """
+        if text.isascii() or "".join(text.split()).isprintable():
+            return self._pattern.findall(text, concurrent=False)
+        return [match for match, _ in self._splitter.pre_tokenize_str(text)]
+
     def _merge(self, matches: list[str]) -> Encoding:
         merged = iter(self._ranks.merge_short([match for match in matches if len(match) <= _LONG_MATCH]))
         return [next(merged) if len(match) <= _LONG_MATCH else match for match in matches]

@@ -1,9 +1,11 @@
+import sys
 from collections import Counter
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
@@ -57,6 +59,14 @@ def test_windows_grow_across_matches_longer_than_a_leaf(name):
     assert ids_of(codec(50, name), texts) == list(map(rank_encoder(name), texts))
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_the_library():
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe starts a match after a letter or a digit, and continues one after anything else.
+    texts = ["'s".join(characters[start : start + 16]) + "'s" for start in range(0, len(characters), 16)]
+    found = ids_of(codec(50), texts)
+    assert not [text for text, ids in zip(texts, found) if ids != rank_encoder()(text)]
+
+
 def test_an_id_outside_the_vocabulary_is_refused():
     with pytest.raises(IndexError):
         codec(7).decode([np.array([60_000], ID).tobytes()])
