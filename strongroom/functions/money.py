@@ -20,6 +20,9 @@ TOLERANCE = 1
 SUM_PARTS = ("ordinary", "limb_0", "limb_1", "limb_2", "limb_3")
 _HUGE, _LIMB_DIGITS, _LIMB = "1000000000000000BD", 13, "decimal(38,0)"
 
+# Sums are subtracted in two parts. The low one has so few digits before the point that five of them fit an amount.
+_LOW_DIGITS = 28
+
 
 def line_value() -> Column:
     """An order line's quantity times its unit price; null if either is, or if it fits no amount."""
@@ -68,6 +71,21 @@ def fitting(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).try_cast(MONEY)
 
 
+def excess(one: Column, other: Column) -> Column:
+    """One exact sum less another, as an amount. It is exact up to 1e28, and beyond that keeps its sign and is huge."""
+
+    def high(text: Column) -> Column:
+        return F.coalesce(F.regexp_extract(text, rf"\A(-?\d+)\d{{{_LOW_DIGITS}}}", 1).try_cast(_LIMB), F.lit(0))
+
+    def low(text: Column) -> Column:
+        return F.regexp_replace(text, rf"\d+(\d{{{_LOW_DIGITS}}})", "$1").cast(MONEY)
+
+    # The low parts differ by less than two units of the high parts, so three decide as well as any more.
+    units = F.greatest(F.least(high(one) - high(other), F.lit(3)), F.lit(-3))
+    by_parts = units * F.lit(f"1e{_LOW_DIGITS}").cast(MONEY) + low(one) - low(other)
+    return F.coalesce(F.try_subtract(fitting(one), fitting(other)), by_parts)
+
+
 def _limbs(number: str, count: int) -> list[str]:
     digits = f"lpad(translate(string({number}), '-.', ''), {count * _LIMB_DIGITS}, '0')"
     pieces = (f"substring({digits}, {-_LIMB_DIGITS * (place + 1)}, {_LIMB_DIGITS})" for place in range(count))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.money import SUM_PARTS, disagree, exact_sum, fitting, summands
+from strongroom.functions.money import SUM_PARTS, TOLERANCE, exact_sum, excess, fitting, summands
 from strongroom.functions.periods import days_between, month_of
 from strongroom.operators.joins import lookup, union_all
 from strongroom.operators.ordered import exact_percentiles, with_previous
@@ -46,18 +46,15 @@ def settle_orders(records: Records) -> DataFrame:
         sums = rows.groupBy("order_id").agg(exact_sum(record_summands(entity)).alias(name))
         orders = orders.join(sums, "order_id", "left")
 
-    def exceeds(one: Column, other: Column) -> Column:
-        exactly = (fitting(one) > fitting(other)) & disagree(fitting(one), fitting(other))
-        return F.coalesce(exactly, one.cast("double") > other.cast("double"))
-
     total, paid = F.col("order_total"), F.col("paid_sum")
-    state = F.when(total.isNull(), "UNKNOWN").when(exceeds(total, paid), "UNDERPAID")
-    return orders.fillna("0", list(details)).select(
+    orders = orders.fillna("0", list(details)).withColumn("balance", excess(paid, total.cast("string")))
+    state = F.when(total.isNull(), "UNKNOWN").when(F.col("balance") < -TOLERANCE, "UNDERPAID")
+    return orders.select(
         "order_id",
         total,
         *(fitting(name).alias(name) for name in details),
-        state.when(exceeds(paid, total), "OVERPAID").otherwise("SETTLED").alias("state"),
-        exceeds(F.col("refund_sum"), paid).alias("over_refunded"),
+        state.when(F.col("balance") > TOLERANCE, "OVERPAID").otherwise("SETTLED").alias("state"),
+        (excess(F.col("refund_sum"), paid) > TOLERANCE).alias("over_refunded"),
     )
 
 

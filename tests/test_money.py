@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal, localcontext
+from itertools import product
 
 from strongroom.operators import quality, settlement
 from strongroom.schema import ORDER_ITEMS, ORDERS, PAYMENTS, RETURNS
@@ -50,3 +51,22 @@ def test_a_huge_line_is_flagged_and_those_of_unknown_orders_change_nothing(spark
     assert_rows(settlement.settle_orders(records), settled)
     totals = settlement.control_totals(records).where("table_name = 'order_items'").drop("table_name")
     assert_rows(totals, [("unknown", 3, 0, None), ("unmatched", 2, 0, None)])
+
+
+def test_sums_that_fit_no_amount_are_compared_to_the_last_digit(spark):
+    steps = [Decimal(step) for step in ("-1.000000001", "-1", "0", "1", "1.000000001", "-9e28", "9e28")]
+    bases = [[LARGEST], [LARGEST.copy_negate()], [HUGE] * 3, [-HUGE] * 3, [LARGEST] * 20]
+    rows = {ORDERS: [], ORDER_ITEMS: [], PAYMENTS: [], RETURNS: []}
+    expected = []
+    for number, (payments, refunds, step) in enumerate(product(bases, bases, steps)):
+        order_id, total = f"O{number}", refunds[0]
+        rows[ORDERS].append((order_id, None, None, None, total, None))
+        rows[PAYMENTS] += [("Y", order_id, None, None, amount, "PAID") for amount in (*payments, step)]
+        rows[RETURNS] += [("R", order_id, None, None, amount) for amount in refunds]
+        with localcontext(prec=100):
+            paid = sum(payments) + step
+            state = "OVERPAID" if paid - total > 1 else "UNDERPAID" if total - paid > 1 else "SETTLED"
+            expected.append((order_id, state, sum(refunds) - paid > 1))
+
+    settled = settlement.settle_orders(lambda entity: frame(spark, entity.types, rows[entity]))
+    assert_rows(settled.select("order_id", "state", "over_refunded"), expected)
