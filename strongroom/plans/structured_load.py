@@ -101,12 +101,17 @@ def merge_load(archive: Archive, entity: Entity, load: DataFrame, now: datetime)
 
 
 def log_failures(archive: Archive, run: Run, failures: DataFrame) -> None:
-    """Add failures to the log, in place of any that an earlier attempt of the run logged."""
+    """Add failures to the log, in place of any that an earlier attempt of the run logged in this archive."""
     _replace_run(archive, run, DQ_FAILURES, failures)
 
 
 def _replace_run(archive: Archive, run: Run, spec: TableSpec, rows: DataFrame) -> None:
-    archive.table(spec).replace_where(F.col("run_id") == run.run_id, run.stamp(rows, "checked_at"))
+    """The table is searched only if it has the mark that is stored together with a run's first rows."""
+    table, stamped = archive.table(spec), run.stamp(rows, "checked_at")
+    if run.run_id in table.marks():
+        table.replace_where(F.col("run_id") == run.run_id, stamped)
+    else:
+        table.append(stamped, {run.run_id: 1})
 
 
 def _require_every_entity(verdicts: DataFrame) -> None:

@@ -18,9 +18,10 @@ from strongroom.plans.pdf_archival import (
     requeue_quarantined,
 )
 from strongroom.plans.stored_files import audit_files, restore_documents
-from strongroom.plans.structured_load import BAD_LINES, load_delivery, merge_load
+from strongroom.plans.structured_load import BAD_LINES, load_delivery, log_failures, merge_load
 from strongroom.plans.weekly import run_week
 from strongroom.schema import AUDIT_LOG, DQ_FAILURES, DQ_SUMMARY, ORDER_ITEMS, ORDERS, PAYMENTS, PDF_INDEX, strings
+from strongroom.sources.table import Table
 from tests.support.jobs import (
     DELIVERY,
     DOCUMENTS,
@@ -97,6 +98,19 @@ def test_a_query_from_the_command_line_takes_the_day_of_the_snapshot(spark, awkw
     assert set(rows_of(spark.read.parquet(arguments[-1]), "week_ending")) == {(date(2024, 6, 9),)}
 
 
+def test_only_a_repeated_run_searches_the_failure_log(spark, archive, monkeypatch):
+    def log(run, record_id):
+        columns = strings("table_name", "rule_name", "record_id", "reason")
+        log_failures(archive, run, frame(spark, columns, [("orders", "some_rule", record_id, "why")]))
+
+    log(RUN, "O1")
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "_scan", lambda *_: pytest.fail("the log was read"))
+        log(NEXT_RUN, "O2")
+    log(RUN, "O3")
+    assert_rows(archive.read(DQ_FAILURES).select("run_id", "record_id"), [(RUN.run_id, "O3"), (NEXT_RUN.run_id, "O2")])
+
+
 def test_bad_settings_are_refused_before_anything_is_written(spark, archive):
     for bad in ({"run_id": ""}, {"run_date": None}, {"clock": datetime(2024, 7, 1)}):
         with pytest.raises(SettingsError):
