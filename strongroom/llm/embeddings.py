@@ -4,6 +4,9 @@ Vectors meet in buckets when their codes agree in one table's key (Norouzi, Punj
 2012). A bucket first compares short sketches by Hamming distance. Only members with a close sketch
 have their vectors fetched and compared by cosine. Pairs never leave a task: a vector leaves with the
 number of its links, and with one link that connects it to the rest.
+
+Hot groups shrink first. Equal vectors become one, and the members of a crowd of near copies meet
+everything in their buckets except each other.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from statistics import mode
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Columns, Ragged, configure, flatten, map_batches, stacks
 from strongroom.llm.components import least_connected, least_ids
+from strongroom.llm.crowds import NO_CROWD, Crowds
 from strongroom.llm.quantiser import SKETCH_WORDS, Quantiser, rescaled, unit_vectors
 from strongroom.session import measured
 
@@ -39,7 +43,8 @@ def near_duplicates(
     is linked. A pair right at it is found with a probability of about ``recall``, closer pairs with a
     higher one, and equal vectors always. The codes are learned from at most ``sample_rows`` vectors
     and then given to all. A bucket is meant to hold ``bucket_rows`` unrelated vectors; one with more
-    than ``part_rows`` is cut into parts, and every two parts are compared in some task.
+    than ``part_rows`` is cut into parts, and every two parts are compared in some task. Groups of more
+    than ``part_rows`` near copies that show in the sample cost work in proportion to their size.
 
     A vector that is null, empty or zero, or that has a null or non-finite component, links with
     nothing, and so do vectors of different lengths with each other. Every row is returned and counts
@@ -54,10 +59,13 @@ def near_duplicates(
     )
     vectors = measured(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    quantiser = _fit(vectors, threshold, recall, sample_rows, bucket_rows)
-    codes = measured(_codes(vectors, quantiser))
+    count = max(vectors.count(), 1)
+    sample = _sample(vectors, count, sample_rows)
+    quantiser = Quantiser.fit(sample, count / bucket_rows, threshold, recall)
+    codes = measured(_codes(vectors, quantiser, Crowds.find(sample, threshold, part_rows * len(sample) / count)))
     candidates = _with_close_sketch(_tiles(codes, part_rows), quantiser.radius)
-    links = measured(_links(candidates.join(codes.select("node", "copies", "keys", "embedding"), "node"), threshold))
+    candidates = candidates.join(codes.select("node", "crowd", "copies", "keys", "embedding"), "node")
+    links = measured(_links(candidates, threshold).unionByName(_links_within_crowds(codes)))
 
     linked = links.groupBy("node").agg(F.sum("links").alias("links"))
     groups = least_ids(vectors.drop("embedding"), links).join(linked, "node", "left")
@@ -79,17 +87,16 @@ def _digest(vector: Column) -> Column:
     return F.when(is_finite & F.exists(vector, lambda value: value != 0), F.struct(*halves))
 
 
-def _fit(vectors: DataFrame, threshold: float, recall: float, sample_rows: int, bucket_rows: int) -> Quantiser:
-    count = vectors.count()
+def _sample(vectors: DataFrame, count: int, sample_rows: int) -> np.ndarray:
+    """At most ``sample_rows`` of ``count`` vectors, as unit vectors of their commonest length."""
     drawn = vectors.where(F.pmod("digest.low", F.lit(max(count // sample_rows, 1))) == 0)
     drawn = drawn.orderBy("digest").limit(sample_rows).select("embedding").toArrow()
     sample = [vector.values.to_numpy() for vector in drawn["embedding"]] or [np.ones(1)]
     length = mode(map(len, sample))
-    units = unit_vectors(np.array([vector for vector in sample if len(vector) == length]), length)
-    return Quantiser.fit(units, count / bucket_rows, threshold, recall)
+    return unit_vectors(np.array([vector for vector in sample if len(vector) == length]), length)
 
 
-def _codes(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
+def _codes(vectors: DataFrame, quantiser: Quantiser, crowds: Crowds) -> DataFrame:
     def work(batch: pa.RecordBatch) -> Columns:
         values, offsets = flatten(batch["embedding"])
         values, lengths = values.to_numpy(), np.diff(offsets)
@@ -98,31 +105,50 @@ def _codes(vectors: DataFrame, quantiser: Quantiser) -> DataFrame:
             rows = np.flatnonzero(lengths == length)
             units[rows] = unit_vectors(values[offsets[rows, None] + np.arange(length)], units.shape[1])
         keys, sketches = quantiser.encode(units)
-        return *batch.columns, lengths, list(keys), *sketches.T
+        crowd = np.where(lengths == units.shape[1], crowds.numbers(units), NO_CROWD)
+        return *batch.columns, lengths, crowd, list(keys), *sketches.T
 
     vectors, sketch = vectors.select("node", "copies", "embedding"), ", ".join(f"{word} bigint" for word in _SKETCH)
-    return map_batches(vectors, work, f"{vectors.schema.toDDL()}, length int, keys array<bigint>, {sketch}")
+    return map_batches(vectors, work, f"{vectors.schema.toDDL()}, length int, crowd int, keys array<bigint>, {sketch}")
 
 
 def _tiles(codes: DataFrame, part_rows: int) -> DataFrame:
-    """Each code once for every tile that it is in: a bucket, and a ``low`` and a ``high`` part of it."""
-    entries = codes.select("node", "length", *_SKETCH, F.posexplode("keys").alias("table", "key"))
-    crowded = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    entries = entries.join(measured(crowded.where(F.col("parts") > 1)), _BUCKET, "left").fillna({"parts": 1})
-    entries = entries.withColumn("part", F.pmod(F.hash("node"), "parts"))
-    entries = entries.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return entries.withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
+    """Each code once for every tile that it is in: a bucket, and a ``low`` and a ``high`` part of it.
+
+    Where a bucket is cut, each crowd gets consecutive parts of its own, and these do not face each other.
+    """
+    entries = codes.select("node", "length", "crowd", *_SKETCH, F.posexplode("keys").alias("table", "key"))
+    bucket, own_parts = Window.partitionBy(*_BUCKET), F.ceil(F.count("*") / part_rows)
+    cuts = entries.groupBy(*_BUCKET, "crowd").agg(
+        own_parts.alias("own_parts"),
+        (F.sum(own_parts).over(bucket.orderBy("crowd")) - own_parts).alias("first_part"),
+        F.sum(own_parts).over(bucket).alias("parts"),
+        F.when(F.col("crowd") != NO_CROWD, own_parts).alias("skipped"),
+        (F.sum(F.count("*")).over(bucket) > part_rows).alias("is_cut"),
+    )
+    entries = entries.join(measured(cuts.where("is_cut")), [*_BUCKET, "crowd"], "left")
+    entries = entries.fillna({"own_parts": 1, "first_part": 0, "parts": 1, "skipped": 0})
+
+    first, faced, turn = F.col("first_part"), F.col("parts") - F.col("skipped"), F.col("turn")
+    entries = entries.where(faced > 0).withColumn("turn", F.explode(F.sequence(F.lit(0), faced - 1)))
+    part = first + F.pmod(F.hash("node"), "own_parts")
+    facing = F.when(turn < first, turn).otherwise(turn + F.col("skipped"))
+    return entries.withColumns({"part": part, "low": F.least(part, facing), "high": F.greatest(part, facing)})
 
 
-def _facing(parts: np.ndarray, is_within_part: np.ndarray) -> np.ndarray:
-    """For stacked tiles, which members are compared: all of a single part, or else those of different parts."""
+def _facing(parts: np.ndarray, crowds: np.ndarray, is_within_part: np.ndarray) -> np.ndarray:
+    """For stacked tiles, which members are compared: all of a single part, or else those of different parts.
+
+    Two members of one crowd never are.
+    """
     is_across = parts[:, :, None] != parts[:, None, :]
-    return (is_across | is_within_part[:, None, None]) & ~np.eye(parts.shape[1], dtype=bool)
+    is_unproven = (crowds[:, :, None] != crowds[:, None, :]) | (crowds == NO_CROWD)[:, :, None]
+    return (is_across | is_within_part[:, None, None]) & is_unproven & ~np.eye(parts.shape[1], dtype=bool)
 
 
 def _gathered(entries: DataFrame, *fields: str) -> DataFrame:
-    members = entries.groupBy(*_TILE).agg(F.collect_list(F.struct("node", "part", *fields)).alias("members"))
-    return members.where(F.size("members") > 1)
+    members = F.collect_list(F.struct("node", "part", "crowd", *fields)).alias("members")
+    return entries.groupBy(*_TILE).agg(members).where(F.size("members") > 1)
 
 
 def _with_close_sketch(entries: DataFrame, radius: int) -> DataFrame:
@@ -130,12 +156,13 @@ def _with_close_sketch(entries: DataFrame, radius: int) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> Columns:
         members, offsets = flatten(batch["members"])
-        nodes, parts, *sketch = (column.to_numpy() for column in members.flatten())
+        nodes, parts, crowds, *sketch = (column.to_numpy() for column in members.flatten())
         is_within_part, is_close = batch["low"].to_numpy() == batch["high"].to_numpy(), np.zeros(len(nodes), bool)
         for tiles, places in stacks(offsets):
             words = (word.view(np.uint64)[places] for word in sketch)
             distances = sum(np.bitwise_count(word[:, :, None] ^ word[:, None, :]) for word in words)
-            is_close[places] = ((distances <= radius) & _facing(parts[places], is_within_part[tiles])).any(axis=2)
+            compared = _facing(parts[places], crowds[places], is_within_part[tiles])
+            is_close[places] = ((distances <= radius) & compared).any(axis=2)
         tiles, _ = Ragged(nodes, offsets).locate(np.flatnonzero(is_close))
         return *batch.select(_TILE).take(tiles).columns, nodes[is_close], parts[is_close]
 
@@ -151,13 +178,13 @@ def _links(candidates: DataFrame, threshold: float) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> Columns:
         members, offsets = flatten(batch["members"])
-        nodes, parts, copies = (members.field(name).to_numpy() for name in ("node", "part", "copies"))
+        nodes, parts, crowds, copies = (members.field(name).to_numpy() for name in ("node", "part", "crowd", "copies"))
         keys = members.field("keys").flatten().to_numpy().reshape(len(nodes), -1)
         values, starts = flatten(members.field("embedding"))
         values, (lengths, tables, _, low, high) = values.to_numpy(), (batch[name].to_numpy() for name in _TILE)
         links, others = np.zeros(len(nodes), np.int64), nodes.copy()
         for tiles, places in stacks(offsets, lengths.astype(np.int64)):
-            linked = _facing(parts[places], low[tiles] == high[tiles])
+            linked = _facing(parts[places], crowds[places], low[tiles] == high[tiles])
             for table in range(tables[tiles].max()):
                 key = keys[places, table]
                 linked &= (key[:, :, None] != key[:, None, :]) | (tables[tiles] <= table)[:, None, None]
@@ -172,3 +199,11 @@ def _links(candidates: DataFrame, threshold: float) -> DataFrame:
 
     gathered = _gathered(candidates, "copies", "keys", "embedding")
     return map_batches(gathered, work, "node bigint, other bigint, links bigint")
+
+
+def _links_within_crowds(codes: DataFrame) -> DataFrame:
+    """Like ``_links``, for the pairs that it leaves out. There are fewer crowds than sampled vectors."""
+    members = codes.where(F.col("crowd") != NO_CROWD)
+    totals = members.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("rows"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(totals), "crowd").select("node", "other", links)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from strongroom.llm import embeddings
+from strongroom.llm.crowds import NO_CROWD, Crowds
 from strongroom.llm.quantiser import Quantiser, learn_rotation
 from tests.llm.support import least_reachable
 
@@ -23,6 +24,13 @@ def table(spark, rows, element="float"):
     return rows.selectExpr("*", "1 AS node", "2 AS digest", "3 AS n_links")
 
 
+def groups_by_hand(vectors):
+    exact = units(vectors.astype(float))
+    linked = (exact @ exact.T >= 0.95) & ~np.eye(len(exact), dtype=bool)
+    least = least_reachable(range(len(exact)), np.argwhere(linked).tolist())
+    return [(key, linked[key].sum(), least[key], least[key] == key) for key in range(len(exact))]
+
+
 def test_learning_brings_vectors_closer_to_their_codes_and_stays_orthogonal():
     centred = np.random.default_rng(0).standard_normal((1000, 64)) * np.linspace(0.2, 1, 64)
     start, learned = (learn_rotation(centred, seed=1, iterations=count) for count in (0, 20))
@@ -53,11 +61,43 @@ def test_links_and_groups_equal_a_search_of_all_pairs(spark, many_tasks):
     vectors = np.vstack([base, *chain, crowd, copies, *around_threshold, base[3:4] * 1e20]).astype(np.float32)
     rows = table(spark, list(enumerate(vectors.tolist())))
     found = embeddings.near_duplicates(rows, sample_rows=500, part_rows=40).orderBy("vec_id").collect()
+    assert found == groups_by_hand(vectors)
 
-    exact = units(vectors.astype(float))
-    linked = (exact @ exact.T >= 0.95) & ~np.eye(len(exact), dtype=bool)
-    least = least_reachable(range(len(exact)), np.argwhere(linked).tolist())
-    assert found == [(key, linked[key].sum(), least[key], least[key] == key) for key in range(len(exact))]
+
+def test_crowds_keep_their_links_with_each_other_and_with_outsiders(spark, many_tasks):
+    draw = np.random.default_rng(1)
+    base = units(draw.standard_normal((300, 64)))
+    centres = np.vstack([base[:2], partners(base[:1], 0.975, draw)])
+    crowds = partners(np.repeat(centres, 150, axis=0), 0.998, draw)
+    outsiders = [partners(base[[1] * 20], cosine, draw) for cosine in (0.9875, 0.9873, 0.97, 0.9)]
+    vectors = np.vstack([base, crowds, crowds[::7], *outsiders]).astype(np.float32)
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = embeddings.near_duplicates(rows, recall=1 - 1e-9, part_rows=40).orderBy("vec_id").collect()
+    assert found == groups_by_hand(vectors)
+
+
+def test_a_crowd_holds_only_vectors_that_are_all_close():
+    draw = np.random.default_rng(2)
+    angles = np.concatenate([draw.normal(0, 0.1, 500), draw.normal(2, 0.2, 500), draw.uniform(0, 6, 50)])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    numbers = Crowds.find(vectors[::2], threshold=0.95, min_members=20).numbers(vectors)
+    assert {NO_CROWD, 0, 1} <= set(numbers)
+    for number in set(numbers) - {NO_CROWD}:
+        assert (vectors[numbers == number] @ vectors[numbers == number].T).min() >= 0.95
+
+
+def test_near_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    draw, tiles, sizes = np.random.default_rng(3), embeddings._tiles, []
+
+    def counted(*arguments):
+        sizes.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    crowd = partners(units(np.ones((3000, 16))), 0.9999, draw)
+    found = embeddings.near_duplicates(table(spark, list(enumerate(crowd.tolist()))), part_rows=16)
+    assert found.select("n_links", "component_id").distinct().collect() == [(2999, 0)]
+    assert sizes[0] < len(crowd)
 
 
 def test_odd_vectors_and_ids(spark):
