@@ -1,7 +1,7 @@
 """Find and cut passages that repeat, exactly or nearly, what a document with a lower id says.
 
-1. Seeds are the minimisers among a text's runs of a few words. Each is joined to the first document
-   that has it, so a seed with a million holders makes a million anchors and not their square.
+1. Every run of a few words is a seed, so each passage keeps some intact. Each is joined to the first
+   document that has it, so a seed with a million holders makes a million anchors and not their square.
 2. The anchors of each pair of documents are chained, and the words along each chain are aligned.
 3. A passage whose seeds lead to different documents, each with a fragment of it, has no good chain.
    So every full-length run that consists of known seeds, but lies in no match, is looked up itself.
@@ -12,10 +12,12 @@ space separates. They are compared as they stand, by 32-bit hashes, and runs of
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from strongroom.llm import chaining, corpus
 from strongroom.llm.batches import Columns, Ragged, flatten, map_batches, offsets_of
 from strongroom.llm.hashing import HashFilter, run_hashes
 from strongroom.llm.words import WHITE_SPACE, Words
+from strongroom.operators.joins import union_all
 from strongroom.session import measured
 
 _WORD = np.dtype("<u4")
@@ -35,26 +38,36 @@ _WORD = np.dtype("<u4")
 _TEXT = ["doc", "version"]
 _LOW_HALF = (1 << 32) - 1
 _NO_ID = (1 << 63) - 1
+_OCCURRENCE = "hash bigint, doc bigint, place bigint"
 _MATCH = "start bigint, end bigint, source_start bigint, source_end bigint, edits bigint, source bigint"
 
+_SEEDS_PER_BUCKET = 1 << 18
+# A large corpus is aligned in several turns, so that only a part of its anchors is on disk at a time.
+_WORDS_PER_TURN, _MAX_TURNS = 1 << 25, 4
+
 
 @dataclass(frozen=True)
 class Search:
     """What counts as a passage, and how it is sought.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed. Seeds that are more
-    than ``max_gap`` words apart are not chained.
+    Every run of ``seed_words`` words is a seed. Four is the most that a passage with every fifth word
+    changed keeps intact. Seeds that are more than ``max_gap`` words apart are not chained.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 12
+    seed_words: int = 4
     max_gap: int = 40
 
     def __post_init__(self) -> None:
-        if self.min_words - self.seed_words + 1 < 2 * self.window:
-            raise ValueError("the shortest passage must be long enough for two windows of seeds")
+        if self.min_seeds < 2:
+            raise ValueError("the shortest passage must keep two seeds, wherever its edits fall")
+
+    @property
+    def min_seeds(self) -> int:
+        """The fewest seeds that a passage shares with its source: an edit spoils at most ``seed_words``."""
+        spoilt = self.seed_words * self.min_words * (1 - self.min_identity)
+        return ceil(round(self.min_words - self.seed_words + 1 - spoilt, 6))
 
 
 def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
@@ -66,7 +79,8 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     a row that comes twice counts once. A null id is the highest. A null text has no words.
     """
     texts = measured(_word_hashes(documents).dropDuplicates(_TEXT))
-    aligned = measured(_aligned(measured(_chains(_anchors(texts, search), search)), texts, search))
+    turns = (measured(_chains(anchored, search)) for anchored in _anchors(texts, search))
+    aligned = union_all([measured(_aligned(chains, texts, search)) for chains in turns])
     matches = aligned.select(*_TEXT, "matches").unionByName(_looked_up(aligned, texts, search))
     return measured(
         matches.select(*_TEXT, F.inline("matches")).select(
@@ -117,14 +131,6 @@ def _word_hashes(documents: DataFrame) -> DataFrame:
     return map_batches(texts, work, "doc bigint, version bigint, words binary")
 
 
-def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For every ``window`` consecutive hashes, the place of the least."""
-    least, covered = hashes & ~_LOW_HALF | np.arange(len(hashes)), 1
-    while step := min(covered, window - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least & _LOW_HALF
-
-
 def _begins_run(words: Ragged, length: int) -> np.ndarray:
     """For each run of ``length`` words in a batch, whether it lies within one text."""
     ends = np.repeat(words.offsets[1:], np.diff(words.offsets))[: max(len(words.values) - length + 1, 0)]
@@ -136,63 +142,108 @@ def _occurrences(batch: pa.RecordBatch, words: Ragged, hashes: np.ndarray, chose
     return hashes[chosen], batch["doc"].to_numpy()[rows], batch["version"].to_numpy()[rows] + numbers
 
 
-def _to_first_holders(sought: DataFrame, held: DataFrame) -> DataFrame:
-    """Per text, as ``anchors``, its occurrences in ``sought`` whose hash a lower id has in ``held``.
-
-    Both have ``hash``, ``doc`` and ``place``. A frequent hash shrinks in a partial aggregate on one
-    side, and adaptive execution splits it on the other.
-    """
+def _first_holders(held: DataFrame) -> DataFrame:
+    """Per ``hash`` that several ids have, the first. A frequent hash shrinks in a partial aggregate."""
     firsts = held.groupBy("hash").agg(
-        F.min("doc").alias("source"), F.min_by("place", "doc").alias("source_place"), F.max("doc").alias("last")
+        F.min("doc").alias("source"),
+        F.min_by("place", "doc").alias("source_place"),
+        F.max("doc").alias("last"),
     )
-    firsts = measured(firsts.where(F.col("source") < F.col("last")).drop("last"))
-    anchors = sought.join(firsts, "hash").where(F.col("source") < F.col("doc"))
-    anchor = F.struct(F.col("place").bitwiseAND(_LOW_HALF).alias("word"), "source", "source_place")
+    return measured(firsts.where(F.col("source") < F.col("last")).drop("last"))
+
+
+def _by_text(anchors: DataFrame, *more: str) -> DataFrame:
+    """Per text, as ``anchors``, its occurrences that were joined to their first holders, in no order."""
+    anchor = F.struct(F.col("place").bitwiseAND(_LOW_HALF).alias("word"), "source", "source_place", *more)
     by_text = anchors.groupBy("doc", F.col("place").bitwiseAND(~_LOW_HALF).alias("version"))
-    return by_text.agg(F.sort_array(F.collect_list(anchor)).alias("anchors"))
+    return by_text.agg(F.collect_list(anchor).alias("anchors"))
 
 
-def _anchor_lists(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[list[int]]]]:
+def _anchor_lists(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
     anchors, offsets = flatten(batch["anchors"])
     anchors = Ragged(np.column_stack(anchors.flatten()), offsets)
     for number, (doc, version) in enumerate(zip(batch["doc"].to_pylist(), batch["version"].to_pylist())):
-        yield doc, version, anchors.row(number).tolist()
+        rows = anchors.row(number)
+        yield doc, version, rows[rows[:, 0].argsort()]
 
 
-def _anchors(texts: DataFrame, search: Search) -> DataFrame:
+def _repeated_seeds(texts: DataFrame, word_count: int, search: Search) -> HashFilter:
+    """A filter that passes every seed that occurs twice. Most occur once, and so travel only as four bytes."""
+    buckets = word_count // _SEEDS_PER_BUCKET + 1
+
+    def dealt(batch: pa.RecordBatch) -> Columns:
+        hashes = run_hashes(Ragged.from_binary(batch["words"], _WORD).values, search.seed_words)
+        keys, counts = np.unique((hashes >> 32) % buckets << 32 | hashes & _LOW_HALF, return_counts=True)
+        keys = np.repeat(keys, np.minimum(counts, 2))
+        numbers, sizes = np.unique(keys >> 32, return_counts=True)
+        return numbers, Ragged(keys.astype(_WORD), offsets_of(sizes)).to_binary()
+
+    def twice(batch: pa.RecordBatch) -> Columns:
+        rows = (np.sort(Ragged.from_binary(parts.values, _WORD).values) for parts in batch["parts"])
+        return [np.concatenate([np.unique(keys[1:][keys[1:] == keys[:-1]]) for keys in rows]).astype(np.int64)]
+
+    parts = map_batches(texts, dealt, "bucket bigint, keys binary").repartition("bucket").groupBy("bucket")
+    repeated = map_batches(parts.agg(F.collect_list("keys").alias("parts")), twice, "hash bigint")
+    return HashFilter(measured(repeated), "hash")
+
+
+def _anchors(texts: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """For one share of the texts after the other, their seeds that another id has too, with the first holders."""
+    word_count = (texts.agg(F.sum(F.length("words"))).first()[0] or 0) // _WORD.itemsize
+    repeated = _repeated_seeds(texts, word_count, search)
+
     def work(batch: pa.RecordBatch) -> Columns:
         words = Ragged.from_binary(batch["words"], _WORD)
         hashes = run_hashes(words.values, search.seed_words)
-        chosen = _minimisers(hashes, search.window)[_begins_run(words, search.window + search.seed_words - 1)]
-        return _occurrences(batch, words, hashes, chosen[np.diff(chosen, prepend=-1) != 0])
+        chosen = np.flatnonzero(repeated.passes(hashes) & _begins_run(words, search.seed_words))
+        return _occurrences(batch, words, hashes, chosen)
 
-    seeds = map_batches(texts, work, "hash bigint, doc bigint, place bigint")
-    return _to_first_holders(seeds, seeds).where(F.size("anchors") > 1)
+    firsts = _first_holders(map_batches(texts, work, _OCCURRENCE))
+    turns = min(word_count // _WORDS_PER_TURN + 1, _MAX_TURNS)
+    for turn in range(turns):
+        seeds = map_batches(texts.where(F.pmod(F.xxhash64(*_TEXT), F.lit(turns)) == turn), work, _OCCURRENCE)
+        yield _by_text(seeds.join(firsts, "hash"))
 
 
 def _chains(anchored: DataFrame, search: Search) -> DataFrame:
-    """One row per chain of several anchors, with the words of the source that its alignment can reach.
+    """One row per chain, even of one anchor, with the words of the source that its alignment can reach.
 
-    Each text also gets a row with itself as the source, for all its own words and anchored places.
+    A chain cannot become a match if lower ids have fewer than ``min_seeds`` of the seeds in its reach.
+    Each text also gets a row with itself as the source, for all its own words, and a flag per ``anchored`` seed.
     """
 
-    def requests(doc: int, version: int, anchors: list[list[int]]) -> Iterator[tuple]:
-        yield doc, version, doc, version, 0, None, [word for word, _, _ in anchors], []
+    def requests(doc: int, version: int, shared: np.ndarray) -> Iterator[tuple]:
+        anchors = shared[shared[:, 1] < doc, :3]
+        known, flags = anchors[:, 0].tolist(), np.zeros(shared[-1, 0] + 1, bool)
+        flags[anchors[:, 0]] = True
+        yield doc, version, doc, version, 0, None, [], [], flags.tobytes()
+        if len(known) < search.min_seeds:
+            return
         by_source = defaultdict(list)
-        for word, source, place in anchors:
+        follows = (np.diff(anchors, axis=0) == (1, 0, 1)).all(axis=1)
+        for word, source, place in anchors[_marks_run(anchors[:, 0], follows, search)].tolist():
             by_source[source, place & ~_LOW_HALF].append((word, place & _LOW_HALF))
-        for source, shared in by_source.items():
-            for chain in chaining.chains(shared, search.max_gap):
-                if len(chain) > 1:
-                    here, there = zip(*chain)
-                    first, end = max(there[0] - search.min_words, 0), there[-1] + search.seed_words + search.min_words
-                    yield doc, version, *source, first, end - first, here, there
+        reach = search.seed_words + search.min_words
+        for source, places in by_source.items():
+            for chain in chaining.chains(places, search.max_gap) if len(places) > 1 else [places]:
+                here, there = zip(*chain)
+                if bisect_left(known, here[-1] + reach) - bisect_left(known, here[0] - reach) >= search.min_seeds:
+                    first = max(there[0] - search.min_words, 0)
+                    yield doc, version, *source, first, there[-1] + reach - first, here, there, None
 
     def work(batch: pa.RecordBatch) -> Columns:
         return list(zip(*(row for text in _anchor_lists(batch) for row in requests(*text))))
 
     source = "source bigint, source_version bigint, first int, count int"
-    return map_batches(anchored, work, f"doc bigint, version bigint, {source}, here array<int>, there array<int>")
+    seeds = "here array<int>, there array<int>, anchored binary"
+    return map_batches(anchored, work, f"doc bigint, version bigint, {source}, {seeds}")
+
+
+def _marks_run(here: np.ndarray, follows: np.ndarray, search: Search) -> np.ndarray:
+    """Of anchors that follow each other word by word, the outer ones and enough between to keep them chained."""
+    inner = np.zeros(len(here), bool)
+    inner[1:-1] = follows[:-1] & follows[1:]
+    return ~inner | (here % max(search.max_gap // 3, 1) == 0)
 
 
 def _aligned(chains: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -209,8 +260,14 @@ def _aligned(chains: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     def settle(doc: int, version: int, parts: list[dict]) -> tuple:
         *sources, own = sorted(parts, key=lambda part: part["source"])
         words = np.frombuffer(own["words"], _WORD)
-        matches = _fewest_covering(match for chain in sources for match in matches_of(words, chain))
-        doubtful = _runs_in_doubt(words, own["here"], matches, search)
+        matches, unmatched = [], np.ones(len(words), bool)
+        for chain in sorted(sources, key=lambda chain: (-len(chain["here"]), chain["here"][0])):
+            if len(chain["here"]) > 1 or unmatched[chain["here"][0] :][: search.seed_words].any():
+                for match in matches_of(words, chain):
+                    matches.append(match)
+                    unmatched[match[0] : match[1]] = False
+        matches = _fewest_covering(matches)
+        doubtful = _runs_in_doubt(words, np.flatnonzero(np.frombuffer(own["anchored"], bool)), unmatched, search)
         hashes = run_hashes(words, search.min_words)[doubtful] if len(doubtful) else []
         return doc, version, matches, hashes, version + doubtful
 
@@ -220,26 +277,24 @@ def _aligned(chains: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     size = F.coalesce(F.col("count") * _WORD.itemsize, F.length("words"))
     excerpt = F.substring("words", F.col("first") * _WORD.itemsize + 1, size).alias("words")
     fetched = chains.join(texts.toDF("source", "source_version", "words"), ["source", "source_version"])
-    part = F.struct("source", "first", "here", "there", excerpt)
+    part = F.struct("source", "first", "here", "there", "anchored", excerpt)
     parts = fetched.groupBy(*_TEXT).agg(F.collect_list(part).alias("parts"))
     doubts = "hashes array<bigint>, places array<bigint>"
     return map_batches(parts, work, f"doc bigint, version bigint, matches array<struct<{_MATCH}>>, {doubts}")
 
 
-def _runs_in_doubt(words: np.ndarray, anchored: list[int], matches: list[tuple], search: Search) -> np.ndarray:
+def _runs_in_doubt(words: np.ndarray, anchored: np.ndarray, unmatched: np.ndarray, search: Search) -> np.ndarray:
     """The starts of the full-length runs whose seeds all have anchors, but whose words are not all matched."""
 
     def none_in_next(flags: np.ndarray, count: int) -> np.ndarray:
         so_far = offsets_of(flags)
         return so_far[count:] == so_far[:-count]
 
-    unmatched, unanchored = np.ones((2, len(words)), bool)
-    for start, end, *_ in matches:
-        unmatched[start:end] = False
+    unanchored = np.ones(len(words), bool)
     unanchored[anchored] = False
-    seeds = _minimisers(run_hashes(words, search.seed_words), search.window)
-    windows_in_run = search.min_words - search.seed_words - search.window + 2
-    return np.flatnonzero(none_in_next(unanchored[seeds], windows_in_run) & ~none_in_next(unmatched, search.min_words))
+    seeds_in_run = search.min_words - search.seed_words + 1
+    known = none_in_next(unanchored[: len(words) - search.seed_words + 1], seeds_in_run)
+    return np.flatnonzero(known & ~none_in_next(unmatched, search.min_words))
 
 
 def _looked_up(aligned: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
@@ -253,7 +308,8 @@ def _looked_up(aligned: DataFrame, texts: DataFrame, search: Search) -> DataFram
         hashes = run_hashes(words.values, length)
         return _occurrences(batch, words, hashes, np.flatnonzero(wanted.passes(hashes) & _begins_run(words, length)))
 
-    def joined_up(anchors: list[list[int]]) -> Iterator[tuple]:
+    def joined_up(rows: np.ndarray) -> Iterator[tuple]:
+        anchors = rows.tolist()
         steps = ((source, word - number, place - number) for number, (word, source, place) in enumerate(anchors))
         done = 0
         for _, run in groupby(steps):
@@ -264,7 +320,8 @@ def _looked_up(aligned: DataFrame, texts: DataFrame, search: Search) -> DataFram
     def work(batch: pa.RecordBatch) -> Columns:
         return list(zip(*((*text, _fewest_covering(joined_up(anchors))) for *text, anchors in _anchor_lists(batch))))
 
-    anchored = _to_first_holders(doubtful, map_batches(texts, holders, "hash bigint, doc bigint, place bigint"))
+    firsts = _first_holders(map_batches(texts, holders, _OCCURRENCE))
+    anchored = _by_text(doubtful.join(firsts, "hash").where(F.col("source") < F.col("doc")))
     return map_batches(anchored, work, f"doc bigint, version bigint, matches array<struct<{_MATCH}>>")
 
 

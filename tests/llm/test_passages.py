@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -81,6 +82,20 @@ def test_exact_and_edited_passages_are_found_and_nothing_else(spark, many_tasks)
     assert sum(row.doc_id == 41 for row in found) <= 100
 
 
+def test_evenly_edited_passages_are_all_found(spark):
+    texts, planted = {}, {}
+    for number, (length, step) in enumerate(product(range(50, 101), range(5, 11))):
+        # The passages and their edits are made up for the test.
+        passage = prose(f"planted {number}", length).split()
+        changed = range(step - 1, length - 3, step)
+        edited = [f"edit{number}" if place in changed else word for place, word in enumerate(passage)]
+        for key, body in ((2 * number, passage), (2 * number + 1, edited)):
+            texts[key] = " ".join([prose(f"before {key}", 20), *body, prose(f"after {key}", 20)])
+        planted[2 * number + 1] = set(range(20, 20 + length))
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert assert_complete_and_true(found, texts) == planted
+
+
 def test_no_exact_repeat_is_missed_in_a_patchwork_of_few_words(spark):
     draw = random.Random(0)
     stock = draw.choices("abcd", k=2500)
