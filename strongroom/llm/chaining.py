@@ -80,8 +80,10 @@ def align(text: list, source: list, chain: Sequence[Anchor], min_words: int, min
     too different is split at its worst gap.
     """
     runs = _exact_runs(text, source, chain)
+    if not runs or max(run.end for run in runs) - min(run.start for run in runs) < min_words:
+        return
     edits = [_gap_edits(text, source, before, after) for before, after in pairwise(runs)]
-    stretches = [(0, len(runs) - 1)] if runs else []
+    stretches = [(0, len(runs) - 1)]
     while stretches:
         first, last = stretches.pop()
         head, tail = runs[first], runs[last]
@@ -97,13 +99,18 @@ def align(text: list, source: list, chain: Sequence[Anchor], min_words: int, min
 
 
 def edit_distance(one: Sequence, other: Sequence) -> int:
-    """The fewest words to insert, delete or replace."""
-    row = list(range(len(other) + 1))
-    for number, word in enumerate(one, 1):
-        above, row = row, [number]
-        for place, candidate in enumerate(other):
-            row.append(min(above[place] + (word != candidate), above[place + 1] + 1, row[place] + 1))
-    return row[-1]
+    """The fewest words to insert, delete or replace, with a column of the table in two integers (Myers, 1999)."""
+    places = {}
+    for place, word in enumerate(other):
+        places[word] = places.get(word, 0) | 1 << place
+    rises = column = (1 << len(other)) - 1
+    falls = 0
+    for word in one:
+        equal = places.get(word, 0) | falls
+        same = ((equal & rises) + rises ^ rises) | equal
+        up, down = (falls | ~(same | rises)) << 1 | 1, (rises & same) << 1
+        rises, falls = (down | ~(same | up)) & column, up & same & column
+    return len(one) + rises.bit_count() - falls.bit_count()
 
 
 def _exact_runs(text: list, source: list, chain: Sequence[Anchor]) -> list[Match]:

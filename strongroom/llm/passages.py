@@ -5,6 +5,8 @@
 2. The anchors of each pair of documents are chained, and the words along each chain are aligned.
 3. A passage whose seeds lead to different documents, each with a fragment of it, has no good chain.
    So every full-length run that consists of known seeds, but lies in no match, is looked up itself.
+4. Where known seeds still lie in no match, their stretch meets all other holders: one for each distinct
+   stretch of words, at every place. Only the rarest seeds of a chain are needed to bring the two together.
 
 Thus every exact repeat of full length is found, whatever else the corpus holds. Words are what white
 space separates. They are compared as they stand, by 32-bit hashes, and runs of them by 64-bit hashes.
@@ -16,7 +18,8 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from hashlib import blake2b
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -41,7 +44,7 @@ _NO_ID = (1 << 63) - 1
 _OCCURRENCE = "hash bigint, doc bigint, place bigint"
 _MATCH = "start bigint, end bigint, source_start bigint, source_end bigint, edits bigint, source bigint"
 
-_SEEDS_PER_BUCKET = 1 << 18
+_SEEDS_PER_BUCKET, _PAIRS_PER_TASK, _HOT_LEVEL = 1 << 18, 1 << 15, 8
 # A large corpus is aligned in several turns, so that only a part of its anchors is on disk at a time.
 _WORDS_PER_TURN, _MAX_TURNS = 1 << 25, 4
 
@@ -79,9 +82,12 @@ def find_passages(documents: DataFrame, search: Search = Search()) -> DataFrame:
     a row that comes twice counts once. A null id is the highest. A null text has no words.
     """
     texts = measured(_word_hashes(documents).dropDuplicates(_TEXT))
-    turns = (measured(_chains(anchored, search)) for anchored in _anchors(texts, search))
+    turns = [measured(_chains(anchored, search)) for anchored in _anchors(texts, search)]
     aligned = union_all([measured(_aligned(chains, texts, search)) for chains in turns])
-    matches = aligned.select(*_TEXT, "matches").unionByName(_looked_up(aligned, texts, search))
+    matches = aligned.select(*_TEXT, "matches").unionByName(measured(_looked_up(aligned, texts, search)))
+    matches = matches.select(*_TEXT, F.inline("matches"))
+    pairs = _other_holders(_stretches(union_all(turns), matches, texts, search))
+    matches = _without_spares(matches.unionByName(measured(_realigned(pairs, texts, search))))
     return measured(
         matches.select(*_TEXT, F.inline("matches")).select(
             F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"),
@@ -143,11 +149,15 @@ def _occurrences(batch: pa.RecordBatch, words: Ragged, hashes: np.ndarray, chose
 
 
 def _first_holders(held: DataFrame) -> DataFrame:
-    """Per ``hash`` that several ids have, the first. A frequent hash shrinks in a partial aggregate."""
+    """Per ``hash`` that several ids have, the first, and a ``level`` that rises with the hash's frequency.
+
+    A frequent hash shrinks in a partial aggregate here, and adaptive execution splits it in joins.
+    """
     firsts = held.groupBy("hash").agg(
         F.min("doc").alias("source"),
         F.min_by("place", "doc").alias("source_place"),
         F.max("doc").alias("last"),
+        F.floor(F.log2(F.count("*"))).alias("level"),
     )
     return measured(firsts.where(F.col("source") < F.col("last")).drop("last"))
 
@@ -202,7 +212,7 @@ def _anchors(texts: DataFrame, search: Search) -> Iterator[DataFrame]:
     turns = min(word_count // _WORDS_PER_TURN + 1, _MAX_TURNS)
     for turn in range(turns):
         seeds = map_batches(texts.where(F.pmod(F.xxhash64(*_TEXT), F.lit(turns)) == turn), work, _OCCURRENCE)
-        yield _by_text(seeds.join(firsts, "hash"))
+        yield _by_text(seeds.join(firsts, "hash"), "level")
 
 
 def _chains(anchored: DataFrame, search: Search) -> DataFrame:
@@ -210,13 +220,16 @@ def _chains(anchored: DataFrame, search: Search) -> DataFrame:
 
     A chain cannot become a match if lower ids have fewer than ``min_seeds`` of the seeds in its reach.
     Each text also gets a row with itself as the source, for all its own words, and a flag per ``anchored`` seed.
+    That row has the ``levels`` of the text's seeds too, a byte for each, and 0 for those that it alone has.
     """
 
     def requests(doc: int, version: int, shared: np.ndarray) -> Iterator[tuple]:
         anchors = shared[shared[:, 1] < doc, :3]
         known, flags = anchors[:, 0].tolist(), np.zeros(shared[-1, 0] + 1, bool)
         flags[anchors[:, 0]] = True
-        yield doc, version, doc, version, 0, None, [], [], flags.tobytes()
+        levels = np.zeros(len(flags), np.uint8)
+        levels[shared[:, 0]] = shared[:, 3]
+        yield doc, version, doc, version, 0, None, [], [], flags.tobytes(), levels.tobytes()
         if len(known) < search.min_seeds:
             return
         by_source = defaultdict(list)
@@ -229,13 +242,13 @@ def _chains(anchored: DataFrame, search: Search) -> DataFrame:
                 here, there = zip(*chain)
                 if bisect_left(known, here[-1] + reach) - bisect_left(known, here[0] - reach) >= search.min_seeds:
                     first = max(there[0] - search.min_words, 0)
-                    yield doc, version, *source, first, there[-1] + reach - first, here, there, None
+                    yield doc, version, *source, first, there[-1] + reach - first, here, there, None, None
 
     def work(batch: pa.RecordBatch) -> Columns:
         return list(zip(*(row for text in _anchor_lists(batch) for row in requests(*text))))
 
     source = "source bigint, source_version bigint, first int, count int"
-    seeds = "here array<int>, there array<int>, anchored binary"
+    seeds = "here array<int>, there array<int>, anchored binary, levels binary"
     return map_batches(anchored, work, f"doc bigint, version bigint, {source}, {seeds}")
 
 
@@ -325,6 +338,141 @@ def _looked_up(aligned: DataFrame, texts: DataFrame, search: Search) -> DataFram
     return map_batches(anchored, work, f"doc bigint, version bigint, matches array<struct<{_MATCH}>>")
 
 
+def _stretches(chains: DataFrame, matches: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """The stretches in which seeds of some level or above could be chained over most of a passage.
+
+    A chain lies, in both its texts, in a stretch of the level of its rarest seed. So a stretch needs as
+    ``keys`` only its seeds of exactly its level, and a frequent line on its own is no stretch.
+    ``doubts`` are the places of its seeds that a lower id has and that lie in no match.
+    """
+    shortest = round(search.min_words * search.min_identity, 6) - search.seed_words
+
+    def of_text(doc: int, version: int, anchored: bytes, levels: bytes, spans: list | None, words: bytes) -> Iterator:
+        words, levels = np.frombuffer(words, _WORD), np.frombuffer(levels, np.uint8)
+        unmatched = np.ones(len(words), bool)
+        for start, end in spans or []:
+            unmatched[start:end] = False
+        so_far, known = offsets_of(unmatched), np.flatnonzero(np.frombuffer(anchored, bool))
+        doubtful = np.zeros(len(levels), bool)
+        doubtful[known] = so_far[known + search.seed_words] > so_far[known]
+        places = np.flatnonzero(levels)
+        while len(places) > 1 and places[-1] - places[0] >= shortest:
+            level = levels[places].min()
+            breaks = np.flatnonzero(places[1:] - places[:-1] > search.max_gap) + 1
+            for low, high in pairwise([0, *breaks.tolist(), len(places)]):
+                seeds = places[low:high]
+                if high - low >= search.min_seeds and seeds[-1] - seeds[0] >= shortest:
+                    first, keys = int(seeds[0]), seeds[levels[seeds] == level]
+                    if len(keys):
+                        stretch = words[first : seeds[-1] + search.seed_words]
+                        keys = np.unique(run_hashes(stretch, search.seed_words)[keys - first])
+                        digest = blake2b(stretch, digest_size=16).digest()
+                        doubts = seeds[doubtful[seeds]]
+                        yield doc, version, first, len(stretch), digest, int(level), keys, doubts
+            places = places[levels[places] > level]
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        return list(zip(*(stretch for text in batch.to_pylist() for stretch in of_text(**text))))
+
+    own = chains.where(F.col("levels").isNotNull()).select(*_TEXT, "anchored", "levels")
+    matched = matches.groupBy(*_TEXT).agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    rows = own.join(matched, _TEXT, "left").join(texts, _TEXT)
+    stretch = "first int, count int, digest binary, level int, keys array<bigint>, doubts array<bigint>"
+    return measured(map_batches(rows, work, f"doc bigint, version bigint, {stretch}"))
+
+
+def _other_holders(stretches: DataFrame) -> DataFrame:
+    """Pair each stretch in doubt with every distinct stretch of a lower id that has one of its keys.
+
+    The pairs of a frequent key are salted over several tasks.
+    """
+    where = F.struct(*_TEXT, "first", "count")
+    sought = stretches.where(F.size("doubts") > 0).select(where.alias("own"), "level", "keys", "doubts")
+    distinct = stretches.groupBy("digest", "level").agg(F.min(where).alias("other"), F.first("keys").alias("keys"))
+    salts = F.ceil(F.pow(2, (F.col("level") - _HOT_LEVEL) / 2))
+    held = distinct.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    held = held.select("other", "salt", F.explode("keys").alias("hash"))
+    salted = sought.select("own", "level", F.pmod(F.xxhash64("own"), salts).alias("salt"), "keys")
+    met = salted.withColumn("hash", F.explode("keys")).drop("keys").join(held, ["hash", "salt"])
+    pairs = met.where(F.col("other.doc") < F.col("own.doc")).select("own", "level", "other").distinct()
+    return measured(pairs.join(sought.drop("keys"), ["own", "level"]).drop("level"))
+
+
+def _realigned(pairs: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """One row per match between two stretches that runs through a seed in doubt."""
+
+    def with_words(rows: DataFrame, side: str) -> DataFrame:
+        stretch = F.col(side)
+        first = F.greatest(stretch["first"] - search.min_words, F.lit(0))
+        count = stretch["first"] + stretch["count"] + search.min_words - first
+        excerpt = F.substring("words", first * _WORD.itemsize + 1, count * _WORD.itemsize)
+        joined = rows.withColumns({name: stretch[name] for name in _TEXT}).join(texts, _TEXT)
+        return joined.withColumns({f"{side}_first": first, f"{side}_words": excerpt}).drop(*_TEXT, "words")
+
+    def matches_in(batch: pa.RecordBatch) -> Iterator[tuple]:
+        own, other = (Ragged.from_binary(batch[name], _WORD) for name in ("own_words", "other_words"))
+        own_seeds = Ragged(run_hashes(own.values, search.seed_words), own.offsets)
+        other_seeds = Ragged(run_hashes(other.values, search.seed_words), other.offsets)
+        places, offsets = flatten(batch["doubts"])
+        doubts = Ragged(places.to_numpy(), offsets)
+        columns = (batch[name].to_numpy().tolist() for name in (*_TEXT, "source", "own_first", "other_first"))
+        for number, (doc, version, source, first, source_first) in enumerate(zip(*columns)):
+            words, source_words = own.row(number), other.row(number)
+            seeds = own_seeds.row(number)[: len(words) - search.seed_words + 1]
+            source_seeds = other_seeds.row(number)[: len(source_words) - search.seed_words + 1]
+            held = np.sort(source_seeds)
+            shared = held.take(held.searchsorted(seeds), mode="clip") == seeds
+            sought = doubts.row(number) - first
+            sought = sought[shared[sought]]
+            if not len(sought) or np.count_nonzero(shared) < search.min_seeds:
+                continue
+            both, sought_places = (words.tolist(), source_words.tolist()), sought.tolist()
+            for chain in chaining.chains(_anchors_around(sought, seeds, source_seeds, search), search.max_gap):
+                if bisect_left(sought_places, chain[0][0]) < bisect_left(sought_places, chain[-1][0] + 1):
+                    for match in chaining.align(*both, chain, search.min_words, search.min_identity):
+                        shifted = np.add(match, (first, first, source_first, source_first, 0))
+                        yield doc, version, *shifted.tolist(), source
+
+    rows = with_words(with_words(pairs, "other"), "own")
+    ids = {"doc": F.col("own.doc"), "version": F.col("own.version"), "source": F.col("other.doc")}
+    # A pair is much work for its few bytes, so Spark would give too many to one task.
+    tasks = max(pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // _PAIRS_PER_TASK)
+    rows = rows.repartition(tasks, "own", "other").withColumns(ids).drop("own", "other")
+    return map_batches(rows, lambda batch: list(zip(*matches_in(batch))), f"doc bigint, version bigint, {_MATCH}")
+
+
+def _anchors_around(sought: np.ndarray, seeds: np.ndarray, held: np.ndarray, search: Search) -> list[chaining.Anchor]:
+    """Pair the seeds near the places ``sought`` with all their places in ``held``, in the order for chaining.
+
+    Places with equal surroundings count once, or a text that says one thing over and over would pair with each.
+    """
+    reach, places = search.min_words + search.max_gap, np.arange(len(seeds))
+    here = places[sought.searchsorted(places - reach) < sought.searchsorted(places + reach, side="right")]
+    there = held.argsort()
+    if (held[there[1:]] == held[there[:-1]]).any():
+        _, there = np.unique(run_hashes(np.pad(held, reach), 2 * reach + 1), return_index=True)
+        there = there[held[there].argsort()]
+    low, high = (held[there].searchsorted(seeds[here], side=side) for side in ("left", "right"))
+    offsets = offsets_of(high - low)
+    here, there = np.repeat(here, high - low), there[np.arange(offsets[-1]) + np.repeat(low - offsets[:-1], high - low)]
+    anchors = np.column_stack([here, there])[np.lexsort((here, there - here))]
+    anchors = anchors[_marks_run(anchors[:, 0], (np.diff(anchors, axis=0) == 1).all(axis=1), search)]
+    return list(map(tuple, anchors[np.lexsort((-anchors[:, 1], anchors[:, 0]))].tolist()))
+
+
+def _without_spares(matches: DataFrame) -> DataFrame:
+    """Per text, as few of its ``matches`` as cover the same words."""
+
+    def work(batch: pa.RecordBatch) -> Columns:
+        found, offsets = flatten(batch["matches"])
+        found = Ragged(np.column_stack(found.flatten()), offsets)
+        kept = [_fewest_covering(map(tuple, found.row(number).tolist())) for number in range(batch.num_rows)]
+        return batch["doc"], batch["version"], kept
+
+    by_text = matches.groupBy(*_TEXT).agg(F.collect_list(F.struct(*matches.drop(*_TEXT).columns)).alias("matches"))
+    return map_batches(by_text, work, f"doc bigint, version bigint, matches array<struct<{_MATCH}>>")
+
+
 def _fewest_covering(matches: Iterable[tuple]) -> list[tuple]:
     """Of matches that begin with their start and end, as few as cover the same words."""
     kept = []

@@ -96,6 +96,27 @@ def test_evenly_edited_passages_are_all_found(spark):
     assert assert_complete_and_true(found, texts) == planted
 
 
+@pytest.mark.parametrize("copies", [1, 600])
+def test_an_edited_copy_meets_its_source_behind_earlier_fragments(spark, many_tasks, copies):
+    # The passage and its edit are made up for the test.
+    passage = prose("whole", 60).split()
+    edited = [*passage[:30], "changed", *passage[31:]]
+    bodies = [*[passage[:45], passage[15:]] * copies, passage, edited]
+    texts = {key: " ".join([prose(-key, 30), *body, prose(key + 0.5, 30)]) for key, body in enumerate(bodies, 1)}
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert [row[:7] for row in found] == [(len(texts), 30, 90, len(texts) - 1, 30, 90, 1)]
+
+
+def test_an_edited_copy_meets_a_later_place_in_its_source(spark):
+    # The passage and its edit are made up for the test.
+    passage = prose("whole", 60).split()
+    source = [*passage[:45], prose(1, 100), *passage[15:], prose(2, 100), *passage]
+    texts = {1: " ".join(source), 2: " ".join([*passage[:30], "changed", *passage[31:]])}
+    texts[1] += " " + " ".join([prose(3, 100), *passage[:45], prose(4, 100), *passage[15:]])
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert [row[:7] for row in found] == [(2, 0, 60, 1, 290, 350, 1)]
+
+
 def test_no_exact_repeat_is_missed_in_a_patchwork_of_few_words(spark):
     draw = random.Random(0)
     stock = draw.choices("abcd", k=2500)
