@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from strongroom.llm import queries
+from strongroom.llm import packing, queries
 from strongroom.llm.tokenizer import ID
 from tests.llm.support import least_reachable, library_encoder, prose, rank_encoder
 from tests.llm.test_line_frequency import counts_by_hand
@@ -100,4 +100,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     encode = library_encoder("byte_bpe_50k.json")
     expected = [(key, zlib.crc32(as_bytes([*encode(text), 2]))) for key, text in final.items()]
-    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids_crc32"), expected)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert_rows(packed.select("doc_id", "ids_crc32"), expected)
+
+    sequences = packing.sequences(packed).collect()
+    assert sorted(key for row in sequences for key in row.doc_ids) == sorted(final)
+    for row in sequences:
+        assert row.ids == b"".join(as_bytes([*encode(final[key]), 2]) for key in row.doc_ids)
