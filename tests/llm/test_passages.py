@@ -1,12 +1,16 @@
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strongroom.llm import chaining, passages
+from strongroom.llm import chaining, hashing, passages
+from strongroom.llm.batches import Ragged, offsets_of
+from strongroom.session import checkpoint_folder
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, words_of
 
 
@@ -145,6 +149,53 @@ def test_only_the_first_holder_keeps_a_passage(spark):
     assert Counter(row[:2] for row in rest) == Counter(unchanged + shortened * 2)
 
 
+def test_chance_pairs_fetch_no_words_and_only_the_result_stays_on_disk(spark, monkeypatch):
+    # The texts are made up for the test: any two of the first forty share one phrase and nothing else.
+    texts = {key: " ".join(prose(str(sorted((key, other))), 4) for other in range(40)) for key in range(40)}
+    passage = prose("whole", 60).split()
+    bodies = passage[:45], passage[15:], passage, [*passage[:30], "changed", *passage[31:]]
+    texts |= enumerate(map(" ".join, bodies), 100)
+    realigned, fetched = passages._realigned, []
+
+    def counting(pairs, *others):
+        fetched.append(pairs.count())
+        return realigned(pairs, *others)
+
+    monkeypatch.setattr(passages, "_realigned", counting)
+    monkeypatch.setattr(passages, "_MIN_TURN_BYTES", 1, raising=False)
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert [row[:7] for row in found] == [(103, 0, 60, 102, 0, 60, 1)]
+    assert sum(fetched) < 10
+    assert len(set(scratch.iterdir()) - before) == 1
+
+
+def test_no_pair_that_can_be_aligned_is_ruled_out_beforehand():
+    draw, search, matched = random.Random(1), passages.Search(), 0
+    for _ in range(600):
+        source = draw.choices(range(draw.choice([3, 20, 5000])), k=draw.randint(48, 70))
+        edits = ([[word], [], [9999], [word, 9999]] for word in source)
+        text = [word for choices in edits for word in draw.choices(choices, [85, 5, 5, 5])[0]]
+        places = product(range(len(text) - 3), reversed(range(len(source) - 3)))
+        anchors = [(here, there) for here, there in places if text[here : here + 4] == source[there : there + 4]]
+        if any(list(chaining.align(text, source, chain, 50, 0.8)) for chain in chaining.chains(anchors, 40)):
+            own, other = (Ragged(np.array(words, np.uint32), offsets_of([len(words)])) for words in (text, source))
+            assert passages._can_match(own.values, other.values, search)
+            assert passages._share_enough(other, own, np.zeros(1, np.int64), search).all()
+            matched += 1
+    assert matched > 200
+
+
+def test_a_sketch_passes_all_its_hashes_and_few_others():
+    offsets = offsets_of([0, 1, 5, 0, 300, 50_000])
+    draw = np.random.default_rng(0)
+    own, others = (Ragged(draw.integers(0, 1 << 32, offsets[-1], np.uint32), offsets) for _ in range(2))
+    sketched = hashing.sketches(own)
+    assert hashing.in_sketches(own, sketched).all()
+    assert hashing.in_sketches(others, sketched).mean() < 0.02
+
+
 def test_an_empty_table_stays_empty(spark):
     assert passages.remove_passages(documents(spark, [])).isEmpty()
 
