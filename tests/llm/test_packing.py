@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from strongroom.llm import packing
 from strongroom.llm.tokenizer import ID, document_encoder, vocabulary_file
+from strongroom.session import checkpoint_folder
 from tests.llm.support import ODD_TEXTS, documents, library_encoder, prose
 
 TOKENIZER, END = "byte_bpe_50k.json", 2
@@ -65,6 +67,17 @@ def test_all_ids_of_all_rows_are_packed(spark, many_tasks):
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in found)
 
 
+def test_token_ids_are_stored_only_once(spark):
+    draw = np.random.default_rng(0)
+    rows = [(key, 0, 1000, draw.bytes(4000)) for key in range(500)]
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id int, piece int, length int, ids binary"))
+    written = sum(path.stat().st_size for folder in set(scratch.iterdir()) - before for path in folder.iterdir())
+    assert written < 1.5 * 500 * 4000
+    assert sorted(row[:4] for row in packed.collect()) == rows
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     encode = document_encoder(spark, vocabulary_file(TOKENIZER), END)
     assert packing.pack(packing.cut_pieces(documents(spark, []), encode)).isEmpty()
