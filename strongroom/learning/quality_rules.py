@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.cleaning import as_code
 from strongroom.operators.joins import union_all
 from strongroom.schema import AMOUNT, DATE, ENTITIES, INTEGER, TIME, Entity, Records, TableSpec, strings
-from strongroom.session import checkpoint
+from strongroom.session import checkpoint, counting
 
 NOT_NULL, FORMAT, CODE_LIST, RANGE = "NOT_NULL", "FORMAT", "CODE_LIST", "RANGE"
 COLUMN = ("table_name", "column_name")
@@ -94,6 +94,8 @@ def propose(values: DataFrame) -> DataFrame:
         .groupBy(*COLUMN, "kind", "filled")
         .agg(F.sort_array(F.collect_list("entry")).alias("allowed"), F.sum("count").alias("covered"))
     )
+    with counting(values.sparkSession, columns.agg(F.sum("filled")).first()[0] or 0):
+        lists = checkpoint(lists)
     subject = F.when(F.col("kind") == FORMAT, "shape").otherwise("code")
     one_of = F.concat(subject, F.lit(" is one of: "), F.array_join("allowed", " | "))
     between = F.concat_ws(" ", "unit", F.lit("is between"), "low", F.lit("and"), "high")

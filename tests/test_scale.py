@@ -2,6 +2,7 @@
 
 import random
 import re
+import uuid
 from collections import Counter
 from itertools import accumulate, pairwise
 from math import ceil
@@ -9,16 +10,18 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom import queries
+from strongroom import queries, session
+from strongroom.learning import quality_rules
 from strongroom.operators import ordered
 from strongroom.operators.components import connected_components
 from strongroom.operators.joins import lookup
-from strongroom.schema import strings
+from strongroom.schema import TEXT, Entity, strings
 from strongroom.session import cached, measured
 from tests.support.rows import assert_rows, frame, rows_of
 
 GROUPED = {"group": "string", "place": "bigint", "value": "bigint"}
 SIZES = {"a": 1, "b": 2, "hot": 3000, "i": 7, "warm": 900, "z": 20}
+TICKETS = Entity("tickets", {"ticket_id": TEXT, "state": TEXT}, (), ())
 
 
 def plan_of(result, capsys):
@@ -92,6 +95,33 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_grouped(spark, ca
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def tasks_by_stage(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    result = action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return result, [tracker.getStageInfo(stage).numCompletedTasks for job in jobs for stage in job.stageIds]
+
+
+@pytest.fixture
+def tickets(spark, many_tasks, monkeypatch):
+    """Six thousand values, where a task is to count two hundred."""
+    monkeypatch.setattr(session, "_COUNTED_PER_TASK", 200, raising=False)
+    columns = "concat('T', id) AS ticket_id", "'open' AS state", "DATE '2024-01-01' AS ingest_date"
+    return lambda _: spark.range(3000, numPartitions=2).selectExpr(*columns)
+
+
+def test_rules_are_learnt_from_more_values_by_more_tasks(spark, tickets):
+    values, settings = quality_rules.observe(tickets, [TICKETS]), spark.conf.getAll
+    rules, tasks = tasks_by_stage(spark, lambda: quality_rules.propose(values).collect())
+    assert sorted(rule.allowed for rule in rules if rule.allowed) == [["A9"], ["OPEN"], ["a"]]
+    assert max(tasks) >= 30
+    assert spark.conf.getAll == settings
+
+
 def test_few_rows_out_of_many_are_broadcast_once_their_size_is_known(spark, capsys):
     many = spark.range(20_000_000)
     few = many.where(F.col("id") % 1_000_000 == 0)
