@@ -12,7 +12,7 @@ from strongroom.functions.money import MONEY
 from strongroom.operators.joins import union_all
 from strongroom.operators.ordered import exact_percentiles
 from strongroom.schema import Entity, Records
-from strongroom.session import checkpoint
+from strongroom.session import checkpoint, counting
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -41,7 +41,7 @@ def column_profile(raw: Records, entities: Sequence[Entity]) -> DataFrame:
 
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value)))
-    return counts.groupBy(*column).agg(
+    profile = counts.groupBy(*column).agg(
         F.sum(count).alias("row_count"),
         F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_count"),
         F.sum(F.when(trimmed(value) == "", count).otherwise(0)).alias("blank_count"),
@@ -50,6 +50,8 @@ def column_profile(raw: Records, entities: Sequence[Entity]) -> DataFrame:
         top["value"].alias("top_value"),
         F.coalesce(-top["rarity"], F.lit(0)).alias("top_count"),
     )
+    with counting(values.sparkSession, values.count()):
+        return checkpoint(profile)
 
 
 def hot_values(values: DataFrame, share: float = 0.01) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom import queries, session
 from strongroom.learning import quality_rules
-from strongroom.operators import ordered
+from strongroom.operators import ordered, profiles
 from strongroom.operators.components import connected_components
 from strongroom.operators.joins import lookup
 from strongroom.schema import TEXT, Entity, strings
@@ -122,6 +122,13 @@ def test_rules_are_learnt_from_more_values_by_more_tasks(spark, tickets):
     assert spark.conf.getAll == settings
 
 
+def test_more_values_are_profiled_by_more_tasks(spark, tickets):
+    profile, tasks = tasks_by_stage(spark, lambda: profiles.column_profile(tickets, [TICKETS]).collect())
+    found = [(row.distinct_count, row.top_value, row.top_count) for row in profile]
+    assert sorted(found) == [(1, "open", 3000), (3000, "T0", 1)]
+    assert max(tasks) >= 30
+
+
 def test_few_rows_out_of_many_are_broadcast_once_their_size_is_known(spark, capsys):
     many = spark.range(20_000_000)
     few = many.where(F.col("id") % 1_000_000 == 0)
