@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
+from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -90,13 +91,17 @@ class Folder:
     def write(self, path: str, content: bytes | Iterable[bytes]) -> int:
         """Write a file, at once or piece by piece, so that it appears whole or not at all. Returns its size."""
         unfinished, size = self.write_unfinished(content)
-        self.move(unfinished, path)
+        if self.is_local and self._link(unfinished, path):
+            os.unlink(self._resolve(unfinished).encode())
+        else:
+            self.move(unfinished, path)
         return size
 
     def write_unfinished(self, content: bytes | Iterable[bytes]) -> tuple[str, int]:
         """Write a file under a new name that no reader looks at. Returns its path and size."""
-        path = f"{UNFINISHED}/{uuid.uuid4().hex}"
-        with self._store.open_output_stream(self._with_parents(path), buffer_size=1 << 16) as sink:
+        # Writers that shared a folder would wait for its lock.
+        path = f"{UNFINISHED}/{os.getpid()}/{uuid.uuid4().hex}"
+        with self._new_file(path) as sink:
             sink.writelines([content] if isinstance(content, bytes) else content)
             return path, sink.tell()
 
@@ -127,6 +132,22 @@ class Folder:
             self.move(destination, f"{_DISPLACED}/{uuid.uuid4().hex}/{destination}")
         self._store.move(self._resolve(source), self._with_parents(destination))
 
+    def _new_file(self, path: str) -> BinaryIO:
+        if not self.is_local:
+            return self._store.open_output_stream(self._with_parents(path), buffer_size=1 << 16)
+        try:
+            return open(self._resolve(path).encode(), "xb")
+        except FileNotFoundError:
+            return open(self._with_parents(path).encode(), "xb")
+
+    def _link(self, source: str, destination: str) -> bool:
+        """Give a file a second name, if that is free. Unlike renames between folders, links run side by side."""
+        try:
+            os.link(self._resolve(source).encode(), self._with_parents(destination).encode())
+        except OSError:
+            return False
+        return True
+
     def _resolve(self, path: str) -> str:
         if not path or "\0" in path:
             raise OSError(f"not a path: {path!r}")

@@ -26,6 +26,16 @@ def test_listing_misses_no_file(spark, archive):
         assert_rows(listing, [(path, len(content)) for path, content in contents.items()])
 
 
+def test_a_new_file_on_a_disk_takes_no_rename_and_an_old_one_is_still_kept(archive, monkeypatch):
+    move, moved = archive.folder.move, []
+    monkeypatch.setattr(archive.folder, "move", lambda *paths: (moved.append(paths), move(*paths)))
+    archive.folder.write("in/new/é", b"1")
+    assert bool(moved) != archive.folder.is_local
+    archive.folder.write("in/new/é", b"2")
+    assert files_under(archive, "in", "_unfinished") == {"in/new/é": b"2"}
+    assert list(files_under(archive, "displaced").values()) == [b"1"]
+
+
 def test_a_bad_path_affects_its_own_row_only(spark, archive, tmp_path):
     archive.folder.write("in/a", b"1")
     (tmp_path / "outside").write_bytes(b"2")
