@@ -4,12 +4,15 @@ import os
 import uuid
 from datetime import timedelta
 
+import pytest
+
 from strongroom.plans import bundles, cold_storage, erasure
 from strongroom.plans.expiry import expirable_files
 from strongroom.plans.index_repair import LOST_FILES, repair_index
 from strongroom.plans.pdf_archival import archive_documents
 from strongroom.schema import CUSTOMERS, ORDERS, PAYMENTS, PDF_INDEX, PDF_MANIFEST
 from strongroom.sources.snapshot import REQUESTS
+from strongroom.sources.table import Table
 from tests.support.jobs import DOCUMENTS, GOOD, GOOD_PATH, NEXT_RUN, OUTCOMES, RUN, attempts, indexed, land, merge
 from tests.support.pdfs import invoice
 from tests.support.rows import assert_rows, files_under, frame, local_root, rows_of
@@ -41,6 +44,27 @@ def test_a_stopped_erasure_is_finished_and_running_again_changes_nothing(spark,
     assert_rows(indexed(landed), OUTCOMES[1:])
 
 
+@pytest.fixture
+def dealt_out(monkeypatch):
+    """For each write, its table and the number of rows that it shuffles into place."""
+    arrange, counts = Table._arrange, []
+
+    def counting(table, rows):
+        counts.append((table.spec.name, rows.count()))
+        return arrange(table, rows)
+
+    monkeypatch.setattr(Table, "_arrange", counting)
+    return counts
+
+
+def test_an_erasure_does_not_deal_out_the_remaining_rows_again(spark, archive, dealt_out):
+    merge(archive, CUSTOMERS, ["C1", "Ann"], ["C2", "Bo"])
+    dealt_out.clear()
+    erasure.erase_customers(archive, RUN, frame(spark, {"request_id": "bigint", "customer_id": "string"}, [(1, "C1")]))
+    assert rows_of(archive.records(CUSTOMERS), "customer_id") == [("C2",)]
+    assert CUSTOMERS.name not in dict(dealt_out)
+
+
 def test_repair_indexes_strays_and_withdraws_lost_files_once(landed, stop_at):
     archive_documents(landed, RUN)
     landed.folder.move(GOOD_PATH, f"quarantine/pdfs/{GOOD}")
