@@ -177,9 +177,10 @@ class Table:
         room = keys.agg(F.sum(F.octet_length(F.concat_ws("", *key)) + _KEY_OVERHEAD)).first()[0] or 0
         keys = F.broadcast(keys) if room <= _BROADCAST_BYTES else keys
         files = self._files_holding(lambda stored: stored.join(keys, key, "left_semi")) if room else []
-        survivors = self._located(files).join(keys, key, "left_anti")
+        touched = self._located(files)
+        survivors = touched.join(keys, key, "left_anti")
         survivors = survivors if room <= _BROADCAST_BYTES else survivors.repartition(_FILE)
-        matched = self._scan(files).join(keys, key, "left_semi").select(*self.spec.columns)
+        matched = touched.join(keys, key, "left_semi").select(*self.spec.columns)
         self._publish(self._write(added(matched), survivors), files, marks)
 
     def _file_sizes(self, top: str) -> dict[str, int]:

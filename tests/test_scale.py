@@ -15,7 +15,7 @@ from strongroom.learning import quality_rules
 from strongroom.operators import ordered, profiles
 from strongroom.operators.components import connected_components
 from strongroom.operators.joins import lookup
-from strongroom.schema import TEXT, Entity, strings
+from strongroom.schema import TEXT, Entity, TableSpec, by_day, strings
 from strongroom.session import cached, measured
 from tests.support.rows import assert_rows, frame, rows_of
 
@@ -129,6 +129,16 @@ def test_more_values_are_profiled_by_more_tasks(spark, tickets):
     assert max(tasks) >= 30
 
 
+def test_opening_a_table_takes_no_task_for_each_file(spark, archive, with_settings):
+    cores = spark.sparkContext.defaultParallelism
+    table = archive.table(TableSpec("days", {"id": "bigint", "day": "date"}, partitioning=by_day("day")))
+    table.append(spark.range(3 * cores).selectExpr("id", "date_from_unix_date(int(id)) AS day"))
+    with_settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"})
+    rows, tasks = tasks_by_stage(spark, table.read)
+    assert tasks == [cores]
+    assert rows.count() == 3 * cores
+
+
 def test_few_rows_out_of_many_are_broadcast_once_their_size_is_known(spark, capsys):
     many = spark.range(20_000_000)
     few = many.where(F.col("id") % 1_000_000 == 0)
