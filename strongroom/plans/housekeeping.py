@@ -31,10 +31,7 @@ def reconcile_orphans(archive: Archive) -> None:
     """Turn ORPHAN index rows VALID once their order has arrived. The files stay where they are."""
     index = archive.table(PDF_INDEX)
     arrived = measured(arrived_orders(measured(awaited_orders(index.read())), archive.records(ORDERS)))
-    index.revise(
-        lambda rows: lookup(rows.where(F.col("status") == ORPHAN), arrived, "order_id", "left_semi"),
-        lambda rows: adopt_orphans(rows, arrived),
-    )
+    index.replace_matching(arrived.withColumn("status", F.lit(ORPHAN)), lambda rows: adopt_orphans(rows, arrived))
 
 
 def summarise_week(archive: Archive, run_date: date) -> None:

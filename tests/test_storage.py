@@ -8,6 +8,7 @@ import pytest
 
 from strongroom.plans import bundles, cold_storage, erasure
 from strongroom.plans.expiry import expirable_files
+from strongroom.plans.housekeeping import reconcile_orphans
 from strongroom.plans.index_repair import LOST_FILES, repair_index
 from strongroom.plans.pdf_archival import archive_documents
 from strongroom.schema import CUSTOMERS, ORDERS, PAYMENTS, PDF_INDEX, PDF_MANIFEST
@@ -65,6 +66,18 @@ def test_an_erasure_does_not_deal_out_the_remaining_rows_again(spark, archive, d
     assert CUSTOMERS.name not in dict(dealt_out)
 
 
+def test_reconciling_deals_out_only_the_adopted_orphans(spark, archive, dealt_out):
+    entries = [("a.pdf", "O1", "ORPHAN"), ("b.pdf", "O1", "INVALID"), ("c.pdf", "O2", "ORPHAN"), ("d.pdf", None, None)]
+    rows = [(name, order, None, None, None, None, status, None, None) for name, order, status in entries * 2]
+    archive.table(PDF_INDEX).append(frame(spark, PDF_INDEX.columns, rows))
+    merge(archive, ORDERS, ["O1"])
+    dealt_out.clear()
+    reconcile_orphans(archive)
+    expected = [("a.pdf", "O1", "VALID"), *entries[1:]] * 2
+    assert_rows(archive.read(PDF_INDEX).select("file_name", "order_id", "status"), expected)
+    assert dealt_out == [(PDF_INDEX.name, 2)]
+
+
 def test_repair_indexes_strays_and_withdraws_lost_files_once(landed, stop_at):
     archive_documents(landed, RUN)
     landed.folder.move(GOOD_PATH, f"quarantine/pdfs/{GOOD}")
