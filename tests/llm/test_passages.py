@@ -171,6 +171,29 @@ def test_chance_pairs_fetch_no_words_and_only_the_result_stays_on_disk(spark, mo
     assert len(set(scratch.iterdir()) - before) == 1
 
 
+@pytest.fixture
+def paired(monkeypatch):
+    """The numbers of pairs of stretches that a search forms, before any is ruled out."""
+    promising, counts = passages._promising, []
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return promising(pairs, *others)
+
+    monkeypatch.setattr(passages, "_promising", counting)
+    return counts
+
+
+def test_near_copies_behind_earlier_fragments_do_not_all_meet_each_other(spark, paired):
+    # The passage and its edits are made up for the test.
+    passage, copies = prose("whole", 60).split(), range(10, 410)
+    texts = {key: " ".join([*passage[:30], f"edit{key}", *passage[31:]]) for key in copies}
+    texts |= {1: " ".join(passage[:45]), 2: " ".join(passage[15:])}
+    found = passages.find_passages(documents(spark, list(texts.items()))).collect()
+    assert assert_complete_and_true(found, texts) == {key: set(range(60)) for key in copies[1:]}
+    assert sum(paired) < 40 * len(copies)
+
+
 def test_no_pair_that_can_be_aligned_is_ruled_out_beforehand():
     draw, search, matched = random.Random(1), passages.Search(), 0
     for _ in range(600):
