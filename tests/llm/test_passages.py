@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from strongroom.llm import chaining, hashing, passages
+from strongroom.llm import chaining, flanks, hashing, passages
 from strongroom.llm.batches import Ragged, offsets_of
 from strongroom.session import checkpoint_folder
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, words_of
@@ -194,6 +194,56 @@ def test_near_copies_behind_earlier_fragments_do_not_all_meet_each_other(spark,
     assert sum(paired) < 40 * len(copies)
 
 
+def test_stock_phrases_and_stutters_bring_few_words_and_pairs(spark, paired, monkeypatch):
+    # The texts are made up for the test: each has eight stock phrases, no two share more than one, and two stutter.
+    def part(key, number):
+        return prose(f"stock {number} {(key + number * (key // 17)) % 17}", 4) + " " + prose(f"own {key} {number}", 8)
+
+    texts = {key: " ".join(part(key, number) for number in range(8)) for key in range(17 * 17)}
+    texts |= {key: " ".join("ha " * 30 + prose(f"pause {key} {turn}", 45) for turn in range(40)) for key in (300, 301)}
+    aligned, fetched = passages._aligned, []
+
+    def counting(chains, *others):
+        fetched.append(chains.where("source < doc").count())
+        return aligned(chains, *others)
+
+    monkeypatch.setattr(passages, "_aligned", counting)
+    assert passages.find_passages(documents(spark, list(texts.items()))).isEmpty()
+    assert sum(fetched) < 500
+    assert sum(paired) == 0
+
+
+def test_stretches_that_share_a_long_chain_share_a_key():
+    draw, search = np.random.default_rng(2), passages.Search()
+    for _ in range(500):
+        steps = draw.integers(1, draw.choice([8, 20, 38]), 40)
+        steps = steps[: max(7, np.searchsorted(steps[1:].cumsum(), search.min_span) + 2)]
+        shared, rarest, keys = draw.integers(1 << 62, size=len(steps)), draw.integers(len(steps)), []
+        for inserted in draw.permutation([0, 3]):
+            places = 50 + (steps + draw.integers(inserted + 1, size=len(steps))).cumsum()
+            hashes = draw.integers(1 << 62, size=places[-1] + 50)
+            hashes[places] = shared
+            seeds = np.union1d(places, np.flatnonzero(draw.random(len(hashes)) < draw.choice([0, 0.05, 1])))
+            keys.append(passages._join_keys(hashes, places[[rarest]], seeds, 5, search))
+        (_, sought), (held, _) = keys
+        assert len(np.intersect1d(sought, held))
+
+
+def test_no_side_on_which_a_seed_can_grow_is_called_closed(spark):
+    draw, rows = random.Random(3), []
+    for kinds in [2, 4, 8, 5000] * 1000:
+        text, source = (draw.choices(range(kinds), k=24) for _ in range(2))
+        source[10:14] = text[10:14]
+        runs = chaining._exact_runs(text, source, [(10, 10)])
+        grows = (runs[0].start < 10) * flanks.BEFORE + (runs[-1].end > 14) * flanks.AFTER
+        both = (flanks.fingerprints(np.array(words, np.uint32), np.array([10]), 4).item() for words in (text, source))
+        rows.append((kinds, grows, *both))
+    table = spark.createDataFrame(rows, "kinds int, grows int, own bigint, source bigint")
+    found = table.withColumn("sides", flanks.open_sides("own", "source")).collect()
+    assert all(row.sides & row.grows == row.grows for row in found)
+    assert sum(row.sides > 0 for row in found if row.kinds == 5000) < 200
+
+
 def test_no_pair_that_can_be_aligned_is_ruled_out_beforehand():
     draw, search, matched = random.Random(1), passages.Search(), 0
     for _ in range(600):
