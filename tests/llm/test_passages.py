@@ -197,7 +197,8 @@ def test_near_copies_behind_earlier_fragments_do_not_all_meet_each_other(spark,
 def test_stock_phrases_and_stutters_bring_few_words_and_pairs(spark, paired, monkeypatch):
     # The texts are made up for the test: each has eight stock phrases, no two share more than one, and two stutter.
     def part(key, number):
-        return prose(f"stock {number} {(key + number * (key // 17)) % 17}", 4) + " " + prose(f"own {key} {number}", 8)
+        own = (f"own-{key}-{number}-{place}" for place in range(8))
+        return " ".join([prose(f"stock {number} {(key + number * (key // 17)) % 17}", 4), *own])
 
     texts = {key: " ".join(part(key, number) for number in range(8)) for key in range(17 * 17)}
     texts |= {key: " ".join("ha " * 30 + prose(f"pause {key} {turn}", 45) for turn in range(40)) for key in (300, 301)}
