@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from strongroom.llm import chaining, flanks, hashing, passages
 from strongroom.llm.batches import Ragged, offsets_of
-from strongroom.session import checkpoint_folder
+from strongroom.session import checkpoint_folder, measured
 from tests.llm.support import ODD_TEXTS, assert_passed_through, documents, prose, words_of
 
 
@@ -214,6 +214,35 @@ def test_stock_phrases_and_stutters_bring_few_words_and_pairs(spark, paired, mon
     assert sum(paired) == 0
 
 
+@pytest.mark.parametrize(
+    "head, tail, source_end, edits",
+    # In a stutter every shift fits, and the chain ends two words off the best one.
+    [(prose(1, 13), prose(2, 9), 51, 8), ("ha " * 22, "ha " * 22, 71, 10)],
+    ids=["lines", "stutters"],
+)
+def test_texts_between_the_same_stock_lines_meet_only_their_source(spark, paired, head, tail, source_end, edits):
+    # The texts are made up for the test. The last is an edited copy that shares no seed but those of the lines.
+    bodies = {key: [f"own-{key}-{place}" for place in range(29)] for key in range(200)}
+    bodies[200] = [word if place % 4 else f"edit{place}" for place, word in enumerate(bodies[150])]
+    texts = {key: " ".join([head, *body, tail]) for key, body in bodies.items()}
+    found, length = passages.find_passages(documents(spark, list(texts.items()))).collect(), len(texts[200].split())
+    assert [row[:7] for row in found] == [(200, 0, length, 150, 0, source_end, edits)]
+    assert sum(paired) < 10
+
+
+def test_seeds_in_parcels_and_in_rows_give_the_same_chains(spark, monkeypatch):
+    draw, stock = random.Random(4), prose("stock", 400).split()
+    texts = [(key, " ".join(stock[draw.randrange(300) :][: draw.randint(5, 90)])) for key in range(-20, 20)]
+    hashed = passages._Texts(measured(passages._word_hashes(documents(spark, texts))), 1)
+
+    def chains():
+        return Counter(map(str, passages._first_chains(hashed, passages.Search(), measured).collect()))
+
+    in_parcels = chains()
+    monkeypatch.setattr(passages, "_SWELLS_IN_ALL", 1)
+    assert len(in_parcels) > len(texts) and chains() == in_parcels
+
+
 def test_stretches_that_share_a_long_chain_share_a_key():
     draw, search = np.random.default_rng(2), passages.Search()
     for _ in range(500):
